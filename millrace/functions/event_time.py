@@ -12,12 +12,17 @@ from pyspark.sql import functions as F
 from millrace.functions.integers import floor_div
 
 
-def window_number(time_ms: Column, size_ms: int) -> Column:
+def window_number(time_ms: Column, size_ms: Column | int) -> Column:
     """The window that holds ``time_ms``."""
     return floor_div(time_ms, size_ms)
 
 
-def last_closed_window(watermark_ms: Column, size_ms: int) -> Column:
+def delayed_watermark(time_ms: Column, delay_ms: Column | int) -> Column:
+    """The last millisecond that is more than ``delay_ms`` before ``time_ms``, if there is one."""
+    return F.try_add(time_ms, F.lit(-delay_ms - 1))
+
+
+def last_closed_window(watermark_ms: Column, size_ms: Column | int) -> Column:
     """The highest window whose last millisecond the watermark has reached."""
     still_open = F.pmod(watermark_ms, F.lit(size_ms)) < size_ms - 1
     return window_number(watermark_ms, size_ms) - still_open.cast("long")
@@ -25,7 +30,7 @@ def last_closed_window(watermark_ms: Column, size_ms: int) -> Column:
 
 def window_start(number: Column, size_ms: int) -> Column:
     """The first millisecond of a window. One beyond 64 bits fails the job."""
-    overflow = F.raise_error(F.lit("overflow: a window bound is beyond 64 bits"))
+    overflow = F.raise_error("overflow: a window bound is beyond 64 bits")
     return F.coalesce(F.try_multiply(number, F.lit(size_ms)), overflow)
 
 

@@ -26,8 +26,8 @@ def widen(value: Column) -> Column:
 
 def narrow(value: Column) -> Column:
     """A widened value as ``bigint``. One that does not fit fails the job."""
-    overflow = F.raise_error(F.concat(F.lit("overflow: beyond 64 bits: "), value.cast("string")))
-    return F.when(~value.between(LONG_MIN, LONG_MAX), overflow).otherwise(value.cast("long"))
+    overflow = F.raise_error("overflow: a sum is beyond 64 bits")
+    return F.coalesce(value.try_cast("long"), F.when(value.isNotNull(), overflow))
 
 
 def exact_sum(value: Column) -> Column:

@@ -2,26 +2,27 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Iterator, Mapping, Sequence
-from functools import reduce
+from collections.abc import Sequence
+from itertools import islice
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from millrace.arguments import require_at_least
 from millrace.functions import folds
+from millrace.functions.event_time import delayed_watermark, window_number
 from millrace.functions.integers import LONG_MAX
-from millrace.operators.firing import find_firings, stamps, with_firings
+from millrace.operators.firing import find_firings, stamps_from, with_firings
 from millrace.operators.scan import running
 from millrace.operators.watermark_reports import outcome_counts
-from millrace.operators.watermarks import named_policy
 from millrace.operators.windows import event_count
 from millrace.storage import pin
 
-log = logging.getLogger(__name__)
-
-_SETTINGS_PER_PASS = 16
+_SETTINGS_PER_PASS = 64
+_SETTING_TYPE = (
+    "struct<setting_id: bigint, window_ms: bigint, delay_ms: bigint, tick_ms: bigint, "
+    "markers: array<string>>"
+)
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 5_000
 _OUTCOMES = ("fired_count", "late_count", "pending_count")
@@ -30,23 +31,18 @@ _OUTCOMES = ("fired_count", "late_count", "pending_count")
 def compare_settings(events: DataFrame, settings: DataFrame) -> DataFrame:
     """For each hand-written setting, how many events it would emit, lose or leave waiting.
 
-    An unusable setting gets ``is_valid`` false and null counts. The settings become part of the
-    plan, several at a time, so that they share their passes over the events.
+    An unusable setting gets ``is_valid`` false and null counts. The others become a constant in
+    the plan, a bounded number at a time, so that they share two passes over the events.
     """
-    usable = dict(_usable_settings(settings))
-    ids = list(usable)
-    verdicts = settings.select("setting_id", F.col("setting_id").isin(ids).alias("is_valid"))
-    if not usable:
-        return verdicts.withColumns({name: F.lit(None).cast("long") for name in _OUTCOMES})
-
-    passes = (
-        _outcomes(events, {key: usable[key] for key in ids[first : first + _SETTINGS_PER_PASS]})
-        for first in range(0, len(ids), _SETTINGS_PER_PASS)
-    )
-    counts = [F.when(F.col("is_valid"), F.zeroifnull(name)).alias(name) for name in _OUTCOMES]
-    return verdicts.join(reduce(DataFrame.unionByName, passes), "setting_id", "left").select(
-        "setting_id", "is_valid", *counts
+    checked = settings.withColumn("is_valid", _is_usable())
+    counts = checked.where("is_valid").select(
+        "setting_id", *(F.lit(0).cast("long").alias(name) for name in _OUTCOMES)
     )
+    usable = checked.where("is_valid").toLocalIterator()
+    while group := list(islice(usable, _SETTINGS_PER_PASS)):
+        counts = counts.unionByName(_outcomes(events, group))
+    totals = counts.groupBy("setting_id").agg(*(F.sum(name).alias(name) for name in _OUTCOMES))
+    return checked.select("setting_id", "is_valid").join(totals, "setting_id", "left")
 
 
 def smallest_safe_delays(
@@ -108,23 +104,40 @@ def with_disorder(events: DataFrame) -> DataFrame:
     return scanned.withColumn("disorder_ms", disorder).drop("_newest")
 
 
-def _usable_settings(settings: DataFrame) -> Iterator[tuple[int, dict[str, Column]]]:
-    for row in settings.toLocalIterator():
-        try:
-            policy = named_policy(row.policy_name, row.delay_ms, row.tick_ms, row.markers)
-            yield row.setting_id, stamps(row.window_ms, policy)
-        except ValueError as reason:
-            log.info("setting %s is unusable: %s", row.setting_id, reason)
-
-
-def _outcomes(events: DataFrame, settings: Mapping[int, Mapping[str, Column]]) -> DataFrame:
-    variants = [
-        F.struct(
-            F.lit(setting_id).cast("long").alias("setting_id"),
-            *(column.alias(name) for name, column in columns.items()),
-        )
-        for setting_id, columns in settings.items()
-    ]
-    stamped = events.select(F.inline(F.array(*variants)))
+def _is_usable() -> Column:
+    policy, has_delay = F.col("policy_name"), F.col("delay_ms") >= 0
+    complete = (
+        F.when(policy == "bounded", has_delay)
+        .when(policy == "periodic", has_delay & (F.col("tick_ms") >= 1))
+        .when(policy == "punctuated", F.col("markers").isNotNull())
+    )
+    return F.coalesce(complete & (F.col("window_ms") >= 1), F.lit(False))
+
+
+def _as_constant(setting: Row) -> Column:
+    """A usable setting as a struct, with null for each value that its policy does not use."""
+    ticks, marked = setting.policy_name == "periodic", setting.policy_name == "punctuated"
+    values = (
+        setting.setting_id,
+        setting.window_ms,
+        None if marked else setting.delay_ms,
+        setting.tick_ms if ticks else None,
+        setting.markers if marked else None,
+    )
+    return F.struct(*map(F.lit, values)).cast(_SETTING_TYPE)
+
+
+def _outcomes(events: DataFrame, settings: Sequence[Row]) -> DataFrame:
+    """One expression serves all settings; one apiece would be too long for the JIT compiler."""
+    time, delay, tick = F.col("ts_ms"), F.col("delay_ms"), F.col("tick_ms")
+    at_marker = F.when(F.array_contains("markers", F.col("event_key")), time)
+    columns = stamps_from(
+        size=F.col("window_ms"),
+        position=F.coalesce(window_number(F.unix_millis("received_at"), tick), F.col("seq")),
+        offer=F.coalesce(delayed_watermark(time, delay), at_marker),
+        initial=F.when(tick.isNotNull(), delayed_watermark(F.lit(0), delay)),
+    )
+    each_setting = F.inline(F.array(*map(_as_constant, settings)))
+    stamped = events.select("*", each_setting).withColumns(columns)
     replayed = with_firings(stamped, find_firings(stamped, by=["setting_id"]))
     return replayed.groupBy("setting_id").agg(*outcome_counts())

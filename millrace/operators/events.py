@@ -24,28 +24,25 @@ def parse_event_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
         message = F.format_string(f"bad event line at seq %s: {reason}", "seq")
         return F.raise_error(message) if strict else F.lit(reason)
 
-    line = F.rtrim("line")
-    fields = lines.withColumns(
+    head, time, key = F.col("_head"), F.col("_time"), F.col("_key")
+    fields = lines.withColumn("_head", F.substring_index(F.rtrim("line"), " ", 2)).withColumns(
         {
-            "ts_ms": parse_long(F.substring_index(line, " ", 1), "[+-]?[0-9]+"),
-            "event_key": F.when(
-                line.contains(" "), F.substring_index(F.substring_index(line, " ", 2), " ", -1)
-            ),
+            "_time": parse_long(F.substring_index(head, " ", 1), "[+-]?[0-9]+"),
+            "_key": F.when(head.contains(" "), F.substring_index(head, " ", -1)),
         }
     )
-    time, key = F.col("ts_ms"), F.col("event_key")
     status = (
         F.when(time.isNull(), rejected(BAD_TIMESTAMP))
         .when(key.isNull(), rejected(NO_KEY))
         .otherwise(OK)
     )
-    return fields.withColumns(
-        {
-            "status": status,
-            "ts_ms": F.when(key.isNotNull(), time),
-            "event_key": F.when(time.isNotNull(), key),
-        }
+    verdict = F.struct(
+        status.alias("status"),
+        F.when(key.isNotNull(), time).alias("ts_ms"),
+        F.when(time.isNotNull(), key).alias("event_key"),
     )
+    # Filters cannot be pushed below a generator, where each would parse the line once more.
+    return fields.select(*lines.columns, F.inline(F.array(verdict)))
 
 
 def good_events(parsed: DataFrame) -> DataFrame:

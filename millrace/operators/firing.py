@@ -37,13 +37,17 @@ BEFORE_ALL = LONG_MIN
 def stamps(size_ms: int, policy: WatermarkPolicy) -> dict[str, Column]:
     """What firing needs to know of an event: its window, position and how far its offer closes."""
     require_at_least(1, size_ms=size_ms)
-    window = window_number(F.col("ts_ms"), size_ms)
-    closed_at_start = last_closed_window(F.lit(policy.initial_ms).cast("long"), size_ms)
+    return stamps_from(F.lit(size_ms), policy.position, policy.offer, F.lit(policy.initial_ms))
+
+
+def stamps_from(size: Column, position: Column, offer: Column, initial: Column) -> dict[str, Column]:
+    """``stamps`` for settings that may differ from row to row."""
+    window = window_number(F.col("ts_ms"), size)
     return {
         WINDOW: window,
-        POSITION: policy.position,
-        CLOSES: last_closed_window(policy.offer.cast("long"), size_ms),
-        FIRED_EARLIER: F.when(window <= closed_at_start, BEFORE_ALL),
+        POSITION: position,
+        CLOSES: last_closed_window(offer.cast("long"), size),
+        FIRED_EARLIER: F.when(window <= last_closed_window(initial.cast("long"), size), BEFORE_ALL),
     }
 
 

@@ -1,4 +1,4 @@
-"""Stateful per-key rules written in Python, and the task-side loop that applies one."""
+"""Stateful per-key rules written in Python, and the task-side loops that apply one."""
 
 from __future__ import annotations
 
@@ -8,8 +8,10 @@ from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
 
+import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
+from pyspark.sql.streaming.state import GroupState
 
 # Tasks receive this module's code with the plan, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -80,6 +82,34 @@ def apply_to_sorted_batches(
         yield _as_batch(results, schema)
 
 
+def apply_to_group(
+    key: tuple,
+    frames: Iterable[pd.DataFrame],
+    store: GroupState,
+    rule: KeyedRule,
+    columns: Sequence[str],
+    limit: int,
+) -> Iterator[pd.DataFrame]:
+    """Step through one key's share of a micro-batch, which comes in no order."""
+    records: list[tuple] = []
+    for frame in frames:
+        records.extend(zip(*(frame[name].tolist() for name in ("seq", *rule.inputs))))
+        if len(records) > limit:
+            raise RuntimeError(f"key {key[0]!r} has over {limit} records in one micro-batch")
+
+    state = store.get if store.exists else None
+    results = []
+    for seq, *inputs in sorted(records, key=itemgetter(0)):
+        state, outputs = rule.step(rule.default if state is None else state, *inputs)
+        results.extend((seq, *key, *output) for output in outputs)
+    if state is None:
+        store.remove()
+    else:
+        store.update(state)
+    if results:
+        yield pd.DataFrame(results, columns=columns, dtype=object)
+
+
 def _values(column: pa.Array) -> list:
     if column.null_count == len(column):
         return [None] * len(column)

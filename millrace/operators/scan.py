@@ -27,8 +27,9 @@ def running(
     block is scanned on its own and then merged with the result of all blocks before it. The rows
     are still shuffled only once, but they are read up to four times, so pin a costly input.
 
-    ``order`` names integer columns; nulls come first in either direction. With ``exclusive`` a row
-    leaves itself out, which gives a key's first row null. A known ``row_count`` saves one pass.
+    Blocks are cut between values of the first ``order`` column. Nulls come first in either
+    direction, and ``descending`` needs integer columns. With ``exclusive`` a row leaves itself out,
+    which gives a key's first row null. A known ``row_count`` saves one pass.
     """
     positions = [F.bitwise_not(name) if descending else F.col(name) for name in order]
     frame = Window.orderBy(*positions).rowsBetween(

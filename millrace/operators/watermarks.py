@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from millrace.arguments import require_at_least
-from millrace.functions.integers import floor_div
+from millrace.functions.event_time import delayed_watermark, window_number
 
 # The standard settings: window size, allowed disorder, publishing interval and marker keys.
 WINDOW_MS = 10_000
@@ -21,6 +21,8 @@ DELAY_MS = 3_000
 TICK_MS = 200
 MARKERS = ("a", "b")
 
+POLICY_NAMES = ("bounded", "periodic", "punctuated")
+
 
 @dataclass(frozen=True, eq=False)
 class WatermarkPolicy:
@@ -40,7 +42,7 @@ class WatermarkPolicy:
         """An event's moment of arrival, as finely as the policy tells moments apart."""
         if self.tick_ms is None:
             return F.col("seq")
-        return floor_div(F.unix_millis("received_at"), self.tick_ms)
+        return window_number(F.unix_millis("received_at"), self.tick_ms)
 
 
 def bounded(delay_ms: int = DELAY_MS) -> WatermarkPolicy:
@@ -80,6 +82,5 @@ def named_policy(
 
 
 def _behind(time_ms: Column, delay_ms: int) -> Column:
-    """The last millisecond that is more than ``delay_ms`` before ``time_ms``, if there is one."""
     require_at_least(0, delay_ms=delay_ms)
-    return F.try_add(time_ms, F.lit(-delay_ms - 1))
+    return delayed_watermark(time_ms, delay_ms)

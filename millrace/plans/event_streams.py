@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions import folds
+from millrace.functions.integers import narrow, widen
 from millrace.operators.aggregate import complete_rows
 from millrace.operators.events import usable_events
 from millrace.operators.watermarks import (
@@ -80,6 +82,39 @@ SELECT window_start_ms, window_end_ms, event_key, count(*) AS event_count
 FROM replayed WHERE fire_seq IS NULL GROUP BY ALL"""
 
 
+def stream_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events that the live window job drops, kept in a folder for a later repair."""
+    space = Workspace(spark, "late-events")
+    windows = EventWindows(WINDOW_MS, bounded())
+    play(
+        _typed_feed(spark, data_dir),
+        lambda events: window_jobs.event_windows_job(
+            events, windows, space.output, space.checkpoint, late_output=space.quarantine
+        ),
+    )
+    return read_output(spark, space.quarantine)
+
+
+STREAM_LATE_EVENTS_SQL = f"""
+WITH {replayed("timed_events")}
+SELECT seq, event_key, ts_ms, window_start_ms FROM replayed WHERE seq > fire_seq"""
+
+
+def stream_window_sums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fired windows under the caller's combining rules: the exact sum and the largest amount."""
+    amount = F.col("amount")
+    measures = {"total": folds.total(widen(amount)), "largest": folds.largest(amount)}
+    space = _typed_windows(spark, data_dir, EventWindows(WINDOW_MS, bounded(), measures), "amount")
+    return read_output(spark, space.output).withColumn("total", narrow(F.col("total")))
+
+
+STREAM_WINDOW_SUMS_SQL = f"""
+WITH {replayed("timed_events")}
+SELECT window_start_ms, window_end_ms, event_key,
+       CAST(sum(amount) AS BIGINT) AS total, max(amount) AS largest
+FROM replayed WHERE seq <= fire_seq GROUP BY ALL"""
+
+
 def stream_window_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-minute counts that the same job rolls up from its fired ten-second counts."""
     space = Workspace(spark, "window-rollup")
@@ -182,14 +217,16 @@ SELECT window_start_ms, window_start_ms + 3600000 AS window_end_ms, event_type,
 FROM hours WHERE window_end_ms + 3000 <= (SELECT max(ms) FROM timed) GROUP BY ALL"""
 
 
-def _typed_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "timed_events").select("seq", "event_key", "ts_ms")
+def _typed_feed(spark: SparkSession, data_dir: str, *values: str) -> DataFrame:
+    return read_table(spark, data_dir, "timed_events").select("seq", "event_key", "ts_ms", *values)
 
 
-def _typed_windows(spark: SparkSession, data_dir: str, windows: EventWindows) -> Workspace:
+def _typed_windows(
+    spark: SparkSession, data_dir: str, windows: EventWindows, *values: str
+) -> Workspace:
     space = Workspace(spark, "event-windows")
     play(
-        _typed_feed(spark, data_dir),
+        _typed_feed(spark, data_dir, *values),
         lambda events: window_jobs.event_windows_job(
             events, windows, space.output, space.checkpoint
         ),

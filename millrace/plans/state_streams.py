@@ -14,7 +14,7 @@ from millrace.operators.buffering import LANES
 from millrace.operators.rules import emit_at_limit
 from millrace.plans.sql_parts import PAIR_AVERAGES, USABLE_READINGS, modulo
 from millrace.plans.state import KEYED_STATE_FLAT_MAP_SQL, RUNNING_SUM_SQL, SUM_LIMIT
-from millrace.plans.workspace import Workspace, play
+from millrace.plans.workspace import Workspace, play, play_rest
 from millrace.sinks.keyed_table import KeyedTable
 from millrace.sources.replay import staged_feed
 from millrace.sources.tables import read_table
@@ -28,6 +28,7 @@ from millrace.streaming.latest_totals import record_totals_job
 from millrace.streaming.running_totals import running_sum_job
 
 _BATCHES_PER_COUNTER_RUN = 2
+_RESCALED_LANES = (64, 32, 96)
 
 _LANED_RECORDS = f"""
 laned AS (
@@ -198,10 +199,7 @@ def checkpoint_resume(spark: SparkSession, data_dir: str) -> DataFrame:
             if not crashing.has_crashed:
                 raise
 
-        feed.deliver()
-        job.drain()
-        while feed.deliver():
-            job.drain()
+        play_rest(feed, job)
     return table.read()
 
 
@@ -230,6 +228,28 @@ SELECT CAST(unnest(range(64)) AS INTEGER) AS lane, counter_value,
 FROM numbers"""
 
 
+def stream_counter_rescale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three counter runs on 64, 32 and 96 lanes, each as long as ``counter_runs`` has rows.
+
+    Lanes that sit out the second run go on from their own offsets in the third.
+    """
+    space = Workspace(spark, "rescaled-counter")
+    length = read_table(spark, data_dir, "counter_runs").count()
+    for lanes in _RESCALED_LANES:
+        paces = even_paces(spark, lanes, max(length, 1))
+        run_counter(paces, space.output, space.checkpoint, values_per_lane=length)
+    return read_output(spark, space.output)
+
+
+STREAM_COUNTER_RESCALE_SQL = """
+WITH turns AS (
+    SELECT run_no, CAST(unnest(range(lanes)) AS INTEGER) AS lane
+    FROM (VALUES (1, 64), (2, 32), (3, 96)) AS runs(run_no, lanes)
+)
+SELECT lane, row_number() OVER (PARTITION BY lane ORDER BY run_no) - 1 AS counter_value, run_no
+FROM (SELECT *, unnest(range((SELECT count(*) FROM counter_runs))) FROM turns)"""
+
+
 def stream_counter_free_running(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two runs of a counter that are each cancelled at an arbitrary moment.
 

@@ -14,7 +14,7 @@ from millrace.plans.sql_parts import FILE_LINES, NORMALIZED, VERBATIM, feed_word
 from millrace.plans.workspace import Workspace
 from millrace.sinks.text import write_records, write_texts
 from millrace.sources.files import read_lines
-from millrace.sources.replay import MIN_DELIVERIES, delivery_number
+from millrace.sources.replay import MIN_DELIVERIES, cut_in_order
 from millrace.sources.tables import read_table
 from millrace.storage import temporary_folder
 
@@ -139,7 +139,7 @@ def word_count_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     The result counts the current version of each file once.
     """
     files = read_table(spark, data_dir, "text_files")
-    load = delivery_number(files, F.unix_micros("modified_at"), MIN_DELIVERIES)
+    load = cut_in_order(files, F.unix_micros("modified_at"), MIN_DELIVERIES).number
     ledger = WordLedger(spark, Workspace(spark, "word-ledger").output)
     for number in range(MIN_DELIVERIES):
         ledger.merge(files.where(load == number))

@@ -16,7 +16,7 @@ from millrace.streaming.batch_watermark import count_words_per_window
 from millrace.streaming.frequent_words import frequent_words_job
 from millrace.streaming.job import StreamJob, append_job, read_latest_output, read_output
 from millrace.streaming.latest_totals import word_totals_job
-from millrace.streaming.running_totals import word_count_job
+from millrace.streaming.running_totals import read_held_totals, word_count_job
 
 _RUNNING_COUNTS = """
 SELECT seq, pos, word, row_number() OVER (PARTITION BY word ORDER BY seq, pos) AS running_count
@@ -55,6 +55,15 @@ SELECT seq, pos, word, running_count + coalesce(total, 0) AS running_count
 FROM ({_RUNNING_COUNTS}) LEFT JOIN archive USING (word)"""
 
 
+def held_word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The totals in the stopped word count's state store, ready to start another job from."""
+    return read_held_totals(spark, _run_word_count(spark, data_dir, normalized_words).checkpoint)
+
+
+HELD_WORD_TOTALS_SQL = f"""
+WITH {feed_words(NORMALIZED)} SELECT word, count(*) AS total FROM words GROUP BY word"""
+
+
 def stream_word_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of each word's latest total that the stream keeps current."""
     space = Workspace(spark, "word-totals")
@@ -104,9 +113,16 @@ def stream_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def _running_counts(
     spark: SparkSession, data_dir: str, tokenizer: Tokenizer, opening: str | None = None
 ) -> DataFrame:
+    space = _run_word_count(spark, data_dir, tokenizer, opening)
+    return read_output(spark, f"{space.output}/table")
+
+
+def _run_word_count(
+    spark: SparkSession, data_dir: str, tokenizer: Tokenizer, opening: str | None = None
+) -> Workspace:
     space = Workspace(spark, "running-words")
     play(
         read_table(spark, data_dir, "line_feed"),
         lambda lines: word_count_job(lines, space.output, space.checkpoint, tokenizer, opening),
     )
-    return read_output(spark, f"{space.output}/table")
+    return space

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.sources.replay import staged_feed
+from millrace.sources.replay import Feed, staged_feed
 from millrace.storage import scratch_folder
 from millrace.streaming.job import StreamJob
 
@@ -33,7 +33,13 @@ def play(
     The job stops after each delivery and resumes from its checkpoint for the next.
     """
     with staged_feed(table, F.col("seq") if order is None else order) as feed:
-        job = make_job(feed.stream)
-        while feed.deliver():
-            job.drain()
-        job.finish()
+        play_rest(feed, make_job(feed.stream))
+
+
+def play_rest(feed: Feed, job: StreamJob) -> None:
+    """Run the job once for each remaining delivery, and finish it with the last."""
+    feed.deliver()
+    while feed.has_more:
+        job.drain()
+        feed.deliver()
+    job.finish()

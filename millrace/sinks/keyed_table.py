@@ -27,6 +27,7 @@ class KeyedTable:
         self, spark: SparkSession, folder: str, keys: Sequence[str], compact_every: int = 16
     ) -> None:
         require_at_least(1, compact_every=compact_every)
+        self.folder = folder
         self._spark = spark
         self._files = Files(spark, folder)
         self._changes = f"{folder}/changes"
@@ -35,11 +36,11 @@ class KeyedTable:
         self._compact_every = compact_every
 
     def next_version(self) -> int:
-        return max(self._files.numbered(self._changes), default=-1) + 1
+        return self._files.last_number(self._changes) + 1
 
     def upsert(self, changes: DataFrame, version: int, delete_when: Column | None = None) -> None:
         """Insert or replace the rows of ``changes``, one per key. A version applies only once."""
-        deleted = F.lit(False) if delete_when is None else delete_when
+        deleted = F.lit(False) if delete_when is None else delete_when.eqNullSafe(True)
         stamped = changes.withColumns({_VERSION: F.lit(version).cast("long"), _DELETED: deleted})
         self._files.publish(f"{self._changes}/{version}", stamped.write.parquet)
         if len(self._parts(version)) > self._compact_every:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -15,12 +15,17 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
     LF and CRLF end a line; a lone CR does not.
     """
-    return _as_lines(spark.read.text(folder, lineSep="\n", recursiveFileLookup=True))
+    return spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(_line())
 
 
 def follow_lines(spark: SparkSession, folder: str, batch_bytes: int | None = None) -> DataFrame:
-    """Like ``read_lines``, as a stream that takes in files as they appear."""
-    return _as_lines(_follow(spark, batch_bytes).text(folder, lineSep="\n"))
+    """Like ``read_lines``, as a stream that takes in files as they appear.
+
+    ``file_path``, ``file_modification_time`` and ``file_block_start`` tell where a line is from.
+    """
+    origin = ["file_path", "file_modification_time", "file_block_start"]
+    text = _follow(spark, batch_bytes).text(folder, lineSep="\n")
+    return text.select(_line(), *(F.col(f"_metadata.{name}") for name in origin))
 
 
 def follow_records(
@@ -43,5 +48,5 @@ def _follow(spark: SparkSession, batch_bytes: int | None) -> DataStreamReader:
     return reader if batch_bytes is None else reader.option("maxBytesPerTrigger", batch_bytes)
 
 
-def _as_lines(text: DataFrame) -> DataFrame:
-    return text.select(without_ending(F.col("value"), "\r").alias("line"))
+def _line() -> Column:
+    return without_ending(F.col("value"), "\r").alias("line")

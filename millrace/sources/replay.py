@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,13 +18,23 @@ MIN_DELIVERIES = 3
 _MAX_DELIVERIES = 64
 # A delivery should keep each core busy with about this many scan tasks.
 _TASKS_PER_CORE = 4
+# It also gets at least one file per core, unless the files would be smaller than this.
+_MIN_FILE_ROWS = 20_000
 
 
-def delivery_number(table: DataFrame, order: Column, deliveries: int) -> Column:
-    """A column that cuts the table into ``deliveries`` similar parts of rising integer ``order``."""
-    shares = [part / deliveries for part in range(1, deliveries + 1)]
-    ends = table.agg(F.percentile_approx(order, shares, 10 * deliveries)).first()[0] or []
-    return sum(((order > end).cast("int") for end in ends[:-1]), F.lit(0))
+class Cuts(NamedTuple):
+    """A table's ``row_count``, and a column with the ``number`` of each row's part, from 0."""
+
+    number: Column
+    row_count: int
+
+
+def cut_in_order(table: DataFrame, order: Column, parts: int) -> Cuts:
+    """Cut a table into ``parts`` of similar size and rising integer ``order``."""
+    shares = [part / parts for part in range(1, parts + 1)]
+    ends, row_count = table.agg(F.percentile_approx(order, shares, 20 * parts), F.count("*")).first()
+    passed = [(order > end).cast("int") for end in (ends or [])[:-1]]
+    return Cuts(sum(passed, F.lit(0)), row_count)
 
 
 class Feed:
@@ -37,8 +48,14 @@ class Feed:
         self._files = Files(spark, folder)
         self._staged, self._inbox = f"{folder}/staged", f"{folder}/inbox"
 
-        numbered = table.withColumn("delivery", delivery_number(table, order, deliveries))
-        numbered.write.partitionBy("delivery").parquet(self._staged)
+        cuts = cut_in_order(table, order, deliveries)
+        rows_per_core = cuts.row_count // (deliveries * spark.sparkContext.defaultParallelism)
+        (
+            table.withColumn("delivery", cuts.number)
+            .write.partitionBy("delivery")
+            .option("maxRecordsPerFile", max(rows_per_core, _MIN_FILE_ROWS))
+            .parquet(self._staged)
+        )
         self._waiting = self._files.numbered(self._staged, "delivery=")
         if not self._waiting:
             # Even an empty table makes one micro-batch, in which jobs load their saved state.
@@ -48,13 +65,15 @@ class Feed:
         self._files.make_folder(self._inbox)
         self.stream = follow_records(spark, self._inbox, table.schema)
 
-    def deliver(self) -> bool:
-        """Hand the next delivery to the stream; false if none was left."""
-        if not self._waiting:
-            return False
-        number = self._waiting.pop(0)
-        self._files.rename(f"{self._staged}/delivery={number}", f"{self._inbox}/{number}")
-        return True
+    @property
+    def has_more(self) -> bool:
+        return bool(self._waiting)
+
+    def deliver(self) -> None:
+        """Hand the next delivery to the stream, if there is one."""
+        if self._waiting:
+            number = self._waiting.pop(0)
+            self._files.rename(f"{self._staged}/delivery={number}", f"{self._inbox}/{number}")
 
 
 @contextmanager

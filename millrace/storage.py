@@ -66,14 +66,20 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
-    def numbered(self, folder: str, prefix: str = "") -> list[int]:
-        """The numbers of the entries named ``<prefix><number>`` in ``folder``, ascending."""
+    def names(self, folder: str) -> list[str]:
         if not self.exists(folder):
             return []
-        names = (entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
-        endings = (name.removeprefix(prefix) for name in names if name.startswith(prefix))
+        return [entry.getPath().getName() for entry in self._system.listStatus(self._path(folder))]
+
+    def numbered(self, folder: str, prefix: str = "") -> list[int]:
+        """The numbers of the entries named ``<prefix><number>`` in ``folder``, ascending."""
+        endings = (name[len(prefix) :] for name in self.names(folder) if name.startswith(prefix))
         return sorted(int(ending) for ending in endings if ending.isdigit())
 
+    def last_number(self, folder: str, prefix: str = "") -> int:
+        """The highest of those numbers, or -1."""
+        return max(self.numbered(folder, prefix), default=-1)
+
     def make_folder(self, folder: str) -> None:
         if not self.exists(folder):
             self._system.mkdirs(self._path(folder))

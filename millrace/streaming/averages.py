@@ -37,7 +37,7 @@ def average_job(
         stored = batch.emit(average_batch(batch, size, saved), f"{output}/table")
         batch.emit_lines(stored.select("key_id", "average"), f"{output}/lines")
 
-    return BatchwiseJob(readings, checkpoint, step)
+    return BatchwiseJob(readings, checkpoint, step, outputs=[output])
 
 
 def buffered_average_job(
@@ -56,7 +56,7 @@ def buffered_average_job(
         batch.emit(buffer_batch(batch, averages, lanes, threshold), output)
 
     settings = {"lanes": lanes, "threshold": threshold}
-    return BatchwiseJob(readings, checkpoint, step, settings=settings)
+    return BatchwiseJob(readings, checkpoint, step, outputs=[output], settings=settings)
 
 
 def average_batch(batch: MicroBatch, size: int, saved: DataFrame | None = None) -> DataFrame:

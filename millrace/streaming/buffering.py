@@ -41,7 +41,7 @@ def buffered_sink_job(
         batch.emit(buffer_batch(batch, laned, lanes, threshold, saved), output)
 
     settings = {"lanes": lanes, "threshold": threshold}
-    return BatchwiseJob(records, checkpoint, step, settings=settings)
+    return BatchwiseJob(records, checkpoint, step, outputs=[output], settings=settings)
 
 
 def buffer_batch(
@@ -66,3 +66,12 @@ def buffer_batch(
 def read_held_records(spark: SparkSession, checkpoint: str) -> DataFrame:
     """The records that a stopped sink accepted but has not delivered, with lane and place."""
     return read_carried(spark, checkpoint, _HELD_RECORDS)
+
+
+def read_saved_buffers(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The held records as the ``saved`` buffers of a new job. No list reaches the threshold."""
+    held = read_held_records(spark, checkpoint)
+    record = F.struct(*held.drop("seq", "lane", "place").columns).alias("record")
+    in_order = F.sort_array(F.collect_list(F.struct("place", record)))["record"]
+    old_lane = F.col("lane").cast("long").alias("old_lane")
+    return held.groupBy(old_lane).agg(in_order.alias("held"))

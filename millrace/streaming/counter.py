@@ -58,7 +58,7 @@ def counter_job(
         batch.emit(values.select("lane", "counter_value", "run_no"), output)
 
     beats = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-    return BatchwiseJob(beats, checkpoint, step)
+    return BatchwiseJob(beats, checkpoint, step, outputs=[output])
 
 
 def run_counter(paces: DataFrame, output: str, checkpoint: str, values_per_lane: int) -> None:

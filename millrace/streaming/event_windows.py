@@ -8,15 +8,13 @@ carried over: how far the watermark has come, and the aggregates of the windows
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.arguments import require_at_least
 from millrace.functions import folds
-from millrace.functions.folds import Fold
+from millrace.functions.integers import LONG_MAX
 from millrace.operators import firing
 from millrace.operators.watermarks import WatermarkPolicy
 from millrace.operators.windows import WINDOW, with_bounds
@@ -47,7 +45,14 @@ class Clock(NamedTuple):
         )
 
 
-@dataclass(frozen=True, eq=False)
+class Advance(NamedTuple):
+    """What a micro-batch came to: the rows of the windows it fired, and the events it dropped."""
+
+    fired: DataFrame
+    late: DataFrame
+    clock: Clock
+
+
 class EventWindows:
     """Tumbling windows over (``seq``, ``event_key``, ``ts_ms``) events.
 
@@ -55,56 +60,61 @@ class EventWindows:
     the end of the input fires all remaining windows.
     """
 
-    size_ms: int
-    policy: WatermarkPolicy
-    measures: Mapping[str, Fold] = field(default_factory=lambda: {"event_count": folds.count()})
-    flush: bool = False
-
-    def __post_init__(self) -> None:
-        require_at_least(1, size_ms=self.size_ms)
+    def __init__(
+        self,
+        size_ms: int,
+        policy: WatermarkPolicy,
+        measures: Mapping[str, folds.Fold] | None = None,
+        flush: bool = False,
+    ) -> None:
+        self.size_ms = size_ms
+        self.flush = flush
+        self._tick_ms = policy.tick_ms
+        self._stamps = firing.stamps(size_ms, policy)
+        self._measures = measures or {"event_count": folds.count()}
 
     @property
     def settings(self) -> dict[str, Any]:
-        return {"size_ms": self.size_ms, "tick_ms": self.policy.tick_ms, "of": list(self.measures)}
+        return {"size_ms": self.size_ms, "tick_ms": self._tick_ms, "measures": list(self._measures)}
 
     @property
     def fires_at_end(self) -> bool:
         """Whether the end of the input can fire windows. It also ends the last tick."""
-        return self.flush or self.policy.tick_ms is not None
+        return self.flush or self._tick_ms is not None
 
-    def advance(self, batch: MicroBatch, events: DataFrame) -> tuple[DataFrame, Clock]:
-        """Take in a batch's events. Returns the rows of the windows that fired, and the clock."""
+    def advance(self, batch: MicroBatch, events: DataFrame) -> Advance:
+        """Take in a batch's events, and carry the clock and the open windows over."""
         before = Clock(**batch.carried_value(_CLOCK, {}))
-        stamped = events.withColumns(firing.stamps(self.size_ms, self.policy)).withColumn(
+        stamped = events.withColumns(self._stamps).withColumn(
             firing.FIRED_EARLIER, F.least(firing.FIRED_EARLIER, before.fired_at(F.col(WINDOW)))
         )
         marks = batch.cache(firing.window_marks(stamped))
         mark_count, clock = self._read_clock(marks, before, input_ended=batch.is_last)
+        judged = firing.with_firings(stamped, firing.firing_table(marks, mark_count))
 
-        values = [measure.value.alias(name) for name, measure in self.measures.items()]
-        on_time = (
-            firing.with_firings(stamped, firing.firing_table(marks, mark_count))
-            .where(~F.col(firing.IS_LATE))
-            .select(WINDOW, "event_key", *values)
-        )
-        schema = self._reduce(on_time).schema
+        values = [measure.value.alias(name) for name, measure in self._measures.items()]
+        on_time = judged.where(~F.col(firing.IS_LATE)).select(WINDOW, "event_key", *values)
+        schema = self._reduce(on_time).schema.toNullable()
         still_open = batch.carried(_OPEN_WINDOWS, schema)
         windows = batch.cache(self._reduce(on_time.unionByName(still_open)).to(schema))
-        fires = self.has_fired(F.col(WINDOW), batch, clock)
+
+        fires = clock.has_closed(F.col(WINDOW))
         batch.carry(_OPEN_WINDOWS, windows.where(~fires))
         batch.carry_value(_CLOCK, clock._asdict())
-        return windows.where(fires), clock
-
-    def has_fired(self, window: Column, batch: MicroBatch, clock: Clock) -> Column:
-        """Whether ``window`` has fired by the end of ``batch``, which left ``clock``."""
-        return F.lit(True) if self.flush and batch.is_last else clock.has_closed(window)
+        late = judged.where(firing.IS_LATE).select(*events.columns, WINDOW)
+        return Advance(windows.where(fires), late, clock)
 
     def _reduce(self, rows: DataFrame) -> DataFrame:
-        aggregates = [m.aggregate(F.col(name)).alias(name) for name, m in self.measures.items()]
-        return rows.groupBy(WINDOW, "event_key").agg(*aggregates)
+        return rows.groupBy(WINDOW, "event_key").agg(
+            *(fold.aggregate(F.col(name)).alias(name) for name, fold in self._measures.items())
+        )
 
     def _read_clock(self, marks: DataFrame, before: Clock, input_ended: bool) -> tuple[int, Clock]:
         """The number of marks, and the clock after the events that they stand for."""
+        if input_ended:
+            reached = LONG_MAX if self.flush else before.offered_through
+            return 0, Clock(reached, reached)
+
         first_closed = F.col(firing.FIRST_CLOSED)
         mark_count, offered, last_position = marks.agg(
             F.count("*"),
@@ -112,7 +122,7 @@ class EventWindows:
             F.max(firing.LAST_SEEN),
         ).first()
         offered = _highest(offered, before.offered_through)
-        if self.policy.tick_ms is None or input_ended:
+        if self._tick_ms is None:
             return mark_count, Clock(offered, offered)
 
         open_tick = _highest(last_position, before.open_tick)

@@ -36,6 +36,7 @@ def frequent_words_job(
     def step(batch: MicroBatch) -> None:
         batch.emit(batch.rows, output)
 
+    settings = {"one_in": one_in}
     return BatchwiseJob(
-        report, checkpoint, step, settings={"one_in": one_in}, output_mode="complete"
+        report, checkpoint, step, outputs=[output], settings=settings, output_mode="complete"
     )

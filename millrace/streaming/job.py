@@ -7,9 +7,10 @@ to the next as Parquet tables in the checkpoint folder, so that the table operat
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -20,6 +21,8 @@ from millrace.storage import Files
 # How often a running job takes in new input and saves its progress.
 INTERVAL_MS = 200
 
+_COALESCE_CACHED_PLANS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 class StreamJob:
     """A streaming query bound to a checkpoint, which stays in place when the job stops."""
@@ -36,7 +39,8 @@ class StreamJob:
         self._launch(availableNow=True).awaitTermination()
 
     def finish(self) -> None:
-        """Declare the input of a drained job complete. Most jobs have nothing to do then."""
+        """Drain the job for the last time: its input is complete."""
+        self.drain()
 
     def _launch(self, **trigger: Any) -> StreamingQuery:
         return self._writer.trigger(**trigger).start()
@@ -108,9 +112,10 @@ class MicroBatch:
 class BatchwiseJob(StreamJob):
     """A job that calls ``step`` with each micro-batch of ``stream``.
 
-    ``settings`` are the values that give the carried state its meaning. They are saved with the
-    checkpoint, and resuming under different ones is refused. With ``closing_step``, ``finish``
-    runs one more step, without rows and with ``is_last`` set; the job then cannot start again.
+    ``outputs`` are the folders that it writes; a new checkpoint refuses any that are in use.
+    ``settings`` are the values that give the carried state its meaning; resuming under different
+    ones is refused. With ``closing_step``, ``finish`` runs one more step, without rows and with
+    ``is_last`` set, after which the job cannot start again.
     """
 
     def __init__(
@@ -119,35 +124,47 @@ class BatchwiseJob(StreamJob):
         checkpoint: str,
         step: Callable[[MicroBatch], None],
         *,
+        outputs: Sequence[str],
         settings: Mapping[str, Any] | None = None,
         output_mode: str = "append",
         closing_step: bool = False,
     ) -> None:
-        writer = stream.writeStream.outputMode(output_mode).foreachBatch(self._run_step)
+        writer = stream.writeStream.outputMode(output_mode).foreachBatch(self._on_batch)
         super().__init__(writer, checkpoint)
         self._stream = stream
         self._checkpoint = checkpoint
         self._step = step
+        self._outputs = outputs
         self._settings = dict(settings or {})
         self._closing_step = closing_step
         self._files = Files(stream.sparkSession, checkpoint)
+        self._query: StreamingQuery | None = None
 
     def finish(self) -> None:
-        if not self._closing_step:
-            return
-        number = _last_entry(self._files, f"{self._checkpoint}/commits") + 1
-        if _last_entry(self._files, f"{self._checkpoint}/offsets") >= number:
-            raise RuntimeError("the job stopped in the middle of a batch; drain it first")
-        self._files.publish_json(_end_marker(self._checkpoint), number)
-        rows = _no_rows(self._stream.sparkSession, self._stream.schema)
-        self._run_step(rows, number, is_last=True)
+        if not self._files.exists(_end_marker(self._checkpoint)):
+            self.drain()
+        if self._closing_step:
+            # The marker goes first, so that a closing step that failed can only be repeated.
+            number = self._files.last_number(f"{self._checkpoint}/commits") + 1
+            self._files.publish_json(_end_marker(self._checkpoint), number)
+            rows = _no_rows(self._stream.sparkSession, self._stream.schema)
+            self._run_step(rows, number, is_last=True)
 
     def _launch(self, **trigger: Any) -> StreamingQuery:
         if self._files.exists(_end_marker(self._checkpoint)):
             raise RuntimeError(f"the job at {self._checkpoint} has been finished")
+        if self._files.last_number(f"{self._checkpoint}/offsets") < 0:
+            self._require_unused_outputs()
         if self._settings:
             self._hold_to_settings()
-        return super()._launch(**trigger)
+        self._query = None
+        self._query = super()._launch(**trigger)
+        return self._query
+
+    def _require_unused_outputs(self) -> None:
+        for folder in self._outputs:
+            if Files(self._stream.sparkSession, folder).names(folder):
+                raise FileExistsError(f"{folder} is not empty, but the checkpoint is new")
 
     def _hold_to_settings(self) -> None:
         path = _settings_file(self._checkpoint)
@@ -156,6 +173,16 @@ class BatchwiseJob(StreamJob):
         elif (saved := self._files.read_json(path)) != self._settings:
             raise ValueError(f"the checkpoint was written with {saved}, not {self._settings}")
 
+    def _on_batch(self, rows: DataFrame, number: int) -> None:
+        # The session is the query's own copy. Without this, small caches give many small files.
+        rows.sparkSession.conf.set(_COALESCE_CACHED_PLANS, True)
+        try:
+            self._run_step(rows, number)
+        except Py4JJavaError as error:
+            if self._query is None or self._query.isActive:
+                raise
+            raise _interruption(rows.sparkSession, error) from None
+
     def _run_step(self, rows: DataFrame, number: int, is_last: bool = False) -> None:
         self._files.make_folder(_state_folder(self._checkpoint, number))
         batch = MicroBatch(rows, number, self._checkpoint, is_last)
@@ -174,7 +201,8 @@ def read_output(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_latest_output(spark: SparkSession, folder: str) -> DataFrame:
     """What a job's newest batch emitted to ``folder``."""
-    return spark.read.parquet(f"{folder}/batch={_last_entry(Files(spark, folder), folder, 'batch=')}")
+    number = Files(spark, folder).last_number(folder, "batch=")
+    return spark.read.parquet(f"{folder}/batch={number}")
 
 
 def read_carried(spark: SparkSession, checkpoint: str, name: str) -> DataFrame:
@@ -183,7 +211,7 @@ def read_carried(spark: SparkSession, checkpoint: str, name: str) -> DataFrame:
     if files.exists(_end_marker(checkpoint)):
         number = files.read_json(_end_marker(checkpoint))
     else:
-        number = _last_entry(files, f"{checkpoint}/commits")
+        number = files.last_number(f"{checkpoint}/commits")
     if number < 0:
         raise FileNotFoundError(f"no batch has been committed in {checkpoint}")
     return spark.read.parquet(f"{_state_folder(checkpoint, number)}/{name}")
@@ -194,10 +222,6 @@ def read_settings(spark: SparkSession, checkpoint: str) -> dict[str, Any]:
     return Files(spark, checkpoint).read_json(_settings_file(checkpoint))
 
 
-def _last_entry(files: Files, folder: str, prefix: str = "") -> int:
-    return max(files.numbered(folder, prefix), default=-1)
-
-
 def _state_folder(checkpoint: str, number: int) -> str:
     return f"{checkpoint}/carried/{number}"
 
@@ -210,6 +234,16 @@ def _end_marker(checkpoint: str) -> str:
     return f"{checkpoint}/carried/finished.json"
 
 
+def _interruption(spark: SparkSession, error: Py4JJavaError) -> Py4JJavaError:
+    """The failure of a cancelled step, in a form that Spark takes for a clean stop.
+
+    Spark searches the message for the cause, and overflows its stack on a full Java trace.
+    """
+    cause = spark._jvm.InterruptedException("the job was cancelled")
+    cause.setStackTrace(cause.getStackTrace()[:1])
+    return Py4JJavaError(error.errmsg, cause)
+
+
 def _no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     # The limit tells the optimizer that the table is empty.
     return spark.createDataFrame([], schema).limit(0)

@@ -1,12 +1,20 @@
-"""A caller's stateful rule on a stream."""
+"""A caller's stateful rule on a stream, in two forms that give the same rows.
+
+``keyed_rule_job`` suits large micro-batches and hot keys, but rewrites all held state in each one.
+``apply_rule`` suits small, frequent micro-batches over many keys: it touches only the keys at hand.
+"""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
 
+from millrace.operators.aggregate import complete_rows
 from millrace.operators.keyed_state import emitted_rows, remaining_states, run_rule
-from millrace.operators.rules import KeyedRule
+from millrace.operators.rules import KeyedRule, apply_to_group
 from millrace.streaming.job import BatchwiseJob, MicroBatch, StreamJob, read_carried
 
 _STATES = "rule_states"
@@ -23,9 +31,27 @@ def keyed_rule_job(
         batch.emit(emitted_rows(results, key), output)
         batch.carry(_STATES, remaining_states(results, key))
 
-    return BatchwiseJob(records, checkpoint, step, settings={"state": schema.simpleString()})
+    settings = {"state": schema.simpleString()}
+    return BatchwiseJob(records, checkpoint, step, outputs=[output], settings=settings)
 
 
 def read_rule_states(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """The key and state columns that a stopped job holds."""
+    """The key and state columns that a stopped ``keyed_rule_job`` holds."""
     return read_carried(spark, checkpoint, _STATES)
+
+
+def apply_rule(
+    records: DataFrame, key: str, rule: KeyedRule, max_records_per_key: int = 1_000_000
+) -> DataFrame:
+    """A stream of what ``rule`` emits, for any sink, with the state in Spark's state store.
+
+    A key's records of one micro-batch are sorted in memory. The job fails, rather than exhaust it,
+    if they exceed ``max_records_per_key``.
+    """
+    schema = StructType([*records.select("seq", key).schema, *StructType.fromDDL(rule.output_schema)])
+    task = partial(apply_to_group, rule=rule, columns=schema.names, limit=max_records_per_key)
+    return (
+        complete_rows(records, key, *rule.inputs)
+        .groupBy(key)
+        .applyInPandasWithState(task, schema, rule.state_schema, "append", GroupStateTimeout.NoTimeout)
+    )

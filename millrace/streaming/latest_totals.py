@@ -48,4 +48,4 @@ def upsert_job(aggregate: DataFrame, table: KeyedTable, checkpoint: str) -> Stre
     def step(batch: MicroBatch) -> None:
         table.upsert(batch.rows, version=batch.number)
 
-    return BatchwiseJob(aggregate, checkpoint, step, output_mode="update")
+    return BatchwiseJob(aggregate, checkpoint, step, outputs=[table.folder], output_mode="update")

@@ -7,9 +7,9 @@ and each record's total is found by counting back from its key's total at the en
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions import folds
@@ -27,11 +27,13 @@ def running_sum_job(
 ) -> StreamJob:
     """Append ``seq``, key and exact ``running_total`` for each pair without nulls to ``output``."""
 
-    def deliver(batch: MicroBatch, totals: DataFrame) -> None:
+    def step(batch: MicroBatch) -> None:
+        totals = _count_back(batch, key, ["seq"])
         batch.emit(totals.select("seq", key, narrow(F.col("total")).alias("running_total")), output)
 
-    usable = complete_rows(pairs, key, value)
-    return _totals_job(usable, key, ["seq"], widen(F.col(value)), checkpoint, deliver)
+    weight = widen(F.col(value)).alias("weight")
+    stream = _with_closing_totals(complete_rows(pairs, key, value).select("seq", key, weight), key)
+    return BatchwiseJob(stream, checkpoint, step, outputs=[output], output_mode="update")
 
 
 def word_count_job(
@@ -48,7 +50,8 @@ def word_count_job(
     source of the same query, so the checkpoint sees to it that it is read only once.
     """
 
-    def deliver(batch: MicroBatch, totals: DataFrame) -> None:
+    def step(batch: MicroBatch) -> None:
+        totals = _count_back(batch, "word", ["seq", "pos"])
         counts = totals.select("seq", "pos", "word", F.col("total").alias("running_count"))
         stored = batch.emit(counts, f"{output}/table")
         batch.emit_lines(stored.select("word", "running_count"), f"{output}/lines")
@@ -56,42 +59,35 @@ def word_count_job(
     opening = None
     if opening_totals is not None:
         opening = follow_records(lines.sparkSession, opening_totals, "word string, total bigint")
-    words = tokenize(lines, tokenizer)
-    return _totals_job(words, "word", ["seq", "pos"], F.col("weight"), checkpoint, deliver, opening)
+    stream = _with_closing_totals(tokenize(lines, tokenizer), "word", opening)
+    return BatchwiseJob(stream, checkpoint, step, outputs=[output], output_mode="update")
 
 
 def read_held_totals(spark: SparkSession, checkpoint: str) -> DataFrame:
     """Each key with its ``total``, from the state store of a stopped job of this module."""
     state = spark.read.format("statestore").load(checkpoint).select("key.*", "value.*")
-    return state.toDF(state.columns[0], "total")
+    key, total = state.columns[:2]
+    return state.select(key, narrow(F.col(total)).alias("total"))
 
 
-def _totals_job(
-    records: DataFrame,
-    key: str,
-    order: Sequence[str],
-    amount: Column,
-    checkpoint: str,
-    deliver: Callable[[MicroBatch, DataFrame], None],
-    opening: DataFrame | None = None,
-) -> StreamJob:
-    additions = records.select(key, amount.alias("total"))
+def _with_closing_totals(records: DataFrame, key: str, opening: DataFrame | None = None) -> DataFrame:
+    """The records with their ``weight`` negated, and one row per changed key with its new total."""
+    additions = records.select(key, F.col("weight").alias("total"))
     if opening is not None:
         additions = additions.unionByName(opening)
-    closing_totals = additions.groupBy(key).agg(F.sum("total").alias("change"))
-    steps_back = records.select(key, *order, (-amount).alias("change"))
-
-    def step(batch: MicroBatch) -> None:
-        # With no order values, a key's closing total comes first in the backward scan.
-        totals = running(
-            batch.cache(batch.rows),
-            {"total": folds.total(F.col("change"))},
-            order=order,
-            keys=[key],
-            descending=True,
-            exclusive=True,
-        )
-        deliver(batch, totals.where(F.col(order[0]).isNotNull()))
-
-    both = steps_back.unionByName(closing_totals, allowMissingColumns=True)
-    return BatchwiseJob(both, checkpoint, step, output_mode="update")
+    closing = additions.groupBy(key).agg(F.sum("total").alias("weight"))
+    negated = records.withColumn("weight", -F.col("weight"))
+    return negated.unionByName(closing, allowMissingColumns=True)
+
+
+def _count_back(batch: MicroBatch, key: str, order: Sequence[str]) -> DataFrame:
+    """The batch's records with ``total``. Having no order values, the closing totals come first."""
+    totals = running(
+        batch.cache(batch.rows),
+        {"total": folds.total(F.col("weight"))},
+        order=order,
+        keys=[key],
+        descending=True,
+        exclusive=True,
+    )
+    return totals.where(F.col(order[0]).isNotNull())

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -13,7 +13,7 @@ from millrace.functions import folds
 from millrace.functions.event_time import window_start
 from millrace.functions.integers import floor_div
 from millrace.operators.aggregate import top_per_group
-from millrace.operators.events import bad_lines, good_events, parse_event_lines, usable_events
+from millrace.operators.events import OK, bad_lines, good_events, parse_event_lines, usable_events
 from millrace.operators.scan import running
 from millrace.operators.windows import WINDOW, start_column, with_bounds
 from millrace.streaming.event_windows import EventWindows
@@ -34,25 +34,36 @@ def line_windows_job(
     """
 
     def step(batch: MicroBatch) -> None:
-        parsed = parse_event_lines(batch.rows, strict)
+        parsed = batch.cache(batch.rows)
         batch.emit(bad_lines(parsed), quarantine)
-        _emit_fired(batch, windows, good_events(parsed), output)
+        _emit_fired(batch, windows, windows.advance(batch, good_events(parsed)).fired, output)
 
-    return _job(lines, windows, checkpoint, step)
+    # Only bad lines need their text any longer, which keeps the cache small.
+    kept_text = F.when(F.col("status") != OK, F.col("line"))
+    stream = parse_event_lines(lines, strict).withColumn("line", kept_text)
+    return _job(stream, windows, step, [output, quarantine], checkpoint)
 
 
 def event_windows_job(
-    events: DataFrame, windows: EventWindows, output: str, checkpoint: str
+    events: DataFrame,
+    windows: EventWindows,
+    output: str,
+    checkpoint: str,
+    late_output: str | None = None,
 ) -> StreamJob:
-    """Append the fired windows of typed events to ``output``.
+    """Append the fired windows of typed events to ``output``, and late events to ``late_output``.
 
     If the windows flush, a ``flushed`` column tells which ones the end of the input fired.
     """
 
     def step(batch: MicroBatch) -> None:
-        _emit_fired(batch, windows, batch.rows, output)
+        fired, late, _ = windows.advance(batch, batch.rows)
+        _emit_fired(batch, windows, fired, output)
+        if late_output is not None:
+            batch.emit(late.select(*events.columns, start_column(windows.size_ms)), late_output)
 
-    return _job(usable_events(events), windows, checkpoint, step)
+    outputs = [output] if late_output is None else [output, late_output]
+    return _job(usable_events(events), windows, step, outputs, checkpoint)
 
 
 def rollup_job(
@@ -70,11 +81,12 @@ def rollup_job(
     """
     require_at_least(1, windows_per_period=windows_per_period)
     period = F.col("period")
-    period_start = window_start(period, windows.size_ms * windows_per_period)
+    start = window_start(period, windows.size_ms * windows_per_period).alias("period_start_ms")
+    last_window = period * windows_per_period + (windows_per_period - 1)
 
     def step(batch: MicroBatch) -> None:
-        fired, clock = windows.advance(batch, batch.rows)
-        batch.emit(with_bounds(fired, windows.size_ms), window_output)
+        fired, _, clock = windows.advance(batch, batch.rows)
+        _emit_fired(batch, windows, fired, window_output)
 
         parts = fired.select(
             floor_div(F.col(WINDOW), windows_per_period).alias("period"),
@@ -87,28 +99,23 @@ def rollup_job(
             .groupBy(period, "event_key")
             .agg(F.sum("event_count").alias("event_count"), F.max("peak_count").alias("peak_count"))
         )
-        last_window = period * windows_per_period + (windows_per_period - 1)
-        over = windows.has_fired(last_window, batch, clock)
+        over = clock.has_closed(last_window)
         batch.carry("open_periods", periods.where(~over))
-        batch.emit(
-            periods.where(over).select(
-                period_start.alias("period_start_ms"), "event_key", "event_count", "peak_count"
-            ),
-            period_output,
-        )
+        complete = periods.where(over).select(start, "event_key", "event_count", "peak_count")
+        batch.emit(complete, period_output)
 
-    return _job(
-        usable_events(events), windows, checkpoint, step, windows_per_period=windows_per_period
-    )
+    outputs = [window_output, period_output]
+    return _job(usable_events(events), windows, step, outputs, checkpoint, rollup=windows_per_period)
 
 
 def window_totals_job(
     events: DataFrame, windows: EventWindows, output: str, checkpoint: str
 ) -> StreamJob:
     """Append each fired window's counts with the key's ``running_total`` in event time."""
+    start = start_column(windows.size_ms)
 
     def step(batch: MicroBatch) -> None:
-        fired, _ = windows.advance(batch, batch.rows)
+        fired = windows.advance(batch, batch.rows).fired
         # With no window number, a key's earlier total sorts before its newly fired windows.
         earlier = batch.carried("totals", "event_key string, event_count bigint")
         counts = fired.unionByName(earlier, allowMissingColumns=True)
@@ -118,13 +125,12 @@ def window_totals_job(
             order=[WINDOW],
             keys=["event_key"],
         ).where(F.col(WINDOW).isNotNull())
-        start = start_column(windows.size_ms)
         batch.emit(totals.select(start, "event_key", "event_count", "running_total"), output)
         batch.carry(
             "totals", counts.groupBy("event_key").agg(F.sum("event_count").alias("event_count"))
         )
 
-    return _job(usable_events(events), windows, checkpoint, step)
+    return _job(usable_events(events), windows, step, [output], checkpoint)
 
 
 def top_keys_job(
@@ -132,34 +138,35 @@ def top_keys_job(
 ) -> StreamJob:
     """Append the busiest keys of each fired window. Ties go to the key lower by code points."""
     require_at_least(1, places=places)
+    start = start_column(windows.size_ms)
 
     def step(batch: MicroBatch) -> None:
-        fired, _ = windows.advance(batch, batch.rows)
+        fired = windows.advance(batch, batch.rows).fired
         ranked = top_per_group(fired, [WINDOW], [F.desc("event_count"), F.asc("event_key")], places)
-        start = start_column(windows.size_ms)
         batch.emit(ranked.select(start, "place", "event_key", "event_count"), output)
 
-    return _job(usable_events(events), windows, checkpoint, step)
+    return _job(usable_events(events), windows, step, [output], checkpoint)
 
 
-def _emit_fired(batch: MicroBatch, windows: EventWindows, events: DataFrame, output: str) -> None:
-    fired, clock = windows.advance(batch, events)
+def _emit_fired(batch: MicroBatch, windows: EventWindows, fired: DataFrame, output: str) -> None:
     if windows.flush:
-        fired = fired.withColumn("flushed", ~clock.has_closed(F.col(WINDOW)))
+        fired = fired.withColumn("flushed", F.lit(batch.is_last))
     batch.emit(with_bounds(fired, windows.size_ms), output)
 
 
 def _job(
     stream: DataFrame,
     windows: EventWindows,
-    checkpoint: str,
     step: Callable[[MicroBatch], None],
+    outputs: Sequence[str],
+    checkpoint: str,
     **settings: Any,
 ) -> StreamJob:
     return BatchwiseJob(
         stream,
         checkpoint,
         step,
+        outputs=outputs,
         settings=windows.settings | settings,
         closing_step=windows.fires_at_end,
     )
