@@ -17,7 +17,7 @@ from millrace.operators.averages import GROUP_SIZE
 from millrace.operators.buffering import LANES, THRESHOLD
 from millrace.session import build_session
 from millrace.sinks.text import write_records
-from millrace.sources.files import follow_records
+from millrace.sources.files import follow_lines, follow_records
 from millrace.sources.tables import SCHEMAS
 from millrace.storage import Files
 from millrace.streaming.averages import average_job, read_held_groups
@@ -55,7 +55,8 @@ def print_records(spark: SparkSession, args: Namespace) -> None:
 
 def parse_events(spark: SparkSession, args: Namespace) -> None:
     """Validate stored event lines and write the good ones as typed events."""
-    validate_lines(_table(spark, args.input, "event_lines"), args.output, args.quarantine, args.strict)
+    lines = _table(spark, args.input, "event_lines")
+    validate_lines(lines, args.output, args.quarantine, args.strict)
 
 
 def recount(spark: SparkSession, args: Namespace) -> None:
@@ -72,7 +73,8 @@ def buffered_sink(spark: SparkSession, args: Namespace) -> None:
 
 def stream_lines(spark: SparkSession, args: Namespace) -> None:
     """Land the lines of arriving text files in a table, each exactly once."""
-    _run(spark, args, landing_job(spark, args.input, args.output, args.checkpoint, args.batch_bytes))
+    job = landing_job(spark, args.input, args.output, args.checkpoint, args.batch_bytes)
+    _run(spark, args, job)
 
 
 def stream_word_count(spark: SparkSession, args: Namespace) -> None:
@@ -85,7 +87,8 @@ def stream_word_count(spark: SparkSession, args: Namespace) -> None:
 
 def stream_running_sum(spark: SparkSession, args: Namespace) -> None:
     """Emit a key's new total for every reading."""
-    _run(spark, args, running_sum_job(_stream(spark, args, "readings"), args.output, args.checkpoint))
+    readings = _stream(spark, args, "readings")
+    _run(spark, args, running_sum_job(readings, args.output, args.checkpoint))
 
 
 def stream_windows(spark: SparkSession, args: Namespace) -> None:
@@ -93,7 +96,9 @@ def stream_windows(spark: SparkSession, args: Namespace) -> None:
     policy = watermarks.named_policy(args.policy, args.delay_ms, args.tick_ms, args.markers)
     windows = EventWindows(args.window_ms, policy, flush=args.flush)
     lines, upstream = _line_stream(spark, args, "event_lines")
-    job = line_windows_job(lines, windows, args.output, args.quarantine, args.checkpoint, args.strict)
+    job = line_windows_job(
+        lines, windows, args.output, args.quarantine, args.checkpoint, args.strict
+    )
     _run(spark, args, *upstream, job)
 
 
@@ -108,7 +113,9 @@ def stream_buffered_sink(spark: SparkSession, args: Namespace) -> None:
     """Deliver records only in full groups per lane."""
     records = _stream(spark, args, "sink_records")
     saved = args.saved and _table(spark, args.saved, "saved_buffers")
-    job = buffered_sink_job(records, args.output, args.checkpoint, args.lanes, args.threshold, saved)
+    job = buffered_sink_job(
+        records, args.output, args.checkpoint, args.lanes, args.threshold, saved
+    )
     _run(spark, args, job)
 
 
@@ -215,9 +222,8 @@ def _line_stream(
         return _stream(spark, args, kind), []
     numbered = f"{args.checkpoint}/numbering/lines"
     Files(spark, numbered).make_folder(numbered)
-    numbering = numbering_job(
-        spark, args.input, numbered, f"{args.checkpoint}/numbering/checkpoint", args.batch_bytes
-    )
+    lines = follow_lines(spark, args.input, args.batch_bytes)
+    numbering = numbering_job(lines, numbered, f"{args.checkpoint}/numbering/checkpoint")
     return follow_records(spark, numbered, SCHEMAS["line_feed"]), [numbering]
 
 

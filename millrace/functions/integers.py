@@ -19,6 +19,12 @@ def floor_div(dividend: Column, divisor: Column | int) -> Column:
     return truncating_div(dividend, divisor) - (dividend % divisor < 0).cast("long")
 
 
+def saturating_subtract(left: Column, right: Column) -> Column:
+    """The difference, held within the 64-bit range."""
+    limit = F.when(left > right, LONG_MAX).when(left < right, LONG_MIN)
+    return F.coalesce(F.try_subtract(left, right), limit)
+
+
 def widen(value: Column) -> Column:
     """A 64-bit value in a type that has room for any sum of such values."""
     return value.cast("decimal(38,0)")

@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.text import Tokenizer, normalized_words
+from millrace.operators.partitioning import Lookup
 from millrace.operators.words import count_words, split_lines, words_of
 from millrace.sinks.keyed_table import KeyedTable
 from millrace.sinks.text import as_lines, write_lines
 from millrace.sources.files import read_lines
+from millrace.sources.tables import SCHEMAS
+from millrace.storage import Files
 
 _FILE = ["folder", "file_name"]
+_ACCEPTED_SCHEMA = f"{SCHEMAS['text_files']}, replaces bigint, load int"
 
 
 def count_folder(
@@ -22,53 +26,73 @@ def count_folder(
 
 
 class WordLedger:
-    """Stored word totals over the current version of every file in a changing collection.
+    """Stored word ``totals`` over the current version of every file in a changing collection.
 
-    The table ``files`` records which version of each file is counted, with its text, so that its
-    words can be taken out again. A load goes there first, and the same version of the table
-    ``totals`` is derived from it, so a merge that fails halfway is completed by the next one.
+    ``files`` records which version of each file is counted. The versions that a load adds are
+    first stored with their text, so that their words can be taken out again later. Both tables are
+    derived from that copy, which lets the next merge complete one that failed halfway.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.files = KeyedTable(spark, f"{folder}/files", _FILE)
         self.totals = KeyedTable(spark, f"{folder}/totals", ["word"])
+        self._spark = spark
+        self._storage = Files(spark, folder)
+        self._accepted = f"{folder}/accepted"
 
     def merge(self, load: DataFrame) -> None:
         """Take in file versions. The latest ``modified_at`` counts, then the highest ``file_id``.
 
-        Only files that the load adds or replaces are tokenized.
+        Only the versions that the load adds or replaces are tokenized.
         """
-        newest = self.files.next_version()
-        self.files.upsert(self._newer_versions(load, is_first=newest == 0), newest)
-        for version in range(self.totals.next_version(), newest + 1):
-            self.totals.upsert(self._new_totals(version), version, F.col("total") == 0)
+        number = self._storage.last_number(self._accepted, "load=") + 1
+        if self.totals.next_version() < number:
+            self._apply(number - 1)
+        accepted = self._newer_versions(load, is_first=number == 0)
+        self._storage.publish(f"{self._accepted}/load={number}", accepted.write.parquet)
+        self._apply(number)
 
     def _newer_versions(self, load: DataFrame, is_first: bool) -> DataFrame:
-        age = F.struct("modified_at", "file_id")
-        latest = F.max(F.struct("modified_at", "file_id", "body")).alias("latest")
+        """Each file's latest version in the load, if newer than the one that it ``replaces``."""
+        age = ["modified_at", "file_id"]
+        latest = F.max(F.struct(*age, "body")).alias("latest")
         offered = load.groupBy(*_FILE).agg(latest).select(*_FILE, "latest.*")
         if is_first:
-            return offered
-        counted = self.files.read().select(*_FILE, age.alias("counted"))
+            return offered.withColumn("replaces", F.lit(None).cast("long"))
+        recorded = self.files.read().select(*_FILE, F.struct(*age).alias("counted"))
+        counted = F.col("counted")
         return (
-            offered.join(counted, _FILE, "left")
-            .where(F.col("counted").isNull() | (age > F.col("counted")))
-            .drop("counted")
+            offered.join(recorded, _FILE, "left")
+            .where(counted.isNull() | (F.struct(*age) > counted))
+            .select(*offered.columns, counted["file_id"].alias("replaces"))
         )
 
-    def _new_totals(self, version: int) -> DataFrame:
-        """The words whose total this version of ``files`` changes, with their new totals."""
-        added = self.files.changed_rows(version)
-        if version == 0:
-            return count_words(split_lines(added, "body"))
-        replaced = self.files.read(version - 1, only=added)
-        texts = added.withColumn("sign", F.lit(1)).unionByName(replaced.withColumn("sign", F.lit(-1)))
-        changes = (
-            words_of(split_lines(texts, "body", keep=["sign"]), keep=["sign"])
-            .groupBy("word")
-            .agg(F.sum("sign").alias("change"))
-            .where(F.col("change") != 0)
-        )
-        total = F.zeroifnull("total") + F.col("change")
-        before = self.totals.read(version - 1)
-        return changes.join(before, "word", "left").select("word", total.alias("total"))
+    def _apply(self, number: int) -> None:
+        accepted = self._spark.read.schema(_ACCEPTED_SCHEMA).parquet(self._accepted)
+        added = accepted.where(F.col("load") == number)
+        self.files.upsert(added.select(*_FILE, "modified_at", "file_id"), number)
+
+        changes = _word_changes(added, earlier=accepted.where(F.col("load") < number))
+        if number == 0:
+            totals = changes.withColumnRenamed("change", "total")
+        else:
+            totals = changes.join(self.totals.read(number - 1), "word", "left").select(
+                "word", (F.zeroifnull("total") + F.col("change")).alias("total")
+            )
+        self.totals.upsert(totals, number, delete_when=F.col("total") == 0)
+
+
+def _word_changes(added: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Each word's non-zero ``change``: its occurrences in added less those in replaced versions."""
+    texts = added.select("body", F.lit(1).alias("sign"))
+    replaced_ids = added.select(F.col("replaces").alias("file_id")).dropna()
+    if replaced_count := replaced_ids.count():
+        lookup = Lookup(replaced_ids, ["file_id"], replaced_count)
+        replaced = lookup.join_to(earlier, spread_by="file_id", how="left_semi")
+        texts = texts.unionByName(replaced.select("body", F.lit(-1).alias("sign")))
+    return (
+        words_of(split_lines(texts, "body", keep=["sign"]), keep=["sign"])
+        .groupBy("word")
+        .agg(F.sum("sign").alias("change"))
+        .where(F.col("change") != 0)
+    )

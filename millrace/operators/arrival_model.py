@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions import folds
+from millrace.functions.integers import saturating_subtract
 from millrace.operators.partitioning import Lookup
 from millrace.operators.scan import running
 from millrace.storage import pin
@@ -76,4 +77,4 @@ def evaluate_allowances(allowances: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def _lag() -> Column:
-    return F.unix_millis("received_at") - F.col("ts_ms")
+    return saturating_subtract(F.unix_millis("received_at"), F.col("ts_ms"))

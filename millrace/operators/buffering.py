@@ -33,7 +33,7 @@ class Queues(NamedTuple):
 
 
 def deal_in_turn(records: DataFrame, lanes: int = LANES, threshold: int = THRESHOLD) -> DataFrame:
-    """Deal a table to the lanes in ``seq`` order; add ``lane``, ``flush_no`` and ``is_released``."""
+    """Deal a table to lanes in ``seq`` order; add ``lane``, ``flush_no`` and ``is_released``."""
     require_at_least(1, lanes=lanes, threshold=threshold)
     row_count = records.count()
     numbered = running(records, {"_turn": folds.count()}, order=["seq"], row_count=row_count)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from millrace.arguments import require_at_least
 from millrace.functions import folds
 from millrace.functions.event_time import delayed_watermark, window_number
-from millrace.functions.integers import LONG_MAX
+from millrace.functions.integers import saturating_subtract
 from millrace.operators.firing import find_firings, stamps_from, with_firings
 from millrace.operators.scan import running
 from millrace.operators.watermark_reports import outcome_counts
@@ -100,7 +100,7 @@ def disorder_quantiles(events: DataFrame, by: str, percents: Sequence[int]) -> D
 def with_disorder(events: DataFrame) -> DataFrame:
     """Add ``disorder_ms``: how far an event lies behind the newest event time seen up to it."""
     scanned = running(events, {"_newest": folds.largest(F.col("ts_ms"))}, order=["seq"])
-    disorder = F.coalesce(F.try_subtract("_newest", "ts_ms"), F.lit(LONG_MAX))
+    disorder = saturating_subtract(F.col("_newest"), F.col("ts_ms"))
     return scanned.withColumn("disorder_ms", disorder).drop("_newest")
 
 

@@ -51,7 +51,8 @@ def good_events(parsed: DataFrame) -> DataFrame:
 
 def bad_lines(parsed: DataFrame) -> DataFrame:
     """What belongs in quarantine: ``seq``, ``reason`` and the ``line`` as it came."""
-    return parsed.where(F.col("status") != OK).select("seq", F.col("status").alias("reason"), "line")
+    status = F.col("status")
+    return parsed.where(status != OK).select("seq", status.alias("reason"), "line")
 
 
 def usable_events(typed: DataFrame) -> DataFrame:

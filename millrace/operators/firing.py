@@ -40,7 +40,9 @@ def stamps(size_ms: int, policy: WatermarkPolicy) -> dict[str, Column]:
     return stamps_from(F.lit(size_ms), policy.position, policy.offer, F.lit(policy.initial_ms))
 
 
-def stamps_from(size: Column, position: Column, offer: Column, initial: Column) -> dict[str, Column]:
+def stamps_from(
+    size: Column, position: Column, offer: Column, initial: Column
+) -> dict[str, Column]:
     """``stamps`` for settings that may differ from row to row."""
     window = window_number(F.col("ts_ms"), size)
     return {

@@ -5,6 +5,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 from itertools import groupby
 from operator import itemgetter
 
@@ -18,6 +19,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Step = Callable[..., tuple[tuple | None, Iterable[tuple]]]
 
+_COUNT_AND_SUM = "held_count bigint, held_sum bigint"
 _RESULTS_PER_BATCH = 10_000
 
 
@@ -38,21 +40,29 @@ class KeyedRule:
 
 
 def emit_at_limit(limit: int) -> KeyedRule:
-    """Add up ``amount``; emit the count and sum, and start over, once the sum is ``limit`` from 0."""
+    """Add up ``amount``; once the sum is ``limit`` from 0, emit count and sum and start over."""
 
     def step(state: tuple[int, int], amount: int) -> tuple[tuple | None, Iterable[tuple]]:
         held = (state[0] + 1, state[1] + amount)
         return (None, (held,)) if abs(held[1]) >= limit else (held, ())
 
     return KeyedRule(
-        step,
-        inputs=["amount"],
-        default=(0, 0),
-        state_schema="held_count bigint, held_sum bigint",
-        output_schema="reading_count bigint, total bigint",
+        step, ["amount"], (0, 0), _COUNT_AND_SUM, output_schema="reading_count bigint, total bigint"
     )
 
 
+def mean_of_every(size: int) -> KeyedRule:
+    """The count-window average of ``amount`` as a rule, for use with Spark's state store."""
+
+    def step(state: tuple[int, int], amount: int) -> tuple[tuple | None, Iterable[tuple]]:
+        count, total = state[0] + 1, state[1] + amount
+        if count < size:
+            return (count, total), ()
+        return None, ((int(Fraction(total, count)),),)
+
+    return KeyedRule(step, ["amount"], (0, 0), _COUNT_AND_SUM, output_schema="average bigint")
+
+
 def apply_to_sorted_batches(
     batches: Iterable[pa.RecordBatch], rule: KeyedRule, schema: pa.Schema, emit: bool
 ) -> Iterator[pa.RecordBatch]:

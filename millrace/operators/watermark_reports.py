@@ -122,8 +122,9 @@ def summarize_progress(
     for policy in policies.values():
         _require_per_event(policy)
     period = window_number(F.unix_millis("received_at"), period_ms).alias("period")
+    offered = [policy.offer.alias(name) for name, policy in policies.items()]
     offers = pin(
-        events.groupBy(period, *(policy.offer.alias(name) for name, policy in policies.items())).agg(
+        events.groupBy(period, *offered).agg(
             F.min("seq").alias("seq"), F.max("seq").alias("last_seq"), event_count()
         )
     )

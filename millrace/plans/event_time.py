@@ -10,7 +10,7 @@ from millrace.jobs.event_archive import recount_windows, validate_lines
 from millrace.jobs.late_repair import PublishedCounts
 from millrace.operators import firing, watermarks
 from millrace.operators.events import OK, good_events, parse_event_lines, usable_events
-from millrace.operators.watermarks import WINDOW_MS
+from millrace.operators.watermarks import WINDOW_MS, WatermarkPolicy
 from millrace.operators.windows import estimate_keys_per_window, event_count, tumbling_reduce
 from millrace.plans.sql_parts import (
     AFTER_DELAY,
@@ -156,5 +156,5 @@ SELECT window_start_ms, event_key,
 FROM replayed WHERE fire_seq IS NOT NULL GROUP BY ALL"""
 
 
-def _fired_under(policy: watermarks.WatermarkPolicy, spark: SparkSession, data_dir: str) -> DataFrame:
+def _fired_under(policy: WatermarkPolicy, spark: SparkSession, data_dir: str) -> DataFrame:
     return firing.count_fired_windows(read_events(spark, data_dir), WINDOW_MS, policy)

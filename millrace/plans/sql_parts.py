@@ -119,7 +119,8 @@ ticking AS (
     SELECT tick, max(seq) AS last_seq,
            greatest(max(max(ts_ms)) OVER (ORDER BY tick), 0) - 3001 AS after_ms,
            greatest(max(max(ts_ms)) OVER (
-               ORDER BY tick ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) - 3001 AS before_ms
+               ORDER BY tick ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+           ), 0) - 3001 AS before_ms
     FROM ticking GROUP BY tick
 ), firings AS (
     SELECT window_end_ms, arg_min(last_seq, tick) AS fire_seq

@@ -18,7 +18,8 @@ SUM_LIMIT = 10_000
 
 def grouped_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """One total per key of ``sink_records``."""
-    return aggregate.grouped_sum(read_table(spark, data_dir, "sink_records"), "record_key", "amount")
+    records = read_table(spark, data_dir, "sink_records")
+    return aggregate.grouped_sum(records, "record_key", "amount")
 
 
 GROUPED_SUM_SQL = """
@@ -85,5 +86,6 @@ def counter_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 COUNTER_SOURCE_SQL = """
-SELECT lane_id, row_number() OVER (PARTITION BY lane_id ORDER BY run_id) - 1 AS counter_value, run_id
+SELECT lane_id, row_number() OVER (PARTITION BY lane_id ORDER BY run_id) - 1 AS counter_value,
+       run_id
 FROM (SELECT lane_id, run_id, unnest(range(emitted)) FROM counter_runs WHERE emitted > 0)"""

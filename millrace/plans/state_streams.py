@@ -3,11 +3,8 @@
 from __future__ import annotations
 
 import math
-import random
-import time
 
-from pyspark.errors import StreamingQueryException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.buffering import LANES
@@ -19,10 +16,11 @@ from millrace.sinks.keyed_table import KeyedTable
 from millrace.sources.replay import staged_feed
 from millrace.sources.tables import read_table
 from millrace.storage import pin
+from millrace.streaming import drills
 from millrace.streaming.averages import average_job, buffered_average_job, read_held_groups
 from millrace.streaming.buffering import buffered_sink_job, read_held_records
 from millrace.streaming.counter import counter_job, even_paces, run_counter
-from millrace.streaming.job import INTERVAL_MS, StreamJob, read_output
+from millrace.streaming.job import StreamJob, read_output
 from millrace.streaming.keyed_state import keyed_rule_job
 from millrace.streaming.latest_totals import record_totals_job
 from millrace.streaming.running_totals import running_sum_job
@@ -182,24 +180,16 @@ def checkpoint_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     space = Workspace(spark, "recovery-drill")
     table = KeyedTable(spark, space.output, ["record_key"])
-    crashing = _CrashAfterUpsert(spark, space.output, ["record_key"])
     with staged_feed(read_table(spark, data_dir, "sink_records"), F.col("seq")) as feed:
-        job = record_totals_job(feed.stream, table, space.checkpoint)
-        feed.deliver()
-        query = job.start()
-        try:
-            query.processAllAvailable()
-        finally:
-            query.stop()
 
-        feed.deliver()
-        try:
-            record_totals_job(feed.stream, crashing, space.checkpoint).drain()
-        except StreamingQueryException:
-            if not crashing.has_crashed:
-                raise
+        def job_for(totals: KeyedTable) -> StreamJob:
+            return record_totals_job(feed.stream, totals, space.checkpoint)
 
-        play_rest(feed, job)
+        feed.deliver()
+        drills.cancel_when_caught_up(job_for(table))
+        feed.deliver()
+        drills.crash_after_upsert(spark, table, job_for)
+        play_rest(feed, job_for(table))
     return table.read()
 
 
@@ -261,33 +251,11 @@ def stream_counter_free_running(spark: SparkSession, data_dir: str) -> DataFrame
     runs = read_table(spark, data_dir, "counter_runs")
     paces = pin(runs.groupBy(F.col("lane_id").alias("lane")).agg(pace))
     for _ in range(2):
-        _cancel_once_under_way(counter_job(paces, space.output, space.checkpoint))
+        job = counter_job(paces, space.output, space.checkpoint)
+        drills.cancel_under_way(job, after_batches=_BATCHES_PER_COUNTER_RUN)
     return read_output(spark, space.output)
 
 
-class _CrashAfterUpsert(KeyedTable):
-    """The drill's fault: a table whose writer dies as soon as it has stored a batch."""
-
-    has_crashed = False
-
-    def upsert(self, changes: DataFrame, version: int, delete_when: Column | None = None) -> None:
-        super().upsert(changes, version, delete_when)
-        self.has_crashed = True
-        raise RuntimeError("planned crash of the recovery drill")
-
-
-def _cancel_once_under_way(job: StreamJob) -> None:
-    interval = INTERVAL_MS / 1000
-    query = job.start()
-    try:
-        while len(query.recentProgress) < _BATCHES_PER_COUNTER_RUN:
-            if query.awaitTermination(interval):
-                return
-        time.sleep(random.uniform(0, interval))
-    finally:
-        query.stop()
-
-
 def _run_averages(spark: SparkSession, data_dir: str, saved: DataFrame | None = None) -> Workspace:
     space = Workspace(spark, "averages")
     play(

@@ -71,7 +71,8 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 WORD_COUNT_SQL = f"""
 WITH {FILE_LINES}
-SELECT word, count(*) AS total FROM (SELECT unnest({NORMALIZED}) AS word FROM lines) GROUP BY word"""
+SELECT word, count(*) AS total
+FROM (SELECT unnest({NORMALIZED}) AS word FROM lines) GROUP BY word"""
 
 
 def word_count_verbatim(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +82,8 @@ def word_count_verbatim(spark: SparkSession, data_dir: str) -> DataFrame:
 
 WORD_COUNT_VERBATIM_SQL = f"""
 WITH {FILE_LINES}
-SELECT word, count(*) AS total FROM (SELECT unnest({VERBATIM}) AS word FROM lines) GROUP BY word"""
+SELECT word, count(*) AS total
+FROM (SELECT unnest({VERBATIM}) AS word FROM lines) GROUP BY word"""
 
 
 def document_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +154,8 @@ WITH current AS (
     QUALIFY row_number() OVER (
         PARTITION BY folder, file_name ORDER BY modified_at DESC, file_id DESC) = 1
 ), {lines_of("current", "body", "folder")}
-SELECT word, count(*) AS total FROM (SELECT unnest({NORMALIZED}) AS word FROM lines) GROUP BY word"""
+SELECT word, count(*) AS total
+FROM (SELECT unnest({NORMALIZED}) AS word FROM lines) GROUP BY word"""
 
 
 def printed_totals_latest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.arguments import require_at_least
-from millrace.operators.partitioning import join_with_nulls
 from millrace.storage import Files
 
 _VERSION = "_version"
@@ -28,11 +27,11 @@ class KeyedTable:
     ) -> None:
         require_at_least(1, compact_every=compact_every)
         self.folder = folder
+        self.keys = list(keys)
         self._spark = spark
         self._files = Files(spark, folder)
         self._changes = f"{folder}/changes"
         self._snapshots = f"{folder}/snapshots"
-        self._keys = list(keys)
         self._compact_every = compact_every
 
     def next_version(self) -> int:
@@ -47,10 +46,10 @@ class KeyedTable:
             merged = self._merge(self._parts(version))
             self._files.publish(f"{self._snapshots}/{version}", merged.write.parquet)
 
-    def read(self, version: int | None = None, only: DataFrame | None = None) -> DataFrame:
-        """The table after ``version``, by default the newest; ``only`` limits it to those keys."""
+    def read(self, version: int | None = None) -> DataFrame:
+        """The table as it stood after ``version``, by default the newest."""
         parts = self._parts(self.next_version() - 1 if version is None else version)
-        return self._merge(parts, only).drop(_VERSION, _DELETED)
+        return self._merge(parts).drop(_VERSION, _DELETED)
 
     def changed_rows(self, version: int) -> DataFrame:
         """The rows that one upsert inserted or replaced."""
@@ -63,14 +62,12 @@ class KeyedTable:
         snapshot = [f"{self._snapshots}/{base}"] if base >= 0 else []
         return snapshot + [f"{self._changes}/{n}" for n in later]
 
-    def _merge(self, parts: list[str], only: DataFrame | None = None) -> DataFrame:
+    def _merge(self, parts: list[str]) -> DataFrame:
         if not parts:
             raise FileNotFoundError(f"nothing has been stored in {self._changes}")
         rows = self._spark.read.parquet(*parts)
-        if only is not None:
-            rows = join_with_nulls(rows, only.select(*self._keys), self._keys, "left_semi")
         if len(parts) > 1:
-            values = [name for name in rows.columns if name not in self._keys]
+            values = [name for name in rows.columns if name not in self.keys]
             newest = [F.max_by(name, _VERSION).alias(name) for name in values]
-            rows = rows.groupBy(*self._keys).agg(*newest).select(*rows.columns)
+            rows = rows.groupBy(*self.keys).agg(*newest).select(*rows.columns)
         return rows.where(~F.col(_DELETED))

@@ -9,6 +9,9 @@ from pyspark.sql.types import StructType
 
 from millrace.functions.text import without_ending
 
+# The order in which the pieces of text files arrived.
+FILE_ORDER = ("received_at", "file_path", "file_block_start")
+
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """One ``line`` row per line of the UTF-8 files under ``folder``.
@@ -21,11 +24,11 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 def follow_lines(spark: SparkSession, folder: str, batch_bytes: int | None = None) -> DataFrame:
     """Like ``read_lines``, as a stream that takes in files as they appear.
 
-    ``file_path``, ``file_modification_time`` and ``file_block_start`` tell where a line is from.
+    The ``FILE_ORDER`` columns tell where a line is from; ``received_at`` is its file's time.
     """
-    origin = ["file_path", "file_modification_time", "file_block_start"]
     text = _follow(spark, batch_bytes).text(folder, lineSep="\n")
-    return text.select(_line(), *(F.col(f"_metadata.{name}") for name in origin))
+    received_at = F.col("_metadata.file_modification_time").alias("received_at")
+    return text.select(_line(), received_at, "_metadata.file_path", "_metadata.file_block_start")
 
 
 def follow_records(

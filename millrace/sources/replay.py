@@ -32,7 +32,8 @@ class Cuts(NamedTuple):
 def cut_in_order(table: DataFrame, order: Column, parts: int) -> Cuts:
     """Cut a table into ``parts`` of similar size and rising integer ``order``."""
     shares = [part / parts for part in range(1, parts + 1)]
-    ends, row_count = table.agg(F.percentile_approx(order, shares, 20 * parts), F.count("*")).first()
+    quantiles = F.percentile_approx(order, shares, accuracy=20 * parts)
+    ends, row_count = table.agg(quantiles, F.count("*")).first()
     passed = [(order > end).cast("int") for end in (ends or [])[:-1]]
     return Cuts(sum(passed, F.lit(0)), row_count)
 

@@ -53,4 +53,5 @@ def _with_clock(events: DataFrame, size_ms: int, delay_ms: int) -> DataFrame:
 def _count(timed: DataFrame, key: str, size_ms: int) -> DataFrame:
     expiry = F.window("_clock", f"{size_ms} milliseconds")
     number = window_number(F.col("ts_ms"), size_ms).alias(WINDOW)
-    return with_bounds(timed.groupBy(expiry, number, key).agg(event_count()).drop("window"), size_ms)
+    counts = timed.groupBy(expiry, number, key).agg(event_count())
+    return with_bounds(counts.drop("window"), size_ms)

@@ -45,7 +45,11 @@ def buffered_sink_job(
 
 
 def buffer_batch(
-    batch: MicroBatch, records: DataFrame, lanes: int, threshold: int, saved: DataFrame | None = None
+    batch: MicroBatch,
+    records: DataFrame,
+    lanes: int,
+    threshold: int,
+    saved: DataFrame | None = None,
 ) -> DataFrame:
     """The records that a batch releases. The rest, and each lane's length, are carried over."""
     if batch.is_first and saved is not None:

@@ -19,7 +19,8 @@ _OFFSETS = "lane_offsets"
 def even_paces(spark: SparkSession, lanes: int, pace: int) -> DataFrame:
     """Lanes 0 to ``lanes - 1``, all with the same ``pace``."""
     require_at_least(1, lanes=lanes, pace=pace)
-    return spark.range(lanes).select(F.col("id").cast("int").alias("lane"), F.lit(pace).alias("pace"))
+    lane = F.col("id").cast("int").alias("lane")
+    return spark.range(lanes).select(lane, F.lit(pace).alias("pace"))
 
 
 def counter_job(

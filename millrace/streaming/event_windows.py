@@ -90,10 +90,10 @@ class EventWindows:
         )
         marks = batch.cache(firing.window_marks(stamped))
         mark_count, clock = self._read_clock(marks, before, input_ended=batch.is_last)
-        judged = firing.with_firings(stamped, firing.firing_table(marks, mark_count))
+        replayed = firing.with_firings(stamped, firing.firing_table(marks, mark_count))
 
         values = [measure.value.alias(name) for name, measure in self._measures.items()]
-        on_time = judged.where(~F.col(firing.IS_LATE)).select(WINDOW, "event_key", *values)
+        on_time = replayed.where(~F.col(firing.IS_LATE)).select(WINDOW, "event_key", *values)
         schema = self._reduce(on_time).schema.toNullable()
         still_open = batch.carried(_OPEN_WINDOWS, schema)
         windows = batch.cache(self._reduce(on_time.unionByName(still_open)).to(schema))
@@ -101,7 +101,7 @@ class EventWindows:
         fires = clock.has_closed(F.col(WINDOW))
         batch.carry(_OPEN_WINDOWS, windows.where(~fires))
         batch.carry_value(_CLOCK, clock._asdict())
-        late = judged.where(firing.IS_LATE).select(*events.columns, WINDOW)
+        late = replayed.where(firing.IS_LATE).select(*events.columns, WINDOW)
         return Advance(windows.where(fires), late, clock)
 
     def _reduce(self, rows: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ _STATES = "rule_states"
 def keyed_rule_job(
     records: DataFrame, key: str, rule: KeyedRule, output: str, checkpoint: str
 ) -> StreamJob:
-    """Append what ``rule`` emits, with ``seq`` and key, to ``output``. Cleared keys hold nothing."""
+    """Append what ``rule`` emits, with ``seq`` and key, to ``output``; forget cleared keys."""
     schema = StructType([records.schema[key], *StructType.fromDDL(rule.state_schema)])
 
     def step(batch: MicroBatch) -> None:
@@ -48,10 +48,10 @@ def apply_rule(
     A key's records of one micro-batch are sorted in memory. The job fails, rather than exhaust it,
     if they exceed ``max_records_per_key``.
     """
-    schema = StructType([*records.select("seq", key).schema, *StructType.fromDDL(rule.output_schema)])
+    outputs = StructType.fromDDL(rule.output_schema)
+    schema = StructType([records.schema["seq"], records.schema[key], *outputs])
     task = partial(apply_to_group, rule=rule, columns=schema.names, limit=max_records_per_key)
-    return (
-        complete_rows(records, key, *rule.inputs)
-        .groupBy(key)
-        .applyInPandasWithState(task, schema, rule.state_schema, "append", GroupStateTimeout.NoTimeout)
+    groups = complete_rows(records, key, *rule.inputs).groupBy(key)
+    return groups.applyInPandasWithState(
+        task, schema, rule.state_schema, "append", GroupStateTimeout.NoTimeout
     )

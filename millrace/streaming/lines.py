@@ -1,19 +1,18 @@
-"""Taking in plain text files as they appear."""
+"""Taking in plain lines of text as they appear."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions import folds
 from millrace.operators.partitioning import Lookup
 from millrace.operators.scan import running
-from millrace.sources.files import follow_lines
+from millrace.sources.files import FILE_ORDER, follow_lines
 from millrace.streaming.job import BatchwiseJob, MicroBatch, StreamJob, append_job
 
-# A piece is the part of a file that one task reads. This is the order in which pieces arrived.
-_PIECE = ["file_modification_time", "file_path", "file_block_start"]
-
 
 def landing_job(
     spark: SparkSession, folder: str, output: str, checkpoint: str, batch_bytes: int | None = None
@@ -23,29 +22,32 @@ def landing_job(
 
 
 def numbering_job(
-    spark: SparkSession, folder: str, output: str, checkpoint: str, batch_bytes: int | None = None
+    lines: DataFrame, output: str, checkpoint: str, origin: Sequence[str] = FILE_ORDER
 ) -> StreamJob:
-    """Turn text files into the (``seq``, ``received_at``, ``line``) feed that ordered jobs need.
+    """Turn (``received_at``, ``line``) rows into the feed with ``seq`` that ordered jobs need.
 
-    Lines are numbered from 0 by file time, file name and place in the file; ``received_at`` is the
-    file time. Only the line counts of the pieces are shuffled, never the lines.
+    Lines are numbered from 0 by batch, then by the ``origin`` columns, then as the source yields
+    them. The default suits ``follow_lines``; a source with one partition, such as a socket, needs
+    no origin. Only the line counts of the tasks' pieces are shuffled, never the lines.
     """
+    piece = [*origin, "task"]
 
     def step(batch: MicroBatch) -> None:
-        # A task reads its pieces in order, so within a piece this number rises by one per line.
-        lines = batch.rows.withColumn("row", F.monotonically_increasing_id())
+        # A batch's partitions are fixed, so every pass gives a line the same task and row.
+        rows = batch.rows.withColumns(
+            {"task": F.spark_partition_id(), "row": F.monotonically_increasing_id()}
+        )
         pieces = batch.cache(
-            lines.groupBy(*_PIECE).agg(F.count("*").alias("size"), F.max("row").alias("last_row"))
+            rows.groupBy(*piece).agg(F.count("*").alias("size"), F.max("row").alias("last_row"))
         )
         piece_count, line_count = pieces.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
         ends = running(
-            pieces, {"end": folds.total(F.col("size"))}, order=_PIECE, row_count=piece_count
+            pieces, {"end": folds.total(F.col("size"))}, order=piece, row_count=piece_count
         )
         first_seq = batch.carried_value("next_seq", 0)
         seq = first_seq + F.col("end") - 1 - (F.col("last_row") - F.col("row"))
-        placed = Lookup(ends, _PIECE, piece_count).join_to(lines, spread_by="row")
-        received_at = F.col("file_modification_time").alias("received_at")
-        batch.emit(placed.select(seq.alias("seq"), received_at, "line"), output)
+        placed = Lookup(ends, piece, piece_count).join_to(rows, spread_by="row")
+        batch.emit(placed.select(seq.alias("seq"), "received_at", "line"), output)
         batch.carry_value("next_seq", first_seq + line_count)
 
-    return BatchwiseJob(follow_lines(spark, folder, batch_bytes), checkpoint, step, outputs=[output])
+    return BatchwiseJob(lines, checkpoint, step, outputs=[output])

@@ -70,7 +70,9 @@ def read_held_totals(spark: SparkSession, checkpoint: str) -> DataFrame:
     return state.select(key, narrow(F.col(total)).alias("total"))
 
 
-def _with_closing_totals(records: DataFrame, key: str, opening: DataFrame | None = None) -> DataFrame:
+def _with_closing_totals(
+    records: DataFrame, key: str, opening: DataFrame | None = None
+) -> DataFrame:
     """The records with their ``weight`` negated, and one row per changed key with its new total."""
     additions = records.select(key, F.col("weight").alias("total"))
     if opening is not None:

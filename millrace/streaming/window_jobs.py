@@ -104,8 +104,8 @@ def rollup_job(
         complete = periods.where(over).select(start, "event_key", "event_count", "peak_count")
         batch.emit(complete, period_output)
 
-    outputs = [window_output, period_output]
-    return _job(usable_events(events), windows, step, outputs, checkpoint, rollup=windows_per_period)
+    stream, outputs = usable_events(events), [window_output, period_output]
+    return _job(stream, windows, step, outputs, checkpoint, rollup=windows_per_period)
 
 
 def window_totals_job(

@@ -37,7 +37,7 @@ def spark() -> Iterator[SparkSession]:
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
             # Thousands of tiny jobs gain nothing from the optimizing compiler or from call sites.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "2000",
         },

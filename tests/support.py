@@ -71,7 +71,8 @@ class Inbox:
     def add(self, rows: list[tuple]) -> None:
         """Deliver one file. Its rows are stored backward, as their order must not matter."""
         self._files += 1
-        pq.write_table(arrow_table(rows[::-1], self._schema), self.folder / f"{self._files}.parquet")
+        path = self.folder / f"{self._files}.parquet"
+        pq.write_table(arrow_table(rows[::-1], self._schema), path)
 
     def feed(self, job: StreamJob, *deliveries: list[tuple]) -> None:
         """Make one micro-batch of each delivery, with a stop after it."""

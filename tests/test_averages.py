@@ -7,6 +7,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from millrace.operators.averages import count_window_average
+from millrace.operators.keyed_state import keyed_flat_map
+from millrace.operators.rules import mean_of_every
 from millrace.sources.tables import SCHEMAS
 from millrace.streaming.averages import average_job, read_held_groups
 from millrace.streaming.job import read_output
@@ -31,6 +33,14 @@ def test_groups_of_any_size_span_the_blocks_of_a_hot_key(crowded, amounts, size)
     )
 
 
+def test_the_rule_form_gives_the_same_averages(spark):
+    rows = numbered((n % 2, (-1) ** (n // 5) * (2**55 + n * n)) for n in range(40))
+    readings = table(spark, rows, READINGS)
+    assert bag(keyed_flat_map(readings, "key_id", mean_of_every(3))) == bag(
+        count_window_average(readings, 3).select("last_seq", "key_id", "average")
+    )
+
+
 def test_a_group_size_below_one_is_refused(spark, tmp_path, output, checkpoint):
     with pytest.raises(ValueError, match="size"):
         count_window_average(table(spark, [], READINGS), 0)

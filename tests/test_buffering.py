@@ -18,7 +18,9 @@ def keys(rows) -> str:
     return "".join(sorted(row.record_key for row in rows.collect()))
 
 
-@pytest.mark.parametrize(("lanes", "released", "held"), [(1, "12", "3"), (2, "13", "2"), (3, "", "123")])
+@pytest.mark.parametrize(
+    ("lanes", "released", "held"), [(1, "12", "3"), (2, "13", "2"), (3, "", "123")]
+)
 def test_only_full_groups_are_released(spark, output, lanes, released, held):
     records = table(spark, [(10, "1", 1), (40, "2", 2), (41, "3", 3)], RECORDS)
     assert keys(export_full_groups(records, output, lanes, threshold=2)) == released

@@ -84,7 +84,10 @@ def test_stream_word_count_on_plain_text_hands_its_totals_on(shell):
     assert text_lines(shell["out/lines"]) == ["(a,1)", "(a,2)", "(b,1)"]
 
     shell("export-state --kind totals --checkpoint {checkpoint} --output {totals}")
-    shell("stream-word-count --input {in} --output {next} --checkpoint {c2} --format text --saved {totals}")
+    shell(
+        "stream-word-count --input {in} --output {next} --checkpoint {c2} "
+        "--format text --saved {totals}"
+    )
     assert text_lines(shell["next/lines"]) == ["(a,3)", "(a,4)", "(b,2)"]
 
 
@@ -106,7 +109,9 @@ def test_keyed_streams_on_csv(spark, shell):
     shell(f"stream-average {STREAM} --format csv --group-size 3")
     assert text_lines(shell["out/lines"]) == ["(7,5)"]
     shell("stream-running-sum --input {in} --output {sums} --checkpoint {c2} --format csv")
-    assert bag(read_output(spark, shell["sums"])) == bag(numbered([(7, 3), (7, 8), (7, 16), (7, 17)], 1))
+    assert bag(read_output(spark, shell["sums"])) == bag(
+        [(1, 7, 3), (2, 7, 8), (3, 7, 16), (4, 7, 17)]
+    )
 
 
 def test_stream_buffered_sink(spark, shell):
@@ -120,10 +125,14 @@ def test_stream_buffered_sink(spark, shell):
 def test_stream_counter(spark, shell):
     for _ in range(2):
         shell("stream-counter --output {out} --checkpoint {checkpoint} --lanes 2 --values 1")
-    assert bag(read_output(spark, shell["out"])) == bag([(0, 0, 1), (1, 0, 1), (0, 1, 2), (1, 1, 2)])
+    assert bag(read_output(spark, shell["out"])) == bag(
+        [(0, 0, 1), (1, 0, 1), (0, 1, 2), (1, 1, 2)]
+    )
 
 
-@pytest.mark.parametrize("setting", ["--delay-ms -1", "--window-ms 0", "--policy periodic --tick-ms 0"])
+@pytest.mark.parametrize(
+    "setting", ["--delay-ms -1", "--window-ms 0", "--policy periodic --tick-ms 0"]
+)
 def test_unusable_window_settings_are_refused(shell, setting):
     with pytest.raises(ValueError):
         shell(f"stream-windows {STREAM} --quarantine {{bad}} {setting}")

@@ -9,7 +9,6 @@ from itertools import accumulate
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from millrace.operators import arrival_model
 from millrace.plans import event_streams, event_time, text, text_streams, watermark_reports
@@ -30,8 +29,8 @@ def data_dir(request, data_root, tmp_path_factory) -> Path:
 
 
 def events_in_order(data_dir: Path, columns: str, where: str = "true") -> list[tuple]:
-    sql = f"WITH {windowed('timed_events')} SELECT {columns} FROM arrivals WHERE {where} ORDER BY seq"
-    return arrow_rows(run_sql(sql, data_dir))
+    select = f"SELECT {columns} FROM arrivals WHERE {where} ORDER BY seq"
+    return arrow_rows(run_sql(f"WITH {windowed('timed_events')} {select}", data_dir))
 
 
 def grouped(pairs) -> dict:
@@ -57,7 +56,8 @@ def test_vocabulary_size(spark, data_dir):
 
 
 def test_keys_per_window(spark, data_dir):
-    sql = f"WITH {PARSED_LINES}, {windowed('parsed')} SELECT window_start_ms, event_key FROM arrivals"
+    select = "SELECT window_start_ms, event_key FROM arrivals"
+    sql = f"WITH {PARSED_LINES}, {windowed('parsed')} {select}"
     windows = grouped(arrow_rows(run_sql(sql, data_dir)))
     result = event_time.approx_keys_per_window(spark, str(data_dir)).collect()
     assert all(row.distinct_keys >= 1 for row in result)
@@ -84,7 +84,8 @@ def test_disorder_quantiles(spark, data_dir):
 
 def assert_frequent_words(report, totals: Counter, one_in: int) -> None:
     all_words = totals.total()
-    assert {word for word, n in totals.items() if n * one_in >= all_words} <= {r.word for r in report}
+    frequent = {word for word, total in totals.items() if total * one_in >= all_words}
+    assert frequent <= {row.word for row in report}
     for word, estimate, reported_words in report:
         assert reported_words == all_words
         assert 0 <= estimate - totals[word] <= all_words / (2 * one_in) <= totals[word]

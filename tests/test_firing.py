@@ -27,14 +27,18 @@ def typed_in(spark, text):
 
 @pytest.mark.parametrize("policy", [bounded, periodic])
 def test_a_window_fires_exactly_three_seconds_after_its_end(spark, policy):
-    events = typed_in(spark, "10000 a, 11000 a, 15000 a, 16000 b, 20000 b, 14000 b, 22999 a, 23000 a")
+    events = typed_in(
+        spark, "10000 a, 11000 a, 15000 a, 16000 b, 20000 b, 14000 b, 22999 a, 23000 a"
+    )
     assert bag(firing.count_fired_windows(events, 10_000, policy())) == bag(
         [(10000, 20000, "a", 3, 7), (10000, 20000, "b", 2, 7)]
     )
 
 
 def test_only_markers_fire_windows_and_count_in_the_window_they_fire(spark):
-    events = typed_in(spark, "10000 a, 19999 b, 20000 a, 25000 b, 30000 b, 31000 b, 39999 c, 40000 a")
+    events = typed_in(
+        spark, "10000 a, 19999 b, 20000 a, 25000 b, 30000 b, 31000 b, 39999 c, 40000 a"
+    )
     assert bag(firing.count_fired_windows(events, 10_000, punctuated())) == bag(
         [
             (10000, 20000, "a", 1, 1),
@@ -57,9 +61,12 @@ def test_trace_shows_each_policy(spark):
     events = typed_in(spark, "10000 c, 23000 a, 12000 b, 30000 c")
     policies = {"bounded": bounded(), "punctuated": punctuated(), "periodic": periodic()}
     assert bag(trace_watermarks(events, policies).select("seq", *policies)) == bag(
-        numbered(
-            [(6999, None, -3001), (19999, 23000, 6999), (19999, 23000, 19999), (26999, 23000, 19999)]
-        )
+        [
+            (0, 6999, None, -3001),
+            (1, 19999, 23000, 6999),
+            (2, 19999, 23000, 19999),
+            (3, 26999, 23000, 19999),
+        ]
     )
 
 
@@ -83,7 +90,10 @@ def test_replay_equals_one_event_at_a_time(crowded, name, moves, size, delay):
                 watermark=-delay - 1,
             ),
         ),
-        "punctuated": (punctuated(["b"]), dict(offer=lambda time, key: time if key == "b" else None)),
+        "punctuated": (
+            punctuated(["b"]),
+            dict(offer=lambda time, key: time if key == "b" else None),
+        ),
         "custom": (
             WatermarkPolicy(F.when(F.col("ts_ms") % 2 == 0, F.col("ts_ms") + 3)),
             dict(offer=lambda time, _: None if time % 2 else time + 3),

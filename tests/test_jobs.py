@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from millrace.sources.files import follow_lines
 from millrace.sources.replay import staged_feed
 from millrace.storage import Files, scratch_folder, shared_root
 from millrace.streaming.job import BatchwiseJob, read_carried, read_output
@@ -126,10 +127,19 @@ def test_lines_are_numbered_in_order_across_splits_files_and_runs(
     drop_file(folder, "a", "\n".join(lines[300:320]), 101)
     any_session.conf.set("spark.sql.files.maxPartitionBytes", 256)
     try:
-        job = numbering_job(any_session, str(folder), output, checkpoint)
+        job = numbering_job(follow_lines(any_session, str(folder)), output, checkpoint)
         job.drain()
         drop_file(folder, "c", "\n".join(lines[350:]), 102)
         job.drain()
     finally:
         any_session.conf.unset("spark.sql.files.maxPartitionBytes")
     assert bag(read_output(any_session, output).select("seq", "line")) == bag(enumerate(lines))
+
+
+def test_lines_of_a_source_without_files_are_numbered_as_they_come(spark, output, checkpoint):
+    source = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=3, numPartitions=1)
+    lines = source.load().selectExpr("timestamp AS received_at", "string(value) AS line")
+    job = numbering_job(lines, output, checkpoint, origin=[])
+    job.drain()
+    job.drain()
+    assert bag(read_output(spark, output).select("seq", "line")) == bag(enumerate("012345"))

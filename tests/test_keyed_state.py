@@ -54,7 +54,9 @@ def test_a_rule_takes_several_inputs_under_a_text_key(spark):
     def step(state, seq, word):
         return (None, [(state[0] + [word], seq)]) if word == "." else ((state[0] + [word],), [])
 
-    rule = KeyedRule(step, ["seq", "word"], ([],), "seen array<string>", "said array<string>, at int")
+    rule = KeyedRule(
+        step, ["seq", "word"], ([],), "seen array<string>", "said array<string>, ended_at int"
+    )
     rows = numbered([("", "so"), ("x", "no"), ("", "."), ("", ".")])
     records = table(spark, rows, "seq bigint, who string, word string")
     assert sorted(map(tuple, keyed_flat_map(records, "who", rule).collect())) == [

@@ -21,7 +21,7 @@ def test_every_occurrence_is_emitted_once_despite_a_crash(spark, tmp_path, outpu
     forget_last_commit(checkpoint)
     inbox.feed(job, [(5, "race")])
 
-    counts = [tuple(row) for row in read_output(spark, f"{output}/table").sort("seq", "pos").collect()]
+    counts = sorted(read_output(spark, f"{output}/table").collect())
     assert counts == [
         (1, 0, "mill", 1),
         (1, 1, "weir", 1),
@@ -48,7 +48,9 @@ def test_totals_are_exact_up_to_64_bits_and_fail_beyond(spark, tmp_path, output,
     inbox = Inbox(spark, tmp_path, SCHEMAS["readings"])
     job = running_sum_job(inbox.stream, output, checkpoint)
     inbox.feed(job, [(1, 7, LONG_MIN)], [(2, 7, LONG_MAX), (3, 7, LONG_MAX), (4, 7, None)])
-    assert bag(read_output(spark, output)) == bag([(1, 7, LONG_MIN), (2, 7, -1), (3, 7, LONG_MAX - 1)])
+    assert bag(read_output(spark, output)) == bag(
+        [(1, 7, LONG_MIN), (2, 7, -1), (3, 7, LONG_MAX - 1)]
+    )
     assert bag(read_held_totals(spark, checkpoint)) == bag([(7, LONG_MAX - 1)])
     with pytest.raises(StreamingQueryException, match="beyond 64 bits"):
         inbox.feed(job, [(5, 7, 2), (6, 7, -2)])

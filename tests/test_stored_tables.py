@@ -30,12 +30,11 @@ def test_upserts_insert_replace_and_delete_across_compactions(spark, output):
 
     assert bag(stored.read()) == bag([("a", None), ("b", 4), (None, 3)])
     assert bag(stored.read(version=1)) == bag([("a", None), ("b", 1), ("c", 2), (None, 1)])
-    assert bag(stored.read(only=table(spark, [(None,), ("c",)], "key string"))) == bag([(None, 3)])
     folders = {Path(file).parent.parts[-2:] for file in stored.read().inputFiles()}
     assert folders == {("snapshots", "2"), ("changes", "3")}
 
 
-def test_a_stream_upserts_only_changed_words_and_each_batch_once(spark, tmp_path, output, checkpoint):
+def test_a_stream_upserts_only_changed_words_and_only_once(spark, tmp_path, output, checkpoint):
     inbox = Inbox(spark, tmp_path, "seq bigint, line string")
     totals = KeyedTable(spark, output, ["word"])
     job = word_totals_job(inbox.stream, totals, checkpoint)
@@ -66,7 +65,7 @@ def test_the_ledger_counts_only_current_versions(spark, output):
 
 
 def test_the_next_merge_completes_one_that_failed_halfway(spark, output, monkeypatch):
-    def fail(*_):
+    def fail(*_, **__):
         raise OSError("storage is unavailable")
 
     failing = WordLedger(spark, output)

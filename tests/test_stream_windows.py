@@ -92,7 +92,8 @@ def test_the_batch_watermark_works_below_zero_and_keeps_stragglers_of_a_batch(
 ):
     inbox = Inbox(spark, tmp_path, EVENTS)
     job = append_job(count_windows(inbox.stream, "event_key", 7, 3), output, checkpoint)
-    inbox.feed(job, [(0, -(10**18), "z"), (1, -14, "a"), (2, -4, "a"), (3, -8, "a")], [(4, -9, "a")])
+    inbox.feed(job, [(0, -(10**18), "z"), (1, -14, "a"), (2, -4, "a"), (3, -8, "a")])
+    inbox.feed(job, [(4, -9, "a")])
     assert bag(spark.read.parquet(output)) == bag(
         [(-(10**18) - 6, -(10**18) + 1, "z", 1), (-14, -7, "a", 2)]
     )
