@@ -22,7 +22,7 @@ from millrace.sources.tables import SCHEMAS
 from millrace.storage import Files
 from millrace.streaming.averages import average_job, read_held_groups
 from millrace.streaming.buffering import buffered_sink_job, read_saved_buffers
-from millrace.streaming.counter import counter_job, even_paces, read_offsets, run_counter
+from millrace.streaming.counter import CounterRun, even_paces, read_offsets
 from millrace.streaming.event_windows import EventWindows, read_pending_windows
 from millrace.streaming.job import INTERVAL_MS, StreamJob
 from millrace.streaming.lines import landing_job, numbering_job
@@ -122,10 +122,7 @@ def stream_buffered_sink(spark: SparkSession, args: Namespace) -> None:
 def stream_counter(spark: SparkSession, args: Namespace) -> None:
     """Let every lane count on from its saved offset."""
     paces = even_paces(spark, args.lanes, args.pace)
-    if args.values is None:
-        counter_job(paces, args.output, args.checkpoint).start(args.interval_ms).awaitTermination()
-    else:
-        run_counter(paces, args.output, args.checkpoint, args.values)
+    CounterRun(paces, args.output, args.checkpoint, args.values).run(args.interval_ms)
 
 
 def export_state(spark: SparkSession, args: Namespace) -> None:

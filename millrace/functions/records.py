@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.integers import parse_long
 
-_PAIR = r"(?s)\A\((.*),(-?[0-9]+)\)\z"
+_PAIR_VALUE = "-?[0-9]+"
 _COUNTER_VALUE = "[0-9]{1,18}"
 
 
@@ -21,15 +21,20 @@ def format_record(*fields: Column) -> Column:
 
 def pair_key(line: Column) -> Column:
     """All between the opening bracket and the last comma of a printed pair."""
-    return F.regexp_extract(line, _PAIR, 1)
+    return F.substr(line, F.lit(2), F.length(line) - F.length(_after_last_comma(line)) - 2)
 
 
 def pair_value(line: Column) -> Column:
     """The 64-bit integer of a printed pair, or null if the line is no such pair."""
-    digits = F.regexp_extract(line, _PAIR, 2)
-    return F.nullif(digits, F.lit("")).try_cast("long")
+    ending = _after_last_comma(line)
+    is_pair = line.startswith("(") & ending.rlike(rf"\A{_PAIR_VALUE}\)\z")
+    return F.when(is_pair, F.substring_index(ending, ")", 1).try_cast("long"))
 
 
 def counter_value(line: Column) -> Column:
     """The bare number that a counter printed, or null if the line is anything else."""
     return parse_long(line, _COUNTER_VALUE)
+
+
+def _after_last_comma(line: Column) -> Column:
+    return F.substring_index(line, ",", -1)

@@ -48,12 +48,13 @@ def run_rule(
         packed = states.select(key, F.struct(*states.drop(key).columns).alias(_STATE))
         entries = entries.unionByName(packed, allowMissingColumns=True)
 
+    whole = {BLOCK: F.lit(0), LAST_BLOCK: F.lit(0)}
     blocked = split_hot_keys(entries, [key], F.col("seq"))
     if blocked is None:
-        blocked = entries.withColumns({BLOCK: F.lit(0), LAST_BLOCK: F.lit(0)})
-    else:
-        blocked = _with_start_states(blocked, key, rule)
-    return _run_blocks(blocked, key, rule, emit=True)
+        return _run_blocks(entries.withColumns(whole), key, rule)
+    is_hot = F.col(LAST_BLOCK) > 0
+    cold = _run_blocks(blocked.where(~is_hot).withColumns(whole), key, rule)
+    return cold.unionByName(_run_hot_keys(blocked.where(is_hot), key, rule))
 
 
 def emitted_rows(results: DataFrame, key: str) -> DataFrame:
@@ -66,7 +67,8 @@ def remaining_states(results: DataFrame, key: str) -> DataFrame:
     return results.where(is_final).select(key, f"{_STATE}.*")
 
 
-def _run_blocks(blocked: DataFrame, key: str, rule: KeyedRule, emit: bool) -> DataFrame:
+def _run_blocks(blocked: DataFrame, key: str, rule: KeyedRule) -> DataFrame:
+    """One row per output, and one per block that ends with a state."""
     identity = [key, BLOCK, LAST_BLOCK, "seq"]
     schema = (
         blocked.select(*identity)
@@ -75,7 +77,7 @@ def _run_blocks(blocked: DataFrame, key: str, rule: KeyedRule, emit: bool) -> Da
         .add(_STATE, StructType.fromDDL(rule.state_schema))
     )
     inputs = [F.col(name).alias(f"_input_{index}") for index, name in enumerate(rule.inputs)]
-    task = partial(apply_to_sorted_batches, rule=rule, schema=to_arrow_schema(schema), emit=emit)
+    task = partial(apply_to_sorted_batches, rule=rule, schema=to_arrow_schema(schema))
     return (
         blocked.select(*identity, _STATE, *inputs)
         .repartition(key, BLOCK)
@@ -84,24 +86,24 @@ def _run_blocks(blocked: DataFrame, key: str, rule: KeyedRule, emit: bool) -> Da
     )
 
 
-def _with_start_states(blocked: DataFrame, key: str, rule: KeyedRule) -> DataFrame:
-    """Add a row with the true start state to each later block. No row means a cleared state."""
-    passing_on = blocked.where(F.col(LAST_BLOCK) > 0)
-
-    def next_guesses(entries: DataFrame) -> DataFrame:
-        ends = _run_blocks(entries, key, rule, emit=False).where(F.col(BLOCK) < F.col(LAST_BLOCK))
-        return pin(ends.select(key, (F.col(BLOCK) + 1).alias(BLOCK), LAST_BLOCK, _STATE))
-
-    starts = next_guesses(passing_on)
+def _run_hot_keys(blocked: DataFrame, key: str, rule: KeyedRule) -> DataFrame:
+    """Run all blocks from cleared states, then from the ends just found, until those stay put."""
+    starts = pin(_handed_on(_run_blocks(blocked, key, rule), key))
     for _ in range(_MAX_CORRECTIONS):
-        tried = starts
-        starts = next_guesses(passing_on.unionByName(tried, allowMissingColumns=True))
+        results = pin(_run_blocks(blocked.unionByName(starts, allowMissingColumns=True), key, rule))
+        tried, starts = starts, _handed_on(results, key)
         differing = tried.unionByName(starts).groupBy(key, BLOCK, _STATE).count().where("count = 1")
         if differing.isEmpty():
-            return blocked.unionByName(starts, allowMissingColumns=True)
+            return results
 
     log.warning("the rule's state has a long memory: finishing some hot keys sequentially")
-    return _merge_unsettled(blocked, starts, differing, key)
+    return _run_blocks(_merge_unsettled(blocked, starts, differing, key), key, rule)
+
+
+def _handed_on(results: DataFrame, key: str) -> DataFrame:
+    """Each block's end state as the start of the next. No row means a cleared state."""
+    ends = results.where(F.col(_STATE).isNotNull() & (F.col(BLOCK) < F.col(LAST_BLOCK)))
+    return ends.select(key, (F.col(BLOCK) + 1).alias(BLOCK), LAST_BLOCK, _STATE)
 
 
 def _merge_unsettled(

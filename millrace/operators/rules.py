@@ -64,7 +64,7 @@ def mean_of_every(size: int) -> KeyedRule:
 
 
 def apply_to_sorted_batches(
-    batches: Iterable[pa.RecordBatch], rule: KeyedRule, schema: pa.Schema, emit: bool
+    batches: Iterable[pa.RecordBatch], rule: KeyedRule, schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
     """Step through one task's records, which come sorted by group, holding one state at a time.
 
@@ -81,7 +81,7 @@ def apply_to_sorted_batches(
                 state = tuple(record[4].values())
             else:
                 state, outputs = step(default if state is None else state, *record[5:])
-                for output in outputs if emit else ():
+                for output in outputs:
                     results.append((*group, record[3], output, None))
             if len(results) >= _RESULTS_PER_BATCH:
                 yield _as_batch(results, schema)

@@ -240,7 +240,7 @@ def _line_windows(
     space = Workspace(spark, "line-windows")
     windows = EventWindows(WINDOW_MS, policy)
     play(
-        read_table(spark, data_dir, "event_lines"),
+        read_table(spark, data_dir, "event_lines").drop("sender_id"),
         lambda lines: window_jobs.line_windows_job(
             lines, windows, space.output, space.quarantine, space.checkpoint
         ),

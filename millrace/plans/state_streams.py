@@ -19,7 +19,7 @@ from millrace.storage import pin
 from millrace.streaming import drills
 from millrace.streaming.averages import average_job, buffered_average_job, read_held_groups
 from millrace.streaming.buffering import buffered_sink_job, read_held_records
-from millrace.streaming.counter import counter_job, even_paces, run_counter
+from millrace.streaming.counter import CounterRun, even_paces
 from millrace.streaming.job import StreamJob, read_output
 from millrace.streaming.keyed_state import keyed_rule_job
 from millrace.streaming.latest_totals import record_totals_job
@@ -205,7 +205,7 @@ def stream_counter_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     length = read_table(spark, data_dir, "counter_runs").count()
     paces = even_paces(spark, LANES, max(math.ceil(length / _BATCHES_PER_COUNTER_RUN), 1))
     for _ in range(2):
-        run_counter(paces, space.output, space.checkpoint, values_per_lane=length)
+        CounterRun(paces, space.output, space.checkpoint, values_per_lane=length).run()
     return read_output(spark, space.output)
 
 
@@ -227,7 +227,7 @@ def stream_counter_rescale(spark: SparkSession, data_dir: str) -> DataFrame:
     length = read_table(spark, data_dir, "counter_runs").count()
     for lanes in _RESCALED_LANES:
         paces = even_paces(spark, lanes, max(length, 1))
-        run_counter(paces, space.output, space.checkpoint, values_per_lane=length)
+        CounterRun(paces, space.output, space.checkpoint, values_per_lane=length).run()
     return read_output(spark, space.output)
 
 
@@ -251,7 +251,7 @@ def stream_counter_free_running(spark: SparkSession, data_dir: str) -> DataFrame
     runs = read_table(spark, data_dir, "counter_runs")
     paces = pin(runs.groupBy(F.col("lane_id").alias("lane")).agg(pace))
     for _ in range(2):
-        job = counter_job(paces, space.output, space.checkpoint)
+        job = CounterRun(paces, space.output, space.checkpoint)
         drills.cancel_under_way(job, after_batches=_BATCHES_PER_COUNTER_RUN)
     return read_output(spark, space.output)
 

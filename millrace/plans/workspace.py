@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from millrace.sources.replay import Feed, staged_feed
 from millrace.storage import scratch_folder
+from millrace.streaming.drills import cancel_when_caught_up
 from millrace.streaming.job import StreamJob
 
 
@@ -30,10 +31,14 @@ def play(
 ) -> None:
     """Stream all of ``table`` through a job, by ``order`` or else by ``seq``.
 
-    The job stops after each delivery and resumes from its checkpoint for the next.
+    The job is cancelled after the first delivery and stops after each further one, so it resumes
+    from its checkpoint every time.
     """
     with staged_feed(table, F.col("seq") if order is None else order) as feed:
-        play_rest(feed, make_job(feed.stream))
+        job = make_job(feed.stream)
+        feed.deliver()
+        cancel_when_caught_up(job)
+        play_rest(feed, job)
 
 
 def play_rest(feed: Feed, job: StreamJob) -> None:

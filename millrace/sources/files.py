@@ -47,7 +47,8 @@ def follow_records(
 
 
 def _follow(spark: SparkSession, batch_bytes: int | None) -> DataStreamReader:
-    reader = spark.readStream.option("recursiveFileLookup", True)
+    # By default Spark would silently skip a file that is a week older than the newest one.
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
     return reader if batch_bytes is None else reader.option("maxBytesPerTrigger", batch_bytes)
 
 

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from millrace.arguments import require_at_least
 from millrace.sources.counter import expand_stretches
-from millrace.streaming.job import BatchwiseJob, MicroBatch, StreamJob, read_carried
+from millrace.streaming.job import INTERVAL_MS, BatchwiseJob, MicroBatch, read_carried
 
 log = logging.getLogger(__name__)
 
 _OFFSETS = "lane_offsets"
+_POLL_SECONDS = 0.05
 
 
 def even_paces(spark: SparkSession, lanes: int, pace: int) -> DataFrame:
@@ -23,56 +24,68 @@ def even_paces(spark: SparkSession, lanes: int, pace: int) -> DataFrame:
     return spark.range(lanes).select(lane, F.lit(pace).alias("pace"))
 
 
-def counter_job(
-    paces: DataFrame, output: str, checkpoint: str, values_per_lane: int | None = None
-) -> StreamJob:
+class CounterRun(BatchwiseJob):
     """The counter's next run, which appends ``lane``, ``counter_value`` and ``run_no`` rows.
 
     In each micro-batch a ``lane`` of ``paces`` emits its next ``pace`` values, but in the whole run
     no more than ``values_per_lane``. Lanes and paces may differ from the last run's: a new lane
     starts at 0, and one that is left out keeps its offset.
     """
-    spark = paces.sparkSession
-    run_no = _report_restored_offsets(spark, checkpoint) + 1
-    lane_type = paces.schema["lane"].dataType.simpleString()
-    schema = f"lane {lane_type}, next_value bigint, run_no int, run_start bigint"
-
-    first = F.zeroifnull("next_value")
-    run_start = F.when(F.col("run_no") == run_no, F.col("run_start")).otherwise(first)
-    run_end = run_start + F.lit(values_per_lane).cast("long")
-    following = F.greatest(first, F.least(first + F.zeroifnull("pace"), run_end))
-
-    def step(batch: MicroBatch) -> None:
-        stretches = (
+
+    def __init__(
+        self, paces: DataFrame, output: str, checkpoint: str, values_per_lane: int | None = None
+    ) -> None:
+        if values_per_lane is not None:
+            require_at_least(0, values_per_lane=values_per_lane)
+        spark = paces.sparkSession
+        beats = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+        super().__init__(beats, checkpoint, self._count_on, outputs=[output])
+        self._paces = paces
+        self._output = output
+        self._values_per_lane = values_per_lane
+        self._run_no = _report_restored_offsets(spark, checkpoint) + 1
+        self._final_batch: int | None = None
+
+    def run(self, interval_ms: int = INTERVAL_MS) -> None:
+        """Count until every lane has emitted ``values_per_lane``, if given, and then cancel."""
+        query = self.start(interval_ms)
+        try:
+            while not query.awaitTermination(_POLL_SECONDS):
+                progress = self._final_batch is not None and query.lastProgress
+                if progress and progress.batchId >= self._final_batch:
+                    return
+        finally:
+            query.stop()
+
+    def _count_on(self, batch: MicroBatch) -> None:
+        # Values come from the saved stretches, so a batch that a later run repeats stays the same.
+        stretches = batch.carry(_OFFSETS, self._next_stretches(batch))
+        values = expand_stretches(stretches).select("lane", "counter_value", "run_no")
+        batch.emit(values, self._output)
+        if self._values_per_lane is not None and self._final_batch is None:
+            unfinished = F.col("has_more") | (F.col("run_no") != self._run_no)
+            if stretches.where(unfinished).isEmpty():
+                self._final_batch = batch.number
+
+    def _next_stretches(self, batch: MicroBatch) -> DataFrame:
+        lane_type = self._paces.schema["lane"].dataType.simpleString()
+        schema = f"lane {lane_type}, next_value bigint, run_no int, run_start bigint"
+        first, pace = F.zeroifnull("next_value"), F.zeroifnull("pace")
+        run_start = F.when(F.col("run_no") == self._run_no, F.col("run_start")).otherwise(first)
+        run_end = run_start + F.lit(self._values_per_lane).cast("long")
+        following = F.greatest(first, F.least(first + pace, run_end))
+        return (
             batch.carried(_OFFSETS, schema)
-            .join(paces, "lane", "full")
+            .join(self._paces, "lane", "full")
             .select(
                 "lane",
                 first.alias("first_value"),
                 following.alias("next_value"),
-                F.lit(run_no).alias("run_no"),
+                F.lit(self._run_no).alias("run_no"),
                 run_start.alias("run_start"),
+                ((pace > 0) & F.coalesce(following < run_end, F.lit(True))).alias("has_more"),
             )
         )
-        # Values come from the saved stretches, so a batch that a later run repeats stays the same.
-        values = expand_stretches(batch.carry(_OFFSETS, stretches))
-        batch.emit(values.select("lane", "counter_value", "run_no"), output)
-
-    beats = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-    return BatchwiseJob(beats, checkpoint, step, outputs=[output])
-
-
-def run_counter(paces: DataFrame, output: str, checkpoint: str, values_per_lane: int) -> None:
-    """Resume the counter, and stop it once every lane has emitted ``values_per_lane`` more."""
-    require_at_least(0, values_per_lane=values_per_lane)
-    job = counter_job(paces, output, checkpoint, values_per_lane)
-    short = F.col("next_value") - F.col("run_start") < values_per_lane
-    moving = paces.where(F.col("pace") > 0)
-    while True:
-        job.drain()
-        offsets = read_carried(paces.sparkSession, checkpoint, _OFFSETS)
-        if offsets.where(short).join(moving, "lane", "left_semi").isEmpty():
-            return
 
 
 def read_offsets(spark: SparkSession, checkpoint: str) -> DataFrame:

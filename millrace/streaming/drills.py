@@ -15,7 +15,7 @@ from millrace.streaming.job import INTERVAL_MS, StreamJob
 
 def cancel_when_caught_up(job: StreamJob) -> None:
     """Run the job live, and cancel it once it has processed the input that is there."""
-    query = job.start()
+    query = job.start(interval_ms=0)
     try:
         query.processAllAvailable()
     finally:

@@ -36,10 +36,15 @@ def spark() -> Iterator[SparkSession]:
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            # Thousands of tiny jobs gain nothing from the optimizing compiler or from call sites.
+            # The remaining settings only lower the fixed cost of thousands of tiny jobs.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.leafNodeDefaultParallelism": "3",
+            "spark.buffer.pageSize": "1m",
+            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+            "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from millrace.plans.state_streams import stream_counter_free_running
 from millrace.sources.counter import counter_values
 from millrace.sources.tables import SCHEMAS, read_table
-from millrace.streaming.counter import counter_job, even_paces, read_offsets, run_counter
+from millrace.streaming.counter import CounterRun, even_paces, read_offsets
 from millrace.streaming.job import read_output
 from tests.support import bag, forget_last_commit, table
 
@@ -27,10 +27,10 @@ def test_a_long_run_is_spread_over_tasks(spark):
 
 def test_a_second_run_goes_on_from_the_reported_offsets(spark, caplog, output, checkpoint):
     caplog.set_level(logging.INFO, "millrace")
-    run_counter(even_paces(spark, lanes=2, pace=2), output, checkpoint, values_per_lane=3)
+    CounterRun(even_paces(spark, lanes=2, pace=2), output, checkpoint, values_per_lane=3).run()
     assert bag(read_offsets(spark, checkpoint)) == bag([(0, 3), (1, 3)])
 
-    run_counter(even_paces(spark, lanes=2, pace=5), output, checkpoint, values_per_lane=3)
+    CounterRun(even_paces(spark, lanes=2, pace=5), output, checkpoint, values_per_lane=3).run()
     assert "restored the offsets of 2 lanes: from 3 to 3" in caplog.text
     assert bag(read_output(spark, output)) == bag(
         (lane, value, 1 + value // 3) for lane in range(2) for value in range(6)
@@ -38,11 +38,11 @@ def test_a_second_run_goes_on_from_the_reported_offsets(spark, caplog, output, c
 
 
 def test_a_batch_repeated_at_another_pace_leaves_no_gap(spark, output, checkpoint):
-    first = counter_job(even_paces(spark, lanes=1, pace=2), output, checkpoint)
+    first = CounterRun(even_paces(spark, lanes=1, pace=2), output, checkpoint)
     first.drain()
     first.drain()
     forget_last_commit(checkpoint)
-    run_counter(even_paces(spark, lanes=1, pace=7), output, checkpoint, values_per_lane=3)
+    CounterRun(even_paces(spark, lanes=1, pace=7), output, checkpoint, values_per_lane=3).run()
     assert bag(read_output(spark, output)) == bag((0, n, 1 if n < 4 else 2) for n in range(7))
 
 

@@ -109,10 +109,10 @@ def drop_file(folder: Path, name: str, text: str, time: int) -> None:
 
 def test_lines_are_landed_once(spark, tmp_path, output, checkpoint):
     folder = tmp_path / "texts"
-    drop_file(folder, "one", "a\r\n\nb\rc", 100)
+    drop_file(folder, "one", "a\r\n\nb\rc", 10**9)
     job = landing_job(spark, str(folder), output, checkpoint)
     job.drain()
-    drop_file(folder, "two", "a\n", 101)
+    drop_file(folder, "much older", "a\n", 100)
     job.drain()
     job.drain()
     assert bag(spark.read.parquet(output)) == bag([("a",), ("",), ("b\rc",), ("a",)])
