@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from millrace.functions.text import Tokenizer, normalized_words
 from millrace.operators.partitioning import Lookup
 from millrace.operators.words import count_words, split_lines, words_of
-from millrace.sinks.keyed_table import KeyedTable
+from millrace.sinks.keyed_table import DELETED, KeyedTable
 from millrace.sinks.text import as_lines, write_lines
 from millrace.sources.files import read_lines
 from millrace.sources.tables import SCHEMAS
@@ -79,7 +79,7 @@ class WordLedger:
             totals = changes.join(self.totals.read(number - 1), "word", "left").select(
                 "word", (F.zeroifnull("total") + F.col("change")).alias("total")
             )
-        self.totals.upsert(totals, number, delete_when=F.col("total") == 0)
+        self.totals.upsert(totals.withColumn(DELETED, F.col("total") == 0), number)
 
 
 def _word_changes(added: DataFrame, earlier: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.session import BLOCK_ROWS, BROADCAST_ROWS, tuning
@@ -20,6 +20,11 @@ _SAMPLES_PER_BLOCK = 32
 _SALTS = 8
 
 
+def fits_broadcast(spark: SparkSession, row_count: int) -> bool:
+    """Whether a narrow table of at most ``row_count`` rows may be sent to every executor."""
+    return row_count <= tuning(spark, BROADCAST_ROWS)
+
+
 @dataclass(frozen=True, eq=False)
 class Lookup:
     """A narrow table with one row per key and at most ``row_count`` rows."""
@@ -34,7 +39,7 @@ class Lookup:
         The shuffle is salted with the column ``spread_by``. That thins out a hot key and, as no
         later step can reuse the partitioning, lets adaptive execution split what is still large.
         """
-        if self.row_count <= tuning(rows.sparkSession, BROADCAST_ROWS):
+        if fits_broadcast(rows.sparkSession, self.row_count):
             return rows.join(F.broadcast(self.table), list(self.keys), how)
         salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))
         copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))

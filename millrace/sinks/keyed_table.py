@@ -6,20 +6,22 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from millrace.arguments import require_at_least
 from millrace.storage import Files
 
+DELETED = "_deleted"
 _VERSION = "_version"
-_DELETED = "_deleted"
 
 
 class KeyedTable:
-    """A stored table with one row per key, changed by numbered upserts from a single writer.
+    """A stored table with one row per key, changed in numbered versions by a single writer.
 
     An upsert writes only the changed rows, to ``changes/<version>``, and a reader takes each key's
     newest row. Every ``compact_every`` upserts the merged table goes to ``snapshots/<version>``, so
-    readers never merge more than that many. Folders appear whole and never change afterwards.
+    readers never merge more than that many. Folders appear whole and never change afterwards, so
+    a version applies only once.
     """
 
     def __init__(
@@ -33,41 +35,66 @@ class KeyedTable:
         self._changes = f"{folder}/changes"
         self._snapshots = f"{folder}/snapshots"
         self._compact_every = compact_every
+        self._written_schema: StructType | None = None
 
     def next_version(self) -> int:
-        return self._files.last_number(self._changes) + 1
+        return max(map(self._files.last_number, (self._changes, self._snapshots))) + 1
 
-    def upsert(self, changes: DataFrame, version: int, delete_when: Column | None = None) -> None:
-        """Insert or replace the rows of ``changes``, one per key. A version applies only once."""
-        deleted = F.lit(False) if delete_when is None else delete_when.eqNullSafe(True)
-        stamped = changes.withColumns({_VERSION: F.lit(version).cast("long"), _DELETED: deleted})
-        self._files.publish(f"{self._changes}/{version}", stamped.write.parquet)
+    def upsert(self, changes: DataFrame, version: int) -> None:
+        """Store ``changes``, one per key. A true ``DELETED`` column removes the key instead."""
+        deleted = F.col(DELETED).eqNullSafe(True) if DELETED in changes.columns else F.lit(False)
+        self._write(changes, self._changes, version, deleted)
         if len(self._parts(version)) > self._compact_every:
-            merged = self._merge(self._parts(version))
-            self._files.publish(f"{self._snapshots}/{version}", merged.write.parquet)
+            self.replace(self.read(version), version)
+
+    def replace(self, rows: DataFrame, version: int) -> None:
+        """Make ``rows`` the whole table."""
+        self._write(rows, self._snapshots, version, F.lit(False))
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it stood after ``version``, by default the newest."""
-        parts = self._parts(self.next_version() - 1 if version is None else version)
-        return self._merge(parts).drop(_VERSION, _DELETED)
+        return self._merge(self._parts(self.next_version() - 1 if version is None else version))
 
     def changed_rows(self, version: int) -> DataFrame:
         """The rows that one upsert inserted or replaced."""
-        return self._merge([f"{self._changes}/{version}"]).drop(_VERSION, _DELETED)
+        return self._merge([f"{self._changes}/{version}"])
+
+    def stored_rows(self, version: int) -> int:
+        """An upper bound on the size of that version, which costs only the Parquet footers."""
+        return self._scan(self._parts(version)).count()
+
+    def prune(self, oldest: int) -> None:
+        """Remove what this object wrote, where only versions before ``oldest`` need it."""
+        base = self._base(oldest)
+        for kind, needed_from in ((self._snapshots, base), (self._changes, base + 1)):
+            for number in self._files.numbered(kind):
+                if number < needed_from:
+                    self._files.remove_own_folder(f"{kind}/{number}")
+
+    def _write(self, rows: DataFrame, kind: str, version: int, deleted: Column) -> None:
+        stamped = rows.withColumns({_VERSION: F.lit(version).cast("long"), DELETED: deleted})
+        self._files.publish(f"{kind}/{version}", stamped.write.parquet)
+        self._written_schema = stamped.schema
+
+    def _base(self, version: int) -> int:
+        return max((n for n in self._files.numbered(self._snapshots) if n <= version), default=-1)
 
     def _parts(self, version: int) -> list[str]:
         """The newest snapshot up to ``version`` and the changes since."""
-        base = max((n for n in self._files.numbered(self._snapshots) if n <= version), default=-1)
+        base = self._base(version)
         later = (n for n in self._files.numbered(self._changes) if base < n <= version)
         snapshot = [f"{self._snapshots}/{base}"] if base >= 0 else []
         return snapshot + [f"{self._changes}/{n}" for n in later]
 
-    def _merge(self, parts: list[str]) -> DataFrame:
+    def _scan(self, parts: list[str]) -> DataFrame:
         if not parts:
-            raise FileNotFoundError(f"nothing has been stored in {self._changes}")
-        rows = self._spark.read.parquet(*parts)
+            raise FileNotFoundError(f"nothing has been stored in {self.folder}")
+        return self._spark.read.load(parts, "parquet", self._written_schema)
+
+    def _merge(self, parts: list[str]) -> DataFrame:
+        rows = self._scan(parts)
         if len(parts) > 1:
             values = [name for name in rows.columns if name not in self.keys]
             newest = [F.max_by(name, _VERSION).alias(name) for name in values]
             rows = rows.groupBy(*self.keys).agg(*newest).select(*rows.columns)
-        return rows.where(~F.col(_DELETED))
+        return rows.where(~F.col(DELETED)).drop(_VERSION, DELETED)

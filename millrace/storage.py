@@ -86,7 +86,7 @@ class Files:
             self._made.add(folder)
 
     def remove_own_folder(self, folder: str) -> None:
-        """Remove ``folder`` if this object's ``make_folder`` created it; leave it otherwise."""
+        """Remove ``folder`` if this very object created it; leave it otherwise."""
         if folder in self._made:
             self._system.delete(self._path(folder), True)
             self._made.remove(folder)
@@ -106,6 +106,7 @@ class Files:
             write(draft)
             if not self.exists(target):
                 self.rename(draft, target)
+                self._made.add(target)
         finally:
             self._system.delete(self._path(draft), True)
 

@@ -14,9 +14,8 @@ from millrace.operators.averages import (
 from millrace.operators.buffering import LANES, THRESHOLD, assign_lanes
 from millrace.sources.tables import SCHEMAS
 from millrace.streaming.buffering import buffer_batch
-from millrace.streaming.job import BatchwiseJob, MicroBatch, StreamJob, read_carried
-
-_HELD_GROUPS = "held_groups"
+from millrace.streaming.job import BatchwiseJob, MicroBatch, StreamJob
+from millrace.streaming.state_table import StateTable
 
 
 def average_job(
@@ -32,9 +31,10 @@ def average_job(
     A new job starts from the ``saved`` groups, as ``read_held_groups`` returns them.
     """
     require_at_least(1, size=size)
+    state = _held_groups(readings.sparkSession, checkpoint)
 
     def step(batch: MicroBatch) -> None:
-        stored = batch.emit(average_batch(batch, size, saved), f"{output}/table")
+        stored = batch.emit(_average_batch(batch, state, size, saved), f"{output}/table")
         batch.emit_lines(stored.select("key_id", "average"), f"{output}/lines")
 
     return BatchwiseJob(readings, checkpoint, step, outputs=[output])
@@ -50,26 +50,30 @@ def buffered_average_job(
 ) -> StreamJob:
     """Feed the averages into the buffering sink, laned by key, under one checkpoint."""
     require_at_least(1, size=size, lanes=lanes, threshold=threshold)
+    state = _held_groups(readings.sparkSession, checkpoint)
 
     def step(batch: MicroBatch) -> None:
-        averages = assign_lanes(average_batch(batch, size), "key_id", lanes)
+        averages = assign_lanes(_average_batch(batch, state, size), "key_id", lanes)
         batch.emit(buffer_batch(batch, averages, lanes, threshold), output)
 
     settings = {"lanes": lanes, "threshold": threshold}
     return BatchwiseJob(readings, checkpoint, step, outputs=[output], settings=settings)
 
 
-def average_batch(batch: MicroBatch, size: int, saved: DataFrame | None = None) -> DataFrame:
-    """The averages that a batch completes. Only keys with an unfinished group are carried over."""
-    if batch.is_first and saved is not None:
-        held = saved
-    else:
-        held = batch.carried(_HELD_GROUPS, SCHEMAS["saved_averages"])
-    groups = batch.cache(group_readings(batch.rows, size, held))
-    batch.carry(_HELD_GROUPS, unfinished_groups(groups))
-    return finished_averages(groups).drop("group_no")
-
-
 def read_held_groups(spark: SparkSession, checkpoint: str) -> DataFrame:
     """``key_id``, ``held_count`` and ``held_sum`` of the keys that a stopped job still waits on."""
-    return read_carried(spark, checkpoint, _HELD_GROUPS)
+    return _held_groups(spark, checkpoint).read()
+
+
+def _held_groups(spark: SparkSession, checkpoint: str) -> StateTable:
+    return StateTable(spark, checkpoint, "held_groups", "key_id")
+
+
+def _average_batch(
+    batch: MicroBatch, state: StateTable, size: int, saved: DataFrame | None = None
+) -> DataFrame:
+    """The averages that a batch completes. Only keys with an unfinished group keep state."""
+    held = state.load(batch, batch.rows, SCHEMAS["saved_averages"], saved)
+    groups = batch.cache(group_readings(batch.rows, size, held.rows))
+    state.save(batch, held, unfinished_groups(groups))
+    return finished_averages(groups).drop("group_no")

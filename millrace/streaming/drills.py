@@ -7,7 +7,7 @@ import time
 from collections.abc import Callable
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from millrace.sinks.keyed_table import KeyedTable
 from millrace.streaming.job import INTERVAL_MS, StreamJob
@@ -50,7 +50,7 @@ def crash_after_upsert(
 class _CrashingTable(KeyedTable):
     has_crashed = False
 
-    def upsert(self, changes: DataFrame, version: int, delete_when: Column | None = None) -> None:
-        super().upsert(changes, version, delete_when)
+    def upsert(self, changes: DataFrame, version: int) -> None:
+        super().upsert(changes, version)
         self.has_crashed = True
         raise RuntimeError("planned crash of a recovery drill")

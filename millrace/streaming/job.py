@@ -87,7 +87,7 @@ class MicroBatch:
     def carried(self, name: str, schema: StructType | str) -> DataFrame:
         """The table that the previous batch carried over; empty for the first batch."""
         if self.is_first:
-            return _no_rows(self._spark, schema)
+            return no_rows(self._spark, schema)
         return self._spark.read.schema(schema).parquet(f"{self._before}/{name}")
 
     def carry(self, name: str, rows: DataFrame) -> DataFrame:
@@ -147,7 +147,7 @@ class BatchwiseJob(StreamJob):
             # The marker goes first, so that a closing step that failed can only be repeated.
             number = self._files.last_number(f"{self._checkpoint}/commits") + 1
             self._files.publish_json(_end_marker(self._checkpoint), number)
-            rows = _no_rows(self._stream.sparkSession, self._stream.schema)
+            rows = no_rows(self._stream.sparkSession, self._stream.schema)
             self._run_step(rows, number, is_last=True)
 
     def _launch(self, **trigger: Any) -> StreamingQuery:
@@ -207,14 +207,18 @@ def read_latest_output(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_carried(spark: SparkSession, checkpoint: str, name: str) -> DataFrame:
     """A table that a stopped job would resume from. Reading it leaves the checkpoint untouched."""
+    folder = _state_folder(checkpoint, last_completed_batch(spark, checkpoint))
+    return spark.read.parquet(f"{folder}/{name}")
+
+
+def last_completed_batch(spark: SparkSession, checkpoint: str) -> int:
     files = Files(spark, checkpoint)
     if files.exists(_end_marker(checkpoint)):
-        number = files.read_json(_end_marker(checkpoint))
-    else:
-        number = files.last_number(f"{checkpoint}/commits")
+        return files.read_json(_end_marker(checkpoint))
+    number = files.last_number(f"{checkpoint}/commits")
     if number < 0:
         raise FileNotFoundError(f"no batch has been committed in {checkpoint}")
-    return spark.read.parquet(f"{_state_folder(checkpoint, number)}/{name}")
+    return number
 
 
 def read_settings(spark: SparkSession, checkpoint: str) -> dict[str, Any]:
@@ -222,6 +226,11 @@ def read_settings(spark: SparkSession, checkpoint: str) -> dict[str, Any]:
     return Files(spark, checkpoint).read_json(_settings_file(checkpoint))
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table that the optimizer, thanks to the limit, knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def _state_folder(checkpoint: str, number: int) -> str:
     return f"{checkpoint}/carried/{number}"
 
@@ -242,8 +251,3 @@ def _interruption(spark: SparkSession, error: Py4JJavaError) -> Py4JJavaError:
     cause = spark._jvm.InterruptedException("the job was cancelled")
     cause.setStackTrace(cause.getStackTrace()[:1])
     return Py4JJavaError(error.errmsg, cause)
-
-
-def _no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    # The limit tells the optimizer that the table is empty.
-    return spark.createDataFrame([], schema).limit(0)

@@ -1,7 +1,7 @@
 """A caller's stateful rule on a stream, in two forms that give the same rows.
 
-``keyed_rule_job`` suits large micro-batches and hot keys, but rewrites all held state in each one.
-``apply_rule`` suits small, frequent micro-batches over many keys: it touches only the keys at hand.
+``keyed_rule_job`` is built for throughput: it splits hot keys and crosses into Python in bulk.
+``apply_rule`` is built for latency, and for micro-batches in which no key has many records.
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ from pyspark.sql.types import StructType
 from millrace.operators.aggregate import complete_rows
 from millrace.operators.keyed_state import emitted_rows, remaining_states, run_rule
 from millrace.operators.rules import KeyedRule, apply_to_group
-from millrace.streaming.job import BatchwiseJob, MicroBatch, StreamJob, read_carried
+from millrace.streaming.job import BatchwiseJob, MicroBatch, StreamJob
+from millrace.streaming.state_table import StateTable
 
 _STATES = "rule_states"
 
@@ -25,19 +26,21 @@ def keyed_rule_job(
 ) -> StreamJob:
     """Append what ``rule`` emits, with ``seq`` and key, to ``output``; forget cleared keys."""
     schema = StructType([records.schema[key], *StructType.fromDDL(rule.state_schema)])
+    states = StateTable(records.sparkSession, checkpoint, _STATES, key)
 
     def step(batch: MicroBatch) -> None:
-        results = batch.cache(run_rule(batch.rows, key, rule, batch.carried(_STATES, schema)))
+        held = states.load(batch, batch.rows, schema)
+        results = batch.cache(run_rule(batch.rows, key, rule, held.rows))
         batch.emit(emitted_rows(results, key), output)
-        batch.carry(_STATES, remaining_states(results, key))
+        states.save(batch, held, remaining_states(results, key))
 
     settings = {"state": schema.simpleString()}
     return BatchwiseJob(records, checkpoint, step, outputs=[output], settings=settings)
 
 
-def read_rule_states(spark: SparkSession, checkpoint: str) -> DataFrame:
+def read_rule_states(spark: SparkSession, checkpoint: str, key: str) -> DataFrame:
     """The key and state columns that a stopped ``keyed_rule_job`` holds."""
-    return read_carried(spark, checkpoint, _STATES)
+    return StateTable(spark, checkpoint, _STATES, key).read()
 
 
 def apply_rule(

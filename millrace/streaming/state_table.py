@@ -1,0 +1,75 @@
+"""Per-key state that a job keeps as a table in its checkpoint."""
+
+from __future__ import annotations
+
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from millrace.operators.partitioning import fits_broadcast
+from millrace.session import BLOCK_ROWS, tuning
+from millrace.sinks.keyed_table import DELETED, KeyedTable
+from millrace.streaming.job import MicroBatch, last_completed_batch, no_rows
+
+# Up to this many state rows per record, rewriting them all is cheaper than picking some out.
+_REWRITE_RATIO = 2
+
+
+class Held(NamedTuple):
+    """The state ``rows`` that a batch works on, and whether those are all there are."""
+
+    rows: DataFrame
+    is_everything: bool
+
+
+class StateTable:
+    """One row per ``key`` that has state. A batch calls ``load`` and then ``save``.
+
+    What a batch sorts and writes stays in proportion to its own size, however large the state.
+    """
+
+    def __init__(self, spark: SparkSession, checkpoint: str, name: str, key: str) -> None:
+        self._spark = spark
+        self._checkpoint = checkpoint
+        self._key = key
+        self._table = KeyedTable(spark, f"{checkpoint}/keyed/{name}", [key])
+
+    def load(
+        self,
+        batch: MicroBatch,
+        records: DataFrame,
+        schema: StructType | str,
+        saved: DataFrame | None = None,
+    ) -> Held:
+        """The state of at least the keys in ``records``. A new job starts from ``saved``."""
+        if batch.is_first:
+            return Held(no_rows(self._spark, schema) if saved is None else saved, True)
+        state = self._table.read(batch.number - 1)
+        state_rows = self._table.stored_rows(batch.number - 1)
+        if state_rows <= tuning(self._spark, BLOCK_ROWS):
+            return Held(state, True)
+        record_count = records.count()
+        if state_rows <= _REWRITE_RATIO * record_count:
+            return Held(state, True)
+        keys = records.select(self._key).distinct()
+        if fits_broadcast(self._spark, record_count):
+            keys = F.broadcast(keys)
+        return Held(batch.cache(state.join(keys, self._key, "left_semi")), False)
+
+    def save(self, batch: MicroBatch, held: Held, remaining: DataFrame) -> None:
+        """Put ``remaining`` in the place of what was loaded. Keys that it lacks are cleared."""
+        if held.is_everything:
+            self._table.replace(remaining, batch.number)
+        else:
+            cleared = held.rows.select(self._key, F.lit(True).alias(DELETED)).join(
+                remaining, self._key, "left_anti"
+            )
+            changes = remaining.unionByName(cleared, allowMissingColumns=True)
+            self._table.upsert(changes, batch.number)
+        self._table.prune(oldest=batch.number - 1)
+
+    def read(self) -> DataFrame:
+        """The state that the stopped job would resume from."""
+        return self._table.read(last_completed_batch(self._spark, self._checkpoint))

@@ -18,6 +18,7 @@ from millrace.operators.scan import running
 from millrace.operators.windows import WINDOW, start_column, with_bounds
 from millrace.streaming.event_windows import EventWindows
 from millrace.streaming.job import BatchwiseJob, MicroBatch, StreamJob
+from millrace.streaming.state_table import StateTable
 
 
 def line_windows_job(
@@ -113,12 +114,13 @@ def window_totals_job(
 ) -> StreamJob:
     """Append each fired window's counts with the key's ``running_total`` in event time."""
     start = start_column(windows.size_ms)
+    state = StateTable(events.sparkSession, checkpoint, "totals", "event_key")
 
     def step(batch: MicroBatch) -> None:
         fired = windows.advance(batch, batch.rows).fired
+        earlier = state.load(batch, fired, "event_key string, event_count bigint")
         # With no window number, a key's earlier total sorts before its newly fired windows.
-        earlier = batch.carried("totals", "event_key string, event_count bigint")
-        counts = fired.unionByName(earlier, allowMissingColumns=True)
+        counts = fired.unionByName(earlier.rows, allowMissingColumns=True)
         totals = running(
             counts,
             {"running_total": folds.total(F.col("event_count"))},
@@ -126,9 +128,8 @@ def window_totals_job(
             keys=["event_key"],
         ).where(F.col(WINDOW).isNotNull())
         batch.emit(totals.select(start, "event_key", "event_count", "running_total"), output)
-        batch.carry(
-            "totals", counts.groupBy("event_key").agg(F.sum("event_count").alias("event_count"))
-        )
+        closing = counts.groupBy("event_key").agg(F.sum("event_count").alias("event_count"))
+        state.save(batch, earlier, closing)
 
     return _job(usable_events(events), windows, step, [output], checkpoint)
 

@@ -70,3 +70,20 @@ def test_saved_groups_are_loaded_once_and_never_emit_alone(spark, tmp_path, outp
         inbox.feed(average_job(inbox.stream, output, checkpoint, saved=saved), rows)
     assert bag(read_output(spark, f"{output}/table")) == bag([(0, 1, 4, 10)])
     assert bag(read_held_groups(spark, checkpoint)) == bag([(1, 1, 5), (2, 4, 8), (3, 0, 0)])
+
+
+def test_a_small_batch_rewrites_only_its_own_keys(any_session, tmp_path, output, checkpoint):
+    keys = 70_000
+    saved = any_session.range(keys).selectExpr("id AS key_id", "1L AS held_count", "id AS held_sum")
+    inbox = Inbox(any_session, tmp_path, READINGS)
+    job = average_job(inbox.stream, output, checkpoint, saved=saved)
+    inbox.feed(job, [], numbered([(10, 0), (20, 0), (20, 7), (-1, 5)]), [(9, 10, 3), (10, -1, 1)])
+    forget_last_commit(checkpoint)
+    job.drain()
+
+    assert text_lines(f"{output}/lines") == ["(-1,3)", "(10,5)", "(20,10)"]
+    held = read_held_groups(any_session, checkpoint)
+    assert held.count() == keys
+    assert bag(held.exceptAll(saved)) == bag([(10, 1, 3), (20, 1, 7)])
+    written = any_session.read.parquet(f"{checkpoint}/keyed/held_groups/changes/*")
+    assert sorted(row.key_id for row in written.collect()) == [-1, -1, 10, 10, 20]

@@ -80,7 +80,7 @@ def test_the_job_resumes_and_keeps_nothing_for_cleared_keys(spark, tmp_path, out
 
     emitted, states = models.run_rule(rows, rule)
     assert bag(read_output(spark, output)) == bag(emitted)
-    assert bag(read_rule_states(spark, checkpoint)) == bag(states)
+    assert bag(read_rule_states(spark, checkpoint, "key_id")) == bag(states)
 
 
 @pytest.mark.parametrize("rule", [emit_at_limit(6), checksum_rule()])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from millrace.jobs.late_repair import PublishedCounts
 from millrace.jobs.word_count import WordLedger
 from millrace.operators.watermarks import bounded
-from millrace.sinks.keyed_table import KeyedTable
+from millrace.sinks.keyed_table import DELETED, KeyedTable
 from millrace.sources.tables import SCHEMAS
 from millrace.streaming.latest_totals import word_totals_job
 from tests.support import EVENTS, Inbox, at, bag, forget_last_commit, numbered, table
@@ -25,7 +25,8 @@ def test_upserts_insert_replace_and_delete_across_compactions(spark, output):
         [("c", 0), ("b", 4)],
     ]
     for version, rows in enumerate(versions):
-        stored.upsert(table(spark, rows, "key string, value int"), version, F.col("value") == 0)
+        changes = table(spark, rows, "key string, value int")
+        stored.upsert(changes.withColumn(DELETED, F.col("value") == 0), version)
     stored.upsert(table(spark, [("a", 99)], "key string, value int"), version=3)
 
     assert bag(stored.read()) == bag([("a", None), ("b", 4), (None, 3)])
@@ -65,7 +66,7 @@ def test_the_ledger_counts_only_current_versions(spark, output):
 
 
 def test_the_next_merge_completes_one_that_failed_halfway(spark, output, monkeypatch):
-    def fail(*_, **__):
+    def fail(*_):
         raise OSError("storage is unavailable")
 
     failing = WordLedger(spark, output)
@@ -88,3 +89,18 @@ def test_late_events_update_and_insert_rows_once(spark, output):
     published.merge_late_events()
     assert bag(published.counts.read()) == bag([(0, "a", 1, 2), (0, "b", 0, 1), (0, "c", 1, 1)])
     assert published.counts.changed_rows(2).isEmpty()
+
+
+def test_pruning_spares_needed_versions_and_those_of_other_runs(spark, output):
+    def stored_folders():
+        return {"/".join(path.parts[-2:]) for path in Path(output).glob("*/*")}
+
+    KeyedTable(spark, output, ["id"]).upsert(spark.range(1), version=0)
+    stored = KeyedTable(spark, output, ["id"])
+    stored.upsert(spark.range(2), version=1)
+    stored.replace(spark.range(5, 6), version=2)
+    stored.prune(oldest=1)
+    assert stored_folders() == {"changes/0", "changes/1", "snapshots/2"}
+    stored.prune(oldest=2)
+    assert stored_folders() == {"changes/0", "snapshots/2"}
+    assert bag(stored.read()) == bag([(5,)])
