@@ -6,7 +6,8 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millrace.functions.text import TOKENIZERS
 from millrace.jobs.buffered_export import export_full_groups
@@ -15,6 +16,7 @@ from millrace.jobs.word_count import WordLedger, count_folder
 from millrace.operators import watermarks
 from millrace.operators.averages import GROUP_SIZE
 from millrace.operators.buffering import LANES, THRESHOLD
+from millrace.operators.events import good_events, parse_event_lines
 from millrace.session import build_session
 from millrace.sinks.text import write_records
 from millrace.sources.files import follow_lines, follow_records
@@ -24,9 +26,10 @@ from millrace.streaming.averages import average_job, read_held_groups
 from millrace.streaming.buffering import buffered_sink_job, read_saved_buffers
 from millrace.streaming.counter import CounterRun, even_paces, read_offsets
 from millrace.streaming.event_windows import EventWindows, read_pending_windows
-from millrace.streaming.job import INTERVAL_MS, StreamJob
+from millrace.streaming.job import INTERVAL_MS, BatchwiseJob, StreamJob
 from millrace.streaming.lines import landing_job, numbering_job
 from millrace.streaming.running_totals import read_held_totals, running_sum_job, word_count_job
+from millrace.streaming.trace import trace_job
 from millrace.streaming.window_jobs import line_windows_job
 
 _STATE_READERS = {
@@ -82,13 +85,13 @@ def stream_word_count(spark: SparkSession, args: Namespace) -> None:
     lines, upstream = _line_stream(spark, args, "line_feed")
     tokenizer = TOKENIZERS[args.tokenizer]
     job = word_count_job(lines, args.output, args.checkpoint, tokenizer, args.saved)
-    _run(spark, args, *upstream, job)
+    _run(spark, args, *upstream, _ordered(job, args))
 
 
 def stream_running_sum(spark: SparkSession, args: Namespace) -> None:
     """Emit a key's new total for every reading."""
     readings = _stream(spark, args, "readings")
-    _run(spark, args, running_sum_job(readings, args.output, args.checkpoint))
+    _run(spark, args, _ordered(running_sum_job(readings, args.output, args.checkpoint), args))
 
 
 def stream_windows(spark: SparkSession, args: Namespace) -> None:
@@ -99,14 +102,23 @@ def stream_windows(spark: SparkSession, args: Namespace) -> None:
     job = line_windows_job(
         lines, windows, args.output, args.quarantine, args.checkpoint, args.strict
     )
-    _run(spark, args, *upstream, job)
+    _run(spark, args, *upstream, _ordered(job, args, policy.position))
+
+
+def stream_trace(spark: SparkSession, args: Namespace) -> None:
+    """List the good event lines, each with the watermark then in force."""
+    policy = watermarks.named_policy(args.policy, args.delay_ms, args.tick_ms, args.markers)
+    lines, upstream = _line_stream(spark, args, "event_lines")
+    job = trace_job(good_events(parse_event_lines(lines)), policy, args.output, args.checkpoint)
+    _run(spark, args, *upstream, _ordered(job, args, policy.position))
 
 
 def stream_average(spark: SparkSession, args: Namespace) -> None:
     """Emit the integer mean of every few readings of a key."""
     readings = _stream(spark, args, "readings")
     saved = args.saved and _table(spark, args.saved, "saved_averages")
-    _run(spark, args, average_job(readings, args.output, args.checkpoint, args.group_size, saved))
+    job = average_job(readings, args.output, args.checkpoint, args.group_size, saved)
+    _run(spark, args, _ordered(job, args))
 
 
 def stream_buffered_sink(spark: SparkSession, args: Namespace) -> None:
@@ -116,7 +128,7 @@ def stream_buffered_sink(spark: SparkSession, args: Namespace) -> None:
     job = buffered_sink_job(
         records, args.output, args.checkpoint, args.lanes, args.threshold, saved
     )
-    _run(spark, args, job)
+    _run(spark, args, _ordered(job, args))
 
 
 def stream_counter(spark: SparkSession, args: Namespace) -> None:
@@ -138,6 +150,7 @@ _OPTIONS = {
     "--saved": dict(help="Parquet table of state that a new job starts from"),
     "--format": dict(default="parquet", help="format of the input files; lines may be plain text"),
     "--batch-bytes": dict(type=int, help="input per micro-batch (default: all that is there)"),
+    "--any-order": dict(action="store_true", help="accept files that hold earlier records"),
     "--mode": dict(
         choices=["drain", "follow", "finish"],
         default="drain",
@@ -162,6 +175,8 @@ _OPTIONS = {
 }
 
 _STREAM = "--input --output --checkpoint --batch-bytes --mode --interval-ms"
+_FEED = f"{_STREAM} --format --any-order"
+_POLICY = "--policy --delay-ms --tick-ms --markers"
 
 _COMMANDS: dict[Callable[[SparkSession, Namespace], None], str] = {
     word_count: "--input --output --tokenizer",
@@ -171,14 +186,12 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], None], str] = {
     recount: "--input --output --quarantine --strict --window-ms",
     buffered_sink: "--input --output --lanes --threshold",
     stream_lines: _STREAM,
-    stream_word_count: f"{_STREAM} --format --tokenizer --saved",
-    stream_running_sum: f"{_STREAM} --format",
-    stream_windows: (
-        f"{_STREAM} --format --quarantine --strict "
-        "--policy --window-ms --delay-ms --tick-ms --markers --flush"
-    ),
-    stream_average: f"{_STREAM} --format --group-size --saved",
-    stream_buffered_sink: f"{_STREAM} --format --lanes --threshold --saved",
+    stream_word_count: f"{_FEED} --tokenizer --saved",
+    stream_running_sum: _FEED,
+    stream_windows: f"{_FEED} {_POLICY} --window-ms --flush --quarantine --strict",
+    stream_trace: f"{_FEED} {_POLICY}",
+    stream_average: f"{_FEED} --group-size --saved",
+    stream_buffered_sink: f"{_FEED} --lanes --threshold --saved",
     stream_counter: "--output --checkpoint --lanes --pace --values --interval-ms",
     export_state: "--checkpoint --output --kind",
 }
@@ -224,6 +237,12 @@ def _line_stream(
     return follow_records(spark, numbered, SCHEMAS["line_feed"]), [numbering]
 
 
+def _ordered(job: BatchwiseJob, args: Namespace, position: Column | None = None) -> BatchwiseJob:
+    if not args.any_order:
+        job.check_order(F.col("seq") if position is None else position)
+    return job
+
+
 def _run(spark: SparkSession, args: Namespace, *jobs: StreamJob) -> None:
     """Run jobs of which each feeds the next."""
     for job in jobs:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from millrace.functions import folds
 from millrace.functions.integers import narrow, widen
 from millrace.operators.aggregate import complete_rows
-from millrace.operators.events import usable_events
+from millrace.operators.events import good_events, parse_event_lines, usable_events
 from millrace.operators.watermarks import (
     DELAY_MS,
     WINDOW_MS,
@@ -24,6 +24,7 @@ from millrace.streaming import window_jobs
 from millrace.streaming.batch_watermark import count_windows
 from millrace.streaming.event_windows import EventWindows, read_pending_windows
 from millrace.streaming.job import StreamJob, append_job, read_output
+from millrace.streaming.trace import trace_job
 
 _HOUR_MS = 3_600_000
 _WINDOWS_PER_MINUTE = 6
@@ -57,6 +58,25 @@ STREAM_PUNCTUATED_WINDOWS_SQL = f"""
 WITH {PARSED_LINES}, {replayed("parsed", AT_MARKER)} {_FIRED_COUNTS}"""
 
 
+def stream_watermark_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every good row of ``event_lines`` as it arrives, with the bounded watermark after it."""
+    space = Workspace(spark, "watermark-trace")
+
+    def job(lines: DataFrame) -> StreamJob:
+        events = good_events(parse_event_lines(lines))
+        return trace_job(events, bounded(), space.output, space.checkpoint)
+
+    play(read_table(spark, data_dir, "event_lines").select("seq", "line"), job)
+    return read_output(spark, space.output)
+
+
+STREAM_WATERMARK_TRACE_SQL = f"""
+WITH {PARSED_LINES}
+SELECT seq, ts_ms, event_key, max(ts_ms) OVER (ORDER BY seq) - 3001 AS watermark_ms
+FROM parsed WHERE status = 'ok'
+"""
+
+
 def stream_windows_flush(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-second counts of ``timed_events``, with all windows closed when the input ends."""
     space = _typed_windows(spark, data_dir, EventWindows(WINDOW_MS, bounded(), flush=True))
@@ -85,14 +105,15 @@ FROM replayed WHERE fire_seq IS NULL GROUP BY ALL"""
 def stream_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that the live window job drops, kept in a folder for a later repair."""
     space = Workspace(spark, "late-events")
+    late = space.folder("late")
     windows = EventWindows(WINDOW_MS, bounded())
     play(
         _typed_feed(spark, data_dir),
         lambda events: window_jobs.event_windows_job(
-            events, windows, space.output, space.checkpoint, late_output=space.quarantine
+            events, windows, space.output, space.checkpoint, late_output=late
         ),
     )
-    return read_output(spark, space.quarantine)
+    return read_output(spark, late)
 
 
 STREAM_LATE_EVENTS_SQL = f"""

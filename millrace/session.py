@@ -32,6 +32,8 @@ def build_session(app_name: str, conf: Mapping[str, str] | None = None) -> Spark
     spark = (
         SparkSession.builder.appName(app_name)
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        # Jobs build their plans anew in every micro-batch; recording call sites slows that down.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(map=dict(conf or {}))
         .getOrCreate()
     )

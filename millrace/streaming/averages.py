@@ -14,7 +14,7 @@ from millrace.operators.averages import (
 from millrace.operators.buffering import LANES, THRESHOLD, assign_lanes
 from millrace.sources.tables import SCHEMAS
 from millrace.streaming.buffering import buffer_batch
-from millrace.streaming.job import BatchwiseJob, MicroBatch, StreamJob
+from millrace.streaming.job import BatchwiseJob, MicroBatch
 from millrace.streaming.state_table import StateTable
 
 
@@ -24,7 +24,7 @@ def average_job(
     checkpoint: str,
     size: int = GROUP_SIZE,
     saved: DataFrame | None = None,
-) -> StreamJob:
+) -> BatchwiseJob:
     """Emit the integer mean of every ``size`` readings of a key.
 
     Results go to ``<output>/table`` as rows and to ``<output>/lines`` as ``(key,average)`` lines.
@@ -47,7 +47,7 @@ def buffered_average_job(
     size: int = GROUP_SIZE,
     lanes: int = LANES,
     threshold: int = THRESHOLD,
-) -> StreamJob:
+) -> BatchwiseJob:
     """Feed the averages into the buffering sink, laned by key, under one checkpoint."""
     require_at_least(1, size=size, lanes=lanes, threshold=threshold)
     state = _held_groups(readings.sparkSession, checkpoint)

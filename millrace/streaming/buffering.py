@@ -15,7 +15,7 @@ from millrace.operators.buffering import (
     release,
     restore_queues,
 )
-from millrace.streaming.job import BatchwiseJob, MicroBatch, StreamJob, read_carried
+from millrace.streaming.job import BatchwiseJob, MicroBatch, read_carried
 
 _HELD_RECORDS = "held_records"
 _LANE_LENGTHS = "lane_lengths"
@@ -28,7 +28,7 @@ def buffered_sink_job(
     lanes: int = LANES,
     threshold: int = THRESHOLD,
     saved: DataFrame | None = None,
-) -> StreamJob:
+) -> BatchwiseJob:
     """Append records to ``output`` in full groups per lane, with ``lane``, ``place``, ``flush_no``.
 
     A record's lane is its ``seq`` modulo ``lanes``. A new job starts from the ``saved`` buffers

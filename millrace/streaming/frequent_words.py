@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.arguments import require_at_least
 from millrace.operators.words import words_of
-from millrace.streaming.job import BatchwiseJob, MicroBatch, StreamJob
+from millrace.streaming.job import BatchwiseJob, MicroBatch
 
 # The sketch overcounts by at most 3.5 N / slots, and Spark gives it 4/3 slots per tracked word.
 _TRACKED_PER_SHARE = 8
@@ -15,7 +15,7 @@ _TRACKED_PER_SHARE = 8
 
 def frequent_words_job(
     lines: DataFrame, output: str, checkpoint: str, one_in: int = 500
-) -> StreamJob:
+) -> BatchwiseJob:
     """After each micro-batch, report the words that make up one in ``one_in`` of all N so far.
 
     The state is one frequent-items sketch, merged from one per task. Its ``estimate`` is never too

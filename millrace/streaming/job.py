@@ -11,7 +11,8 @@ from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -71,7 +72,8 @@ class MicroBatch:
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Cache ``rows`` until the end of this batch."""
-        self._cached.append(rows.persist())
+        if not rows.is_cached:
+            self._cached.append(rows.persist())
         return rows
 
     def emit(self, rows: DataFrame, folder: str) -> DataFrame:
@@ -95,8 +97,12 @@ class MicroBatch:
         return self._store(rows, f"{self._after}/{name}")
 
     def carried_value(self, name: str, initial: Any) -> Any:
+        """The JSON value that the previous batch carried over; ``initial`` for the first."""
         return initial if self.is_first else self._files.read_json(f"{self._before}/{name}.json")
 
+    def has_carried_value(self, name: str) -> bool:
+        return self._files.exists(f"{self._before}/{name}.json")
+
     def carry_value(self, name: str, value: Any) -> None:
         self._files.publish_json(f"{self._after}/{name}.json", value)
 
@@ -139,6 +145,11 @@ class BatchwiseJob(StreamJob):
         self._closing_step = closing_step
         self._files = Files(stream.sparkSession, checkpoint)
         self._query: StreamingQuery | None = None
+        self._position: Column | None = None
+
+    def check_order(self, position: Column) -> None:
+        """From now on, fail before a batch that reaches back behind an earlier ``position``."""
+        self._position = position
 
     def finish(self) -> None:
         if not self._files.exists(_end_marker(self._checkpoint)):
@@ -187,6 +198,8 @@ class BatchwiseJob(StreamJob):
         self._files.make_folder(_state_folder(self._checkpoint, number))
         batch = MicroBatch(rows, number, self._checkpoint, is_last)
         try:
+            if self._position is not None:
+                _require_order(batch, self._position)
             self._step(batch)
         finally:
             batch.release()
@@ -231,6 +244,14 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def _require_order(batch: MicroBatch, position: Column) -> None:
+    reached = batch.carried_value("reached", None) if batch.has_carried_value("reached") else None
+    lowest, highest = batch.cache(batch.rows).agg(F.min(position), F.max(position)).first()
+    if None not in (lowest, reached) and lowest < reached:
+        raise ValueError(f"input out of order: position {lowest} comes after {reached}")
+    batch.carry_value("reached", reached if highest is None else highest)
+
+
 def _state_folder(checkpoint: str, number: int) -> str:
     return f"{checkpoint}/carried/{number}"
 

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from millrace.operators.aggregate import complete_rows
 from millrace.operators.keyed_state import emitted_rows, remaining_states, run_rule
 from millrace.operators.rules import KeyedRule, apply_to_group
-from millrace.streaming.job import BatchwiseJob, MicroBatch, StreamJob
+from millrace.streaming.job import BatchwiseJob, MicroBatch
 from millrace.streaming.state_table import StateTable
 
 _STATES = "rule_states"
@@ -23,7 +23,7 @@ _STATES = "rule_states"
 
 def keyed_rule_job(
     records: DataFrame, key: str, rule: KeyedRule, output: str, checkpoint: str
-) -> StreamJob:
+) -> BatchwiseJob:
     """Append what ``rule`` emits, with ``seq`` and key, to ``output``; forget cleared keys."""
     schema = StructType([records.schema[key], *StructType.fromDDL(rule.state_schema)])
     states = StateTable(records.sparkSession, checkpoint, _STATES, key)

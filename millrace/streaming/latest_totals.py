@@ -10,12 +10,15 @@ from millrace.functions.text import Tokenizer, normalized_words
 from millrace.operators.aggregate import complete_rows
 from millrace.operators.words import words_of
 from millrace.sinks.keyed_table import KeyedTable
-from millrace.streaming.job import BatchwiseJob, MicroBatch, StreamJob
+from millrace.streaming.job import BatchwiseJob, MicroBatch
+
+# Earlier versions of a table stay this long, for the readers that are still on them.
+_READABLE_VERSIONS = 100
 
 
 def word_totals_job(
     lines: DataFrame, table: KeyedTable, checkpoint: str, tokenizer: Tokenizer = normalized_words
-) -> StreamJob:
+) -> BatchwiseJob:
     """Keep ``word``, ``total`` and ``last_seq`` in ``table``."""
     totals = (
         words_of(lines, tokenizer, keep=["seq"])
@@ -25,7 +28,7 @@ def word_totals_job(
     return upsert_job(totals, table, checkpoint)
 
 
-def record_totals_job(records: DataFrame, table: KeyedTable, checkpoint: str) -> StreamJob:
+def record_totals_job(records: DataFrame, table: KeyedTable, checkpoint: str) -> BatchwiseJob:
     """Keep ``record_key``, ``record_count``, ``total`` and ``last_seq`` in ``table``."""
     totals = (
         complete_rows(records, "record_key", "amount")
@@ -39,7 +42,7 @@ def record_totals_job(records: DataFrame, table: KeyedTable, checkpoint: str) ->
     return upsert_job(totals, table, checkpoint)
 
 
-def upsert_job(aggregate: DataFrame, table: KeyedTable, checkpoint: str) -> StreamJob:
+def upsert_job(aggregate: DataFrame, table: KeyedTable, checkpoint: str) -> BatchwiseJob:
     """Upsert the changed rows of a streaming aggregate, each micro-batch as its own version.
 
     The rows are totals and not increments, and a version applies once, so a repeat is harmless.
@@ -47,5 +50,6 @@ def upsert_job(aggregate: DataFrame, table: KeyedTable, checkpoint: str) -> Stre
 
     def step(batch: MicroBatch) -> None:
         table.upsert(batch.rows, version=batch.number)
+        table.prune(oldest=batch.number - _READABLE_VERSIONS)
 
     return BatchwiseJob(aggregate, checkpoint, step, outputs=[table.folder], output_mode="update")

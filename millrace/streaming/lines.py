@@ -23,7 +23,7 @@ def landing_job(
 
 def numbering_job(
     lines: DataFrame, output: str, checkpoint: str, origin: Sequence[str] = FILE_ORDER
-) -> StreamJob:
+) -> BatchwiseJob:
     """Turn (``received_at``, ``line``) rows into the feed with ``seq`` that ordered jobs need.
 
     Lines are numbered from 0 by batch, then by the ``origin`` columns, then as the source yields

@@ -19,12 +19,12 @@ from millrace.operators.aggregate import complete_rows
 from millrace.operators.scan import running
 from millrace.operators.words import tokenize
 from millrace.sources.files import follow_records
-from millrace.streaming.job import BatchwiseJob, MicroBatch, StreamJob
+from millrace.streaming.job import BatchwiseJob, MicroBatch
 
 
 def running_sum_job(
     pairs: DataFrame, output: str, checkpoint: str, key: str = "key_id", value: str = "amount"
-) -> StreamJob:
+) -> BatchwiseJob:
     """Append ``seq``, key and exact ``running_total`` for each pair without nulls to ``output``."""
 
     def step(batch: MicroBatch) -> None:
@@ -42,7 +42,7 @@ def word_count_job(
     checkpoint: str,
     tokenizer: Tokenizer = normalized_words,
     opening_totals: str | None = None,
-) -> StreamJob:
+) -> BatchwiseJob:
     """Emit a word's ``running_count`` at each occurrence in a stream of (``seq``, ``line``).
 
     Results go to ``<output>/table`` as rows and to ``<output>/lines`` as ``(word,count)`` lines.

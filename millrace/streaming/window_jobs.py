@@ -17,7 +17,7 @@ from millrace.operators.events import OK, bad_lines, good_events, parse_event_li
 from millrace.operators.scan import running
 from millrace.operators.windows import WINDOW, start_column, with_bounds
 from millrace.streaming.event_windows import EventWindows
-from millrace.streaming.job import BatchwiseJob, MicroBatch, StreamJob
+from millrace.streaming.job import BatchwiseJob, MicroBatch
 from millrace.streaming.state_table import StateTable
 
 
@@ -28,7 +28,7 @@ def line_windows_job(
     quarantine: str,
     checkpoint: str,
     strict: bool = False,
-) -> StreamJob:
+) -> BatchwiseJob:
     """Parse raw event lines and append the fired windows to ``output``.
 
     Bad lines go to ``quarantine`` with their ``seq`` and reason or, with ``strict``, fail the job.
@@ -51,7 +51,7 @@ def event_windows_job(
     output: str,
     checkpoint: str,
     late_output: str | None = None,
-) -> StreamJob:
+) -> BatchwiseJob:
     """Append the fired windows of typed events to ``output``, and late events to ``late_output``.
 
     If the windows flush, a ``flushed`` column tells which ones the end of the input fired.
@@ -74,7 +74,7 @@ def rollup_job(
     window_output: str,
     period_output: str,
     checkpoint: str,
-) -> StreamJob:
+) -> BatchwiseJob:
     """Append fired windows to one folder and their roll-up to longer periods to another.
 
     A period is emitted once its last window has fired, even if that one is empty. Its rows have
@@ -111,7 +111,7 @@ def rollup_job(
 
 def window_totals_job(
     events: DataFrame, windows: EventWindows, output: str, checkpoint: str
-) -> StreamJob:
+) -> BatchwiseJob:
     """Append each fired window's counts with the key's ``running_total`` in event time."""
     start = start_column(windows.size_ms)
     state = StateTable(events.sparkSession, checkpoint, "totals", "event_key")
@@ -136,7 +136,7 @@ def window_totals_job(
 
 def top_keys_job(
     events: DataFrame, windows: EventWindows, places: int, output: str, checkpoint: str
-) -> StreamJob:
+) -> BatchwiseJob:
     """Append the busiest keys of each fired window. Ties go to the key lower by code points."""
     require_at_least(1, places=places)
     start = start_column(windows.size_ms)
@@ -162,7 +162,7 @@ def _job(
     outputs: Sequence[str],
     checkpoint: str,
     **settings: Any,
-) -> StreamJob:
+) -> BatchwiseJob:
     return BatchwiseJob(
         stream,
         checkpoint,

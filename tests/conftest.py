@@ -38,7 +38,6 @@ def spark() -> Iterator[SparkSession]:
             "spark.driver.memory": "4g",
             # The remaining settings only lower the fixed cost of thousands of tiny jobs.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.ui.explainMode": "simple",
             "spark.sql.leafNodeDefaultParallelism": "3",

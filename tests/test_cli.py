@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from millrace.cli import main
 from millrace.jobs.word_count import WordLedger
@@ -114,6 +115,24 @@ def test_keyed_streams_on_csv(spark, shell):
     )
 
 
+def test_a_file_with_earlier_records_is_refused_unless_allowed(spark, shell):
+    command = f"stream-running-sum {STREAM} --format csv"
+    shell.put_text("first.csv", "5,7,1\n")
+    shell(command)
+    shell.put_text("second.csv", "4,7,10\n")
+    with pytest.raises(StreamingQueryException, match="position 4 comes after 5"):
+        shell(command)
+    shell(f"{command} --any-order")
+    assert bag(read_output(spark, shell["out"])) == bag([(5, 7, 1), (4, 7, 11)])
+
+
+def test_stream_trace(spark, shell):
+    shell.put_rows("event_lines", numbered((at(0), 1, line) for line in ["9 c", "7 a", "5 b"]))
+    shell(f"stream-trace {STREAM} --policy punctuated")
+    traced = read_output(spark, shell["out"]).select("seq", "watermark_ms")
+    assert bag(traced) == bag(enumerate([None, 7, 7]))
+
+
 def test_stream_buffered_sink(spark, shell):
     shell.put_rows("sink_records", numbered([("a", 1), ("b", 2), ("c", 3), ("d", 4)]))
     shell(f"stream-buffered-sink {STREAM} --lanes 1 --threshold 3")

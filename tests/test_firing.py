@@ -13,9 +13,7 @@ from millrace.operators.watermark_reports import trace_watermarks
 from millrace.operators.watermarks import WatermarkPolicy, bounded, periodic, punctuated
 from millrace.operators.windows import event_count, tumbling_reduce
 from tests.models import run_windows
-from tests.support import EVENTS, at, bag, numbered, table
-
-RECEIVED_EVENTS = f"{EVENTS}, received_at timestamp"
+from tests.support import EVENTS, RECEIVED_EVENTS, at, bag, numbered, table
 
 
 def typed_in(spark, text):

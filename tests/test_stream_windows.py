@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+from random import Random
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from millrace.operators.firing import count_fired_windows
+from millrace.operators.watermark_reports import trace_watermarks
 from millrace.operators.watermarks import bounded, periodic
 from millrace.sources.tables import SCHEMAS
 from millrace.streaming.batch_watermark import count_windows, count_words_per_window
 from millrace.streaming.event_windows import EventWindows, read_pending_windows
 from millrace.streaming.job import append_job, read_output
+from millrace.streaming.trace import trace_job
 from millrace.streaming.window_jobs import event_windows_job, line_windows_job, rollup_job
-from tests.support import EVENTS, Inbox, at, bag, forget_last_commit
+from tests.support import EVENTS, RECEIVED_EVENTS, Inbox, at, bag, forget_last_commit
 
 LINES = "seq bigint, line string"
 
@@ -33,7 +39,7 @@ def test_the_watermark_acts_within_and_across_batches(spark, tmp_path, output, c
 
 
 def test_a_tick_may_span_batches_and_ends_with_the_input(spark, tmp_path, output, checkpoint):
-    inbox = Inbox(spark, tmp_path, f"{EVENTS}, received_at timestamp")
+    inbox = Inbox(spark, tmp_path, RECEIVED_EVENTS)
     job = event_windows_job(inbox.stream, EventWindows(10, periodic(3, 200)), output, checkpoint)
 
     inbox.feed(job, [(0, 1, "a", at(0)), (1, 13, "a", at(10))], [], [(2, 2, "a", at(20))])
@@ -47,6 +53,36 @@ def test_a_tick_may_span_batches_and_ends_with_the_input(spark, tmp_path, output
     assert bag(read_pending_windows(spark, checkpoint)) == bag([(20, 30, "a", 1)])
 
 
+@pytest.fixture(params=[0, 1])
+def random_deliveries(request) -> list[list[tuple]]:
+    """Disordered events, several to a tick of 5 ms, cut into deliveries at random places."""
+    random = Random(request.param)
+    rows = [(n, n - random.randrange(25), random.choice("ab"), at(n)) for n in range(80)]
+    cuts = [0, *sorted(random.choices(range(80), k=3)), 80]
+    return [rows[first:end] for first, end in pairwise(cuts)]
+
+
+def test_any_cuts_give_the_windows_of_the_table(
+    spark, tmp_path, output, checkpoint, random_deliveries
+):
+    inbox, policy = Inbox(spark, tmp_path, RECEIVED_EVENTS), periodic(2, 5)
+    job = event_windows_job(inbox.stream, EventWindows(7, policy), output, checkpoint)
+    inbox.feed(job, *random_deliveries)
+    job.finish()
+    stored = spark.read.parquet(str(inbox.folder))
+    expected = count_fired_windows(stored, 7, policy).drop("fire_seq")
+    assert bag(read_output(spark, output)) == bag(expected)
+
+
+def test_any_cuts_give_the_trace_of_the_table(
+    spark, tmp_path, output, checkpoint, random_deliveries
+):
+    inbox, policy = Inbox(spark, tmp_path, RECEIVED_EVENTS), periodic(2, 5)
+    inbox.feed(trace_job(inbox.stream, policy, output, checkpoint), *random_deliveries)
+    expected = trace_watermarks(spark.read.parquet(str(inbox.folder)), {"watermark_ms": policy})
+    assert bag(read_output(spark, output)) == bag(expected)
+
+
 def test_only_the_end_of_the_input_flushes(spark, tmp_path, output, checkpoint):
     inbox = Inbox(spark, tmp_path, EVENTS)
     windows = EventWindows(10, bounded(3), flush=True)
