@@ -19,11 +19,12 @@ from millrace.operators.watermarks import (
 )
 from millrace.plans.sql_parts import AT_MARKER, PARSED_LINES, floor_to, millis, replayed, ticked
 from millrace.plans.workspace import Workspace, play
+from millrace.sinks.batches import read_output
 from millrace.sources.tables import read_table
 from millrace.streaming import window_jobs
 from millrace.streaming.batch_watermark import count_windows
 from millrace.streaming.event_windows import EventWindows, read_pending_windows
-from millrace.streaming.job import StreamJob, append_job, read_output
+from millrace.streaming.job import StreamJob, append_job
 from millrace.streaming.trace import trace_job
 
 _HOUR_MS = 3_600_000

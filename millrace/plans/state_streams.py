@@ -12,6 +12,7 @@ from millrace.operators.rules import emit_at_limit
 from millrace.plans.sql_parts import PAIR_AVERAGES, USABLE_READINGS, modulo
 from millrace.plans.state import KEYED_STATE_FLAT_MAP_SQL, RUNNING_SUM_SQL, SUM_LIMIT
 from millrace.plans.workspace import Workspace, play, play_rest
+from millrace.sinks.batches import read_output
 from millrace.sinks.keyed_table import KeyedTable
 from millrace.sources.replay import staged_feed
 from millrace.sources.tables import read_table
@@ -20,7 +21,7 @@ from millrace.streaming import drills
 from millrace.streaming.averages import average_job, buffered_average_job, read_held_groups
 from millrace.streaming.buffering import buffered_sink_job, read_held_records
 from millrace.streaming.counter import CounterRun, even_paces
-from millrace.streaming.job import StreamJob, read_output
+from millrace.streaming.job import StreamJob
 from millrace.streaming.keyed_state import keyed_rule_job
 from millrace.streaming.latest_totals import record_totals_job
 from millrace.streaming.running_totals import running_sum_job

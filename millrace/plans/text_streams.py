@@ -10,11 +10,12 @@ from millrace.operators.watermarks import DELAY_MS, WINDOW_MS
 from millrace.operators.words import count_words, split_lines
 from millrace.plans.sql_parts import FILE_LINES, NORMALIZED, VERBATIM, feed_words, floor_to, millis
 from millrace.plans.workspace import Workspace, play
+from millrace.sinks.batches import read_latest_output, read_output
 from millrace.sinks.keyed_table import KeyedTable
 from millrace.sources.tables import read_table
 from millrace.streaming.batch_watermark import count_words_per_window
 from millrace.streaming.frequent_words import frequent_words_job
-from millrace.streaming.job import StreamJob, append_job, read_latest_output, read_output
+from millrace.streaming.job import StreamJob, append_job
 from millrace.streaming.latest_totals import word_totals_job
 from millrace.streaming.running_totals import read_held_totals, word_count_job
 

@@ -14,7 +14,8 @@ from millrace.operators.averages import (
 from millrace.operators.buffering import LANES, THRESHOLD, assign_lanes
 from millrace.sources.tables import SCHEMAS
 from millrace.streaming.buffering import buffer_batch
-from millrace.streaming.job import BatchwiseJob, MicroBatch
+from millrace.streaming.job import BatchwiseJob
+from millrace.streaming.micro_batch import MicroBatch
 from millrace.streaming.state_table import StateTable
 
 

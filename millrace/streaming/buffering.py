@@ -15,7 +15,9 @@ from millrace.operators.buffering import (
     release,
     restore_queues,
 )
-from millrace.streaming.job import BatchwiseJob, MicroBatch, read_carried
+from millrace.streaming.checkpoint import Checkpoint
+from millrace.streaming.job import BatchwiseJob
+from millrace.streaming.micro_batch import MicroBatch
 
 _HELD_RECORDS = "held_records"
 _LANE_LENGTHS = "lane_lengths"
@@ -69,7 +71,7 @@ def buffer_batch(
 
 def read_held_records(spark: SparkSession, checkpoint: str) -> DataFrame:
     """The records that a stopped sink accepted but has not delivered, with lane and place."""
-    return read_carried(spark, checkpoint, _HELD_RECORDS)
+    return Checkpoint(spark, checkpoint).read_carried(_HELD_RECORDS)
 
 
 def read_saved_buffers(spark: SparkSession, checkpoint: str) -> DataFrame:

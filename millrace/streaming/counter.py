@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from millrace.arguments import require_at_least
 from millrace.sources.counter import expand_stretches
-from millrace.streaming.job import INTERVAL_MS, BatchwiseJob, MicroBatch, read_carried
+from millrace.streaming.checkpoint import Checkpoint
+from millrace.streaming.job import INTERVAL_MS, BatchwiseJob
+from millrace.streaming.micro_batch import MicroBatch
 
 log = logging.getLogger(__name__)
 
@@ -90,13 +92,13 @@ class CounterRun(BatchwiseJob):
 
 def read_offsets(spark: SparkSession, checkpoint: str) -> DataFrame:
     """Each ``lane`` of a stopped counter with the ``next_value`` that it would emit."""
-    return read_carried(spark, checkpoint, _OFFSETS).select("lane", "next_value")
+    return Checkpoint(spark, checkpoint).read_carried(_OFFSETS).select("lane", "next_value")
 
 
 def _report_restored_offsets(spark: SparkSession, checkpoint: str) -> int:
     """Log where the lanes go on, and return the number of the last run, 0 if there was none."""
     try:
-        offsets = read_carried(spark, checkpoint, _OFFSETS)
+        offsets = Checkpoint(spark, checkpoint).read_carried(_OFFSETS)
     except FileNotFoundError:
         log.info("no saved offsets: all lanes start at 0")
         return 0

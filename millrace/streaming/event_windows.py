@@ -18,7 +18,8 @@ from millrace.functions.integers import LONG_MAX
 from millrace.operators import firing
 from millrace.operators.watermarks import WatermarkPolicy
 from millrace.operators.windows import WINDOW, with_bounds
-from millrace.streaming.job import MicroBatch, read_carried, read_settings
+from millrace.streaming.checkpoint import Checkpoint
+from millrace.streaming.micro_batch import MicroBatch
 
 _OPEN_WINDOWS = "open_windows"
 _CLOCK = "clock"
@@ -133,8 +134,8 @@ class EventWindows:
 
 def read_pending_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
     """The windows that a stopped job has not emitted yet, with their aggregates so far."""
-    size_ms = read_settings(spark, checkpoint)["size_ms"]
-    return with_bounds(read_carried(spark, checkpoint, _OPEN_WINDOWS), size_ms)
+    stopped = Checkpoint(spark, checkpoint)
+    return with_bounds(stopped.read_carried(_OPEN_WINDOWS), stopped.read_settings()["size_ms"])
 
 
 def _at_most(window: Column, limit: int | None) -> Column:

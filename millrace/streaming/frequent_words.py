@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from millrace.arguments import require_at_least
 from millrace.operators.words import words_of
-from millrace.streaming.job import BatchwiseJob, MicroBatch
+from millrace.streaming.job import BatchwiseJob
+from millrace.streaming.micro_batch import MicroBatch
 
 # The sketch overcounts by at most 3.5 N / slots, and Spark gives it 4/3 slots per tracked word.
 _TRACKED_PER_SHARE = 8

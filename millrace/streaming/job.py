@@ -1,9 +1,4 @@
-"""Starting, draining and finishing streaming jobs, and what a job can do with a micro-batch.
-
-State that is a mergeable aggregate lives in Spark's state store. State that depends on arrival
-order across keys, or that a hot key would funnel through one task, is carried from one micro-batch
-to the next as Parquet tables in the checkpoint folder, so that the table operators can work on it.
-"""
+"""Starting, draining and finishing streaming jobs."""
 
 from __future__ import annotations
 
@@ -14,10 +9,10 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
-from millrace.sinks.text import as_lines, write_lines
 from millrace.storage import Files
+from millrace.streaming.checkpoint import Checkpoint
+from millrace.streaming.micro_batch import MicroBatch, no_rows
 
 # How often a running job takes in new input and saves its progress.
 INTERVAL_MS = 200
@@ -52,69 +47,6 @@ def append_job(stream: DataFrame, output: str, checkpoint: str) -> StreamJob:
     return StreamJob(stream.writeStream.format("parquet").option("path", output), checkpoint)
 
 
-class MicroBatch:
-    """The ``rows`` of one micro-batch, with the state before it and the means to write results.
-
-    Everything is written whole under the batch's number and never replaced, so a batch that is
-    repeated after a failure starts from the same state and adds nothing twice.
-    """
-
-    def __init__(self, rows: DataFrame, number: int, checkpoint: str, is_last: bool) -> None:
-        self.rows = rows
-        self.number = number
-        self.is_first = number == 0
-        self.is_last = is_last
-        self._spark = rows.sparkSession
-        self._files = Files(self._spark, checkpoint)
-        self._before = _state_folder(checkpoint, number - 1)
-        self._after = _state_folder(checkpoint, number)
-        self._cached: list[DataFrame] = []
-
-    def cache(self, rows: DataFrame) -> DataFrame:
-        """Cache ``rows`` until the end of this batch."""
-        if not rows.is_cached:
-            self._cached.append(rows.persist())
-        return rows
-
-    def emit(self, rows: DataFrame, folder: str) -> DataFrame:
-        """Append ``rows`` to a Parquet folder. Returns them as stored, which is cheap to reread."""
-        return self._store(rows, f"{folder}/batch={self.number}")
-
-    def emit_lines(self, records: DataFrame, folder: str) -> None:
-        """Append ``records`` to a folder of text files as ``(a,b)`` lines."""
-        Files(self._spark, folder).publish(
-            f"{folder}/batch={self.number}", lambda draft: write_lines(as_lines(records), draft)
-        )
-
-    def carried(self, name: str, schema: StructType | str) -> DataFrame:
-        """The table that the previous batch carried over; empty for the first batch."""
-        if self.is_first:
-            return no_rows(self._spark, schema)
-        return self._spark.read.schema(schema).parquet(f"{self._before}/{name}")
-
-    def carry(self, name: str, rows: DataFrame) -> DataFrame:
-        """Carry a table over to the next batch. Returns it as stored."""
-        return self._store(rows, f"{self._after}/{name}")
-
-    def carried_value(self, name: str, initial: Any) -> Any:
-        """The JSON value that the previous batch carried over; ``initial`` for the first."""
-        return initial if self.is_first else self._files.read_json(f"{self._before}/{name}.json")
-
-    def has_carried_value(self, name: str) -> bool:
-        return self._files.exists(f"{self._before}/{name}.json")
-
-    def carry_value(self, name: str, value: Any) -> None:
-        self._files.publish_json(f"{self._after}/{name}.json", value)
-
-    def release(self) -> None:
-        while self._cached:
-            self._cached.pop().unpersist()
-
-    def _store(self, rows: DataFrame, target: str) -> DataFrame:
-        Files(self._spark, target).publish(target, rows.write.parquet)
-        return self._spark.read.schema(rows.schema).parquet(target)
-
-
 class BatchwiseJob(StreamJob):
     """A job that calls ``step`` with each micro-batch of ``stream``.
 
@@ -137,13 +69,13 @@ class BatchwiseJob(StreamJob):
     ) -> None:
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(self._on_batch)
         super().__init__(writer, checkpoint)
-        self._stream = stream
-        self._checkpoint = checkpoint
+        self._spark = stream.sparkSession
+        self._schema = stream.schema
+        self._checkpoint = Checkpoint(self._spark, checkpoint)
         self._step = step
         self._outputs = outputs
         self._settings = dict(settings or {})
         self._closing_step = closing_step
-        self._files = Files(stream.sparkSession, checkpoint)
         self._query: StreamingQuery | None = None
         self._position: Column | None = None
 
@@ -152,38 +84,27 @@ class BatchwiseJob(StreamJob):
         self._position = position
 
     def finish(self) -> None:
-        if not self._files.exists(_end_marker(self._checkpoint)):
+        if not self._checkpoint.is_finished:
             self.drain()
         if self._closing_step:
-            # The marker goes first, so that a closing step that failed can only be repeated.
-            number = self._files.last_number(f"{self._checkpoint}/commits") + 1
-            self._files.publish_json(_end_marker(self._checkpoint), number)
-            rows = no_rows(self._stream.sparkSession, self._stream.schema)
-            self._run_step(rows, number, is_last=True)
+            # Marking comes first, so that a closing step that failed can only be repeated.
+            number = self._checkpoint.mark_finished()
+            self._run_step(no_rows(self._spark, self._schema), number, is_last=True)
 
     def _launch(self, **trigger: Any) -> StreamingQuery:
-        if self._files.exists(_end_marker(self._checkpoint)):
-            raise RuntimeError(f"the job at {self._checkpoint} has been finished")
-        if self._files.last_number(f"{self._checkpoint}/offsets") < 0:
-            self._require_unused_outputs()
+        if self._checkpoint.is_finished:
+            raise RuntimeError(f"the job at {self._checkpoint.folder} has been finished")
+        if self._checkpoint.is_new:
+            for folder in self._outputs:
+                if Files(self._spark, folder).names(folder):
+                    raise FileExistsError(f"{folder} is not empty, but the checkpoint is new")
         if self._settings:
-            self._hold_to_settings()
+            self._checkpoint.hold_to(self._settings)
+        # A batch may begin before the launch returns, and must not see the previous query then.
         self._query = None
         self._query = super()._launch(**trigger)
         return self._query
 
-    def _require_unused_outputs(self) -> None:
-        for folder in self._outputs:
-            if Files(self._stream.sparkSession, folder).names(folder):
-                raise FileExistsError(f"{folder} is not empty, but the checkpoint is new")
-
-    def _hold_to_settings(self) -> None:
-        path = _settings_file(self._checkpoint)
-        if not self._files.exists(path):
-            self._files.publish_json(path, self._settings)
-        elif (saved := self._files.read_json(path)) != self._settings:
-            raise ValueError(f"the checkpoint was written with {saved}, not {self._settings}")
-
     def _on_batch(self, rows: DataFrame, number: int) -> None:
         # The session is the query's own copy. Without this, small caches give many small files.
         rows.sparkSession.conf.set(_COALESCE_CACHED_PLANS, True)
@@ -192,78 +113,27 @@ class BatchwiseJob(StreamJob):
         except Py4JJavaError as error:
             if self._query is None or self._query.isActive:
                 raise
-            raise _interruption(rows.sparkSession, error) from None
+            raise _interruption(self._spark, error) from None
 
     def _run_step(self, rows: DataFrame, number: int, is_last: bool = False) -> None:
-        self._files.make_folder(_state_folder(self._checkpoint, number))
-        batch = MicroBatch(rows, number, self._checkpoint, is_last)
-        try:
+        checkpoint = self._checkpoint
+        checkpoint.files.make_folder(checkpoint.carried_folder(number))
+        with MicroBatch(rows, number, checkpoint, is_last) as batch:
             if self._position is not None:
                 _require_order(batch, self._position)
             self._step(batch)
-        finally:
-            batch.release()
         # The previous state must stay, as this batch is repeated unless its commit succeeds.
-        self._files.remove_own_folder(_state_folder(self._checkpoint, number - 2))
-
-
-def read_output(spark: SparkSession, folder: str) -> DataFrame:
-    """All that a job's batches emitted to ``folder``."""
-    return spark.read.parquet(folder).drop("batch")
-
-
-def read_latest_output(spark: SparkSession, folder: str) -> DataFrame:
-    """What a job's newest batch emitted to ``folder``."""
-    number = Files(spark, folder).last_number(folder, "batch=")
-    return spark.read.parquet(f"{folder}/batch={number}")
-
-
-def read_carried(spark: SparkSession, checkpoint: str, name: str) -> DataFrame:
-    """A table that a stopped job would resume from. Reading it leaves the checkpoint untouched."""
-    folder = _state_folder(checkpoint, last_completed_batch(spark, checkpoint))
-    return spark.read.parquet(f"{folder}/{name}")
-
-
-def last_completed_batch(spark: SparkSession, checkpoint: str) -> int:
-    files = Files(spark, checkpoint)
-    if files.exists(_end_marker(checkpoint)):
-        return files.read_json(_end_marker(checkpoint))
-    number = files.last_number(f"{checkpoint}/commits")
-    if number < 0:
-        raise FileNotFoundError(f"no batch has been committed in {checkpoint}")
-    return number
-
-
-def read_settings(spark: SparkSession, checkpoint: str) -> dict[str, Any]:
-    """The settings that a job saved with its checkpoint."""
-    return Files(spark, checkpoint).read_json(_settings_file(checkpoint))
-
-
-def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """An empty table that the optimizer, thanks to the limit, knows to be empty."""
-    return spark.createDataFrame([], schema).limit(0)
+        checkpoint.files.remove_own_folder(checkpoint.carried_folder(number - 2))
 
 
 def _require_order(batch: MicroBatch, position: Column) -> None:
-    reached = batch.carried_value("reached", None) if batch.has_carried_value("reached") else None
+    reached = batch.carried_value("reached") if batch.has_carried_value("reached") else None
     lowest, highest = batch.cache(batch.rows).agg(F.min(position), F.max(position)).first()
     if None not in (lowest, reached) and lowest < reached:
         raise ValueError(f"input out of order: position {lowest} comes after {reached}")
     batch.carry_value("reached", reached if highest is None else highest)
 
 
-def _state_folder(checkpoint: str, number: int) -> str:
-    return f"{checkpoint}/carried/{number}"
-
-
-def _settings_file(checkpoint: str) -> str:
-    return f"{checkpoint}/carried/settings.json"
-
-
-def _end_marker(checkpoint: str) -> str:
-    return f"{checkpoint}/carried/finished.json"
-
-
 def _interruption(spark: SparkSession, error: Py4JJavaError) -> Py4JJavaError:
     """The failure of a cancelled step, in a form that Spark takes for a clean stop.
 

@@ -15,7 +15,8 @@ from pyspark.sql.types import StructType
 from millrace.operators.aggregate import complete_rows
 from millrace.operators.keyed_state import emitted_rows, remaining_states, run_rule
 from millrace.operators.rules import KeyedRule, apply_to_group
-from millrace.streaming.job import BatchwiseJob, MicroBatch
+from millrace.streaming.job import BatchwiseJob
+from millrace.streaming.micro_batch import MicroBatch
 from millrace.streaming.state_table import StateTable
 
 _STATES = "rule_states"

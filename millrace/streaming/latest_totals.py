@@ -10,7 +10,8 @@ from millrace.functions.text import Tokenizer, normalized_words
 from millrace.operators.aggregate import complete_rows
 from millrace.operators.words import words_of
 from millrace.sinks.keyed_table import KeyedTable
-from millrace.streaming.job import BatchwiseJob, MicroBatch
+from millrace.streaming.job import BatchwiseJob
+from millrace.streaming.micro_batch import MicroBatch
 
 # Earlier versions of a table stay this long, for the readers that are still on them.
 _READABLE_VERSIONS = 100

@@ -11,7 +11,8 @@ from millrace.functions import folds
 from millrace.operators.partitioning import Lookup
 from millrace.operators.scan import running
 from millrace.sources.files import FILE_ORDER, follow_lines
-from millrace.streaming.job import BatchwiseJob, MicroBatch, StreamJob, append_job
+from millrace.streaming.job import BatchwiseJob, StreamJob, append_job
+from millrace.streaming.micro_batch import MicroBatch
 
 
 def landing_job(

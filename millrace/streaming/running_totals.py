@@ -19,7 +19,8 @@ from millrace.operators.aggregate import complete_rows
 from millrace.operators.scan import running
 from millrace.operators.words import tokenize
 from millrace.sources.files import follow_records
-from millrace.streaming.job import BatchwiseJob, MicroBatch
+from millrace.streaming.job import BatchwiseJob
+from millrace.streaming.micro_batch import MicroBatch
 
 
 def running_sum_job(

@@ -11,7 +11,8 @@ from pyspark.sql.types import StructType
 from millrace.operators.partitioning import fits_broadcast
 from millrace.session import BLOCK_ROWS, tuning
 from millrace.sinks.keyed_table import DELETED, KeyedTable
-from millrace.streaming.job import MicroBatch, last_completed_batch, no_rows
+from millrace.streaming.checkpoint import Checkpoint
+from millrace.streaming.micro_batch import MicroBatch, no_rows
 
 # Up to this many state rows per record, rewriting them all is cheaper than picking some out.
 _REWRITE_RATIO = 2
@@ -32,7 +33,7 @@ class StateTable:
 
     def __init__(self, spark: SparkSession, checkpoint: str, name: str, key: str) -> None:
         self._spark = spark
-        self._checkpoint = checkpoint
+        self._checkpoint = Checkpoint(spark, checkpoint)
         self._key = key
         self._table = KeyedTable(spark, f"{checkpoint}/keyed/{name}", [key])
 
@@ -72,4 +73,4 @@ class StateTable:
 
     def read(self) -> DataFrame:
         """The state that the stopped job would resume from."""
-        return self._table.read(last_completed_batch(self._spark, self._checkpoint))
+        return self._table.read(self._checkpoint.last_batch())

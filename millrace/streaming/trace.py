@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from millrace.operators.events import usable_events
 from millrace.operators.watermark_reports import trace_watermarks
 from millrace.operators.watermarks import WatermarkPolicy
-from millrace.streaming.job import BatchwiseJob, MicroBatch
+from millrace.streaming.job import BatchwiseJob
+from millrace.streaming.micro_batch import MicroBatch
 
 _LEADERS = "leading_events"
 

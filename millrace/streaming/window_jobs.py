@@ -17,7 +17,8 @@ from millrace.operators.events import OK, bad_lines, good_events, parse_event_li
 from millrace.operators.scan import running
 from millrace.operators.windows import WINDOW, start_column, with_bounds
 from millrace.streaming.event_windows import EventWindows
-from millrace.streaming.job import BatchwiseJob, MicroBatch
+from millrace.streaming.job import BatchwiseJob
+from millrace.streaming.micro_batch import MicroBatch
 from millrace.streaming.state_table import StateTable
 
 

@@ -9,9 +9,9 @@ from hypothesis import strategies as st
 from millrace.operators.averages import count_window_average
 from millrace.operators.keyed_state import keyed_flat_map
 from millrace.operators.rules import mean_of_every
+from millrace.sinks.batches import read_output
 from millrace.sources.tables import SCHEMAS
 from millrace.streaming.averages import average_job, read_held_groups
-from millrace.streaming.job import read_output
 from tests.support import Inbox, bag, forget_last_commit, numbered, table, text_lines
 
 READINGS = SCHEMAS["readings"]

@@ -6,9 +6,9 @@ import pytest
 
 from millrace.jobs.buffered_export import export_full_groups
 from millrace.operators.buffering import deal_in_turn
+from millrace.sinks.batches import read_output
 from millrace.sources.tables import SCHEMAS
 from millrace.streaming.buffering import buffered_sink_job, read_held_records
-from millrace.streaming.job import read_output
 from tests.support import Inbox, bag, forget_last_commit, table
 
 RECORDS = SCHEMAS["sink_records"]

@@ -10,8 +10,8 @@ from pyspark.errors import StreamingQueryException
 
 from millrace.cli import main
 from millrace.jobs.word_count import WordLedger
+from millrace.sinks.batches import read_output
 from millrace.sources.tables import SCHEMAS
-from millrace.streaming.job import read_output
 from tests.support import arrow_table, at, bag, numbered, text_lines
 
 FOLDERS = "--input {in} --output {out}"

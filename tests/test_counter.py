@@ -7,10 +7,10 @@ import logging
 from pyspark.sql import functions as F
 
 from millrace.plans.state_streams import stream_counter_free_running
+from millrace.sinks.batches import read_output
 from millrace.sources.counter import counter_values
 from millrace.sources.tables import SCHEMAS, read_table
 from millrace.streaming.counter import CounterRun, even_paces, read_offsets
-from millrace.streaming.job import read_output
 from tests.support import bag, forget_last_commit, table
 
 

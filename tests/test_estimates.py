@@ -13,8 +13,8 @@ import pytest
 from millrace.operators import arrival_model
 from millrace.plans import event_streams, event_time, text, text_streams, watermark_reports
 from millrace.plans.sql_parts import FILE_LINES, NORMALIZED, PARSED_LINES, windowed
+from millrace.sinks.batches import read_latest_output
 from millrace.streaming.frequent_words import frequent_words_job
-from millrace.streaming.job import read_latest_output
 from tests.awkward_tables import awkward_tables, write_tables
 from tests.models import run_windows
 from tests.support import Inbox, arrow_rows, at, bag, run_sql, table

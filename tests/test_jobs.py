@@ -10,10 +10,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from millrace.sinks.batches import read_output
 from millrace.sources.files import follow_lines
 from millrace.sources.replay import staged_feed
 from millrace.storage import Files, scratch_folder, shared_root
-from millrace.streaming.job import BatchwiseJob, read_carried, read_output
+from millrace.streaming.checkpoint import Checkpoint
+from millrace.streaming.job import BatchwiseJob
 from millrace.streaming.lines import landing_job, numbering_job
 from tests.support import Inbox, bag
 
@@ -41,7 +43,7 @@ def test_a_failed_batch_is_repeated_without_trace(spark, tmp_path, output, check
     inbox.feed(summing_job(inbox.stream, output, checkpoint), [(1,)])
     with pytest.raises(StreamingQueryException, match="planned failure"):
         inbox.feed(summing_job(inbox.stream, output, checkpoint, fail_after), [(10,)])
-    assert bag(read_carried(spark, checkpoint, "sum")) == bag([(1,)])
+    assert bag(Checkpoint(spark, checkpoint).read_carried("sum")) == bag([(1,)])
 
     inbox.feed(summing_job(inbox.stream, output, checkpoint), [(100,)])
     assert bag(read_output(spark, output)) == bag([(1,), (11,), (111,)])

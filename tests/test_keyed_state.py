@@ -11,8 +11,9 @@ from millrace.functions.integers import LONG_MAX
 from millrace.operators.keyed_state import emitted_rows, keyed_flat_map, remaining_states, run_rule
 from millrace.operators.rules import KeyedRule, emit_at_limit
 from millrace.session import BLOCK_ROWS
+from millrace.sinks.batches import read_output
 from millrace.sources.tables import SCHEMAS
-from millrace.streaming.job import append_job, read_output
+from millrace.streaming.job import append_job
 from millrace.streaming.keyed_state import apply_rule, keyed_rule_job, read_rule_states
 from tests import models
 from tests.support import Inbox, bag, forget_last_commit, numbered, table

@@ -6,8 +6,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from millrace.functions.integers import LONG_MAX, LONG_MIN
+from millrace.sinks.batches import read_output
 from millrace.sources.tables import SCHEMAS
-from millrace.streaming.job import read_output
 from millrace.streaming.running_totals import read_held_totals, running_sum_job, word_count_job
 from tests.support import Inbox, bag, forget_last_commit, table, text_lines
 

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from millrace.operators.firing import count_fired_windows
 from millrace.operators.watermark_reports import trace_watermarks
 from millrace.operators.watermarks import bounded, periodic
+from millrace.sinks.batches import read_output
 from millrace.sources.tables import SCHEMAS
 from millrace.streaming.batch_watermark import count_windows, count_words_per_window
 from millrace.streaming.event_windows import EventWindows, read_pending_windows
-from millrace.streaming.job import append_job, read_output
+from millrace.streaming.job import append_job
 from millrace.streaming.trace import trace_job
 from millrace.streaming.window_jobs import event_windows_job, line_windows_job, rollup_job
 from tests.support import EVENTS, RECEIVED_EVENTS, Inbox, at, bag, forget_last_commit
