@@ -82,7 +82,8 @@ def split_hot_keys(
     if blocks < 2:
         return None
 
-    # Fetching the cuts fixes them, so that retried tasks and all branches of a plan agree.
+    # There is about one cut per block at most, so they can be fetched and broadcast at any scale.
+    # Fetching fixes them, so that retried tasks and all branches of a plan agree.
     fetched = _sample_cuts(rows, keys, position, row_count // blocks).toArrow()
     if fetched.num_rows == 0:
         return None

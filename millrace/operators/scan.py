@@ -38,6 +38,7 @@ def running(
 
     blocked = split_hot_keys(rows, keys, positions[0], row_count)
     if blocked is None:
+        # No key, and with no keys the whole input, was found to fill more than a block or two.
         in_key = frame.partitionBy(*keys)
         return rows.withColumns(
             {name: fold.aggregate(fold.value).over(in_key) for name, fold in folds.items()}

@@ -17,7 +17,12 @@ from millrace.streaming.micro_batch import MicroBatch, no_rows
 # How often a running job takes in new input and saves its progress.
 INTERVAL_MS = 200
 
-_COALESCE_CACHED_PLANS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_STEP_CONF = {
+    # Without this, a small cached result is written as many tiny files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": True,
+    # A cache lasts for one batch, which is too short to earn back its compression.
+    "spark.sql.inMemoryColumnarStorage.compressed": False,
+}
 
 
 class StreamJob:
@@ -106,8 +111,9 @@ class BatchwiseJob(StreamJob):
         return self._query
 
     def _on_batch(self, rows: DataFrame, number: int) -> None:
-        # The session is the query's own copy. Without this, small caches give many small files.
-        rows.sparkSession.conf.set(_COALESCE_CACHED_PLANS, True)
+        # This session is the query's own copy, so the caller's settings stay as they are.
+        for key, value in _STEP_CONF.items():
+            rows.sparkSession.conf.set(key, value)
         try:
             self._run_step(rows, number)
         except Py4JJavaError as error:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -79,6 +81,25 @@ def test_stream_lines(spark, shell):
     assert bag(spark.read.parquet(shell["out"])) == bag([("a",), ("b",)])
 
 
+def test_follow_mode_takes_in_files_until_it_is_stopped(spark, shell):
+    spark.streams.resetTerminated()
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        running = pool.submit(shell, f"stream-lines {STREAM} --mode follow --interval-ms 10")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.05)
+        (query,) = spark.streams.active
+        try:
+            shell.put_text("_partial", "a\n")
+            Path(shell["in/_partial"]).rename(shell["in/one.txt"])
+            while query.isActive and not any(step.numInputRows for step in query.recentProgress):
+                time.sleep(0.05)
+            assert not running.done()
+        finally:
+            query.stop()
+    running.result()
+    assert bag(spark.read.parquet(shell["out"])) == bag([("a",)])
+
+
 def test_stream_word_count_on_plain_text_hands_its_totals_on(shell):
     shell.put_text("one.txt", "a A\nb")
     shell(f"stream-word-count {STREAM} --format text")

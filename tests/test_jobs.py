@@ -56,6 +56,17 @@ def test_a_run_removes_only_the_old_state_that_it_wrote_itself(spark, tmp_path,
     assert Files(spark, checkpoint).numbered(f"{checkpoint}/carried") == [0, 2, 3]
 
 
+def test_a_job_leaves_no_cache_or_setting_behind(spark, tmp_path, checkpoint):
+    inbox, before, cached = Inbox(spark, tmp_path, NUMBERS), spark.conf.getAll, []
+
+    def step(batch):
+        cached.append(batch.cache(batch.rows))
+
+    inbox.feed(BatchwiseJob(inbox.stream, checkpoint, step, outputs=[]), [(1,)])
+    assert [rows.storageLevel.useMemory for rows in cached] == [False]
+    assert spark.conf.getAll == before
+
+
 def test_mismatched_settings_and_outputs_are_refused(spark, tmp_path, output, checkpoint):
     inbox = Inbox(spark, tmp_path, NUMBERS)
     inbox.feed(summing_job(inbox.stream, output, checkpoint, settings={"size": 1}), [(1,)])
