@@ -22,11 +22,17 @@ from millrace.operators.watermarks import WatermarkPolicy
 from millrace.operators.windows import WINDOW, event_count, start_column, with_bounds
 from millrace.storage import pin
 
+# Columns of a stamped event: its seq or tick, the highest window that its offer closes, and the
+# position at which its window fired if that was settled before the events at hand.
 POSITION = "position"
 CLOSES = "closes_through"
 FIRED_EARLIER = "fired_earlier_at"
+
+# Columns of a window's mark.
 FIRST_CLOSED = "first_closed_at"
 LAST_SEEN = "last_seen_at"
+
+# Columns of a replayed event: the position that fires its window, and whether it came after that.
 FIRE_AT = "fire_at"
 IS_LATE = "is_late"
 
