@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from millrace.arguments import require_at_least
 from millrace.functions import folds
 from millrace.functions.integers import exact_sum, narrow, widen
+from millrace.functions.nulls import required
 from millrace.operators.scan import running
 
 
@@ -31,7 +32,7 @@ def running_sum(pairs: DataFrame, key: str, value: str) -> DataFrame:
     Pairs with a null key or value are skipped.
     """
     totals = running(
-        complete_rows(pairs, key, value),
+        complete_rows(pairs, key, value).withColumn("seq", required("seq")),
         {"running_total": folds.total(widen(F.col(value)))},
         order=["seq"],
         keys=[key],

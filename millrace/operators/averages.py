@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from millrace.arguments import require_at_least
 from millrace.functions import folds
 from millrace.functions.integers import exact_sum, truncating_div
+from millrace.functions.nulls import required
 from millrace.operators.aggregate import complete_rows
 from millrace.operators.scan import running
 
@@ -22,7 +23,7 @@ def group_readings(readings: DataFrame, size: int, held: DataFrame | None = None
     """
     require_at_least(1, size=size)
     entries = complete_rows(readings, "key_id", "amount").select(
-        "key_id", "seq", F.lit(1).cast("long").alias("weight"), "amount"
+        "key_id", required("seq").alias("seq"), F.lit(1).cast("long").alias("weight"), "amount"
     )
     if held is not None:
         # With no seq, a held group sorts before the key's readings.

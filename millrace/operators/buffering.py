@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from millrace.arguments import require_at_least
 from millrace.functions import folds
 from millrace.functions.integers import truncating_div
+from millrace.functions.nulls import required
 from millrace.operators.partitioning import Lookup
 from millrace.operators.scan import running
 
@@ -36,7 +37,8 @@ def deal_in_turn(records: DataFrame, lanes: int = LANES, threshold: int = THRESH
     """Deal a table to lanes in ``seq`` order; add ``lane``, ``flush_no`` and ``is_released``."""
     require_at_least(1, lanes=lanes, threshold=threshold)
     row_count = records.count()
-    numbered = running(records, {"_turn": folds.count()}, order=["seq"], row_count=row_count)
+    ordered = records.withColumn("seq", required("seq"))
+    numbered = running(ordered, {"_turn": folds.count()}, order=["seq"], row_count=row_count)
     turn = F.col("_turn") - 1
     dealt = numbered.withColumns(
         {
@@ -57,7 +59,7 @@ def enqueue(
     records: DataFrame, queues: Queues | None = None, order: Sequence[str] = ("seq",)
 ) -> Queues:
     """Append records that have a ``lane`` to the queues, or start queues with them."""
-    entries = records.withColumn("length", F.lit(1).cast("long"))
+    entries = records.withColumns({order[0]: required(order[0]), "length": F.lit(1).cast("long")})
     if queues is not None:
         # With no order value, a lane's earlier length sorts before its new records.
         entries = entries.unionByName(queues.lengths, allowMissingColumns=True)

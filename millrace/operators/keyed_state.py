@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from millrace.functions.nulls import required
 from millrace.operators.aggregate import complete_rows
 from millrace.operators.partitioning import BLOCK, LAST_BLOCK, split_hot_keys
 from millrace.operators.rules import KeyedRule, apply_to_sorted_batches
@@ -42,7 +43,9 @@ def run_rule(
     Records with a null key or input are skipped.
     """
     no_state = F.lit(None).cast(StructType.fromDDL(rule.state_schema))
-    entries = complete_rows(records, key, *rule.inputs).withColumn(_STATE, no_state)
+    entries = complete_rows(records, key, *rule.inputs).withColumns(
+        {"seq": required("seq"), _STATE: no_state}
+    )
     if states is not None:
         # With no seq, a key's state sorts before its records.
         packed = states.select(key, F.struct(*states.drop(key).columns).alias(_STATE))

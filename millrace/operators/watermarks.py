@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from millrace.arguments import require_at_least
 from millrace.functions.event_time import delayed_watermark, window_number
+from millrace.functions.nulls import required
 
 # The standard settings: window size, allowed disorder, publishing interval and marker keys.
 WINDOW_MS = 10_000
@@ -41,8 +42,8 @@ class WatermarkPolicy:
     def position(self) -> Column:
         """An event's moment of arrival, as finely as the policy tells moments apart."""
         if self.tick_ms is None:
-            return F.col("seq")
-        return window_number(F.unix_millis("received_at"), self.tick_ms)
+            return required("seq")
+        return window_number(F.unix_millis(required("received_at")), self.tick_ms)
 
 
 def bounded(delay_ms: int = DELAY_MS) -> WatermarkPolicy:

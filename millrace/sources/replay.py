@@ -20,6 +20,8 @@ _MAX_DELIVERIES = 64
 _TASKS_PER_CORE = 4
 # It also gets at least one file per core, unless the files would be smaller than this.
 _MIN_FILE_ROWS = 20_000
+# The most deliveries that a task, on average, may split its rows over.
+_FILES_PER_TASK = 4
 
 
 class Cuts(NamedTuple):
@@ -41,7 +43,8 @@ def cut_in_order(table: DataFrame, order: Column, parts: int) -> Cuts:
 class Feed:
     """A table staged as deliveries of Parquet files, which ``stream`` sees one at a time.
 
-    Staging shuffles nothing, and a delivery is a single rename however many files it has.
+    A delivery is a single rename however many files it has. Staging shuffles only a large table
+    that is stored in no order, which would otherwise shatter into small files.
     """
 
     def __init__(self, table: DataFrame, order: Column, deliveries: int, folder: str) -> None:
@@ -51,9 +54,11 @@ class Feed:
 
         cuts = cut_in_order(table, order, deliveries)
         rows_per_core = cuts.row_count // (deliveries * spark.sparkContext.defaultParallelism)
+        numbered = table.withColumn("delivery", cuts.number)
+        if deliveries > _FILES_PER_TASK and _is_scattered(numbered):
+            numbered = numbered.hint("rebalance", "delivery")
         (
-            table.withColumn("delivery", cuts.number)
-            .write.partitionBy("delivery")
+            numbered.write.partitionBy("delivery")
             .option("maxRecordsPerFile", max(rows_per_core, _MIN_FILE_ROWS))
             .parquet(self._staged)
         )
@@ -89,3 +94,8 @@ def staged_feed(table: DataFrame, order: Column, deliveries: int | None = None)
         deliveries = min(max(math.ceil(waves), MIN_DELIVERIES), _MAX_DELIVERIES)
     with temporary_folder(spark, "feed") as folder:
         yield Feed(table, order, deliveries, folder)
+
+
+def _is_scattered(numbered: DataFrame) -> bool:
+    files = numbered.select(F.spark_partition_id(), "delivery").distinct().count()
+    return files > _FILES_PER_TASK * scan_tasks(numbered)

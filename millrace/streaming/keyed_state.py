@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
 
+from millrace.functions.nulls import required
 from millrace.operators.aggregate import complete_rows
 from millrace.operators.keyed_state import emitted_rows, remaining_states, run_rule
 from millrace.operators.rules import KeyedRule, apply_to_group
@@ -55,7 +56,7 @@ def apply_rule(
     outputs = StructType.fromDDL(rule.output_schema)
     schema = StructType([records.schema["seq"], records.schema[key], *outputs])
     task = partial(apply_to_group, rule=rule, columns=schema.names, limit=max_records_per_key)
-    groups = complete_rows(records, key, *rule.inputs).groupBy(key)
-    return groups.applyInPandasWithState(
+    usable = complete_rows(records, key, *rule.inputs).withColumn("seq", required("seq"))
+    return usable.groupBy(key).applyInPandasWithState(
         task, schema, rule.state_schema, "append", GroupStateTimeout.NoTimeout
     )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions import folds
 from millrace.functions.integers import narrow, widen
+from millrace.functions.nulls import required
 from millrace.functions.text import Tokenizer, normalized_words
 from millrace.operators.aggregate import complete_rows
 from millrace.operators.scan import running
@@ -79,7 +80,7 @@ def _with_closing_totals(
     if opening is not None:
         additions = additions.unionByName(opening)
     closing = additions.groupBy(key).agg(F.sum("total").alias("weight"))
-    negated = records.withColumn("weight", -F.col("weight"))
+    negated = records.withColumns({"seq": required("seq"), "weight": -F.col("weight")})
     return negated.unionByName(closing, allowMissingColumns=True)
 
 

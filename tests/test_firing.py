@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from millrace.functions.integers import LONG_MAX, LONG_MIN
 from millrace.operators import firing
+from millrace.operators.delay_tuning import compare_settings
 from millrace.operators.watermark_reports import trace_watermarks
 from millrace.operators.watermarks import WatermarkPolicy, bounded, periodic, punctuated
 from millrace.operators.windows import event_count, tumbling_reduce
+from millrace.sources.tables import SCHEMAS
 from tests.models import run_windows
 from tests.support import EVENTS, RECEIVED_EVENTS, at, bag, numbered, table
 
@@ -123,6 +125,17 @@ def test_a_reported_bound_beyond_64_bits_fails(spark, time):
         tumbling_reduce(events, "event_key", "ts_ms", 10_000, event_count()).collect()
 
 
+def test_more_settings_than_fit_one_pass_are_all_compared(spark):
+    events = typed_in(spark, "0 a, 49 a, 1 a")
+    settings = [(delay, "bounded", 10, delay, None, None) for delay in range(-1, 70)]
+    compared = compare_settings(events, table(spark, settings, SCHEMAS["window_settings"]))
+    assert bag(compared) == bag(
+        [(-1, False, None, None, None)]
+        + [(delay, True, 1, 1, 1) for delay in range(40)]
+        + [(delay, True, 0, 0, 3) for delay in range(40, 70)]
+    )
+
+
 def test_the_caller_chooses_key_time_size_and_rule(spark):
     events = typed_in(spark, "-1 a, 0 A, 2 a, 3 a")
     reduced = tumbling_reduce(events, F.lower("event_key"), F.col("ts_ms") * 2, 5, F.max("seq"))

@@ -114,6 +114,21 @@ def test_a_feed_delivers_a_whole_table_in_order(spark, checkpoint):
     assert [250 < len(batch) < 350 for batch in batches] == [True] * 3
 
 
+def test_an_unordered_table_is_not_staged_as_a_file_per_task_and_delivery(spark, checkpoint):
+    table = spark.range(0, 6_400, numPartitions=5).select((F.col("id") * 997 % 6_400).alias("seq"))
+    found = []
+
+    def step(batch):
+        found.append(batch.rows.agg(F.count_distinct("seq"), F.count_distinct("file_path")).first())
+
+    with staged_feed(table, F.col("seq"), deliveries=64) as feed:
+        while feed.has_more:
+            feed.deliver()
+        stream = feed.stream.select("seq", "_metadata.file_path")
+        BatchwiseJob(stream, checkpoint, step, outputs=[]).drain()
+    assert found == [(6_400, 64)]
+
+
 def drop_file(folder: Path, name: str, text: str, time: int) -> None:
     folder.mkdir(exist_ok=True)
     (folder / name).write_bytes(text.encode())
