@@ -17,7 +17,9 @@ from millrace.operators import watermarks
 from millrace.operators.averages import GROUP_SIZE
 from millrace.operators.buffering import LANES, THRESHOLD
 from millrace.operators.events import good_events, parse_event_lines
+from millrace.plans.catalog import QUERIES
 from millrace.session import build_session
+from millrace.sinks.keyed_table import KeyedTable
 from millrace.sinks.text import write_records
 from millrace.sources.files import follow_lines, follow_records
 from millrace.sources.tables import SCHEMAS
@@ -26,12 +28,16 @@ from millrace.streaming.averages import average_job, read_held_groups
 from millrace.streaming.buffering import buffered_sink_job, read_saved_buffers
 from millrace.streaming.counter import CounterRun, even_paces, read_offsets
 from millrace.streaming.event_windows import EventWindows, read_pending_windows
+from millrace.streaming.frequent_words import ONE_IN, frequent_words_job
 from millrace.streaming.job import INTERVAL_MS, BatchwiseJob, StreamJob
+from millrace.streaming.latest_totals import word_totals_job
 from millrace.streaming.lines import landing_job, numbering_job
 from millrace.streaming.running_totals import read_held_totals, running_sum_job, word_count_job
 from millrace.streaming.trace import trace_job
 from millrace.streaming.window_jobs import line_windows_job
 
+Command = Callable[[SparkSession, Namespace], None]
+
 _STATE_READERS = {
     "totals": read_held_totals,
     "windows": read_pending_windows,
@@ -88,6 +94,21 @@ def stream_word_count(spark: SparkSession, args: Namespace) -> None:
     _run(spark, args, *upstream, _ordered(job, args))
 
 
+def stream_word_totals(spark: SparkSession, args: Namespace) -> None:
+    """Keep a keyed table of each word's latest total."""
+    lines, upstream = _line_stream(spark, args, "line_feed")
+    table = KeyedTable(spark, args.output, ["word"])
+    job = word_totals_job(lines, table, args.checkpoint, TOKENIZERS[args.tokenizer])
+    _run(spark, args, *upstream, job)
+
+
+def stream_frequent_words(spark: SparkSession, args: Namespace) -> None:
+    """Report the frequent words after each micro-batch, in state of a fixed size."""
+    lines, upstream = _line_stream(spark, args, "line_feed")
+    job = frequent_words_job(lines, args.output, args.checkpoint, args.one_in)
+    _run(spark, args, *upstream, job)
+
+
 def stream_running_sum(spark: SparkSession, args: Namespace) -> None:
     """Emit a key's new total for every reading."""
     readings = _stream(spark, args, "readings")
@@ -142,6 +163,11 @@ def export_state(spark: SparkSession, args: Namespace) -> None:
     _STATE_READERS[args.kind](spark, args.checkpoint).write.parquet(args.output)
 
 
+def query(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made query over a folder of standard tables and store its result."""
+    QUERIES[args.query](spark, args.input).write.parquet(args.output)
+
+
 _OPTIONS = {
     "--input": dict(required=True, help="folder to read"),
     "--output": dict(required=True, help="folder to write"),
@@ -158,6 +184,7 @@ _OPTIONS = {
     ),
     "--interval-ms": dict(type=int, default=INTERVAL_MS, help="time between micro-batches"),
     "--tokenizer": dict(choices=TOKENIZERS, default="normalized", help="how lines become words"),
+    "--one-in": dict(type=int, default=ONE_IN, help="a frequent word is one in this many"),
     "--columns": dict(nargs="+", required=True, help="columns to write, in order"),
     "--strict": dict(action="store_true", help="fail on a bad line"),
     "--policy": dict(choices=watermarks.POLICY_NAMES, default="bounded", help="watermark policy"),
@@ -178,7 +205,7 @@ _STREAM = "--input --output --checkpoint --batch-bytes --mode --interval-ms"
 _FEED = f"{_STREAM} --format --any-order"
 _POLICY = "--policy --delay-ms --tick-ms --markers"
 
-_COMMANDS: dict[Callable[[SparkSession, Namespace], None], str] = {
+_COMMANDS: dict[Command, str] = {
     word_count: "--input --output --tokenizer",
     merge_word_count: "--input --output",
     print_records: "--input --output --quarantine --columns",
@@ -187,6 +214,8 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], None], str] = {
     buffered_sink: "--input --output --lanes --threshold",
     stream_lines: _STREAM,
     stream_word_count: f"{_FEED} --tokenizer --saved",
+    stream_word_totals: f"{_STREAM} --format --tokenizer",
+    stream_frequent_words: f"{_STREAM} --format --one-in",
     stream_running_sum: _FEED,
     stream_windows: f"{_FEED} {_POLICY} --window-ms --flush --quarantine --strict",
     stream_trace: f"{_FEED} {_POLICY}",
@@ -202,10 +231,12 @@ def build_parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
     for run, options in _COMMANDS.items():
         name = run.__name__.replace("_", "-")
-        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run, name=name)
-        for option in options.split():
-            command.add_argument(option, **_OPTIONS[option])
+        _configure(commands.add_parser(name, help=_summary(run)), run, options)
+
+    queries = commands.add_parser("query", help=_summary(query))
+    names = queries.add_subparsers(required=True, dest="query", metavar="name")
+    for name, plan in QUERIES.items():
+        _configure(names.add_parser(name, help=_summary(plan)), query, "--input --output")
     return parser
 
 
@@ -213,7 +244,19 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("millrace").setLevel(logging.INFO)
-    args.run(build_session(f"millrace {args.name}"), args)
+    args.run(build_session(args.app_name), args)
+
+
+def _configure(command: ArgumentParser, run: Command, options: str) -> None:
+    command.description = run.__doc__
+    command.set_defaults(run=run, app_name=command.prog)
+    for option in options.split():
+        command.add_argument(option, **_OPTIONS[option])
+
+
+def _summary(function: Callable) -> str:
+    """The first line of a docstring as help text."""
+    return function.__doc__.splitlines()[0].replace("``", "").replace("%", "%%")
 
 
 def _table(spark: SparkSession, path: str, kind: str) -> DataFrame:

@@ -9,7 +9,7 @@ from millrace.functions.integers import exact_sum
 from millrace.jobs.event_archive import recount_windows, validate_lines
 from millrace.jobs.late_repair import PublishedCounts
 from millrace.operators import firing, watermarks
-from millrace.operators.events import OK, good_events, parse_event_lines, usable_events
+from millrace.operators.events import OK, good_events, parse_event_lines
 from millrace.operators.watermarks import WINDOW_MS, WatermarkPolicy
 from millrace.operators.windows import estimate_keys_per_window, event_count, tumbling_reduce
 from millrace.plans.sql_parts import (
@@ -21,15 +21,10 @@ from millrace.plans.sql_parts import (
     ticked,
     windowed,
 )
-from millrace.plans.workspace import Workspace
+from millrace.plans.workspace import Workspace, read_events
 from millrace.sources.tables import read_table
 
 
-def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of ``timed_events`` that have a time and a key."""
-    return usable_events(read_table(spark, data_dir, "timed_events"))
-
-
 def parse_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort ``event_lines`` into a typed table and a quarantine; return the verdict on each line."""
     space = Workspace(spark, "parsed-events")

@@ -8,9 +8,8 @@ from millrace.operators import arrival_model, delay_tuning, watermark_reports
 from millrace.operators.aggregate import complete_rows
 from millrace.operators.events import parse_event_lines
 from millrace.operators.watermarks import WINDOW_MS, bounded, periodic, punctuated
-from millrace.plans.event_time import read_events
 from millrace.plans.sql_parts import PARSED_LINES, floor_to, replayed, ticked, windowed
-from millrace.plans.workspace import Workspace
+from millrace.plans.workspace import Workspace, read_events
 from millrace.sources.tables import read_table
 
 _MINUTE_MS = 60_000

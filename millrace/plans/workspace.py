@@ -1,4 +1,4 @@
-"""What the ready-made queries share: scratch folders, and playing a table through a job."""
+"""What the ready-made queries share: input, scratch folders, and playing tables through jobs."""
 
 from __future__ import annotations
 
@@ -7,7 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.operators.events import usable_events
 from millrace.sources.replay import Feed, staged_feed
+from millrace.sources.tables import read_table
 from millrace.storage import scratch_folder
 from millrace.streaming.drills import cancel_when_caught_up
 from millrace.streaming.job import StreamJob
@@ -26,6 +28,11 @@ class Workspace:
         return f"{self.root}/{name}"
 
 
+def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of ``timed_events`` that have a time and a key."""
+    return usable_events(read_table(spark, data_dir, "timed_events"))
+
+
 def play(
     table: DataFrame, make_job: Callable[[DataFrame], StreamJob], order: Column | None = None
 ) -> None:

@@ -9,7 +9,7 @@ from millrace.functions.records import format_record
 from millrace.functions.text import has_line_break, without_ending
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-# The low 33 bits of monotonically_increasing_id count the rows of a task.
+# The low 33 bits of monotonically_increasing_id count the rows of a task, which writes one file.
 _ROW_IN_TASK = 2**33 - 1
 
 
@@ -27,7 +27,8 @@ def write_lines(lines: DataFrame, folder: str) -> None:
     starts_file = F.col("_row").bitwiseAND(_ROW_IN_TASK) == 0
     at_risk = starts_file & line.startswith(_BYTE_ORDER_MARK)
     guarded = F.when(at_risk, F.concat(F.lit(_BYTE_ORDER_MARK), line)).otherwise(line)
-    lines.withColumn("_row", F.monotonically_increasing_id()).select(guarded).write.text(folder)
+    text = lines.withColumn("_row", F.monotonically_increasing_id()).select(guarded)
+    text.write.option("maxRecordsPerFile", 0).text(folder)
 
 
 def write_records(records: DataFrame, folder: str, set_aside: str) -> None:

@@ -10,12 +10,14 @@ from millrace.operators.words import words_of
 from millrace.streaming.job import BatchwiseJob
 from millrace.streaming.micro_batch import MicroBatch
 
+ONE_IN = 500
+
 # The sketch overcounts by at most 3.5 N / slots, and Spark gives it 4/3 slots per tracked word.
 _TRACKED_PER_SHARE = 8
 
 
 def frequent_words_job(
-    lines: DataFrame, output: str, checkpoint: str, one_in: int = 500
+    lines: DataFrame, output: str, checkpoint: str, one_in: int = ONE_IN
 ) -> BatchwiseJob:
     """After each micro-batch, report the words that make up one in ``one_in`` of all N so far.
 

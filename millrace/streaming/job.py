@@ -22,6 +22,8 @@ _STEP_CONF = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": True,
     # A cache lasts for one batch, which is too short to earn back its compression.
     "spark.sql.inMemoryColumnarStorage.compressed": False,
+    # A small broadcast may have to wait for a pass over the whole batch.
+    "spark.sql.broadcastTimeout": -1,
 }
 
 

@@ -13,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 from millrace.cli import main
 from millrace.jobs.word_count import WordLedger
 from millrace.sinks.batches import read_output
+from millrace.sinks.keyed_table import KeyedTable
 from millrace.sources.tables import SCHEMAS
 from tests.support import arrow_table, at, bag, numbered, text_lines
 
@@ -113,6 +114,23 @@ def test_stream_word_count_on_plain_text_hands_its_totals_on(shell):
     assert text_lines(shell["next/lines"]) == ["(a,3)", "(a,4)", "(b,2)"]
 
 
+def test_latest_totals_and_frequent_words(spark, shell):
+    shell.put_rows("line_feed", [(1, at(0), "a b"), (2, at(0), "A")])
+    shell(f"stream-word-totals {STREAM}")
+    assert bag(KeyedTable(spark, shell["out"], ["word"]).read()) == bag([("a", 2, 2), ("b", 1, 1)])
+    shell("stream-frequent-words --input {in} --output {top} --checkpoint {c2} --one-in 2")
+    assert bag(read_output(spark, shell["top"])) == bag([("a", 2, 3)])
+
+
+def test_ready_made_queries_are_listed_and_run(spark, shell, capsys):
+    with pytest.raises(SystemExit):
+        shell("query --help")
+    assert "smallest_safe_delay" in capsys.readouterr().out
+    shell.put_rows("sink_records", numbered([("a", 1), ("a", 2)]))
+    shell(f"query grouped_sum {FOLDERS}")
+    assert bag(spark.read.parquet(shell["out"])) == bag([("a", 3)])
+
+
 def test_stream_windows_on_plain_text(spark, shell):
     command = f"stream-windows {STREAM} --quarantine {{bad}} --format text --window-ms 10"
     command += " --policy punctuated --markers m --flush"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
@@ -9,24 +10,14 @@ from typing import NamedTuple
 
 import pytest
 
-from millrace.plans import (
-    event_streams,
-    event_time,
-    state,
-    state_streams,
-    text,
-    text_streams,
-    watermark_reports,
-)
+from millrace.plans.catalog import QUERIES
 from tests.awkward_tables import awkward_tables, write_tables
 from tests.support import assert_matches_sql
 
-MODULES = (text, text_streams, event_time, watermark_reports, event_streams, state, state_streams)
 STATED = {
-    name: (query, getattr(module, f"{name.upper()}_SQL"))
-    for module in MODULES
-    for name, query in vars(module).items()
-    if callable(query) and hasattr(module, f"{name.upper()}_SQL")
+    name: (query, sql)
+    for name, query in QUERIES.items()
+    if (sql := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
 }
 
 
