@@ -28,7 +28,8 @@ class Held(NamedTuple):
 class StateTable:
     """One row per ``key`` that has state. A batch calls ``load`` and then ``save``.
 
-    What a batch sorts and writes stays in proportion to its own size, however large the state.
+    Apart from occasional compactions, what a batch shuffles and writes stays in proportion to its
+    own size, however large the state.
     """
 
     def __init__(self, spark: SparkSession, checkpoint: str, name: str, key: str) -> None:
@@ -47,17 +48,11 @@ class StateTable:
         """The state of at least the keys in ``records``. A new job starts from ``saved``."""
         if batch.is_first:
             return Held(no_rows(self._spark, schema) if saved is None else saved, True)
-        state = self._table.read(batch.number - 1)
-        state_rows = self._table.stored_rows(batch.number - 1)
-        if state_rows <= tuning(self._spark, BLOCK_ROWS):
-            return Held(state, True)
-        record_count = records.count()
-        if state_rows <= _REWRITE_RATIO * record_count:
-            return Held(state, True)
-        keys = records.select(self._key).distinct()
-        if fits_broadcast(self._spark, record_count):
-            keys = F.broadcast(keys)
-        return Held(batch.cache(state.join(keys, self._key, "left_semi")), False)
+        previous = batch.number - 1
+        keys = self._keys_worth_picking(records, self._table.stored_rows(previous))
+        if keys is None:
+            return Held(self._table.read(previous), True)
+        return Held(batch.cache(self._table.read(previous, only=keys)), False)
 
     def save(self, batch: MicroBatch, held: Held, remaining: DataFrame) -> None:
         """Put ``remaining`` in the place of what was loaded. Keys that it lacks are cleared."""
@@ -74,3 +69,13 @@ class StateTable:
     def read(self) -> DataFrame:
         """The state that the stopped job would resume from."""
         return self._table.read(self._checkpoint.last_batch())
+
+    def _keys_worth_picking(self, records: DataFrame, state_rows: int) -> DataFrame | None:
+        """The keys of ``records``, unless the state is small enough to be taken whole."""
+        if state_rows <= tuning(self._spark, BLOCK_ROWS):
+            return None
+        record_count = records.count()
+        if state_rows <= _REWRITE_RATIO * record_count:
+            return None
+        keys = records.select(self._key).distinct()
+        return F.broadcast(keys) if fits_broadcast(self._spark, record_count) else keys

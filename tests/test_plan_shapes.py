@@ -5,8 +5,10 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from millrace.plans import event_time, state, text, watermark_reports
+from millrace.sinks.keyed_table import KeyedTable
 
 
 @pytest.fixture
@@ -40,6 +42,14 @@ def test_a_ranking_is_cut_before_its_shuffle(plan_of):
     assert steps[steps.index("WindowGroupLimit") + 1] == "Exchange"
 
 
+def test_a_keyed_table_picks_keys_before_it_shuffles_versions(spark, plan_of, output):
+    stored = KeyedTable(spark, output, ["id"])
+    for version in range(2):
+        stored.upsert(spark.range(9), version)
+    steps = operators(plan_of(lambda *_: stored.read(only=F.broadcast(spark.range(2)))))
+    assert steps.index("BroadcastHashJoin") < steps.index("Exchange")
+
+
 def test_a_replay_neither_sorts_nor_shuffles_the_events(plan_of):
     plan = plan_of(event_time.late_events)
     moved = re.findall(r"^\(\d+\) (?:Exchange|Sort)\nInput .*", plan, flags=re.MULTILINE)
