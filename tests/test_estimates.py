@@ -118,7 +118,8 @@ def test_batch_watermark_counts_lie_between_on_time_and_all(spark, data_dir):
     events = events_in_order(data_dir, "seq, ts_ms, event_key")
     exact = run_windows(events, 10_000, lambda time, _: time - 3_001)
     on_time = Counter({row[:3]: row[3] for row in exact.fired})
-    everything = {row[:3]: row[3] for row in run_windows(events, 10_000, lambda *_: None).pending}
+    starts = ((time - time % 10_000, key) for _, time, key in events)
+    everything = Counter((start, start + 10_000, key) for start, key in starts)
 
     result = event_streams.stream_batch_watermark_windows(spark, str(data_dir)).collect()
     counts = {row[:3]: row[3] for row in result}
