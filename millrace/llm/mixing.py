@@ -85,8 +85,8 @@ def draw_copies(
     """One row per copy in the mix, and one with a null ``copy_no`` per document that got none.
 
     The columns are the whole input row as ``document``, its ``size`` (the words of ``text`` unless
-    given), ``source_size``, ``target``, ``rate``, and ``copy_no`` from 1. A document is taken
-    ``floor(rate)`` times, and once more with the rate's fraction as probability.
+    given), ``source_size``, ``target``, ``rate``, and ``copy_no`` from 1 to its ``copies``. A
+    document is taken ``floor(rate)`` times, and once more with the rate's fraction as probability.
 
     ``weights`` has a ``source`` and a ``weight``; null is a source like any other. A null size is
     0, and a source of size 0 gets no copies. Repeated rows each count, and rows with the same id,
@@ -104,9 +104,10 @@ def draw_copies(
 
     whole = F.floor("rate")
     lucky = F.shiftrightunsigned("lot", 11) * 2.0**-53 < F.col("rate") - whole
-    copies = (whole + lucky.cast("long")).cast("int")
-    copy_no = F.explode_outer(F.when(copies > 0, F.sequence(F.lit(1), copies))).alias("copy_no")
-    return rated.select("document", "size", "source_size", "target", "rate", copy_no)
+    drawn = rated.withColumn("copies", (whole + lucky.cast("long")).cast("int"))
+    numbers = F.when(F.col("copies") > 0, F.sequence(F.lit(1), "copies"))
+    copy_no = F.explode_outer(numbers).alias("copy_no")
+    return drawn.select("document", "size", "source_size", "target", "rate", "copies", copy_no)
 
 
 def mixed_documents(copies: DataFrame) -> DataFrame:

@@ -136,8 +136,10 @@ def standard_mix(docs: DataFrame) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix the sources to their target weights, and report the words taken of each document."""
     copies = standard_mix(_table(spark, data_dir, "documents"))
-    per_document = copies.groupBy("document.doc_id", "size", "source_size", "target")
-    return per_document.agg((F.count("copy_no") * F.col("size")).alias("taken"))
+    copy_no = F.zeroifnull("copy_no")
+    last_copies = copies.where(copy_no == F.col("copies"))
+    taken = (copy_no * F.col("size")).alias("taken")
+    return last_copies.select("document.doc_id", "size", "source_size", "target", taken)
 
 
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:

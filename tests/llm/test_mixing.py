@@ -79,6 +79,12 @@ def test_query_on_odd_texts_and_on_no_rows(spark, tmp_path):
     assert queries.source_mix(spark, write_table(tmp_path, "documents", [], DOCUMENTS)).count() == 0
 
 
+def test_query_reports_repeated_and_unnamed_rows_one_by_one(spark, tmp_path):
+    rows = [(1, "a b", None, "s"), (None, "c d", None, "s")] * 2 + [(2, "e " * 8, None, "t")]
+    found = queries.source_mix(spark, write_table(tmp_path, "documents", rows, DOCUMENTS))
+    assert bag(found.select("doc_id", "taken")) == {(1, 4): 2, (None, 4): 2, (2, 8): 1}
+
+
 def test_query_comes_near_every_target(spark, data_root):
     docs = spark.read.parquet(str(data_root / "sf0.1/documents.parquet"))
     by_source = defaultdict(list)
