@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.operators.partitioning import fits_broadcast, join_with_nulls
 from millrace.session import BROADCAST_ROWS, tuning
-from millrace.storage import scratch_folder
+from millrace.storage import pin, scratch_folder
 
 # A key with more rows than this is salted. Beyond the largest keys none holds a notable share.
 _ROWS_PER_SALT = 256
@@ -109,23 +109,21 @@ def join_facts(
     key_counts = rows.groupBy(key).count() if key_counts is None else key_counts
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     wanted = F.least(F.ceil(F.col("count") / _ROWS_PER_SALT), F.lit(4 * partitions))
-    fetched = (
+    hot = pin(
         key_counts.where(F.col("count") > _ROWS_PER_SALT)
         .orderBy(F.desc("count"))
         .limit(_SALTED_KEYS)
         .select(F.xxhash64(key).alias("_hot_key"), wanted.alias("_salts"))
         .groupBy("_hot_key")
         .agg(F.max("_salts").alias("_salts"))
-        .toArrow()
     )
-    if fetched.num_rows == 0:
+    if hot.isEmpty():
         return join_with_nulls(rows, facts.hint("merge"), [key], how)
 
-    hot = F.broadcast(spark.createDataFrame(fetched))
     salts = F.coalesce("_salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(hot, F.xxhash64(key) == F.col("_hot_key"), "left")
+        marked = side.join(F.broadcast(hot), F.xxhash64(key) == F.col("_hot_key"), "left")
         return marked.withColumn("_salt", salt).drop("_hot_key", "_salts")
 
     spread = salted(rows, F.pmod(F.xxhash64(spread_by), salts))
