@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from millrace.llm.exact_dedup import find_exact_duplicates, without_white_space
 from millrace.llm.language_id import identify_languages, learn_languages
-from millrace.llm.layout import one_row_per_id, text_or_empty
+from millrace.llm.layout import one_row_per_id
 from millrace.llm.license_scan import label_list, scan_licenses
 from millrace.llm.mixing import Budget, draw_copies, rotating_weights
 from millrace.llm.near_dedup import find_near_duplicates
 from millrace.llm.piece_model import load_piece_model
 from millrace.llm.pivot_search import build_pivot_table, quantize, search
 from millrace.llm.pseudo_likelihood import score_documents, train_masked_model
-from millrace.llm.sentence_pieces import decode, encode
+from millrace.llm.sentence_pieces import segment_documents
 from millrace.llm.style_tree import extract_main_text
 from millrace.operators.partitioning import use_all_cores
 
@@ -172,14 +172,9 @@ def tokenize_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> Dat
     """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     model = load_piece_model(os.path.join(folder, PIECE_MODEL_FILE))
-    encoded = docs.select("doc_id", "text", encode("text", model, N_BEST).alias("encoded"))
-    ids = F.col("encoded.ids")
-    return encoded.select(
-        "doc_id",
-        F.size(ids).cast("long").alias("n_pieces"),
-        "encoded.*",
-        (decode(ids, model) == text_or_empty("text")).alias("round_trip"),
-    )
+    segmented = segment_documents(docs, model, N_BEST)
+    n_pieces = F.size("ids").cast("long").alias("n_pieces")
+    return segmented.select("doc_id", n_pieces, "ids", "n_best", "round_trip")
 
 
 def piece_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:

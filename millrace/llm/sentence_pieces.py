@@ -1,4 +1,4 @@
-"""N-best SentencePiece encoding, and decoding. Both are column functions and need no shuffle.
+"""N-best SentencePiece encoding, and decoding. Both work row by row and need no shuffle.
 
 A text falls into chunks, about words, that no piece reaches across, so the lattice of each distinct
 chunk is built once per batch. The ``n`` best segmentations of a whole text can differ from the best
@@ -7,17 +7,20 @@ only in the ``n - 1`` chunks whose second best costs least extra; A* searches th
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructType
 
 from millrace.arguments import require_at_least
-from millrace.llm.batches import list_array, map_slices, offsets_of, raw_bytes, sum_between
+from millrace.llm.batches import list_array, map_slices, offsets_of, raw_bytes, slices, sum_between
 from millrace.llm.layout import text_or_empty
 from millrace.llm.piece_lattice import NO_PATH, BackwardSearch, Lattice
 from millrace.llm.piece_model import COST_UNIT, PieceModel
@@ -61,6 +64,33 @@ def decode(ids: Column, model: PieceModel) -> Column:
     return F.make_valid_utf8(spelled.cast("string"))
 
 
+def segment_documents(
+    docs: DataFrame,
+    model: PieceModel,
+    n_best: int = 1,
+    *,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """Per row its id, the ``ids`` and ``n_best`` of ``encode``, and ``round_trip``.
+
+    ``round_trip`` says whether the ids decode to the text. Both directions share one Python worker,
+    where ``decode`` on top of ``encode`` would take two. Repeated rows each get a result.
+    """
+    require_at_least(1, n_best=n_best)
+    texts = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
+    fields = [texts.schema["id"], *from_arrow_type(_ENCODED)]
+    schema = StructType(fields).add("round_trip", "boolean")
+
+    def segment(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            ids, ranked = _encode(batch["text"], model, n_best).flatten()
+            round_trip = pc.equal(_decode(ids, model), batch["text"].cast(pa.binary()))
+            yield pa.record_batch([batch["id"], ids, ranked, round_trip], schema.names)
+
+    return texts.mapInArrow(segment, schema).withColumnRenamed("id", id_col)
+
+
 def _encode(texts: pa.Array, model: PieceModel, n_best: int) -> pa.Array:
     if model.leading_space:
         texts = pc.if_else(pc.equal(texts, ""), texts, pc.utf8_replace_slice(texts, 0, 0, " "))
