@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.arguments import require_at_least
-from millrace.llm.layout import join_facts, maybe_among, one_row_per_id, without_ids
+from millrace.llm.layout import join_groups, maybe_among, one_row_per_id, without_ids
 from millrace.storage import pin
 
 _ASCII_WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -67,7 +67,7 @@ def find_exact_duplicates(
     keeper = F.min_by("doc_id", F.struct(-F.col("code_points"), "doc_id"))
     classes = hashed.groupBy("full_hash").agg(keeper.alias("keep_id"), F.count("*").alias("count"))
     groups = pin(classes.where(F.col("count") > 1))
-    members = join_facts(hashed, groups, "full_hash", spread_by="doc_id", key_counts=groups)
+    members = join_groups(hashed, groups, "full_hash")
     keep_id = F.coalesce("keep_id", "doc_id")
     return outlines.join(members, "doc_id", "left").select(
         F.col("doc_id").alias(id_col),

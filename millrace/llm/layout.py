@@ -80,10 +80,11 @@ def maybe_among(rows: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
 
 
 def join_groups(members: DataFrame, groups: DataFrame, key: str) -> DataFrame:
-    """Join rows with a ``doc_id`` to a pinned, narrow table of groups that has their ``count``."""
-    return join_facts(
-        members, groups, key, spread_by="doc_id", fact_count=groups.count(), key_counts=groups
-    )
+    """Join rows with a ``doc_id`` to a pinned table of groups that has their ``count``.
+
+    The groups grow with the corpus, so they are never broadcast; the large ones are salted.
+    """
+    return join_facts(members, groups, key, spread_by="doc_id", key_counts=groups)
 
 
 def join_facts(

@@ -25,14 +25,7 @@ from pyspark.sql import functions as F
 from millrace.arguments import require_at_least
 from millrace.llm.batches import slices
 from millrace.llm.components import connected_components
-from millrace.llm.layout import (
-    id_and_text,
-    join_facts,
-    join_groups,
-    one_row_per_id,
-    stored,
-    without_ids,
-)
+from millrace.llm.layout import id_and_text, join_groups, one_row_per_id, stored, without_ids
 from millrace.llm.minhash import SIGNATURE_VALUE, MinHash
 from millrace.llm.verification import BLOCK_SHINGLES, link_groups
 from millrace.storage import pin, temporary_folder
@@ -115,7 +108,7 @@ def _identical_texts(sketches: DataFrame) -> DataFrame:
         .agg(F.min("doc_id").alias("root"), F.count("*").alias("count"))
         .where(F.col("count") > 1)
     )
-    members = join_facts(digests, repeated, "digest", spread_by="doc_id", key_counts=repeated)
+    members = join_groups(digests, repeated, "digest")
     return members.where(F.col("doc_id") != F.col("root")).select("doc_id", "root")
 
 
