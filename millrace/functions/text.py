@@ -19,6 +19,11 @@ def has_line_break(text: Column) -> Column:
     return text.contains("\n") | text.contains("\r")
 
 
+def lower_case(text: Column) -> Column:
+    """Lower case by the Unicode rules. Without a collation Spark would follow the JVM's locale."""
+    return F.lower(F.collate(text, "UNICODE")).cast("binary").cast("string")
+
+
 def spellings(line: Column) -> Column:
     """The non-empty pieces of a line, as written."""
     return F.array_remove(F.split(line, " "), "")
@@ -26,7 +31,7 @@ def spellings(line: Column) -> Column:
 
 def normalized_words(line: Column) -> Column:
     """The non-empty pieces of a line, in lower case."""
-    return spellings(F.lower(line))
+    return spellings(lower_case(line))
 
 
 def verbatim_words(line: Column) -> Column:
@@ -40,3 +45,8 @@ def verbatim_words(line: Column) -> Column:
 
 
 TOKENIZERS: dict[str, Tokenizer] = {"normalized": normalized_words, "verbatim": verbatim_words}
+
+
+def tokenizer_name(tokenizer: Tokenizer) -> str:
+    """What a job records of its tokenizer, so as to resume only with the same one."""
+    return getattr(tokenizer, "__name__", type(tokenizer).__name__)

@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.sketches import distinct_sketch
-from millrace.functions.text import Tokenizer, normalized_words, spellings, without_ending
+from millrace.functions.text import (
+    Tokenizer,
+    lower_case,
+    normalized_words,
+    spellings,
+    without_ending,
+)
 from millrace.operators.aggregate import top_per_group
 from millrace.storage import pin
 
@@ -61,7 +67,7 @@ def merged_spellings(lines: DataFrame) -> DataFrame:
     return (
         count_words(lines, spellings)
         .withColumnRenamed("word", "spelling")
-        .groupBy(F.lower("spelling").alias("word"))
+        .groupBy(lower_case(F.col("spelling")).alias("word"))
         .agg(
             F.count("*").alias("spellings"),
             F.sum("total").alias("total"),

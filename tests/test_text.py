@@ -88,3 +88,14 @@ def test_printed_output_is_read_back(spark):
     )
     assert bag(printed.audit_counters(collected)) == bag([(1, 0, 4, 5, 1, 2, False)])
     assert bag(printed.unreadable_lines(collected)) == bag(rows[-3:])
+
+
+def test_lower_case_does_not_follow_the_locale(spark):
+    locales = spark._jvm.java.util.Locale
+    usual = locales.getDefault()
+    locales.setDefault(locales.forLanguageTag("tr"))
+    try:
+        lines = table(spark, [("TITLE É",), ("TITLE",)], "line string")
+        assert bag(words.count_words(lines)) == bag([("title", 2), ("é", 1)])
+    finally:
+        locales.setDefault(usual)
