@@ -12,10 +12,10 @@ from millrace.sinks.keyed_table import DELETED, KeyedTable
 from millrace.sinks.text import as_lines, write_lines
 from millrace.sources.files import read_lines
 from millrace.sources.tables import SCHEMAS
-from millrace.storage import Files
+from millrace.storage import Files, pin
 
 _FILE = ["folder", "file_name"]
-_ACCEPTED_SCHEMA = f"{SCHEMAS['text_files']}, replaces bigint, load int"
+_ACCEPTED_SCHEMA = f"{SCHEMAS['text_files']}, replaces struct<file_id: bigint, load: int>, load int"
 
 
 def count_folder(
@@ -28,9 +28,9 @@ def count_folder(
 class WordLedger:
     """Stored word ``totals`` over the current version of every file in a changing collection.
 
-    ``files`` records which version of each file is counted. The versions that a load adds are
-    first stored with their text, so that their words can be taken out again later. Both tables are
-    derived from that copy, which lets the next merge complete one that failed halfway.
+    ``files`` records which version of each file is counted, and from which load. The versions that
+    a load adds are first stored with their text, so that their words can be taken out again later.
+    Both tables are derived from that copy, which lets the next merge complete a failed one.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -48,31 +48,33 @@ class WordLedger:
         number = self._storage.last_number(self._accepted, "load=") + 1
         if self.totals.next_version() < number:
             self._apply(number - 1)
-        accepted = self._newer_versions(load, is_first=number == 0)
+        accepted = _with_bodies(pin(self._newer_versions(load, is_first=number == 0)), load)
         self._storage.publish(f"{self._accepted}/load={number}", accepted.write.parquet)
         self._apply(number)
 
     def _newer_versions(self, load: DataFrame, is_first: bool) -> DataFrame:
         """Each file's latest version in the load, if newer than the one that it ``replaces``."""
         age = ["modified_at", "file_id"]
-        latest = F.max(F.struct(*age, "body")).alias("latest")
-        offered = load.groupBy(*_FILE).agg(latest).select(*_FILE, "latest.*")
+        versions = load.groupBy(*_FILE, *age).agg(F.count("*").alias("listings"))
+        latest = F.max(F.struct(*age, "listings")).alias("latest")
+        offered = versions.groupBy(*_FILE).agg(latest).select(*_FILE, "latest.*")
         if is_first:
-            return offered.withColumn("replaces", F.lit(None).cast("long"))
-        recorded = self.files.read().select(*_FILE, F.struct(*age).alias("counted"))
-        counted = F.col("counted")
+            return offered.select("file_id", "listings")
+        recorded = self.files.read().select(
+            *_FILE, F.struct(*age).alias("counted"), F.struct("file_id", "load").alias("replaces")
+        )
         return (
             offered.join(recorded, _FILE, "left")
-            .where(counted.isNull() | (F.struct(*age) > counted))
-            .select(*offered.columns, counted["file_id"].alias("replaces"))
+            .where(F.col("counted").isNull() | (F.struct(*age) > F.col("counted")))
+            .select("file_id", "listings", "replaces")
         )
 
     def _apply(self, number: int) -> None:
         accepted = self._spark.read.schema(_ACCEPTED_SCHEMA).parquet(self._accepted)
         added = accepted.where(F.col("load") == number)
-        self.files.upsert(added.select(*_FILE, "modified_at", "file_id"), number)
+        self.files.upsert(added.select(*_FILE, "modified_at", "file_id", "load"), number)
 
-        changes = _word_changes(added, earlier=accepted.where(F.col("load") < number))
+        changes = _word_changes(added, accepted)
         if number == 0:
             totals = changes.withColumnRenamed("change", "total")
         else:
@@ -82,13 +84,26 @@ class WordLedger:
         self.totals.upsert(totals.withColumn(DELETED, F.col("total") == 0), number)
 
 
-def _word_changes(added: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Each word's non-zero ``change``: its occurrences in added less those in replaced versions."""
+def _with_bodies(chosen: DataFrame, load: DataFrame) -> DataFrame:
+    """The chosen versions' rows, once each. Only those listed repeatedly have to meet for that."""
+    rows = Lookup(chosen, ["file_id"], chosen.count()).join_to(load, "file_id", how="inner")
+    repeated = F.col("listings") > 1
+    return rows.where(~repeated).unionByName(rows.where(repeated).distinct()).drop("listings")
+
+
+def _word_changes(added: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Each word's non-zero ``change``: its occurrences in added less those in replaced versions.
+
+    Of the accepted texts only the loads and the range of ids with a replaced version are read.
+    """
     texts = added.select("body", F.lit(1).alias("sign"))
-    replaced_ids = added.select(F.col("replaces").alias("file_id")).dropna()
-    if replaced_count := replaced_ids.count():
-        lookup = Lookup(replaced_ids, ["file_id"], replaced_count)
-        replaced = lookup.join_to(earlier, spread_by="file_id", how="left_semi")
+    gone = added.select("replaces.*").dropna()
+    count, loads, lowest, highest = gone.agg(
+        F.count("*"), F.collect_set("load"), F.min("file_id"), F.max("file_id")
+    ).first()
+    if count:
+        near = accepted.where(F.col("load").isin(loads) & F.col("file_id").between(lowest, highest))
+        replaced = Lookup(gone, ["file_id", "load"], count).join_to(near, "file_id", "left_semi")
         texts = texts.unionByName(replaced.select("body", F.lit(-1).alias("sign")))
     return (
         words_of(split_lines(texts, "body", keep=["sign"]), keep=["sign"])
