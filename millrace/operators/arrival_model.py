@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions import folds
 from millrace.functions.integers import saturating_subtract
-from millrace.operators.partitioning import Lookup
+from millrace.operators.partitioning import Lookup, join_with_nulls
 from millrace.operators.scan import running
 from millrace.storage import pin
 
-_QUANTILE_ACCURACY = 1_000
 # As seq is unique, a bucket of its values holds at most 2**16 rows.
 _BUCKET_BITS = 16
 
@@ -49,13 +50,23 @@ def learn_allowances(training: DataFrame, share: float = 0.9, min_events: int =
     """Per sender, the ``allowance_ms`` within which ``share`` of its events arrived.
 
     Senders with fewer than ``min_events`` get no row. They and unseen senders use the fallback:
-    the row with a null ``sender_id``, which is learned from all events in the same pass.
+    the row with a null ``sender_id``, which is learned from all events in the same pass. The ranks
+    are counted over a histogram of the lags, so they are exact and the same in every run.
     """
-    allowance = F.percentile_approx(_lag(), share, _QUANTILE_ACCURACY)
+    sender, size = F.col("sender_id"), F.col("training_count")
+    own_and_all = F.explode(F.array_distinct(F.array(sender, F.lit(None)))).alias("sender_id")
+    lags = training.select(own_and_all, _lag().alias("lag"))
+    histogram = pin(lags.groupBy(sender, "lag").count())
+    ranked = running(
+        histogram, {"rank": folds.total(F.col("count"))}, order=["lag"], keys=["sender_id"]
+    )
+    sizes = histogram.groupBy(sender).agg(F.sum("count").alias("training_count"))
+    learned = sizes.where(sender.isNull() | (size >= min_events))
+    wanted = F.greatest(F.ceil(size * F.lit(Decimal(str(share)))), F.lit(1))
     return (
-        training.rollup("sender_id")
-        .agg(allowance.alias("allowance_ms"), F.count("*").alias("training_count"))
-        .where(F.col("sender_id").isNull() | (F.col("training_count") >= min_events))
+        join_with_nulls(ranked, learned, ["sender_id"], "inner")
+        .where(wanted.between(F.col("rank") - F.col("count") + 1, F.col("rank")))
+        .select(sender, F.col("lag").alias("allowance_ms"), size)
     )
 
 
