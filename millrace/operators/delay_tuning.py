@@ -2,47 +2,66 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import islice
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.arguments import require_at_least
 from millrace.functions import folds
 from millrace.functions.event_time import delayed_watermark, window_number
 from millrace.functions.integers import saturating_subtract
-from millrace.operators.firing import find_firings, stamps_from, with_firings
+from millrace.operators.firing import FIRE_AT, find_firings, stamps_from, with_firings
+from millrace.operators.partitioning import Lookup, fits_broadcast
 from millrace.operators.scan import running
-from millrace.operators.watermark_reports import outcome_counts
-from millrace.operators.windows import event_count
+from millrace.operators.windows import WINDOW, event_count
 from millrace.storage import pin
 
-_SETTINGS_PER_PASS = 64
-_SETTING_TYPE = (
-    "struct<setting_id: bigint, window_ms: bigint, delay_ms: bigint, tick_ms: bigint, "
-    "markers: array<string>>"
-)
-# A quantile's rank is off by at most one part in this many.
-_QUANTILE_ACCURACY = 5_000
+# A quantile sketch of this size is off by less than 0.02% of the ranks.
+_SKETCH_SIZE = 16_384
 _OUTCOMES = ("fired_count", "late_count", "pending_count")
+# Settings with the same window and tick see each event alike. A tick of 0 stands for none.
+_GRID = ["window_ms", "tick_ms"]
 
 
 def compare_settings(events: DataFrame, settings: DataFrame) -> DataFrame:
     """For each hand-written setting, how many events it would emit, lose or leave waiting.
 
-    An unusable setting gets ``is_valid`` false and null counts. The others become a constant in
-    the plan, a bounded number at a time, so that they share two passes over the events.
+    An unusable setting gets ``is_valid`` false and null counts. The others are applied to a summary
+    with one row per event time and marker, which grows with the time covered but not the traffic.
+    The events are read once more for the late ones, and looked up once per window size and tick.
     """
     checked = settings.withColumn("is_valid", _is_usable())
-    counts = checked.where("is_valid").select(
-        "setting_id", *(F.lit(0).cast("long").alias(name) for name in _OUTCOMES)
+    policy = F.col("policy_name")
+    usable = checked.where("is_valid").select(
+        "setting_id",
+        "window_ms",
+        F.when(policy != "punctuated", F.col("delay_ms")).alias("delay_ms"),
+        F.when(policy == "periodic", F.col("tick_ms")).otherwise(0).alias("tick_ms"),
+        F.when(policy == "punctuated", F.col("markers")).alias("markers"),
     )
-    usable = checked.where("is_valid").toLocalIterator()
-    while group := list(islice(usable, _SETTINGS_PER_PASS)):
-        counts = counts.unionByName(_outcomes(events, group))
-    totals = counts.groupBy("setting_id").agg(*(F.sum(name).alias(name) for name in _OUTCOMES))
-    return checked.select("setting_id", "is_valid").join(totals, "setting_id", "left")
+    markers = usable.select(F.explode_outer("markers").alias("marker"))
+    is_small = fits_broadcast(events.sparkSession, markers.count())
+    share = F.broadcast if is_small else lambda table: table
+
+    moments = pin(
+        events.join(share(markers.distinct()), F.col("event_key") == F.col("marker"), "left")
+        .groupBy("ts_ms", "marker")
+        .agg(F.min("seq").alias("seq"), F.min("received_at").alias("received_at"), event_count())
+    )
+    windows = pin(_windows_of(moments.crossJoin(share(usable))))
+    fires, size, late = F.col(FIRE_AT).isNotNull(), F.col("event_count"), F.sum("late_count")
+    totals = (
+        windows.unionByName(_late_counts(events, windows, share), allowMissingColumns=True)
+        .groupBy("setting_id")
+        .agg(
+            (F.sum(F.when(fires, size)) - F.zeroifnull(late)).alias("fired_count"),
+            late.alias("late_count"),
+            F.sum(F.when(~fires, size)).alias("pending_count"),
+        )
+    )
+    counts = (F.when(F.col("is_valid"), F.zeroifnull(name)).alias(name) for name in _OUTCOMES)
+    return checked.join(totals, "setting_id", "left").select("setting_id", "is_valid", *counts)
 
 
 def smallest_safe_delays(
@@ -78,21 +97,22 @@ def smallest_safe_delays(
 
 
 def disorder_quantiles(events: DataFrame, by: str, percents: Sequence[int]) -> DataFrame:
-    """Per group: exact ``event_count`` and ``max_ms``, and approximate ``p<percent>_ms``."""
-    shares = [percent / 100 for percent in percents]
+    """Per group: exact ``event_count`` and ``max_ms``, and approximate ``p<percent>_ms``.
+
+    The sketch holds 64-bit integers, so each quantile is a disorder that some event has.
+    """
     summary = (
         with_disorder(events)
         .groupBy(by)
         .agg(
             event_count(),
             F.max("disorder_ms").alias("max_ms"),
-            F.percentile_approx("disorder_ms", shares, _QUANTILE_ACCURACY).alias("quantiles"),
+            F.kll_sketch_agg_bigint("disorder_ms", _SKETCH_SIZE).alias("sketch"),
         )
     )
-    # The sketch holds doubles, which can overshoot a value beyond 53 bits.
     quantiles = [
-        F.least(F.get("quantiles", index), "max_ms").alias(f"p{percent}_ms")
-        for index, percent in enumerate(percents)
+        F.kll_sketch_get_quantile_bigint("sketch", F.lit(percent / 100)).alias(f"p{percent}_ms")
+        for percent in percents
     ]
     return summary.select(by, "event_count", "max_ms", *quantiles)
 
@@ -114,30 +134,45 @@ def _is_usable() -> Column:
     return F.coalesce(complete & (F.col("window_ms") >= 1), F.lit(False))
 
 
-def _as_constant(setting: Row) -> Column:
-    """A usable setting as a struct, with null for each value that its policy does not use."""
-    ticks, marked = setting.policy_name == "periodic", setting.policy_name == "punctuated"
-    values = (
-        setting.setting_id,
-        setting.window_ms,
-        None if marked else setting.delay_ms,
-        setting.tick_ms if ticks else None,
-        setting.markers if marked else None,
+def _position() -> Column:
+    tick = F.col("tick_ms")
+    ticked = window_number(F.unix_millis("received_at"), tick)
+    return F.when(tick > 0, ticked).otherwise(F.col("seq"))
+
+
+def _windows_of(moments: DataFrame) -> DataFrame:
+    """Per setting and window, its ``FIRE_AT`` and the ``event_count`` with the late events."""
+    time, delay = F.col("ts_ms"), F.col("delay_ms")
+    at_marker = F.when(F.array_contains("markers", F.col("marker")), time)
+    offer = F.coalesce(delayed_watermark(time, delay), at_marker)
+    initial = F.when(F.col("tick_ms") > 0, delayed_watermark(F.lit(0), delay))
+    stamped = moments.withColumns(
+        stamps_from(time, F.col("window_ms"), _position(), offer, initial)
+    )
+    return (
+        with_firings(stamped, find_firings(stamped, by=["setting_id"]))
+        .groupBy("setting_id", *_GRID, WINDOW, FIRE_AT)
+        .agg(F.sum("event_count").alias("event_count"))
+    )
+
+
+def _late_counts(
+    events: DataFrame, windows: DataFrame, share: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``late_count`` per setting. Only an event that is late under some setting meets them all."""
+    fired = windows.where(F.col(FIRE_AT).isNotNull())
+    deadlines = fired.groupBy(*_GRID, WINDOW).agg(
+        F.min(FIRE_AT).alias("earliest"),
+        F.collect_list(F.struct("setting_id", FIRE_AT)).alias("firings"),
+    )
+    placed = events.crossJoin(share(fired.select(*_GRID).distinct())).withColumn(
+        WINDOW, window_number(F.col("ts_ms"), F.col("window_ms"))
     )
-    return F.struct(*map(F.lit, values)).cast(_SETTING_TYPE)
-
-
-def _outcomes(events: DataFrame, settings: Sequence[Row]) -> DataFrame:
-    """One expression serves all settings; one apiece would be too long for the JIT compiler."""
-    time, delay, tick = F.col("ts_ms"), F.col("delay_ms"), F.col("tick_ms")
-    at_marker = F.when(F.array_contains("markers", F.col("event_key")), time)
-    columns = stamps_from(
-        size=F.col("window_ms"),
-        position=F.coalesce(window_number(F.unix_millis("received_at"), tick), F.col("seq")),
-        offer=F.coalesce(delayed_watermark(time, delay), at_marker),
-        initial=F.when(tick.isNotNull(), delayed_watermark(F.lit(0), delay)),
+    return (
+        Lookup(deadlines, [*_GRID, WINDOW], fired.count())
+        .join_to(placed, spread_by="seq", how="inner")
+        .where(_position() > F.col("earliest"))
+        .select(_position().alias("position"), F.inline("firings"))
+        .groupBy("setting_id")
+        .agg(F.count_if(F.col("position") > F.col(FIRE_AT)).alias("late_count"))
     )
-    each_setting = F.inline(F.array(*map(_as_constant, settings)))
-    stamped = events.select("*", each_setting).withColumns(columns)
-    replayed = with_firings(stamped, find_firings(stamped, by=["setting_id"]))
-    return replayed.groupBy("setting_id").agg(*outcome_counts())

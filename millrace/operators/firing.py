@@ -7,7 +7,7 @@ themselves are only aggregated and then looked up in that table.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from millrace.functions.integers import LONG_MIN
 from millrace.operators.partitioning import Lookup
 from millrace.operators.scan import running
 from millrace.operators.watermarks import WatermarkPolicy
-from millrace.operators.windows import WINDOW, event_count, start_column, with_bounds
+from millrace.operators.windows import KEYS, WINDOW, event_count, start_column, with_bounds
 from millrace.storage import pin
 
 # Columns of a stamped event: its seq or tick, the highest window that its offer closes, and the
@@ -43,14 +43,15 @@ BEFORE_ALL = LONG_MIN
 def stamps(size_ms: int, policy: WatermarkPolicy) -> dict[str, Column]:
     """What firing needs to know of an event: its window, position and how far its offer closes."""
     require_at_least(1, size_ms=size_ms)
-    return stamps_from(F.lit(size_ms), policy.position, policy.offer, F.lit(policy.initial_ms))
+    time, initial = F.col(policy.time), F.lit(policy.initial_ms)
+    return stamps_from(time, F.lit(size_ms), policy.position, policy.offer, initial)
 
 
 def stamps_from(
-    size: Column, position: Column, offer: Column, initial: Column
+    time: Column, size: Column, position: Column, offer: Column, initial: Column
 ) -> dict[str, Column]:
     """``stamps`` for settings that may differ from row to row."""
-    window = window_number(F.col("ts_ms"), size)
+    window = window_number(time, size)
     return {
         WINDOW: window,
         POSITION: position,
@@ -117,14 +118,21 @@ def replay_events(events: DataFrame, size_ms: int, policy: WatermarkPolicy) -> D
 def replay_merged_inputs(
     events: DataFrame, size_ms: int, policy: WatermarkPolicy, input_column: str
 ) -> DataFrame:
-    """Like ``replay_events``, with one watermark per input, of which the lowest decides.
+    """Like ``replay_events``, with one watermark per input, of which the lowest decides."""
+    stamped = events.withColumns(stamps(size_ms, policy))
+    marks = pin(window_marks(stamped, [input_column]))
+    return with_firings(stamped, merged_firing_table(marks, input_column, pin))
+
+
+def merged_firing_table(
+    marks: DataFrame, input_column: str, keep: Callable[[DataFrame], DataFrame]
+) -> Lookup:
+    """The firing table from each input's marks. ``keep`` holds a result that is read repeatedly.
 
     A window fires when the last input passes it. Rather than list every window for every input,
     each input states at each of its own marks when it gets beyond that mark. This holds back all
     higher windows, so a window fires at the latest of the statements made below it.
     """
-    stamped = events.withColumns(stamps(size_ms, policy))
-    marks = pin(window_marks(stamped, [input_column]))
     beyond_marks = running(
         marks,
         {"passed_at": folds.smallest(F.col(FIRST_CLOSED))},
@@ -135,7 +143,7 @@ def replay_merged_inputs(
     )
     # An input's first offer holds back every window; its null window number sorts below them all.
     first_offers = marks.groupBy(input_column).agg(F.min(FIRST_CLOSED).alias("passed_at"))
-    holds = pin(
+    holds = keep(
         beyond_marks.unionByName(first_offers, allowMissingColumns=True)
         .groupBy(WINDOW)
         .agg(F.max("passed_at").alias("until"), F.max(F.isnull("passed_at")).alias("forever"))
@@ -149,17 +157,19 @@ def replay_merged_inputs(
         row_count=row_count,
     )
     firings = held.select(WINDOW, F.when(~F.col("forever"), F.col("until")).alias(FIRE_AT))
-    return with_firings(stamped, Lookup(firings, [WINDOW], row_count))
+    return Lookup(firings, [WINDOW], row_count)
 
 
-def fired_counts(replayed: DataFrame, size_ms: int, policy: WatermarkPolicy) -> DataFrame:
+def fired_counts(
+    replayed: DataFrame, size_ms: int, policy: WatermarkPolicy, keys: Sequence[str] = KEYS
+) -> DataFrame:
     """What a live job would have emitted: ``event_count`` per fired window and key.
 
     ``fire_seq`` is the event that fired the window or, under ticks, the firing tick's last event.
     """
     counts = (
         replayed.where(F.col(POSITION) <= F.col(FIRE_AT))
-        .groupBy(WINDOW, "event_key", FIRE_AT)
+        .groupBy(WINDOW, *keys, FIRE_AT)
         .agg(event_count())
     )
     if policy.tick_ms is None:
@@ -169,16 +179,18 @@ def fired_counts(replayed: DataFrame, size_ms: int, policy: WatermarkPolicy) ->
             F.max("seq").alias("fire_seq")
         )
         counts = counts.join(tick_ends, FIRE_AT)
-    return with_bounds(counts.select(WINDOW, "event_key", "event_count", "fire_seq"), size_ms)
+    return with_bounds(counts.select(WINDOW, *keys, "event_count", "fire_seq"), size_ms)
 
 
-def count_fired_windows(events: DataFrame, size_ms: int, policy: WatermarkPolicy) -> DataFrame:
+def count_fired_windows(
+    events: DataFrame, size_ms: int, policy: WatermarkPolicy, keys: Sequence[str] = KEYS
+) -> DataFrame:
     """Replay stored events under ``policy`` and return their ``fired_counts``."""
-    return fired_counts(replay_events(events, size_ms, policy), size_ms, policy)
+    return fired_counts(replay_events(events, size_ms, policy), size_ms, policy, keys)
 
 
-def dropped_events(replayed: DataFrame, size_ms: int) -> DataFrame:
+def dropped_events(
+    replayed: DataFrame, size_ms: int, keys: Sequence[str] = KEYS, time: str = "ts_ms"
+) -> DataFrame:
     """The late events, each with its window's start and firing position."""
-    return replayed.where(IS_LATE).select(
-        "seq", "event_key", "ts_ms", start_column(size_ms), FIRE_AT
-    )
+    return replayed.where(IS_LATE).select("seq", *keys, time, start_column(size_ms), FIRE_AT)

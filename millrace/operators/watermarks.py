@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,12 +32,19 @@ class WatermarkPolicy:
 
     ``offer`` is an event's watermark in epoch ms, or null if it offers none. Offers take effect
     right after their event or, with ``tick_ms``, at the end of that span of ``received_at``.
-    ``initial_ms`` is the watermark before any event.
+    ``initial_ms`` is the watermark before any event, and ``time`` the column with the event time
+    in epoch ms. A job records the ``name``, and resumes only under a policy of the same name.
     """
 
     offer: Column
     tick_ms: int | None = None
     initial_ms: int | None = None
+    time: str = "ts_ms"
+    name: str = "custom"
+
+    @property
+    def settings(self) -> dict[str, Any]:
+        return {"policy": self.name, "tick_ms": self.tick_ms, "time": self.time}
 
     @property
     def position(self) -> Column:
@@ -46,27 +54,35 @@ class WatermarkPolicy:
         return window_number(F.unix_millis(required("received_at")), self.tick_ms)
 
 
-def bounded(delay_ms: int = DELAY_MS) -> WatermarkPolicy:
+def bounded(delay_ms: int = DELAY_MS, time: str = "ts_ms") -> WatermarkPolicy:
     """Wait ``delay_ms`` of event time for stragglers."""
-    return WatermarkPolicy(_behind(F.col("ts_ms"), delay_ms))
+    return WatermarkPolicy(_behind(F.col(time), delay_ms), time=time, name=f"bounded {delay_ms}")
 
 
-def periodic(delay_ms: int = DELAY_MS, tick_ms: int = TICK_MS) -> WatermarkPolicy:
+def periodic(
+    delay_ms: int = DELAY_MS, tick_ms: int = TICK_MS, time: str = "ts_ms"
+) -> WatermarkPolicy:
     """Like ``bounded``, but published once per tick, and with event time starting at 0."""
     require_at_least(1, tick_ms=tick_ms)
-    return WatermarkPolicy(_behind(F.col("ts_ms"), delay_ms), tick_ms, initial_ms=-delay_ms - 1)
+    offer = _behind(F.col(time), delay_ms)
+    return WatermarkPolicy(offer, tick_ms, -delay_ms - 1, time, name=f"periodic {delay_ms}")
 
 
-def punctuated(markers: Iterable[str] = MARKERS) -> WatermarkPolicy:
-    """Only events whose key is a marker advance time, at once and to their own timestamp."""
+def punctuated(
+    markers: Iterable[str] = MARKERS, key: str = "event_key", time: str = "ts_ms"
+) -> WatermarkPolicy:
+    """Only events whose ``key`` is a marker advance time, at once and to their own timestamp."""
     if markers is None or isinstance(markers, str):
         raise ValueError(f"markers must be a list of keys, not {markers!r}")
-    return WatermarkPolicy(F.when(F.col("event_key").isin(list(markers)), F.col("ts_ms")))
+    markers = sorted(set(markers) - {None})
+    offer = F.when(F.col(key).isin(markers), F.col(time))
+    return WatermarkPolicy(offer, time=time, name=f"punctuated {key} {markers}")
 
 
-def capped_by_arrival(delay_ms: int = DELAY_MS) -> WatermarkPolicy:
+def capped_by_arrival(delay_ms: int = DELAY_MS, time: str = "ts_ms") -> WatermarkPolicy:
     """Like ``bounded``, but a sender whose clock runs fast cannot close windows early."""
-    return WatermarkPolicy(_behind(F.least("ts_ms", F.unix_millis("received_at")), delay_ms))
+    offer = _behind(F.least(time, F.unix_millis("received_at")), delay_ms)
+    return WatermarkPolicy(offer, time=time, name=f"capped by arrival {delay_ms}")
 
 
 def named_policy(

@@ -10,6 +10,8 @@ from millrace.functions.event_time import window_bounds, window_number, window_s
 from millrace.functions.sketches import distinct_sketch
 
 WINDOW = "window_no"
+# What windows are kept by, unless the caller names other columns.
+KEYS = ("event_key",)
 
 
 def event_count() -> Column:
