@@ -8,12 +8,18 @@ from pyspark.sql import SparkSession
 
 BLOCK_ROWS = "spark.millrace.blockRows"
 BROADCAST_ROWS = "spark.millrace.broadcastRows"
+DELIVERY_ROWS = "spark.millrace.deliveryRows"
+STATE_SHARDS = "spark.millrace.stateShards"
 
 _TUNING_DEFAULTS = {
     # The fewest rows of one key that are worth a task of their own.
     BLOCK_ROWS: 65_536,
     # The most rows of a narrow lookup table that are sent to every executor.
     BROADCAST_ROWS: 4_000_000,
+    # The most rows of a stored table that a replay hands to its job at once.
+    DELIVERY_ROWS: 100_000_000,
+    # Into how many groups of keys a new job divides each partition of its state store.
+    STATE_SHARDS: 32,
 }
 
 _SQL_DEFAULTS = {
@@ -45,5 +51,5 @@ def build_session(app_name: str, conf: Mapping[str, str] | None = None) -> Spark
 
 
 def tuning(spark: SparkSession, setting: str) -> int:
-    """The session's value for ``BLOCK_ROWS`` or ``BROADCAST_ROWS``."""
+    """The session's value for one of this module's settings."""
     return int(spark.conf.get(setting, str(_TUNING_DEFAULTS[setting])))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -11,14 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.partitioning import scan_tasks
+from millrace.session import DELIVERY_ROWS, tuning
 from millrace.sources.files import follow_records
 from millrace.storage import Files, temporary_folder
 
 MIN_DELIVERIES = 3
-_MAX_DELIVERIES = 64
-# A delivery should keep each core busy with about this many scan tasks.
-_TASKS_PER_CORE = 4
-# It also gets at least one file per core, unless the files would be smaller than this.
+# A delivery gets at least one file per core, unless the files would be smaller than this.
 _MIN_FILE_ROWS = 20_000
 # The most deliveries that a task, on average, may split its rows over.
 _FILES_PER_TASK = 4
@@ -36,8 +34,7 @@ def cut_in_order(table: DataFrame, order: Column, parts: int) -> Cuts:
     shares = [part / parts for part in range(1, parts + 1)]
     quantiles = F.percentile_approx(order, shares, accuracy=20 * parts)
     ends, row_count = table.agg(quantiles, F.count("*")).first()
-    passed = [(order > end).cast("int") for end in (ends or [])[:-1]]
-    return Cuts(sum(passed, F.lit(0)), row_count)
+    return Cuts(_ends_passed(order, (ends or [])[:-1]), row_count)
 
 
 class Feed:
@@ -83,17 +80,27 @@ class Feed:
 
 
 @contextmanager
-def staged_feed(table: DataFrame, order: Column, deliveries: int | None = None) -> Iterator[Feed]:
+def staged_feed(
+    table: DataFrame, order: Column, delivery_rows: int | None = None
+) -> Iterator[Feed]:
     """A ``Feed`` of ``table`` by the non-null integer ``order``. Its files go away on exit.
 
-    By default a larger table gets more deliveries, so that micro-batches stay moderate.
+    There are as many deliveries as it takes at ``delivery_rows`` each, and ``MIN_DELIVERIES`` at
+    least. The default size is the session's ``DELIVERY_ROWS``.
     """
     spark = table.sparkSession
-    if deliveries is None:
-        waves = scan_tasks(table) / (_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
-        deliveries = min(max(math.ceil(waves), MIN_DELIVERIES), _MAX_DELIVERIES)
+    needed = math.ceil(table.count() / (delivery_rows or tuning(spark, DELIVERY_ROWS)))
     with temporary_folder(spark, "feed") as folder:
-        yield Feed(table, order, deliveries, folder)
+        yield Feed(table, order, max(needed, MIN_DELIVERIES), folder)
+
+
+def _ends_passed(order: Column, ends: Sequence[int], before: int = 0) -> Column:
+    """How many of the ascending ``ends`` lie below ``order``, by binary search."""
+    if not ends:
+        return F.lit(before)
+    middle = len(ends) // 2
+    above = _ends_passed(order, ends[middle + 1 :], before + middle + 1)
+    return F.when(order > ends[middle], above).otherwise(_ends_passed(order, ends[:middle], before))
 
 
 def _is_scattered(numbered: DataFrame) -> bool:

@@ -105,7 +105,7 @@ def test_a_feed_delivers_a_whole_table_in_order(spark, checkpoint):
     def step(batch):
         batches.append(sorted(row.seq for row in batch.rows.collect()))
 
-    with staged_feed(table, F.col("seq"), deliveries=3) as feed:
+    with staged_feed(table, F.col("seq")) as feed:
         job = BatchwiseJob(feed.stream, checkpoint, step, outputs=[])
         while feed.has_more:
             feed.deliver()
@@ -121,12 +121,12 @@ def test_an_unordered_table_is_not_staged_as_a_file_per_task_and_delivery(spark,
     def step(batch):
         found.append(batch.rows.agg(F.count_distinct("seq"), F.count_distinct("file_path")).first())
 
-    with staged_feed(table, F.col("seq"), deliveries=64) as feed:
+    with staged_feed(table, F.col("seq"), delivery_rows=80) as feed:
         while feed.has_more:
             feed.deliver()
         stream = feed.stream.select("seq", "_metadata.file_path")
         BatchwiseJob(stream, checkpoint, step, outputs=[]).drain()
-    assert found == [(6_400, 64)]
+    assert found == [(6_400, 80)]
 
 
 def drop_file(folder: Path, name: str, text: str, time: int) -> None:
