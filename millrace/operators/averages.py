@@ -2,67 +2,108 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.arguments import require_at_least
-from millrace.functions import folds
 from millrace.functions.integers import exact_sum, truncating_div
 from millrace.functions.nulls import required
-from millrace.operators.aggregate import complete_rows
-from millrace.operators.scan import running
+from millrace.operators.aggregate import complete_rows, top_per_group
+from millrace.operators.partitioning import BLOCK, LAST_BLOCK, split_hot_keys
 
 GROUP_SIZE = 2
 
 
-def group_readings(readings: DataFrame, size: int, held: DataFrame | None = None) -> DataFrame:
+def group_readings(
+    readings: DataFrame,
+    size: int,
+    held: DataFrame | None = None,
+    key: str = "key_id",
+    value: str = "amount",
+    row_count: int | None = None,
+) -> DataFrame:
     """Sum up each key's readings in consecutive groups of ``size``, complete or not.
 
     ``held`` gives keys an unfinished first group (``held_count``, ``held_sum``). One saved under a
-    larger group size may be full already; the key's next reading then completes it.
+    larger group size may be full already; the key's next reading then completes it. The readings
+    are shuffled once, as hot keys are cut between groups. A known ``row_count`` saves one pass.
     """
     require_at_least(1, size=size)
-    entries = complete_rows(readings, "key_id", "amount").select(
-        "key_id", required("seq").alias("seq"), F.lit(1).cast("long").alias("weight"), "amount"
+    entries = complete_rows(readings, key, value).select(
+        key,
+        required("seq").alias("seq"),
+        F.lit(1).cast("long").alias("held_count"),
+        F.col(value).alias("held_sum"),
     )
     if held is not None:
         # With no seq, a held group sorts before the key's readings.
-        carried = held.select(
-            "key_id", F.col("held_count").alias("weight"), F.col("held_sum").alias("amount")
-        )
-        entries = entries.unionByName(carried, allowMissingColumns=True)
+        entries = entries.unionByName(held, allowMissingColumns=True)
+    slots = F.when(F.col("seq").isNull(), F.least("held_count", F.lit(size - 1))).otherwise(1)
+    entries = entries.withColumn("_slots", slots)
 
-    slots = F.when(F.col("seq").isNull(), F.least("weight", F.lit(size - 1))).otherwise(1)
-    group_no = truncating_div(F.greatest(F.col("slot") - 1, F.lit(0)), size)
+    blocked = split_hot_keys(entries, [key], F.col("seq"), row_count)
+    if blocked is None:
+        piece, slots_before = [key], F.lit(0)
+    else:
+        entries = _cut_between_groups(blocked, key, size)
+        piece, slots_before = [key, BLOCK], F.col(BLOCK)
+    so_far = Window.partitionBy(*piece).orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    slot = slots_before + F.sum("_slots").over(so_far)
     return (
-        running(entries, {"slot": folds.total(slots)}, order=["seq"], keys=["key_id"])
-        .groupBy("key_id", group_no.alias("group_no"))
+        entries.withColumn("group_no", truncating_div(F.greatest(slot - 1, F.lit(0)), size))
+        .groupBy(*piece, "group_no")
         .agg(
             F.max("seq").alias("seq"),
-            F.sum("weight").alias("reading_count"),
-            exact_sum(F.col("amount")).alias("total"),
+            F.sum("held_count").alias("reading_count"),
+            exact_sum(F.col("held_sum")).alias("total"),
         )
+        .drop(BLOCK)
         .withColumn("is_complete", F.col("seq").isNotNull() & (F.col("reading_count") >= size))
     )
 
 
-def finished_averages(groups: DataFrame) -> DataFrame:
+def finished_averages(groups: DataFrame, key: str = "key_id") -> DataFrame:
     """Each complete group's ``average``, cut toward zero, with the ``seq`` of its last reading."""
     average = truncating_div(F.col("total"), F.col("reading_count"))
     return groups.where("is_complete").select(
-        "seq", "key_id", "group_no", "reading_count", average.alias("average")
+        "seq", key, "group_no", "reading_count", average.alias("average")
     )
 
 
-def unfinished_groups(groups: DataFrame) -> DataFrame:
+def unfinished_groups(groups: DataFrame, key: str = "key_id") -> DataFrame:
     """The groups that wait for more readings, in the form that ``group_readings`` takes back."""
     return groups.where(~F.col("is_complete")).select(
-        "key_id", F.col("reading_count").alias("held_count"), F.col("total").alias("held_sum")
+        key, F.col("reading_count").alias("held_count"), F.col("total").alias("held_sum")
+    )
+
+
+def count_window_average(
+    readings: DataFrame, size: int = GROUP_SIZE, key: str = "key_id", value: str = "amount"
+) -> DataFrame:
+    """The key, ``group_no``, ``last_seq`` and ``average`` for each complete group of a table."""
+    groups = group_readings(readings, size, key=key, value=value)
+    return finished_averages(groups, key).select(
+        key, "group_no", F.col("seq").alias("last_seq"), "average"
     )
 
 
-def count_window_average(readings: DataFrame, size: int = GROUP_SIZE) -> DataFrame:
-    """``key_id``, ``group_no``, ``last_seq`` and ``average`` for each complete group of a table."""
-    return finished_averages(group_readings(readings, size)).select(
-        "key_id", "group_no", F.col("seq").alias("last_seq"), "average"
+def _cut_between_groups(blocked: DataFrame, key: str, size: int) -> DataFrame:
+    """Move each cut back to where a group opens. ``BLOCK`` becomes the number of slots before it.
+
+    Only the last ``size`` readings of each block are shuffled to find those places. There is one
+    row of them per block, so ``MAX_BLOCKS`` bounds the windows and broadcasts here.
+    """
+    block, in_key = [key, BLOCK], Window.partitionBy(key).orderBy(BLOCK)
+    hot = blocked.where(F.col(LAST_BLOCK) > 0)
+    ends = hot.groupBy(*block).agg(F.sum(F.sum("_slots")).over(in_key).alias("_end"))
+    tails = top_per_group(hot, block, [F.desc("seq")], size).join(F.broadcast(ends), block)
+    before = F.col("_end") - F.col("place")
+    opens = F.col("seq").isNotNull() & (before > 0) & (before % size == 0)
+    own = F.max(F.when(opens, before))
+    cuts = tails.groupBy(*block).agg(
+        F.max(F.when(opens, F.col("seq"))).alias("_cut"),
+        own.alias("_own"),
+        F.max(own).over(in_key.rowsBetween(Window.unboundedPreceding, -1)).alias("_earlier"),
     )
+    moved = F.when(F.col("seq") >= F.col("_cut"), F.col("_own")).otherwise(F.zeroifnull("_earlier"))
+    return blocked.join(F.broadcast(cuts), block, "left").withColumn(BLOCK, moved)
