@@ -6,8 +6,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from millrace.functions.text import TOKENIZERS
 from millrace.jobs.buffered_export import export_full_groups
@@ -24,15 +23,16 @@ from millrace.sinks.text import write_records
 from millrace.sources.files import follow_lines, follow_records
 from millrace.sources.tables import SCHEMAS
 from millrace.storage import Files
-from millrace.streaming.averages import average_job, read_held_groups
+from millrace.streaming.averages import average_job
 from millrace.streaming.buffering import buffered_sink_job, read_saved_buffers
 from millrace.streaming.counter import CounterRun, even_paces, read_offsets
-from millrace.streaming.event_windows import EventWindows, read_pending_windows
+from millrace.streaming.event_windows import IDLE_GRACE_MS, EventWindows, read_pending_windows
 from millrace.streaming.frequent_words import ONE_IN, frequent_words_job
-from millrace.streaming.job import INTERVAL_MS, BatchwiseJob, StreamJob
+from millrace.streaming.job import INTERVAL_MS, BatchwiseJob, JobChain, StreamJob
 from millrace.streaming.latest_totals import word_totals_job
-from millrace.streaming.lines import landing_job, numbering_job
+from millrace.streaming.lines import landing_job, numbering_job, on_text_files
 from millrace.streaming.running_totals import read_held_totals, running_sum_job, word_count_job
+from millrace.streaming.stateful import read_state
 from millrace.streaming.trace import trace_job
 from millrace.streaming.window_jobs import line_windows_job
 
@@ -41,7 +41,7 @@ Command = Callable[[SparkSession, Namespace], None]
 _STATE_READERS = {
     "totals": read_held_totals,
     "windows": read_pending_windows,
-    "averages": read_held_groups,
+    "averages": read_state,
     "buffers": read_saved_buffers,
     "offsets": read_offsets,
 }
@@ -86,27 +86,29 @@ def stream_lines(spark: SparkSession, args: Namespace) -> None:
     _run(spark, args, job)
 
 
+def stream_numbered_lines(spark: SparkSession, args: Namespace) -> None:
+    """Land the lines of arriving text files with their position, for ordered jobs to follow."""
+    lines = follow_lines(spark, args.input, args.batch_bytes)
+    _run(spark, args, numbering_job(lines, args.output, args.checkpoint))
+
+
 def stream_word_count(spark: SparkSession, args: Namespace) -> None:
     """Emit a word's new total at each of its occurrences."""
-    lines, upstream = _line_stream(spark, args, "line_feed")
-    tokenizer = TOKENIZERS[args.tokenizer]
-    job = word_count_job(lines, args.output, args.checkpoint, tokenizer, args.saved)
-    _run(spark, args, *upstream, _ordered(job, args))
+    settings = (args.output, args.checkpoint, TOKENIZERS[args.tokenizer], args.saved)
+    _run_on_lines(spark, args, "line_feed", lambda lines: word_count_job(lines, *settings))
 
 
 def stream_word_totals(spark: SparkSession, args: Namespace) -> None:
     """Keep a keyed table of each word's latest total."""
-    lines, upstream = _line_stream(spark, args, "line_feed")
     table = KeyedTable(spark, args.output, ["word"])
-    job = word_totals_job(lines, table, args.checkpoint, TOKENIZERS[args.tokenizer])
-    _run(spark, args, *upstream, job)
+    settings = (table, args.checkpoint, TOKENIZERS[args.tokenizer])
+    _run_on_lines(spark, args, "line_feed", lambda lines: word_totals_job(lines, *settings))
 
 
 def stream_frequent_words(spark: SparkSession, args: Namespace) -> None:
     """Report the frequent words after each micro-batch, in state of a fixed size."""
-    lines, upstream = _line_stream(spark, args, "line_feed")
-    job = frequent_words_job(lines, args.output, args.checkpoint, args.one_in)
-    _run(spark, args, *upstream, job)
+    settings = (args.output, args.checkpoint, args.one_in)
+    _run_on_lines(spark, args, "line_feed", lambda lines: frequent_words_job(lines, *settings))
 
 
 def stream_running_sum(spark: SparkSession, args: Namespace) -> None:
@@ -118,20 +120,22 @@ def stream_running_sum(spark: SparkSession, args: Namespace) -> None:
 def stream_windows(spark: SparkSession, args: Namespace) -> None:
     """Count the keys of event lines in event-time windows that a watermark closes."""
     policy = watermarks.named_policy(args.policy, args.delay_ms, args.tick_ms, args.markers)
-    windows = EventWindows(args.window_ms, policy, flush=args.flush)
-    lines, upstream = _line_stream(spark, args, "event_lines")
-    job = line_windows_job(
-        lines, windows, args.output, args.quarantine, args.checkpoint, args.strict
-    )
-    _run(spark, args, *upstream, _ordered(job, args, policy.position))
+    # Plain text is stamped as it is read, so its ticks can follow this machine's clock.
+    grace_ms = args.idle_grace_ms if args.format == "text" else None
+    windows = EventWindows(args.window_ms, policy, flush=args.flush, idle_grace_ms=grace_ms)
+    settings = (windows, args.output, args.quarantine, args.checkpoint, args.strict, args.printed)
+    _run_on_lines(spark, args, "event_lines", lambda lines: line_windows_job(lines, *settings))
 
 
 def stream_trace(spark: SparkSession, args: Namespace) -> None:
     """List the good event lines, each with the watermark then in force."""
     policy = watermarks.named_policy(args.policy, args.delay_ms, args.tick_ms, args.markers)
-    lines, upstream = _line_stream(spark, args, "event_lines")
-    job = trace_job(good_events(parse_event_lines(lines)), policy, args.output, args.checkpoint)
-    _run(spark, args, *upstream, _ordered(job, args, policy.position))
+
+    def job(lines: DataFrame) -> BatchwiseJob:
+        events = good_events(parse_event_lines(lines))
+        return trace_job(events, policy, args.output, args.checkpoint)
+
+    _run_on_lines(spark, args, "event_lines", job)
 
 
 def stream_average(spark: SparkSession, args: Namespace) -> None:
@@ -155,7 +159,7 @@ def stream_buffered_sink(spark: SparkSession, args: Namespace) -> None:
 def stream_counter(spark: SparkSession, args: Namespace) -> None:
     """Let every lane count on from its saved offset."""
     paces = even_paces(spark, args.lanes, args.pace)
-    CounterRun(paces, args.output, args.checkpoint, args.values).run(args.interval_ms)
+    CounterRun(paces, args.output, args.checkpoint, args.values, args.printed).run(args.interval_ms)
 
 
 def export_state(spark: SparkSession, args: Namespace) -> None:
@@ -173,6 +177,7 @@ _OPTIONS = {
     "--output": dict(required=True, help="folder to write"),
     "--checkpoint": dict(required=True, help="folder for progress and state"),
     "--quarantine": dict(required=True, help="folder for input that cannot be used"),
+    "--printed": dict(help="folder that also gets the results, as lines of text"),
     "--saved": dict(help="Parquet table of state that a new job starts from"),
     "--format": dict(default="parquet", help="format of the input files; lines may be plain text"),
     "--batch-bytes": dict(type=int, help="input per micro-batch (default: all that is there)"),
@@ -191,6 +196,9 @@ _OPTIONS = {
     "--window-ms": dict(type=int, default=watermarks.WINDOW_MS, help="window size"),
     "--delay-ms": dict(type=int, default=watermarks.DELAY_MS, help="allowed disorder"),
     "--tick-ms": dict(type=int, default=watermarks.TICK_MS, help="periodic publishing interval"),
+    "--idle-grace-ms": dict(
+        type=int, default=IDLE_GRACE_MS, help="silence after which a tick of plain text is over"
+    ),
     "--markers": dict(nargs="*", default=watermarks.MARKERS, help="keys that advance time"),
     "--flush": dict(action="store_true", help="fire all windows when the input is complete"),
     "--group-size": dict(type=int, default=GROUP_SIZE, help="readings per average"),
@@ -213,15 +221,18 @@ _COMMANDS: dict[Command, str] = {
     recount: "--input --output --quarantine --strict --window-ms",
     buffered_sink: "--input --output --lanes --threshold",
     stream_lines: _STREAM,
+    stream_numbered_lines: _STREAM,
     stream_word_count: f"{_FEED} --tokenizer --saved",
     stream_word_totals: f"{_STREAM} --format --tokenizer",
     stream_frequent_words: f"{_STREAM} --format --one-in",
     stream_running_sum: _FEED,
-    stream_windows: f"{_FEED} {_POLICY} --window-ms --flush --quarantine --strict",
+    stream_windows: (
+        f"{_FEED} {_POLICY} --window-ms --idle-grace-ms --flush --quarantine --strict --printed"
+    ),
     stream_trace: f"{_FEED} {_POLICY}",
     stream_average: f"{_FEED} --group-size --saved",
     stream_buffered_sink: f"{_FEED} --lanes --threshold --saved",
-    stream_counter: "--output --checkpoint --lanes --pace --values --interval-ms",
+    stream_counter: "--output --checkpoint --lanes --pace --values --interval-ms --printed",
     export_state: "--checkpoint --output --kind",
 }
 
@@ -249,7 +260,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _configure(command: ArgumentParser, run: Command, options: str) -> None:
     command.description = run.__doc__
-    command.set_defaults(run=run, app_name=command.prog)
+    command.set_defaults(run=run, app_name=command.prog, any_order=False)
     for option in options.split():
         command.add_argument(option, **_OPTIONS[option])
 
@@ -267,33 +278,31 @@ def _stream(spark: SparkSession, args: Namespace, kind: str) -> DataFrame:
     return follow_records(spark, args.input, SCHEMAS[kind], args.format, args.batch_bytes)
 
 
-def _line_stream(
-    spark: SparkSession, args: Namespace, kind: str
-) -> tuple[DataFrame, list[StreamJob]]:
-    """The input lines with their ``seq``, and the job that has to number them if they are text."""
-    if args.format != "text":
-        return _stream(spark, args, kind), []
-    numbered = f"{args.checkpoint}/numbering/lines"
-    Files(spark, numbered).make_folder(numbered)
-    lines = follow_lines(spark, args.input, args.batch_bytes)
-    numbering = numbering_job(lines, numbered, f"{args.checkpoint}/numbering/checkpoint")
-    return follow_records(spark, numbered, SCHEMAS["line_feed"]), [numbering]
+def _run_on_lines(
+    spark: SparkSession, args: Namespace, kind: str, make_job: Callable[[DataFrame], BatchwiseJob]
+) -> None:
+    """Run a job on lines with a ``seq``. If they come as plain text, they are numbered first."""
+
+    def job(lines: DataFrame) -> BatchwiseJob:
+        return _ordered(make_job(lines), args)
+
+    if args.format == "text":
+        _run(spark, args, on_text_files(spark, args.input, args.checkpoint, job, args.batch_bytes))
+    else:
+        _run(spark, args, job(_stream(spark, args, kind)))
 
 
-def _ordered(job: BatchwiseJob, args: Namespace, position: Column | None = None) -> BatchwiseJob:
-    if not args.any_order:
-        job.check_order(F.col("seq") if position is None else position)
+def _ordered(job: BatchwiseJob, args: Namespace) -> BatchwiseJob:
+    if args.any_order:
+        job.accept_any_order()
     return job
 
 
-def _run(spark: SparkSession, args: Namespace, *jobs: StreamJob) -> None:
-    """Run jobs of which each feeds the next."""
-    for job in jobs:
-        if args.mode == "follow":
-            job.start(args.interval_ms)
-        elif args.mode == "finish":
-            job.finish()
-        else:
-            job.drain()
+def _run(spark: SparkSession, args: Namespace, job: StreamJob | JobChain) -> None:
     if args.mode == "follow":
+        job.start(args.interval_ms)
         spark.streams.awaitAnyTermination()
+    elif args.mode == "finish":
+        job.finish()
+    else:
+        job.drain()

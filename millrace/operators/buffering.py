@@ -56,15 +56,19 @@ def assign_lanes(records: DataFrame, column: str, lanes: int) -> DataFrame:
 
 
 def enqueue(
-    records: DataFrame, queues: Queues | None = None, order: Sequence[str] = ("seq",)
+    records: DataFrame,
+    queues: Queues | None = None,
+    order: Sequence[str] = ("seq",),
+    row_count: int | None = None,
 ) -> Queues:
     """Append records that have a ``lane`` to the queues, or start queues with them."""
     entries = records.withColumns({order[0]: required(order[0]), "length": F.lit(1).cast("long")})
     if queues is not None:
         # With no order value, a lane's earlier length sorts before its new records.
         entries = entries.unionByName(queues.lengths, allowMissingColumns=True)
+    places = {"place": folds.total(F.col("length"))}
     placed = (
-        running(entries, {"place": folds.total(F.col("length"))}, order=order, keys=["lane"])
+        running(entries, places, order=order, keys=["lane"], row_count=row_count)
         .where(F.col(order[0]).isNotNull())
         .withColumn("place", F.col("place") - 1)
         .drop("length")

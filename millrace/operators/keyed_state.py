@@ -2,17 +2,18 @@
 
 Spark shuffles and sorts the records; tasks stream through them. A rule is opaque, so a hot key
 cannot be split by algebra. But most rules forget their past as soon as they clear the state, so
-the key's blocks are run in parallel from guessed states until each block starts from the state
-that the one before it ends with. The result is exact either way: where the guesses do not settle,
-the rest of that key is run in one piece, in constant memory.
+the key's blocks are tried in parallel from guessed states, and those whose guess proves wrong are
+tried again. The result is exact either way, errors included: where the guesses make no headway, the
+rest of that key is run in one piece from its last proven state, in constant memory.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,14 +21,15 @@ from pyspark.sql.types import StructType
 from millrace.functions.nulls import required
 from millrace.operators.aggregate import complete_rows
 from millrace.operators.partitioning import BLOCK, LAST_BLOCK, split_hot_keys
-from millrace.operators.rules import KeyedRule, apply_to_sorted_batches
+from millrace.operators.rule_tasks import OUTPUT, STATE, TRIAL, run_blocks, try_blocks
+from millrace.operators.rules import KeyedRule
 from millrace.storage import pin
 
 log = logging.getLogger(__name__)
 
-_STATE = "_state"
-_OUTPUT = "_output"
-_MAX_CORRECTIONS = 3
+# Trials go on while each halves the wrong guesses or leaves at most this share of the blocks.
+_FEW_WRONG = 1 / 16
+_MAX_TRIALS = 16
 
 
 def keyed_flat_map(records: DataFrame, key: str, rule: KeyedRule) -> DataFrame:
@@ -43,81 +45,113 @@ def run_rule(
     Records with a null key or input are skipped.
     """
     no_state = F.lit(None).cast(StructType.fromDDL(rule.state_schema))
-    entries = complete_rows(records, key, *rule.inputs).withColumns(
-        {"seq": required("seq"), _STATE: no_state}
+    needed = records.select(*dict.fromkeys([key, "seq", *rule.inputs]))
+    entries = complete_rows(needed, key, *rule.inputs).withColumns(
+        {"seq": required("seq"), STATE: no_state}
     )
     if states is not None:
         # With no seq, a key's state sorts before its records.
-        packed = states.select(key, F.struct(*states.drop(key).columns).alias(_STATE))
+        packed = states.select(key, F.struct(*states.drop(key).columns).alias(STATE))
         entries = entries.unionByName(packed, allowMissingColumns=True)
 
     whole = {BLOCK: F.lit(0), LAST_BLOCK: F.lit(0)}
     blocked = split_hot_keys(entries, [key], F.col("seq"))
     if blocked is None:
-        return _run_blocks(entries.withColumns(whole), key, rule)
+        return _apply(run_blocks, _in_order(entries.withColumns(whole), key), key, rule)
     is_hot = F.col(LAST_BLOCK) > 0
-    cold = _run_blocks(blocked.where(~is_hot).withColumns(whole), key, rule)
-    return cold.unionByName(_run_hot_keys(blocked.where(is_hot), key, rule))
+    cold = _in_order(blocked.where(~is_hot).withColumns(whole), key)
+    hot = pin(_in_order(blocked.where(is_hot), key))
+    return _apply(run_blocks, cold, key, rule).unionByName(_run_hot_keys(hot, key, rule))
 
 
 def emitted_rows(results: DataFrame, key: str) -> DataFrame:
-    return results.where(F.col(_OUTPUT).isNotNull()).select("seq", key, f"{_OUTPUT}.*")
+    return results.where(F.col(OUTPUT).isNotNull()).select("seq", key, f"{OUTPUT}.*")
 
 
 def remaining_states(results: DataFrame, key: str) -> DataFrame:
     """The key and state columns of every key whose state is not cleared."""
-    is_final = F.col(_STATE).isNotNull() & (F.col(BLOCK) == F.col(LAST_BLOCK))
-    return results.where(is_final).select(key, f"{_STATE}.*")
+    is_final = F.col(STATE).isNotNull() & (F.col(BLOCK) == F.col(LAST_BLOCK))
+    return results.where(is_final).select(key, f"{STATE}.*")
 
 
-def _run_blocks(blocked: DataFrame, key: str, rule: KeyedRule) -> DataFrame:
-    """One row per output, and one per block that ends with a state."""
-    identity = [key, BLOCK, LAST_BLOCK, "seq"]
+def _in_order(blocked: DataFrame, key: str) -> DataFrame:
+    return blocked.repartition(key, BLOCK).sortWithinPartitions(key, BLOCK, "seq")
+
+
+def _apply(task: Callable, ordered: DataFrame, key: str, rule: KeyedRule) -> DataFrame:
+    identity, state = [key, BLOCK, LAST_BLOCK, "seq"], StructType.fromDDL(rule.state_schema)
     schema = (
-        blocked.select(*identity)
+        ordered.select(*identity)
         .schema.toNullable()
-        .add(_OUTPUT, StructType.fromDDL(rule.output_schema))
-        .add(_STATE, StructType.fromDDL(rule.state_schema))
+        .add(OUTPUT, StructType.fromDDL(rule.output_schema))
+        .add(STATE, state)
+        .add(TRIAL, StructType().add("start", state).add("failed", "boolean"))
     )
     inputs = [F.col(name).alias(f"_input_{index}") for index, name in enumerate(rule.inputs)]
-    task = partial(apply_to_sorted_batches, rule=rule, schema=to_arrow_schema(schema))
-    return (
-        blocked.select(*identity, _STATE, *inputs)
-        .repartition(key, BLOCK)
-        .sortWithinPartitions(key, BLOCK, "seq")
-        .mapInArrow(task, schema)
-    )
+    work = partial(task, rule=rule, schema=to_arrow_schema(schema))
+    return ordered.select(*identity, STATE, *inputs).mapInArrow(work, schema)
 
 
-def _run_hot_keys(blocked: DataFrame, key: str, rule: KeyedRule) -> DataFrame:
-    """Run all blocks from cleared states, then from the ends just found, until those stay put."""
-    starts = pin(_handed_on(_run_blocks(blocked, key, rule), key))
-    for _ in range(_MAX_CORRECTIONS):
-        results = pin(_run_blocks(blocked.unionByName(starts, allowMissingColumns=True), key, rule))
-        tried, starts = starts, _handed_on(results, key)
-        differing = tried.unionByName(starts).groupBy(key, BLOCK, _STATE).count().where("count = 1")
-        if differing.isEmpty():
-            return results
+def _run_hot_keys(ordered: DataFrame, key: str, rule: KeyedRule) -> DataFrame:
+    """Try all blocks from cleared states, then the wrong ones from where the block before ends.
 
-    log.warning("the rule's state has a long memory: finishing some hot keys sequentially")
-    return _run_blocks(_merge_unsettled(blocked, starts, differing, key), key, rule)
+    All trials read the same sorted copy. The broadcast tables have at most one row per block, so
+    ``MAX_BLOCKS`` bounds them.
+    """
+    results, last_wrong = pin(_apply(try_blocks, ordered, key, rule)), None
+    for trial in range(1, _MAX_TRIALS + 1):
+        blocks = pin(_judge_blocks(results, key))
+        total, wrong, failed = blocks.agg(
+            F.count("*"), F.count_if("_wrong"), F.count_if("_failed")
+        ).first()
+        stalled = last_wrong is not None and wrong > max(last_wrong / 2, _FEW_WRONG * total)
+        if not wrong or stalled or trial == _MAX_TRIALS:
+            break
+        again, last_wrong = F.broadcast(blocks.where("_wrong")), wrong
+        retried = pin(_apply(try_blocks, _restarted(ordered.join(again, [key, BLOCK])), key, rule))
+        results = results.join(again, [key, BLOCK], "left_anti").unionByName(retried)
+    return _finish_in_order(ordered, results, blocks, key, rule) if wrong or failed else results
+
+
+def _judge_blocks(results: DataFrame, key: str) -> DataFrame:
+    """Per block the ``_start`` that it should have, whether it had a ``_wrong`` one, or failed."""
+    trial, in_key = F.col(TRIAL), Window.partitionBy(key).orderBy(BLOCK)
+    reports = (
+        results.where(F.col(OUTPUT).isNull())
+        .repartition(key)
+        .groupBy(key, BLOCK)
+        .agg(
+            F.max(F.when(trial.isNotNull(), F.col("seq"))).alias("_first_seq"),
+            *(F.first(name, ignorenulls=True).alias(name) for name in (STATE, TRIAL)),
+        )
+    )
+    follows_on = ~F.lag(trial["failed"]).over(in_key)
+    start = F.when(follows_on, F.lag(STATE).over(in_key)).otherwise(trial["start"])
+    return reports.select(
+        key,
+        BLOCK,
+        "_first_seq",
+        start.alias("_start"),
+        (~start.eqNullSafe(trial["start"])).alias("_wrong"),
+        trial["failed"].alias("_failed"),
+    )
 
 
-def _handed_on(results: DataFrame, key: str) -> DataFrame:
-    """Each block's end state as the start of the next. No row means a cleared state."""
-    ends = results.where(F.col(_STATE).isNotNull() & (F.col(BLOCK) < F.col(LAST_BLOCK)))
-    return ends.select(key, (F.col(BLOCK) + 1).alias(BLOCK), LAST_BLOCK, _STATE)
+def _restarted(judged: DataFrame) -> DataFrame:
+    is_first = F.col("seq").eqNullSafe(F.col("_first_seq"))
+    return judged.withColumn(STATE, F.when(is_first, F.col("_start")))
 
 
-def _merge_unsettled(
-    blocked: DataFrame, starts: DataFrame, differing: DataFrame, key: str
+def _finish_in_order(
+    ordered: DataFrame, results: DataFrame, blocks: DataFrame, key: str, rule: KeyedRule
 ) -> DataFrame:
-    """Make each key's first differing block its last. The new guesses are right up to there."""
-    # One row per cut key at most, so MAX_BLOCKS bounds this broadcast.
-    finals = F.broadcast(differing.groupBy(key).agg(F.min(BLOCK).alias("_final")))
-    known = starts.join(finals, key, "left").where(F.col(BLOCK) == F.least(BLOCK, "_final"))
-    return (
-        blocked.join(finals, key, "left")
-        .unionByName(known, allowMissingColumns=True)
-        .withColumns({name: F.least(name, "_final") for name in (BLOCK, LAST_BLOCK)})
-    )
+    """Keep each key's results up to its first unproven block, and run the rest as one block."""
+    log.warning("the rule's guessed states do not settle: finishing some hot keys sequentially")
+    first = F.min_by(F.struct(F.col(BLOCK).alias("_unproven"), "_first_seq", "_start"), BLOCK)
+    doubts = blocks.where("_wrong OR _failed").groupBy(key).agg(first.alias("_doubt"))
+    doubts = F.broadcast(doubts.select(key, "_doubt.*"))
+    is_proven = F.coalesce(F.col(BLOCK) < F.col("_unproven"), F.lit(True))
+    proven = results.join(doubts, key, "left").where(is_proven).select(*results.columns)
+    rest = _restarted(ordered.join(doubts, key).where(~is_proven))
+    merged = _in_order(rest.withColumn(BLOCK, F.col(LAST_BLOCK)), key)
+    return proven.unionByName(_apply(run_blocks, merged, key, rule))

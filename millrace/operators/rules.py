@@ -1,26 +1,37 @@
-"""Stateful per-key rules written in Python, and the task-side loops that apply one."""
+"""Stateful per-key rules written in Python."""
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, replace
 from fractions import Fraction
-from itertools import groupby
-from operator import itemgetter
+from functools import partial
+from itertools import islice
+from typing import NamedTuple
 
-import pandas as pd
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql.streaming.state import GroupState
+
+from millrace.arguments import require_at_least
 
 # Tasks receive this module's code with the plan, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-Step = Callable[..., tuple[tuple | None, Iterable[tuple]]]
+State = tuple | None
 
 _COUNT_AND_SUM = "held_count bigint, held_sum bigint"
-_RESULTS_PER_BATCH = 10_000
+_LONG = np.iinfo(np.int64)
+
+
+class Stepped(NamedTuple):
+    """Per output the place of its record, one column per output field, and each run's end state."""
+
+    places: Sequence[int]
+    outputs: Sequence[Sequence]
+    states: list[State]
 
 
 @dataclass(frozen=True)
@@ -29,32 +40,50 @@ class KeyedRule:
 
     ``step(state, *inputs)`` returns the new state, or ``None`` to clear it, and any number of
     output tuples. A key without state reads ``default``. A record may be stepped more than once,
-    so ``step`` must depend on its arguments only and leave them unchanged.
+    so ``step`` must depend on its arguments only and leave them unchanged. An error fails the job
+    only if it arises from a state that the key really has.
+
+    ``step_batch`` optionally does what ``step_each`` does, but on whole arrays.
     """
 
-    step: Step
+    step: Callable[..., tuple[State, Iterable[tuple]]]
     inputs: Sequence[str]
     default: tuple
     state_schema: str
     output_schema: str
+    step_batch: Callable[..., Stepped] | None = None
+
+    def step_each(self, states: list[State], bounds: np.ndarray, *inputs: pa.Array) -> Stepped:
+        """Take each ``states[i]`` through its run of records, ``bounds[i]`` to ``bounds[i + 1]``."""
+        step, default = self.step, self.default
+        records = zip(range(bounds[-1]), *map(_values, inputs))
+        places, outputs, ends = [], [], []
+        for state, length in zip(states, np.diff(bounds).tolist()):
+            for place, *values in islice(records, length):
+                state, emitted = step(default if state is None else state, *values)
+                for output in emitted:
+                    places.append(place)
+                    outputs.append(output)
+            ends.append(state)
+        return Stepped(places, list(zip(*outputs)), ends)
 
 
 def emit_at_limit(limit: int) -> KeyedRule:
     """Add up ``amount``; once the sum is ``limit`` from 0, emit count and sum and start over."""
+    require_at_least(1, limit=limit)
 
-    def step(state: tuple[int, int], amount: int) -> tuple[tuple | None, Iterable[tuple]]:
+    def step(state: tuple[int, int], amount: int) -> tuple[State, Iterable[tuple]]:
         held = (state[0] + 1, state[1] + amount)
         return (None, (held,)) if abs(held[1]) >= limit else (held, ())
 
-    return KeyedRule(
-        step, ["amount"], (0, 0), _COUNT_AND_SUM, output_schema="reading_count bigint, total bigint"
-    )
+    rule = KeyedRule(step, ["amount"], (0, 0), _COUNT_AND_SUM, "reading_count bigint, total bigint")
+    return replace(rule, step_batch=partial(_sums_to_limit, limit=limit, plain=rule))
 
 
 def mean_of_every(size: int) -> KeyedRule:
-    """The count-window average of ``amount`` as a rule, for use with Spark's state store."""
+    """Emit the mean of every ``size`` values of ``amount``, cut toward zero."""
 
-    def step(state: tuple[int, int], amount: int) -> tuple[tuple | None, Iterable[tuple]]:
+    def step(state: tuple[int, int], amount: int) -> tuple[State, Iterable[tuple]]:
         count, total = state[0] + 1, state[1] + amount
         if count < size:
             return (count, total), ()
@@ -63,71 +92,63 @@ def mean_of_every(size: int) -> KeyedRule:
     return KeyedRule(step, ["amount"], (0, 0), _COUNT_AND_SUM, output_schema="average bigint")
 
 
-def apply_to_sorted_batches(
-    batches: Iterable[pa.RecordBatch], rule: KeyedRule, schema: pa.Schema
-) -> Iterator[pa.RecordBatch]:
-    """Step through one task's records, which come sorted by group, holding one state at a time.
-
-    In: the three group columns, ``seq``, a start state on rows without ``seq``, and the inputs.
-    Out: the group columns, ``seq``, an output or null, and a group's end state or null.
+def _sums_to_limit(
+    states: list[State], bounds: np.ndarray, amounts: pa.Array, limit: int, plain: KeyedRule
+) -> Stepped:
+    """The batch form of ``emit_at_limit``: every sum is a difference of two prefix sums."""
+    counts, sums = np.array([state or (0, 0) for state in states], np.int64).T
+    # A larger amount emits whatever is held. Cutting it keeps the prefix sums within 64 bits.
+    decisive = limit + max(limit, int(sums.max()), -int(sums.min()))
+    if decisive * (len(amounts) + 2) > _LONG.max:
+        return plain.step_each(states, bounds, amounts)
+    amounts, end = amounts.cast(pa.int64()), len(amounts)
+    prefix = np.append(0, amounts.to_numpy().clip(-decisive, decisive).cumsum())
+
+    # The next emission if the state is cleared at a record, then the first one of each run.
+    run_of = np.repeat(np.arange(len(states)), np.diff(bounds))
+    starts = np.append(np.arange(1, end + 1), bounds[:-1])
+    levels = prefix[starts] - np.append(np.zeros(end, np.int64), sums)
+    due = _first_beyond(prefix[1:], starts, levels, limit)
+    due[due >= np.append(bounds[1:][run_of], bounds[1:])] = end
+    places = _reached(due[end:], np.append(due[:end], end))
+
+    def held_before(place: np.ndarray, run: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        since = np.maximum(np.append(0, places + 1)[np.searchsorted(places, place)], bounds[run])
+        inherits = since == bounds[run]
+        added = prefix[place] - prefix[since]
+        return place - since + inherits * counts[run], added + inherits * sums[run]
+
+    count, total = held_before(places, run_of[places])
+    left = zip(*(held.tolist() for held in held_before(bounds[1:], np.arange(len(states)))))
+    outputs = [count + 1, pc.add_checked(total, amounts.take(places))]
+    return Stepped(places, outputs, [held if any(held) else None for held in left])
+
+
+def _first_beyond(
+    heights: np.ndarray, starts: np.ndarray, levels: np.ndarray, limit: int
+) -> np.ndarray:
+    """From each start, the first place whose height is ``limit`` off its level, or else the end.
+
+    All starts search at once, over the extremes of the stretches of each power-of-two length.
     """
-    results: list[tuple] = []
-    step, default = rule.step, rule.default
-    records = (record for batch in batches for record in zip(*map(_values, batch.columns)))
-    for group, members in groupby(records, itemgetter(0, 1, 2)):
-        state = None
-        for record in members:
-            if record[3] is None:
-                state = tuple(record[4].values())
-            else:
-                state, outputs = step(default if state is None else state, *record[5:])
-                for output in outputs:
-                    results.append((*group, record[3], output, None))
-            if len(results) >= _RESULTS_PER_BATCH:
-                yield _as_batch(results, schema)
-                results = []
-        if state is not None:
-            results.append((*group, None, None, state))
-    if results:
-        yield _as_batch(results, schema)
-
-
-def apply_to_group(
-    key: tuple,
-    frames: Iterable[pd.DataFrame],
-    store: GroupState,
-    rule: KeyedRule,
-    columns: Sequence[str],
-    limit: int,
-) -> Iterator[pd.DataFrame]:
-    """Step through one key's share of a micro-batch, which comes in no order."""
-    records: list[tuple] = []
-    for frame in frames:
-        records.extend(zip(*(frame[name].tolist() for name in ("seq", *rule.inputs))))
-        if len(records) > limit:
-            raise RuntimeError(f"key {key[0]!r} has over {limit} records in one micro-batch")
-
-    state = store.get if store.exists else None
-    results = []
-    for seq, *inputs in sorted(records, key=itemgetter(0)):
-        state, outputs = rule.step(rule.default if state is None else state, *inputs)
-        results.extend((seq, *key, *output) for output in outputs)
-    if state is None:
-        store.remove()
-    else:
-        store.update(state)
-    if results:
-        yield pd.DataFrame(results, columns=columns, dtype=object)
+    highs, lows = [np.append(heights, _LONG.max)], [np.append(heights, _LONG.min)]
+    for bit in range(len(heights).bit_length() - 1):
+        highs.append(np.maximum(highs[-1], np.roll(highs[-1], -(1 << bit))))
+        lows.append(np.minimum(lows[-1], np.roll(lows[-1], -(1 << bit))))
+    places, ceilings, floors = starts.copy(), levels + limit, levels - limit
+    for bit in reversed(range(len(highs))):
+        places += (1 << bit) * ((highs[bit][places] < ceilings) & (lows[bit][places] > floors))
+    return places
 
 
-def _values(column: pa.Array) -> list:
-    if column.null_count == len(column):
-        return [None] * len(column)
-    if column.null_count == 0 and pa.types.is_integer(column.type):
-        return column.to_numpy().tolist()
-    return column.to_pylist()
+def _reached(firsts: np.ndarray, following: np.ndarray) -> np.ndarray:
+    """The places on the chains from ``firsts``, ascending. All chains end at the last place."""
+    end = len(following) - 1
+    places = firsts[firsts < end]
+    while (further := following[places]).min(initial=end) < end:
+        places, following = np.append(places, further[further < end]), following[following]
+    return np.sort(places)
 
 
-def _as_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
-    columns = [pa.array(values, field.type) for values, field in zip(zip(*rows), schema)]
-    return pa.record_batch(columns, schema=schema)
+def _values(column: pa.Array) -> list:
+    return column.to_numpy().tolist() if pa.types.is_integer(column.type) else column.to_pylist()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from millrace.functions import folds
 from millrace.functions.integers import narrow, widen
 from millrace.operators.aggregate import complete_rows
+from millrace.operators.arrival_model import split_in_half
 from millrace.operators.events import good_events, parse_event_lines, usable_events
 from millrace.operators.watermarks import (
     DELAY_MS,
@@ -17,14 +18,16 @@ from millrace.operators.watermarks import (
     periodic,
     punctuated,
 )
+from millrace.plans.event_time import MERGED_WATERMARK_WINDOWS_SQL
 from millrace.plans.sql_parts import AT_MARKER, PARSED_LINES, floor_to, millis, replayed, ticked
-from millrace.plans.workspace import Workspace, play
+from millrace.plans.workspace import Workspace, play, read_events
 from millrace.sinks.batches import read_output
 from millrace.sources.tables import read_table
 from millrace.streaming import window_jobs
-from millrace.streaming.batch_watermark import count_windows
-from millrace.streaming.event_windows import EventWindows, read_pending_windows
-from millrace.streaming.job import StreamJob, append_job
+from millrace.streaming.batch_watermark import window_counts_job
+from millrace.streaming.checkpoint import BACKFILL
+from millrace.streaming.event_windows import EventWindows, MergedEventWindows, read_pending_windows
+from millrace.streaming.job import StreamJob
 from millrace.streaming.trace import trace_job
 
 _HOUR_MS = 3_600_000
@@ -137,6 +140,44 @@ SELECT window_start_ms, window_end_ms, event_key,
 FROM replayed WHERE seq <= fire_seq GROUP BY ALL"""
 
 
+def stream_merged_watermark_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live counts over all feeds of ``timed_events``, where the slowest one closes the windows."""
+    feeds = read_events(spark, data_dir).agg(F.collect_set("feed")).first()[0]
+    windows = MergedEventWindows(WINDOW_MS, bounded(), "feed", feeds, fire_seq=True)
+    return read_output(spark, _typed_windows(spark, data_dir, windows, "feed").output)
+
+
+STREAM_MERGED_WATERMARK_WINDOWS_SQL = MERGED_WATERMARK_WINDOWS_SQL
+
+
+def windows_backfill_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts per feed and sender: the earlier half of the events in batch, then the rest live."""
+    space = Workspace(spark, "backfilled-windows")
+    keys = ["feed", "sender_id"]
+    windows = EventWindows(WINDOW_MS, bounded(time="ts_ms"), keys=keys)
+    events = read_table(spark, data_dir, "timed_events").select("seq", "ts_ms", *keys)
+    archive, rest = split_in_half(windows.usable(events))
+    play(
+        rest,
+        lambda stream: window_jobs.event_windows_job(
+            stream, windows, space.output, space.checkpoint, archive=archive
+        ),
+    )
+    backfilled = (F.col("batch") == BACKFILL).alias("backfilled")
+    fired = spark.read.parquet(space.output)
+    return fired.select("window_start_ms", *keys, "event_count", backfilled)
+
+
+WINDOWS_BACKFILL_THEN_STREAM_SQL = f"""
+WITH keyless AS (SELECT * REPLACE ('' AS event_key) FROM timed_events), {replayed("keyless")},
+archive AS (
+    SELECT seq FROM arrivals QUALIFY row_number() OVER (ORDER BY seq) <= (count(*) OVER () + 1) // 2
+)
+SELECT window_start_ms, feed, sender_id, count(*) AS event_count,
+       min(fire_seq) <= (SELECT max(seq) FROM archive) AS backfilled
+FROM replayed WHERE seq <= fire_seq GROUP BY window_start_ms, feed, sender_id"""
+
+
 def stream_window_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-minute counts that the same job rolls up from its fired ten-second counts."""
     space = Workspace(spark, "window-rollup")
@@ -206,11 +247,12 @@ def stream_batch_watermark_windows(spark: SparkSession, data_dir: str) -> DataFr
     space = Workspace(spark, "batch-watermark")
 
     def job(events: DataFrame) -> StreamJob:
-        counts = count_windows(usable_events(events), "event_key", WINDOW_MS, DELAY_MS)
-        return append_job(counts, space.output, space.checkpoint)
+        return window_counts_job(
+            usable_events(events), "event_key", WINDOW_MS, DELAY_MS, space.output, space.checkpoint
+        )
 
     play(_typed_feed(spark, data_dir), job)
-    return spark.read.parquet(space.output)
+    return read_output(spark, space.output)
 
 
 def stream_hourly_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,12 +261,13 @@ def stream_hourly_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def job(events: DataFrame) -> StreamJob:
         timed = events.withColumn("ts_ms", F.unix_millis("ts"))
-        counts = count_windows(timed, "event_type", _HOUR_MS, DELAY_MS)
-        return append_job(counts, space.output, space.checkpoint)
+        return window_counts_job(
+            timed, "event_type", _HOUR_MS, DELAY_MS, space.output, space.checkpoint
+        )
 
     feed = read_table(spark, data_dir, "events").select("ts", "event_type")
     play(complete_rows(feed, "ts", "event_type"), job, order=F.unix_micros("ts"))
-    return spark.read.parquet(space.output)
+    return read_output(spark, space.output)
 
 
 STREAM_HOURLY_EVENT_COUNTS_SQL = f"""

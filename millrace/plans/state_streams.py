@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.integers import truncating_div, widen
 from millrace.operators.buffering import LANES
 from millrace.operators.rules import emit_at_limit
 from millrace.plans.sql_parts import PAIR_AVERAGES, USABLE_READINGS, modulo
@@ -14,20 +15,23 @@ from millrace.plans.state import KEYED_STATE_FLAT_MAP_SQL, RUNNING_SUM_SQL, SUM_
 from millrace.plans.workspace import Workspace, play, play_rest
 from millrace.sinks.batches import read_output
 from millrace.sinks.keyed_table import KeyedTable
+from millrace.sources.files import read_lines
 from millrace.sources.replay import staged_feed
 from millrace.sources.tables import read_table
 from millrace.storage import pin
 from millrace.streaming import drills
-from millrace.streaming.averages import average_job, buffered_average_job, read_held_groups
+from millrace.streaming.averages import average_job, buffered_average_job
 from millrace.streaming.buffering import buffered_sink_job, read_held_records
 from millrace.streaming.counter import CounterRun, even_paces
 from millrace.streaming.job import StreamJob
 from millrace.streaming.keyed_state import keyed_rule_job
 from millrace.streaming.latest_totals import record_totals_job
 from millrace.streaming.running_totals import running_sum_job
+from millrace.streaming.stateful import read_state
 
 _BATCHES_PER_COUNTER_RUN = 2
-_RESCALED_LANES = (64, 32, 96)
+_BATCHES_PER_PRINTED_LANE = 4
+_COUNTER_SHIFTS = 3
 
 _LANED_RECORDS = f"""
 laned AS (
@@ -75,7 +79,7 @@ STREAM_COUNT_WINDOW_AVERAGE_SQL = f"WITH {PAIR_AVERAGES} SELECT seq, key_id, ave
 
 def held_average_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that still wait for a second reading, read from the stopped job's checkpoint."""
-    return read_held_groups(spark, _run_averages(spark, data_dir).checkpoint)
+    return read_state(spark, _run_averages(spark, data_dir).checkpoint)
 
 
 HELD_AVERAGE_STATE_SQL = f"""
@@ -187,9 +191,10 @@ def checkpoint_resume(spark: SparkSession, data_dir: str) -> DataFrame:
             return record_totals_job(feed.stream, totals, space.checkpoint)
 
         feed.deliver()
-        drills.cancel_when_caught_up(job_for(table))
-        feed.deliver()
-        drills.crash_after_upsert(spark, table, job_for)
+        job_for(table).catch_up()
+        if feed.has_more:
+            feed.deliver()
+            drills.crash_after_upsert(spark, table, job_for)
         play_rest(feed, job_for(table))
     return table.read()
 
@@ -220,31 +225,67 @@ FROM numbers"""
 
 
 def stream_counter_rescale(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three counter runs on 64, 32 and 96 lanes, each as long as ``counter_runs`` has rows.
+    """Three counter runs on changing lanes, one for each third of the range of ``run_id``.
 
-    Lanes that sit out the second run go on from their own offsets in the third.
+    In each, a lane emits as many values as ``counter_runs`` lists for it there. Lanes join later or
+    sit a run out, and go on from their own offsets.
     """
     space = Workspace(spark, "rescaled-counter")
-    length = read_table(spark, data_dir, "counter_runs").count()
-    for lanes in _RESCALED_LANES:
-        paces = even_paces(spark, lanes, max(length, 1))
-        CounterRun(paces, space.output, space.checkpoint, values_per_lane=length).run()
+    runs = read_table(spark, data_dir, "counter_runs")
+    low, high = runs.agg(F.zeroifnull(F.min("run_id")), F.zeroifnull(F.max("run_id"))).first()
+    share = (high - low) // _COUNTER_SHIFTS + 1
+    for shift in range(_COUNTER_SHIFTS):
+        due = truncating_div(widen(F.col("run_id")) - low, share) == shift
+        lanes = runs.where(due & (F.col("emitted") > 0)).groupBy(F.col("lane_id").alias("lane"))
+        paces = lanes.agg(F.sum("emitted").alias("pace"))
+        CounterRun(paces, space.output, space.checkpoint).drain()
     return read_output(spark, space.output)
 
 
 STREAM_COUNTER_RESCALE_SQL = """
-WITH turns AS (
-    SELECT run_no, CAST(unnest(range(lanes)) AS INTEGER) AS lane
-    FROM (VALUES (1, 64), (2, 32), (3, 96)) AS runs(run_no, lanes)
+WITH shifts AS (
+    SELECT lane_id AS lane, emitted,
+           (run_id - min(run_id) OVER ()) // ((max(run_id) OVER () - min(run_id) OVER ()) // 3 + 1)
+               AS shift
+    FROM counter_runs
+)
+SELECT lane, row_number() OVER (PARTITION BY lane ORDER BY shift) - 1 AS counter_value,
+       CAST(shift + 1 AS INTEGER) AS run_no
+FROM (SELECT *, unnest(range(emitted)) FROM shifts)"""
+
+
+def stream_counter_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each number stands in what a counter with lanes of uneven length printed.
+
+    A lane is as long as its ``counter_runs`` together. The job is cancelled midway and resumed.
+    """
+    space = Workspace(spark, "printed-counter")
+    printed = space.folder("printed")
+    length = F.sum(F.greatest("emitted", F.lit(0)))
+    pace = F.ceil(length / _BATCHES_PER_PRINTED_LANE).alias("pace")
+    runs = read_table(spark, data_dir, "counter_runs")
+    lanes = pin(runs.groupBy(F.col("lane_id").alias("lane")).agg(pace, length.alias("length")))
+
+    def next_run() -> CounterRun:
+        return CounterRun(lanes, space.output, space.checkpoint, printed=printed)
+
+    drills.cancel_under_way(next_run(), after_batches=1)
+    next_run().run()
+    return read_lines(spark, printed).groupBy("line").agg(F.count("*").alias("copies"))
+
+
+STREAM_COUNTER_TO_TEXT_SQL = """
+WITH lanes AS (
+    SELECT CAST(sum(emitted) AS BIGINT) AS n FROM counter_runs WHERE emitted > 0 GROUP BY lane_id
 )
-SELECT lane, row_number() OVER (PARTITION BY lane ORDER BY run_no) - 1 AS counter_value, run_no
-FROM (SELECT *, unnest(range((SELECT count(*) FROM counter_runs))) FROM turns)"""
+SELECT CAST(value AS VARCHAR) AS line, count(*) AS copies
+FROM (SELECT unnest(range(n)) AS value FROM lanes) GROUP BY ALL"""
 
 
 def stream_counter_free_running(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two runs of a counter that are each cancelled at an arbitrary moment.
 
-    Every lane of ``counter_runs`` takes part, emitting its mean run length per micro-batch. How far
+    Every lane of ``counter_runs`` takes part, emitting its mean run length every 200 ms. How far
     the lanes get differs from call to call, but each one's values have no gap and no repeat.
     """
     space = Workspace(spark, "free-counter")
@@ -252,7 +293,7 @@ def stream_counter_free_running(spark: SparkSession, data_dir: str) -> DataFrame
     runs = read_table(spark, data_dir, "counter_runs")
     paces = pin(runs.groupBy(F.col("lane_id").alias("lane")).agg(pace))
     for _ in range(2):
-        job = CounterRun(paces, space.output, space.checkpoint)
+        job = CounterRun(paces, space.output, space.checkpoint, free_running=True)
         drills.cancel_under_way(job, after_batches=_BATCHES_PER_COUNTER_RUN)
     return read_output(spark, space.output)
 

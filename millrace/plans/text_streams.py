@@ -13,9 +13,9 @@ from millrace.plans.workspace import Workspace, play
 from millrace.sinks.batches import read_latest_output, read_output
 from millrace.sinks.keyed_table import KeyedTable
 from millrace.sources.tables import read_table
-from millrace.streaming.batch_watermark import count_words_per_window
+from millrace.streaming.batch_watermark import window_words_job
 from millrace.streaming.frequent_words import frequent_words_job
-from millrace.streaming.job import StreamJob, append_job
+from millrace.streaming.job import StreamJob
 from millrace.streaming.latest_totals import word_totals_job
 from millrace.streaming.running_totals import read_held_totals, word_count_job
 
@@ -86,11 +86,11 @@ def stream_windowed_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     space = Workspace(spark, "windowed-words")
 
     def job(lines: DataFrame) -> StreamJob:
-        totals = count_words_per_window(lines, WINDOW_MS, DELAY_MS)
-        return append_job(totals, space.output, space.checkpoint)
+        return window_words_job(lines, WINDOW_MS, DELAY_MS, space.output, space.checkpoint)
 
     play(read_table(spark, data_dir, "line_feed"), job, order=F.unix_micros("received_at"))
-    return spark.read.parquet(space.output)
+    total = F.col("event_count").alias("total")
+    return read_output(spark, space.output).select("window_start_ms", "word", total)
 
 
 STREAM_WINDOWED_WORD_COUNT_SQL = f"""

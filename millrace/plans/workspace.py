@@ -11,8 +11,7 @@ from millrace.operators.events import usable_events
 from millrace.sources.replay import Feed, staged_feed
 from millrace.sources.tables import read_table
 from millrace.storage import scratch_folder
-from millrace.streaming.drills import cancel_when_caught_up
-from millrace.streaming.job import StreamJob
+from millrace.streaming.job import JobChain, StreamJob
 
 
 class Workspace:
@@ -34,7 +33,9 @@ def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def play(
-    table: DataFrame, make_job: Callable[[DataFrame], StreamJob], order: Column | None = None
+    table: DataFrame,
+    make_job: Callable[[DataFrame], StreamJob | JobChain],
+    order: Column | None = None,
 ) -> None:
     """Stream all of ``table`` through a job, by ``order`` or else by ``seq``.
 
@@ -44,11 +45,11 @@ def play(
     with staged_feed(table, F.col("seq") if order is None else order) as feed:
         job = make_job(feed.stream)
         feed.deliver()
-        cancel_when_caught_up(job)
+        job.catch_up()
         play_rest(feed, job)
 
 
-def play_rest(feed: Feed, job: StreamJob) -> None:
+def play_rest(feed: Feed, job: StreamJob | JobChain) -> None:
     """Run the job once for each remaining delivery, and finish it with the last."""
     feed.deliver()
     while feed.has_more:

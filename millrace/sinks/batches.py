@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from millrace.sinks.text import as_lines, write_lines
+from millrace.sinks.text import as_lines, printed_form, write_lines
 from millrace.storage import Files
 
 _PREFIX = "batch="
+# Readers of a folder of lines skip a name that starts with an underscore.
+SET_ASIDE = "_set_aside"
 
 
 def write_once(rows: DataFrame, target: str) -> DataFrame:
@@ -24,8 +27,16 @@ def append_rows(rows: DataFrame, folder: str, number: int) -> DataFrame:
 
 
 def append_lines(records: DataFrame, folder: str, number: int) -> None:
-    write = partial(write_lines, as_lines(records))
+    """Append ``records`` as ``(a,b)`` lines, or bare if they have one field.
+
+    A record with an LF cannot be one line; it goes to the Parquet output ``<folder>/_set_aside``.
+    """
+    broken, seen = printed_form(records).contains("\n"), Observation()
+    whole = records.observe(seen, F.count_if(broken).alias("broken")).where(~broken)
+    write = partial(write_lines, as_lines(whole))
     Files(records.sparkSession, folder).publish(f"{folder}/{_PREFIX}{number}", write)
+    if seen.get.get("broken"):
+        append_rows(records.where(broken), f"{folder}/{SET_ASIDE}", number)
 
 
 def read_output(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,7 +44,11 @@ def read_output(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(folder).drop("batch")
 
 
+def latest_batch(spark: SparkSession, folder: str) -> int:
+    """The number of the newest batch that emitted to ``folder``, or -1."""
+    return Files(spark, folder).last_number(folder, _PREFIX)
+
+
 def read_latest_output(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that a job's newest batch emitted to ``folder``."""
-    number = Files(spark, folder).last_number(folder, _PREFIX)
-    return spark.read.parquet(f"{folder}/{_PREFIX}{number}")
+    return spark.read.parquet(f"{folder}/{_PREFIX}{latest_batch(spark, folder)}")

@@ -51,22 +51,14 @@ class KeyedTable:
         """Make ``rows`` the whole table."""
         self._write(rows, self._snapshots, version, F.lit(False))
 
-    def read(self, version: int | None = None, only: DataFrame | None = None) -> DataFrame:
-        """The table as it stood after ``version``, by default the newest.
-
-        ``only`` limits it to some non-null keys before the merge, which Spark would not do itself.
-        """
-        parts = self._parts(self.next_version() - 1 if version is None else version)
-        return self._merge(parts, only)
+    def read(self, version: int | None = None) -> DataFrame:
+        """The table as it stood after ``version``, by default the newest."""
+        return self._merge(self._parts(self.next_version() - 1 if version is None else version))
 
     def changed_rows(self, version: int) -> DataFrame:
         """The rows that one upsert inserted or replaced."""
         return self._merge([f"{self._changes}/{version}"])
 
-    def stored_rows(self, version: int) -> int:
-        """An upper bound on the size of that version, which costs only the Parquet footers."""
-        return self._scan(self._parts(version)).count()
-
     def prune(self, oldest: int) -> None:
         """Remove what this object wrote, where only versions before ``oldest`` need it."""
         base = self._base(oldest)
@@ -90,15 +82,10 @@ class KeyedTable:
         snapshot = [f"{self._snapshots}/{base}"] if base >= 0 else []
         return snapshot + [f"{self._changes}/{n}" for n in later]
 
-    def _scan(self, parts: list[str]) -> DataFrame:
+    def _merge(self, parts: list[str]) -> DataFrame:
         if not parts:
             raise FileNotFoundError(f"nothing has been stored in {self.folder}")
-        return self._spark.read.load(parts, "parquet", self._written_schema)
-
-    def _merge(self, parts: list[str], only: DataFrame | None = None) -> DataFrame:
-        rows = self._scan(parts)
-        if only is not None:
-            rows = rows.join(only, self.keys, "left_semi")
+        rows = self._spark.read.load(parts, "parquet", self._written_schema)
         if len(parts) > 1:
             values = [name for name in rows.columns if name not in self.keys]
             newest = [F.max_by(name, _VERSION).alias(name) for name in values]

@@ -13,9 +13,13 @@ _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _ROW_IN_TASK = 2**33 - 1
 
 
+def printed_form(records: DataFrame) -> Column:
+    return format_record(*(records[name] for name in records.columns))
+
+
 def as_lines(records: DataFrame) -> DataFrame:
     """Each record in its printed form, as the single column ``line``."""
-    return records.select(_printed(records).alias("line"))
+    return records.select(printed_form(records).alias("line"))
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:
@@ -36,7 +40,7 @@ def write_records(records: DataFrame, folder: str, set_aside: str) -> None:
 
     A record with a CR or LF in it cannot be one line; it goes to the Parquet table ``set_aside``.
     """
-    broken = has_line_break(_printed(records))
+    broken = has_line_break(printed_form(records))
     write_lines(as_lines(records.where(~broken)), folder)
     records.where(broken).write.parquet(set_aside)
 
@@ -45,7 +49,3 @@ def write_texts(texts: DataFrame, column: str, folder: str) -> None:
     """Pack whole texts into a few large files that hold exactly the texts' lines."""
     text = F.col(column)
     write_lines(texts.where(text != "").select(without_ending(text, "\n").alias("line")), folder)
-
-
-def _printed(records: DataFrame) -> Column:
-    return format_record(*(records[name] for name in records.columns))

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from millrace.functions.text import without_ending
+from millrace.storage import Files
 
 # The order in which the pieces of text files arrived.
 FILE_ORDER = ("received_at", "file_path", "file_block_start")
@@ -46,6 +47,12 @@ def follow_records(
     return _follow(spark, batch_bytes).schema(schema).format(file_format).load(folder)
 
 
+def follow_output(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+    """The rows that another job emits to ``folder``, even before its first start."""
+    Files(spark, folder).make_folder(folder)
+    return spark.readStream.schema(schema).parquet(folder, recursiveFileLookup=True)
+
+
 def _follow(spark: SparkSession, batch_bytes: int | None) -> DataStreamReader:
     # By default Spark would silently skip a file that is a week older than the newest one.
     reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")

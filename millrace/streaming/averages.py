@@ -1,8 +1,8 @@
-"""The count-window average on a stream."""
+"""The count-window average on a stream. Only keys with an unfinished group keep state."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from millrace.arguments import require_at_least
 from millrace.operators.averages import (
@@ -12,11 +12,12 @@ from millrace.operators.averages import (
     unfinished_groups,
 )
 from millrace.operators.buffering import LANES, THRESHOLD, assign_lanes
-from millrace.sources.tables import SCHEMAS
 from millrace.streaming.buffering import buffer_batch
 from millrace.streaming.job import BatchwiseJob
 from millrace.streaming.micro_batch import MicroBatch
-from millrace.streaming.state_table import StateTable
+from millrace.streaming.stateful import stateful_job
+
+_HELD_GROUP = "held_count bigint, held_sum bigint"
 
 
 def average_job(
@@ -25,20 +26,26 @@ def average_job(
     checkpoint: str,
     size: int = GROUP_SIZE,
     saved: DataFrame | None = None,
+    key: str = "key_id",
+    value: str = "amount",
 ) -> BatchwiseJob:
     """Emit the integer mean of every ``size`` readings of a key.
 
     Results go to ``<output>/table`` as rows and to ``<output>/lines`` as ``(key,average)`` lines.
-    A new job starts from the ``saved`` groups, as ``read_held_groups`` returns them.
+    A new job starts from the ``saved`` groups, as ``stateful.read_state`` returns them: the key,
+    ``held_count`` and ``held_sum``. That is also the way to go on under another ``size``.
     """
     require_at_least(1, size=size)
-    state = _held_groups(readings.sparkSession, checkpoint)
 
-    def step(batch: MicroBatch) -> None:
-        stored = batch.emit(_average_batch(batch, state, size, saved), f"{output}/table")
-        batch.emit_lines(stored.select("key_id", "average"), f"{output}/lines")
+    def step(batch: MicroBatch, rows: DataFrame, held: DataFrame) -> DataFrame:
+        groups = batch.cache(group_readings(rows, size, held, key, value, batch.tallies["rows"]))
+        averages = finished_averages(groups, key).drop("group_no")
+        batch.meanwhile(batch.emit, averages, f"{output}/table")
+        batch.meanwhile(batch.emit_lines, averages.select(key, "average"), f"{output}/lines")
+        return unfinished_groups(groups, key)
 
-    return BatchwiseJob(readings, checkpoint, step, outputs=[output])
+    options = {"outputs": [output], "settings": {"size": size}, "saved": saved}
+    return stateful_job(readings, key, _HELD_GROUP, step, checkpoint, **options)
 
 
 def buffered_average_job(
@@ -51,30 +58,13 @@ def buffered_average_job(
 ) -> BatchwiseJob:
     """Feed the averages into the buffering sink, laned by key, under one checkpoint."""
     require_at_least(1, size=size, lanes=lanes, threshold=threshold)
-    state = _held_groups(readings.sparkSession, checkpoint)
-
-    def step(batch: MicroBatch) -> None:
-        averages = assign_lanes(_average_batch(batch, state, size), "key_id", lanes)
-        batch.emit(buffer_batch(batch, averages, lanes, threshold), output)
-
-    settings = {"lanes": lanes, "threshold": threshold}
-    return BatchwiseJob(readings, checkpoint, step, outputs=[output], settings=settings)
-
-
-def read_held_groups(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """``key_id``, ``held_count`` and ``held_sum`` of the keys that a stopped job still waits on."""
-    return _held_groups(spark, checkpoint).read()
-
-
-def _held_groups(spark: SparkSession, checkpoint: str) -> StateTable:
-    return StateTable(spark, checkpoint, "held_groups", "key_id")
 
+    def step(batch: MicroBatch, rows: DataFrame, held: DataFrame) -> DataFrame:
+        groups = batch.cache(group_readings(rows, size, held, row_count=batch.tallies["rows"]))
+        averages = assign_lanes(finished_averages(groups).drop("group_no"), "key_id", lanes)
+        batch.meanwhile(batch.emit, buffer_batch(batch, averages, lanes, threshold), output)
+        return unfinished_groups(groups)
 
-def _average_batch(
-    batch: MicroBatch, state: StateTable, size: int, saved: DataFrame | None = None
-) -> DataFrame:
-    """The averages that a batch completes. Only keys with an unfinished group keep state."""
-    held = state.load(batch, batch.rows, SCHEMAS["saved_averages"], saved)
-    groups = batch.cache(group_readings(batch.rows, size, held.rows))
-    state.save(batch, held, unfinished_groups(groups))
-    return finished_averages(groups).drop("group_no")
+    settings = {"size": size, "lanes": lanes, "threshold": threshold}
+    options = {"outputs": [output], "settings": settings, "every_batch": True}
+    return stateful_job(readings, "key_id", _HELD_GROUP, step, checkpoint, **options)

@@ -1,8 +1,9 @@
-"""Window counts under Spark's own watermark, which advances only between micro-batches.
+"""Window counts under a watermark that advances only between micro-batches.
 
 On input that arrives in event-time order they are exact. Otherwise every on-time event counts, and
 a straggler counts too unless an earlier micro-batch has closed its window. In exchange the input
-is read once and the state store drops fired windows by itself.
+is read once and needs no ``seq``. The watermark is carried as a 64-bit number, since Spark's own
+holds neither times before the epoch nor those of a clock that counts nanoseconds.
 """
 
 from __future__ import annotations
@@ -12,46 +13,74 @@ from pyspark.sql import functions as F
 
 from millrace.arguments import require_at_least
 from millrace.functions.event_time import window_number
-from millrace.functions.text import Tokenizer, normalized_words
-from millrace.operators.windows import WINDOW, event_count, with_bounds
+from millrace.functions.integers import LONG_MIN
+from millrace.functions.text import Tokenizer, normalized_words, tokenizer_name
+from millrace.operators.aggregate import complete_rows
+from millrace.operators.windows import WINDOW, with_bounds
+from millrace.streaming.event_windows import CLOCK, OPEN_WINDOWS, Clock
+from millrace.streaming.job import BatchwiseJob
+from millrace.streaming.micro_batch import MicroBatch
 
-# Spark's watermark starts at the epoch and would drop all windows before it. The clock that it
-# follows is therefore set forward by 10,000 years, and held within the range of a timestamp.
-_CLOCK_SHIFT_MS = 3_652_425 * 86_400_000
-_CLOCK_LIMIT_MS = 8 * 10**15
 
+def window_counts_job(
+    events: DataFrame,
+    key: str,
+    size_ms: int,
+    delay_ms: int,
+    output: str,
+    checkpoint: str,
+    time: str = "ts_ms",
+    **settings: str,
+) -> BatchwiseJob:
+    """Append each fired window's bounds, ``key`` and ``event_count`` to ``output``.
 
-def count_windows(events: DataFrame, key: str, size_ms: int, delay_ms: int) -> DataFrame:
-    """A stream of each fired window's bounds, ``key`` and ``event_count``, by ``ts_ms``."""
-    return _count(_with_clock(events, size_ms, delay_ms), key, size_ms)
-
-
-def count_words_per_window(
-    lines: DataFrame, size_ms: int, delay_ms: int, tokenizer: Tokenizer = normalized_words
-) -> DataFrame:
-    """A stream of ``window_start_ms``, ``word`` and ``total``, by the lines' ``received_at``.
-
-    The watermark is taken before tokenizing, so a line without words advances time as well.
+    An event without a time is ignored. One without a key advances time but is not reported.
     """
-    timed = _with_clock(lines.withColumn("ts_ms", F.unix_millis("received_at")), size_ms, delay_ms)
-    words = timed.withColumn("word", F.explode(tokenizer(F.col("line"))))
-    return _count(words, "word", size_ms).select(
-        "window_start_ms", "word", F.col("event_count").alias("total")
-    )
-
-
-def _with_clock(events: DataFrame, size_ms: int, delay_ms: int) -> DataFrame:
     require_at_least(1, size_ms=size_ms)
     require_at_least(0, delay_ms=delay_ms)
-    shift = _CLOCK_SHIFT_MS + -_CLOCK_SHIFT_MS % size_ms
-    held = F.greatest(F.least("ts_ms", F.lit(_CLOCK_LIMIT_MS)), F.lit(-shift))
-    return events.withColumn("_clock", F.timestamp_millis(held + shift)).withWatermark(
-        "_clock", f"{delay_ms} milliseconds"
+    window = F.col(WINDOW)
+    stream = complete_rows(events, time).select(
+        window_number(F.col(time), size_ms).alias(WINDOW),
+        key,
+        F.lit(1).cast("long").alias("event_count"),
+        F.col(time).alias("_newest"),
     )
 
+    def step(batch: MicroBatch) -> None:
+        clock = before = Clock(**batch.carried_value(CLOCK, {}))
+        windows = batch.cache(
+            batch.rows.where(~before.has_closed(window))
+            .unionByName(batch.carried(OPEN_WINDOWS, stream.schema))
+            .groupBy(WINDOW, key)
+            .agg(F.sum("event_count").alias("event_count"), F.max("_newest").alias("_newest"))
+        )
+        # The window of the newest event is always open, so this never moves back.
+        newest = windows.agg(F.max("_newest")).first()[0]
+        if newest is not None and (reached := (newest - delay_ms) // size_ms - 1) >= LONG_MIN:
+            clock = Clock(reached, reached)
+        batch.carry_value(CLOCK, clock._asdict())
+        batch.meanwhile(batch.carry, OPEN_WINDOWS, windows.where(~clock.has_closed(window)))
+        if batch.is_first or clock != before:
+            fired = complete_rows(windows.where(clock.has_closed(window)), key)
+            batch.emit(with_bounds(fired.drop("_newest"), size_ms), output)
+
+    settings |= {"size_ms": size_ms, "delay_ms": delay_ms, "key": key, "time": time}
+    return BatchwiseJob(stream, checkpoint, step, outputs=[output], settings=settings)
+
 
-def _count(timed: DataFrame, key: str, size_ms: int) -> DataFrame:
-    expiry = F.window("_clock", f"{size_ms} milliseconds")
-    number = window_number(F.col("ts_ms"), size_ms).alias(WINDOW)
-    counts = timed.groupBy(expiry, number, key).agg(event_count())
-    return with_bounds(counts.drop("window"), size_ms)
+def window_words_job(
+    lines: DataFrame,
+    size_ms: int,
+    delay_ms: int,
+    output: str,
+    checkpoint: str,
+    tokenizer: Tokenizer = normalized_words,
+) -> BatchwiseJob:
+    """Count each ``word`` per window of ``received_at``. A line without words advances time too."""
+    words = lines.select(
+        F.unix_millis("received_at").alias("ts_ms"),
+        F.explode_outer(tokenizer(F.col("line"))).alias("word"),
+    )
+    return window_counts_job(
+        words, "word", size_ms, delay_ms, output, checkpoint, tokenizer=tokenizer_name(tokenizer)
+    )

@@ -43,7 +43,9 @@ def buffered_sink_job(
         batch.emit(buffer_batch(batch, laned, lanes, threshold, saved), output)
 
     settings = {"lanes": lanes, "threshold": threshold}
-    return BatchwiseJob(records, checkpoint, step, outputs=[output], settings=settings)
+    return BatchwiseJob(
+        records, checkpoint, step, outputs=[output], settings=settings, order=F.col("seq")
+    )
 
 
 def buffer_batch(
@@ -62,10 +64,11 @@ def buffer_batch(
             batch.carried(_HELD_RECORDS, held_schema),
             batch.carried(_LANE_LENGTHS, "lane int, length bigint"),
         )
-    after = enqueue(records, before)
+    after = enqueue(records, before, row_count=batch.tallies["rows"])
     lengths = batch.carry(_LANE_LENGTHS, after.lengths)
     queued = batch.cache(release(Queues(after.records, lengths), lanes, threshold))
-    batch.carry(_HELD_RECORDS, queued.where(~F.col("is_released")).drop("is_released", "flush_no"))
+    held = queued.where(~F.col("is_released")).drop("is_released", "flush_no")
+    batch.meanwhile(batch.carry, _HELD_RECORDS, held)
     return queued.where("is_released").select(*records.columns, "place", "flush_no")
 
 

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.storage import Files
 
+# The number of the batch that a stored archive makes, ahead of a stream's own.
+BACKFILL = -1
+
 
 class Checkpoint:
     """Nothing that reads a checkpoint changes it, so a stopped job can be inspected and resumed."""
@@ -18,15 +21,23 @@ class Checkpoint:
         self._spark = spark
         self._settings_file = f"{folder}/carried/settings.json"
         self._end_marker = f"{folder}/carried/finished.json"
+        self._backfill_marker = f"{folder}/carried/backfilled.json"
 
     @property
     def is_new(self) -> bool:
-        return self.files.last_number(f"{self.folder}/offsets") < 0
+        return self.files.last_number(f"{self.folder}/offsets") < 0 and not self.is_backfilled
+
+    @property
+    def is_backfilled(self) -> bool:
+        return self.files.exists(self._backfill_marker)
 
     @property
     def is_finished(self) -> bool:
         return self.files.exists(self._end_marker)
 
+    def mark_backfilled(self) -> None:
+        self.files.publish_json(self._backfill_marker, BACKFILL)
+
     def mark_finished(self) -> int:
         """Record that the input is complete, and return the number of the closing batch."""
         number = self._last_commit() + 1

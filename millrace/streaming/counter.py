@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import logging
+import math
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +19,7 @@ from millrace.streaming.micro_batch import MicroBatch
 log = logging.getLogger(__name__)
 
 _OFFSETS = "lane_offsets"
+_BEAT = "beat"
 _POLL_SECONDS = 0.05
 
 
@@ -29,27 +33,49 @@ def even_paces(spark: SparkSession, lanes: int, pace: int) -> DataFrame:
 class CounterRun(BatchwiseJob):
     """The counter's next run, which appends ``lane``, ``counter_value`` and ``run_no`` rows.
 
-    In each micro-batch a ``lane`` of ``paces`` emits its next ``pace`` values, but in the whole run
-    no more than ``values_per_lane``. Lanes and paces may differ from the last run's: a new lane
-    starts at 0, and one that is left out keeps its offset.
+    In each micro-batch a ``lane`` of ``paces`` emits its next ``pace`` values or, if the lanes are
+    ``free_running``, that many for every 200 ms since its last batch. It stops after
+    ``values_per_lane`` in this run, and below its ``length`` if ``paces`` has that column. The
+    folder ``printed``, if given, gets the values too, as bare numbers.
+
+    Lanes and paces may differ from the last run's: a new lane starts at 0, and one that is left
+    out keeps its offset.
     """
 
     def __init__(
-        self, paces: DataFrame, output: str, checkpoint: str, values_per_lane: int | None = None
+        self,
+        paces: DataFrame,
+        output: str,
+        checkpoint: str,
+        values_per_lane: int | None = None,
+        printed: str | None = None,
+        free_running: bool = False,
     ) -> None:
         if values_per_lane is not None:
             require_at_least(0, values_per_lane=values_per_lane)
         spark = paces.sparkSession
         beats = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-        super().__init__(beats, checkpoint, self._count_on, outputs=[output])
-        self._paces = paces
+        outputs = [output] if printed is None else [output, printed]
+        super().__init__(beats, checkpoint, self._count_on, outputs=outputs)
+        if "length" not in paces.columns:
+            paces = paces.withColumn("length", F.lit(None).cast("long"))
+        self._paces = paces.select("lane", F.col("pace").cast("long"), "length")
+        self._offsets_schema = (
+            f"lane {paces.schema['lane'].dataType.simpleString()}, "
+            "next_value bigint, pace bigint, run_end bigint, run_no int"
+        )
         self._output = output
+        self._printed = printed
         self._values_per_lane = values_per_lane
+        self._free_running = free_running
         self._run_no = _report_restored_offsets(spark, checkpoint) + 1
+        self._run_id = uuid.uuid4().hex
+        self._last_beat: float | None = None
+        self._strides_left = math.inf
         self._final_batch: int | None = None
 
     def run(self, interval_ms: int = INTERVAL_MS) -> None:
-        """Count until every lane has emitted ``values_per_lane``, if given, and then cancel."""
+        """Count until every lane has stopped, if they ever do, and then cancel."""
         query = self.start(interval_ms)
         try:
             while not query.awaitTermination(_POLL_SECONDS):
@@ -60,32 +86,41 @@ class CounterRun(BatchwiseJob):
             query.stop()
 
     def _count_on(self, batch: MicroBatch) -> None:
-        # Values come from the saved stretches, so a batch that a later run repeats stays the same.
-        stretches = batch.carry(_OFFSETS, self._next_stretches(batch))
+        """The beat is saved first, so a batch that a later run repeats stays the same."""
+        now, opens, stride = time.monotonic(), self._last_beat is None, 1
+        if self._free_running and not opens:
+            stride = (now - self._last_beat) * 1000 / INTERVAL_MS
+        beat = batch.carry_value(_BEAT, {"run": self._run_id, "opens": opens, "stride": stride})
+
+        offsets = batch.carried(_OFFSETS, self._offsets_schema)
+        if beat["opens"]:
+            stretches = batch.carry(_OFFSETS, _advanced(self._with_paces(offsets), 1))
+        else:
+            stretches = _advanced(offsets, beat["stride"])
+            batch.meanwhile(batch.carry, _OFFSETS, stretches)
         values = expand_stretches(stretches).select("lane", "counter_value", "run_no")
-        batch.emit(values, self._output)
-        if self._values_per_lane is not None and self._final_batch is None:
-            unfinished = F.col("has_more") | (F.col("run_no") != self._run_no)
-            if stretches.where(unfinished).isEmpty():
+        batch.meanwhile(batch.emit, values, self._output)
+        if self._printed is not None:
+            batch.meanwhile(batch.emit_lines, values.select("counter_value"), self._printed)
+
+        if beat["run"] == self._run_id and self._final_batch is None:
+            self._last_beat = now
+            self._strides_left = _strides_left(stretches) if opens else self._strides_left - stride
+            if self._strides_left <= 0:
                 self._final_batch = batch.number
 
-    def _next_stretches(self, batch: MicroBatch) -> DataFrame:
-        lane_type = self._paces.schema["lane"].dataType.simpleString()
-        schema = f"lane {lane_type}, next_value bigint, run_no int, run_start bigint"
-        first, pace = F.zeroifnull("next_value"), F.zeroifnull("pace")
-        run_start = F.when(F.col("run_no") == self._run_no, F.col("run_start")).otherwise(first)
-        run_end = run_start + F.lit(self._values_per_lane).cast("long")
-        following = F.greatest(first, F.least(first + pace, run_end))
+    def _with_paces(self, offsets: DataFrame) -> DataFrame:
+        start = F.zeroifnull("next_value")
+        run_end = F.least(start + F.lit(self._values_per_lane).cast("long"), "length")
         return (
-            batch.carried(_OFFSETS, schema)
+            offsets.select("lane", "next_value")
             .join(self._paces, "lane", "full")
             .select(
                 "lane",
-                first.alias("first_value"),
-                following.alias("next_value"),
+                start.alias("next_value"),
+                F.zeroifnull("pace").alias("pace"),
+                run_end.alias("run_end"),
                 F.lit(self._run_no).alias("run_no"),
-                run_start.alias("run_start"),
-                ((pace > 0) & F.coalesce(following < run_end, F.lit(True))).alias("has_more"),
             )
         )
 
@@ -95,6 +130,17 @@ def read_offsets(spark: SparkSession, checkpoint: str) -> DataFrame:
     return Checkpoint(spark, checkpoint).read_carried(_OFFSETS).select("lane", "next_value")
 
 
+def _advanced(offsets: DataFrame, stride: float) -> DataFrame:
+    first = F.col("next_value")
+    following = F.greatest(first, F.least(first + F.ceil(F.col("pace") * stride), "run_end"))
+    return offsets.withColumns({"first_value": first, "next_value": following})
+
+
+def _strides_left(offsets: DataFrame) -> float:
+    left = F.coalesce((F.col("run_end") - F.col("next_value")) / F.col("pace"), F.lit(math.inf))
+    return offsets.where(F.col("pace") > 0).agg(F.max(left)).first()[0] or 0
+
+
 def _report_restored_offsets(spark: SparkSession, checkpoint: str) -> int:
     """Log where the lanes go on, and return the number of the last run, 0 if there was none."""
     try:

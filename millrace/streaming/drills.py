@@ -13,15 +13,6 @@ from millrace.sinks.keyed_table import KeyedTable
 from millrace.streaming.job import INTERVAL_MS, StreamJob
 
 
-def cancel_when_caught_up(job: StreamJob) -> None:
-    """Run the job live, and cancel it once it has processed the input that is there."""
-    query = job.start(interval_ms=0)
-    try:
-        query.processAllAvailable()
-    finally:
-        query.stop()
-
-
 def cancel_under_way(job: StreamJob, after_batches: int) -> None:
     """Run an endless job for some batches, then cancel it at an arbitrary moment."""
     interval = INTERVAL_MS / 1000
@@ -45,6 +36,8 @@ def crash_after_upsert(
     except StreamingQueryException:
         if not crashing.has_crashed:
             raise
+    else:
+        raise RuntimeError("the drill found no batch to crash in")
 
 
 class _CrashingTable(KeyedTable):

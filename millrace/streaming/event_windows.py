@@ -7,34 +7,45 @@ carried over: how far the watermark has come, and the aggregates of the windows
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import time
+from collections.abc import Mapping, Sequence
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions import folds
-from millrace.functions.integers import LONG_MAX
+from millrace.functions.integers import LONG_MAX, LONG_MIN
 from millrace.operators import firing
+from millrace.operators.aggregate import complete_rows
+from millrace.operators.partitioning import Lookup
 from millrace.operators.watermarks import WatermarkPolicy
-from millrace.operators.windows import WINDOW, with_bounds
+from millrace.operators.windows import KEYS, WINDOW, with_bounds
 from millrace.streaming.checkpoint import Checkpoint
 from millrace.streaming.micro_batch import MicroBatch
 
-_OPEN_WINDOWS = "open_windows"
-_CLOCK = "clock"
+OPEN_WINDOWS = "open_windows"
+CLOCK = "clock"
+_INPUT_CLOCKS = "input_clocks"
+_INPUT = "_input"
+
+# How long after a tick's end a live job still waits for lines that were read within it.
+IDLE_GRACE_MS = 1_000
 
 
 class Clock(NamedTuple):
     """How far the watermark has come, in window numbers; ``None`` means not anywhere yet.
 
     Under ticks the last tick seen may go on in the next micro-batch. Until it is over, the windows
-    that its offers reach, those up to ``offered_through``, stay open.
+    that its offers reach, those up to ``offered_through``, stay open. A live job waits for that
+    until ``due_ms`` by its own clock. Once ``overdue``, the next batch without events ends the tick.
     """
 
     closed_through: int | None = None
     offered_through: int | None = None
     open_tick: int | None = None
+    due_ms: int | None = None
+    overdue: bool = False
 
     def has_closed(self, window: Column) -> Column:
         return _at_most(window, self.closed_through)
@@ -52,13 +63,19 @@ class Advance(NamedTuple):
     fired: DataFrame
     late: DataFrame
     clock: Clock
+    has_moved: bool
 
 
 class EventWindows:
-    """Tumbling windows over (``seq``, ``event_key``, ``ts_ms``) events.
+    """Tumbling windows per ``keys``, over events with a ``seq`` and the policy's time column.
 
     ``measures`` are the aggregates per window and key, by default ``event_count``. With ``flush``
-    the end of the input fires all remaining windows.
+    the end of the input fires all remaining windows. With ``fire_seq`` a column of that name tells
+    which event fired a window.
+
+    A tick normally ends with the first event of a later one, so that stored arrival times give the
+    same result at any speed. For live input set ``idle_grace_ms``: a tick then also ends once this
+    machine's clock is that far past it and no further event has come.
     """
 
     def __init__(
@@ -66,76 +83,173 @@ class EventWindows:
         size_ms: int,
         policy: WatermarkPolicy,
         measures: Mapping[str, folds.Fold] | None = None,
+        *,
+        keys: Sequence[str] = KEYS,
         flush: bool = False,
+        fire_seq: bool = False,
+        idle_grace_ms: int | None = None,
     ) -> None:
+        if fire_seq and policy.tick_ms is not None:
+            raise ValueError("under ticks no single event fires a window")
         self.size_ms = size_ms
+        self.policy = policy
+        self.measures = measures or {"event_count": folds.count()}
+        self.keys = list(keys)
         self.flush = flush
-        self._tick_ms = policy.tick_ms
+        self._fire_seq = fire_seq
+        self._idle_grace_ms = idle_grace_ms
         self._stamps = firing.stamps(size_ms, policy)
-        self._measures = measures or {"event_count": folds.count()}
 
     @property
     def settings(self) -> dict[str, Any]:
-        return {"size_ms": self.size_ms, "tick_ms": self._tick_ms, "measures": list(self._measures)}
+        own = {"size_ms": self.size_ms, "keys": self.keys, "measures": list(self.measures)}
+        return own | self.policy.settings
 
     @property
     def fires_at_end(self) -> bool:
         """Whether the end of the input can fire windows. It also ends the last tick."""
-        return self.flush or self._tick_ms is not None
+        return self.flush or self.policy.tick_ms is not None
+
+    @property
+    def fires_when_idle(self) -> bool:
+        return None not in (self.policy.tick_ms, self._idle_grace_ms)
+
+    def usable(self, events: DataFrame) -> DataFrame:
+        """The events that have a time and the first key. In further keys null is a value."""
+        return complete_rows(events, self.policy.time, *self.keys[:1])
 
     def advance(self, batch: MicroBatch, events: DataFrame) -> Advance:
         """Take in a batch's events, and carry the clock and the open windows over."""
-        before = Clock(**batch.carried_value(_CLOCK, {}))
+        before, window = Clock(**batch.carried_value(CLOCK, {})), F.col(WINDOW)
         stamped = events.withColumns(self._stamps).withColumn(
-            firing.FIRED_EARLIER, F.least(firing.FIRED_EARLIER, before.fired_at(F.col(WINDOW)))
+            firing.FIRED_EARLIER, F.least(firing.FIRED_EARLIER, before.fired_at(window))
         )
-        marks = batch.cache(firing.window_marks(stamped))
-        mark_count, clock = self._read_clock(marks, before, input_ended=batch.is_last)
-        replayed = firing.with_firings(stamped, firing.firing_table(marks, mark_count))
-
-        values = [measure.value.alias(name) for name, measure in self._measures.items()]
-        on_time = replayed.where(~F.col(firing.IS_LATE)).select(WINDOW, "event_key", *values)
-        schema = self._reduce(on_time).schema.toNullable()
-        still_open = batch.carried(_OPEN_WINDOWS, schema)
-        windows = batch.cache(self._reduce(on_time.unionByName(still_open)).to(schema))
+        values = [measure.value.alias(name) for name, measure in self.measures.items()]
+        schema = self._reduce(stamped.select(WINDOW, *self.keys, *values)).schema.toNullable()
+        still_open = batch.carried(OPEN_WINDOWS, schema)
 
-        fires = clock.has_closed(F.col(WINDOW))
-        batch.carry(_OPEN_WINDOWS, windows.where(~fires))
-        batch.carry_value(_CLOCK, clock._asdict())
-        late = replayed.where(firing.IS_LATE).select(*events.columns, WINDOW)
-        return Advance(windows.where(fires), late, clock)
+        if batch.is_last:
+            reached = LONG_MAX if self.flush else before.offered_through
+            clock, windows, late = Clock(reached, reached), still_open, stamped
+            if self._fire_seq:
+                windows = windows.withColumn(firing.FIRE_AT, F.lit(None).cast("long"))
+        else:
+            marked = stamped
+            if self._fire_seq:
+                marked = stamped.unionByName(still_open.select(WINDOW), allowMissingColumns=True)
+            firings, clock = self._find_firings(batch, marked, before)
+            replayed = firing.with_firings(stamped, firings)
+            late = replayed.where(firing.IS_LATE)
+            on_time = replayed.where(~F.col(firing.IS_LATE)).select(WINDOW, *self.keys, *values)
+            windows = batch.cache(self._reduce(on_time.unionByName(still_open)).to(schema))
+            if self._fire_seq:
+                windows = firings.join_to(windows, spread_by=schema.names[1])
+
+        clock = Clock(**batch.carry_value(CLOCK, clock._asdict()))
+        fires = clock.has_closed(window)
+        batch.meanwhile(batch.carry, OPEN_WINDOWS, windows.where(~fires).select(*schema.names))
+        return Advance(
+            windows.where(fires).withColumnRenamed(firing.FIRE_AT, "fire_seq"),
+            late.select(*events.columns, WINDOW),
+            clock,
+            has_moved=clock.closed_through != before.closed_through,
+        )
 
     def _reduce(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(WINDOW, "event_key").agg(
-            *(fold.aggregate(F.col(name)).alias(name) for name, fold in self._measures.items())
+        return rows.groupBy(WINDOW, *self.keys).agg(
+            *(fold.aggregate(F.col(name)).alias(name) for name, fold in self.measures.items())
         )
 
-    def _read_clock(self, marks: DataFrame, before: Clock, input_ended: bool) -> tuple[int, Clock]:
-        """The number of marks, and the clock after the events that they stand for."""
-        if input_ended:
-            reached = LONG_MAX if self.flush else before.offered_through
-            return 0, Clock(reached, reached)
-
+    def _find_firings(
+        self, batch: MicroBatch, stamped: DataFrame, before: Clock
+    ) -> tuple[Lookup, Clock]:
+        """The firing table of a batch's stamped events, and the clock after them."""
+        marks = batch.cache(firing.window_marks(stamped))
         first_closed = F.col(firing.FIRST_CLOSED)
-        mark_count, offered, last_position = marks.agg(
+        mark_count, offered, offered_at, last_position = marks.agg(
             F.count("*"),
-            F.max(F.when(first_closed.isNotNull(), F.col(WINDOW))),
+            _highest_offered(),
+            F.max_by(first_closed, F.when(first_closed.isNotNull(), F.col(WINDOW))),
             F.max(firing.LAST_SEEN),
         ).first()
-        offered = _highest(offered, before.offered_through)
-        if self._tick_ms is None:
-            return mark_count, Clock(offered, offered)
+        firings = firing.firing_table(marks, mark_count)
+        reach = _highest(offered, before.offered_through)
+        if self.policy.tick_ms is None:
+            return firings, Clock(reach, reach)
 
         open_tick = _highest(last_position, before.open_tick)
-        earlier = before.closed_through if open_tick == before.open_tick else before.offered_through
-        published = marks.where(first_closed < F.lit(open_tick)).agg(F.max(WINDOW)).first()[0]
-        return mark_count, Clock(_highest(earlier, published), offered, open_tick)
+        tick_ended = open_tick != before.open_tick or (before.overdue and last_position is None)
+        closed = before.offered_through if tick_ended else before.closed_through
+        if offered is not None and offered_at == open_tick:
+            offered = marks.where(first_closed < open_tick).agg(F.max(WINDOW)).first()[0]
+        clock = Clock(_highest(closed, offered), reach, open_tick)
+        return firings, self._with_deadline(clock, before)
+
+    def _with_deadline(self, clock: Clock, before: Clock) -> Clock:
+        if not self.fires_when_idle or clock.closed_through == clock.offered_through:
+            return clock
+        now, tick_ms = time.time_ns() // 1_000_000, self.policy.tick_ms
+        # A tick that is stamped by a clock ahead of this one is waited for no longer than it lasts.
+        due = min(clock.open_tick * tick_ms, now) + tick_ms + self._idle_grace_ms
+        if before.due_ms is not None and before.open_tick == clock.open_tick:
+            due = before.due_ms
+        return clock._replace(due_ms=due, overdue=now >= due)
+
+
+class MergedEventWindows(EventWindows):
+    """Windows over several inputs, each with a watermark of its own, of which the lowest decides.
+
+    ``inputs`` lists the values of ``input_column``; an event with another value fails the job. An
+    input that is silent or has not begun keeps windows open for as long as that lasts.
+    """
+
+    def __init__(
+        self,
+        size_ms: int,
+        policy: WatermarkPolicy,
+        input_column: str,
+        inputs: Sequence[int | str],
+        **options: Any,
+    ) -> None:
+        if policy.tick_ms is not None:
+            raise ValueError("merged inputs need a policy without ticks")
+        super().__init__(size_ms, policy, **options)
+        self._inputs = sorted(set(inputs))
+        place = F.array_position(F.lit([*self._inputs, None]), F.col(input_column))
+        unlisted = F.raise_error(f"{input_column} is none of the inputs {self._inputs}")
+        self._stamps[_INPUT] = F.when(place > 0, place - 1).otherwise(unlisted)
+
+    @property
+    def settings(self) -> dict[str, Any]:
+        return super().settings | {"inputs": self._inputs}
+
+    def _find_firings(
+        self, batch: MicroBatch, stamped: DataFrame, before: Clock
+    ) -> tuple[Lookup, Clock]:
+        """Every input first offers again what it had reached, so that a silent one is heard."""
+        reached = batch.carried_value(_INPUT_CLOCKS, [None] * len(self._inputs))
+        offers = stamped.sparkSession.range(1).select(
+            F.posexplode(F.lit(reached).cast("array<long>")).alias(_INPUT, firing.CLOSES),
+            F.lit(LONG_MIN).alias(WINDOW),
+            F.lit(firing.BEFORE_ALL).alias(firing.POSITION),
+        )
+        # An open window that is listed only to learn when it fires may stand under any input.
+        known = stamped.unionByName(offers, allowMissingColumns=True).fillna({_INPUT: 0})
+        marks = batch.cache(firing.window_marks(known, [_INPUT]))
+        offered = dict(marks.groupBy(_INPUT).agg(_highest_offered()).collect())
+        reached = batch.carry_value(_INPUT_CLOCKS, [*map(offered.get, range(len(self._inputs)))])
+        slowest = None if None in reached else min(reached, default=None)
+        return firing.merged_firing_table(marks, _INPUT, batch.cache), Clock(slowest, slowest)
 
 
 def read_pending_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
     """The windows that a stopped job has not emitted yet, with their aggregates so far."""
     stopped = Checkpoint(spark, checkpoint)
-    return with_bounds(stopped.read_carried(_OPEN_WINDOWS), stopped.read_settings()["size_ms"])
+    return with_bounds(stopped.read_carried(OPEN_WINDOWS), stopped.read_settings()["size_ms"])
+
+
+def _highest_offered() -> Column:
+    return F.max(F.when(F.col(firing.FIRST_CLOSED).isNotNull(), F.col(WINDOW)))
 
 
 def _at_most(window: Column, limit: int | None) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from millrace.storage import Files
-from millrace.streaming.checkpoint import Checkpoint
+from millrace.streaming.checkpoint import BACKFILL, Checkpoint
 from millrace.streaming.micro_batch import MicroBatch, no_rows
 
 # How often a running job takes in new input and saves its progress.
@@ -41,6 +41,14 @@ class StreamJob:
         """Start or resume, process the input that is there, and stop with all state kept."""
         self._launch(availableNow=True).awaitTermination()
 
+    def catch_up(self) -> None:
+        """Run the job live, and cancel it once it finds no more input."""
+        query = self.start(interval_ms=0)
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+
     def finish(self) -> None:
         """Drain the job for the last time: its input is complete."""
         self.drain()
@@ -49,6 +57,28 @@ class StreamJob:
         return self._writer.trigger(**trigger).start()
 
 
+class JobChain:
+    """Jobs of which each follows the output of the one before, run like a single ``StreamJob``."""
+
+    def __init__(self, *jobs: StreamJob) -> None:
+        self._jobs = jobs
+
+    def start(self, interval_ms: int = INTERVAL_MS) -> list[StreamingQuery]:
+        return [job.start(interval_ms) for job in self._jobs]
+
+    def drain(self) -> None:
+        for job in self._jobs:
+            job.drain()
+
+    def catch_up(self) -> None:
+        for job in self._jobs:
+            job.catch_up()
+
+    def finish(self) -> None:
+        for job in self._jobs:
+            job.finish()
+
+
 def append_job(stream: DataFrame, output: str, checkpoint: str) -> StreamJob:
     """Append every row of ``stream`` to the Parquet table ``output`` exactly once."""
     return StreamJob(stream.writeStream.format("parquet").option("path", output), checkpoint)
@@ -61,6 +91,11 @@ class BatchwiseJob(StreamJob):
     ``settings`` are the values that give the carried state its meaning; resuming under different
     ones is refused. With ``closing_step``, ``finish`` runs one more step, without rows and with
     ``is_last`` set, after which the job cannot start again.
+
+    A job with an ``order`` fails before a batch that reaches back behind an earlier one. That check
+    also counts the batch's ``rows`` and those that meet each of the ``tallies``. Rows that are
+    costly to compute again should be ``cached``. A job that ``feeds_itself`` follows a folder that
+    it writes to, and so is drained by catching up.
     """
 
     def __init__(
@@ -73,6 +108,10 @@ class BatchwiseJob(StreamJob):
         settings: Mapping[str, Any] | None = None,
         output_mode: str = "append",
         closing_step: bool = False,
+        order: Column | None = None,
+        tallies: Mapping[str, Column] | None = None,
+        cached: bool = False,
+        feeds_itself: bool = False,
     ) -> None:
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(self._on_batch)
         super().__init__(writer, checkpoint)
@@ -83,12 +122,35 @@ class BatchwiseJob(StreamJob):
         self._outputs = outputs
         self._settings = dict(settings or {})
         self._closing_step = closing_step
+        self._order = order
+        self._tallies = {"rows": F.lit(True), **(tallies or {})}
+        self._cached = cached
+        self._feeds_itself = feeds_itself
+        self._accepts_any_order = False
         self._query: StreamingQuery | None = None
-        self._position: Column | None = None
 
-    def check_order(self, position: Column) -> None:
-        """From now on, fail before a batch that reaches back behind an earlier ``position``."""
-        self._position = position
+    def accept_any_order(self) -> None:
+        """Take records in the order of their batches, even if a later one holds earlier ones."""
+        self._accepts_any_order = True
+
+    def backfill(self, archive: DataFrame) -> None:
+        """Start a new job with a table like its stream as the first batch. A repeat does nothing.
+
+        This suits a job that keeps no state in Spark's state store, which a table would bypass.
+        """
+        if self._checkpoint.is_backfilled:
+            return
+        if not self._checkpoint.is_new:
+            raise RuntimeError(f"the job at {self._checkpoint.folder} has already started")
+        self._checkpoint.hold_to(self._settings)
+        self._run_step(archive, BACKFILL)
+        self._checkpoint.mark_backfilled()
+
+    def drain(self) -> None:
+        if self._feeds_itself:
+            self.catch_up()
+        else:
+            super().drain()
 
     def finish(self) -> None:
         if not self._checkpoint.is_finished:
@@ -127,19 +189,23 @@ class BatchwiseJob(StreamJob):
         checkpoint = self._checkpoint
         checkpoint.files.make_folder(checkpoint.carried_folder(number))
         with MicroBatch(rows, number, checkpoint, is_last) as batch:
-            if self._position is not None:
-                _require_order(batch, self._position)
+            if self._cached:
+                batch.cache(rows)
+            if self._order is not None and not is_last:
+                self._check_and_tally(batch)
             self._step(batch)
         # The previous state must stay, as this batch is repeated unless its commit succeeds.
         checkpoint.files.remove_own_folder(checkpoint.carried_folder(number - 2))
 
-
-def _require_order(batch: MicroBatch, position: Column) -> None:
-    reached = batch.carried_value("reached") if batch.has_carried_value("reached") else None
-    lowest, highest = batch.cache(batch.rows).agg(F.min(position), F.max(position)).first()
-    if None not in (lowest, reached) and lowest < reached:
-        raise ValueError(f"input out of order: position {lowest} comes after {reached}")
-    batch.carry_value("reached", reached if highest is None else highest)
+    def _check_and_tally(self, batch: MicroBatch) -> None:
+        reached = batch.carried_value("reached") if batch.has_carried_value("reached") else None
+        lowest, highest, *counts = batch.rows.agg(
+            F.min(self._order), F.max(self._order), *map(F.count_if, self._tallies.values())
+        ).first()
+        if None not in (lowest, reached) and lowest < reached and not self._accepts_any_order:
+            raise ValueError(f"input out of order: position {lowest} comes after {reached}")
+        batch.carry_value("reached", reached if highest is None else highest)
+        batch.tallies.update(dict(zip(self._tallies, counts)))
 
 
 def _interruption(spark: SparkSession, error: Py4JJavaError) -> Py4JJavaError:

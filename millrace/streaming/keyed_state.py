@@ -1,62 +1,34 @@
-"""A caller's stateful rule on a stream, in two forms that give the same rows.
-
-``keyed_rule_job`` is built for throughput: it splits hot keys and crosses into Python in bulk.
-``apply_rule`` is built for latency, and for micro-batches in which no key has many records.
-"""
+"""A caller's stateful rule on a stream."""
 
 from __future__ import annotations
 
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
 
-from millrace.functions.nulls import required
-from millrace.operators.aggregate import complete_rows
 from millrace.operators.keyed_state import emitted_rows, remaining_states, run_rule
-from millrace.operators.rules import KeyedRule, apply_to_group
+from millrace.operators.rules import KeyedRule
 from millrace.streaming.job import BatchwiseJob
 from millrace.streaming.micro_batch import MicroBatch
-from millrace.streaming.state_table import StateTable
-
-_STATES = "rule_states"
+from millrace.streaming.stateful import stateful_job
 
 
 def keyed_rule_job(
-    records: DataFrame, key: str, rule: KeyedRule, output: str, checkpoint: str
+    records: DataFrame,
+    key: str,
+    rule: KeyedRule,
+    output: str,
+    checkpoint: str,
+    saved: DataFrame | None = None,
 ) -> BatchwiseJob:
-    """Append what ``rule`` emits, with ``seq`` and key, to ``output``; forget cleared keys."""
-    schema = StructType([records.schema[key], *StructType.fromDDL(rule.state_schema)])
-    states = StateTable(records.sparkSession, checkpoint, _STATES, key)
-
-    def step(batch: MicroBatch) -> None:
-        held = states.load(batch, batch.rows, schema)
-        results = batch.cache(run_rule(batch.rows, key, rule, held.rows))
-        batch.emit(emitted_rows(results, key), output)
-        states.save(batch, held, remaining_states(results, key))
-
-    settings = {"state": schema.simpleString()}
-    return BatchwiseJob(records, checkpoint, step, outputs=[output], settings=settings)
-
-
-def read_rule_states(spark: SparkSession, checkpoint: str, key: str) -> DataFrame:
-    """The key and state columns that a stopped ``keyed_rule_job`` holds."""
-    return StateTable(spark, checkpoint, _STATES, key).read()
+    """Append what ``rule`` emits, with ``seq`` and key, to ``output``; forget cleared keys.
 
+    A new job starts from the ``saved`` state, as ``stateful.read_state`` returns it.
+    """
 
-def apply_rule(
-    records: DataFrame, key: str, rule: KeyedRule, max_records_per_key: int = 1_000_000
-) -> DataFrame:
-    """A stream of what ``rule`` emits, for any sink, with the state in Spark's state store.
+    def step(batch: MicroBatch, rows: DataFrame, held: DataFrame) -> DataFrame:
+        results = batch.cache(run_rule(rows, key, rule, held))
+        batch.meanwhile(batch.emit, emitted_rows(results, key), output)
+        return remaining_states(results, key)
 
-    A key's records of one micro-batch are sorted in memory. The job fails, rather than exhaust it,
-    if they exceed ``max_records_per_key``.
-    """
-    outputs = StructType.fromDDL(rule.output_schema)
-    schema = StructType([records.schema["seq"], records.schema[key], *outputs])
-    task = partial(apply_to_group, rule=rule, columns=schema.names, limit=max_records_per_key)
-    usable = complete_rows(records, key, *rule.inputs).withColumn("seq", required("seq"))
-    return usable.groupBy(key).applyInPandasWithState(
-        task, schema, rule.state_schema, "append", GroupStateTimeout.NoTimeout
+    return stateful_job(
+        records, key, rule.state_schema, step, checkpoint, outputs=[output], saved=saved
     )

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.integers import exact_sum
-from millrace.functions.text import Tokenizer, normalized_words
+from millrace.functions.text import Tokenizer, normalized_words, tokenizer_name
 from millrace.operators.aggregate import complete_rows
 from millrace.operators.words import words_of
 from millrace.sinks.keyed_table import KeyedTable
@@ -26,7 +28,7 @@ def word_totals_job(
         .groupBy("word")
         .agg(F.count("*").alias("total"), F.max("seq").alias("last_seq"))
     )
-    return upsert_job(totals, table, checkpoint)
+    return upsert_job(totals, table, checkpoint, tokenizer=tokenizer_name(tokenizer))
 
 
 def record_totals_job(records: DataFrame, table: KeyedTable, checkpoint: str) -> BatchwiseJob:
@@ -43,7 +45,9 @@ def record_totals_job(records: DataFrame, table: KeyedTable, checkpoint: str) ->
     return upsert_job(totals, table, checkpoint)
 
 
-def upsert_job(aggregate: DataFrame, table: KeyedTable, checkpoint: str) -> BatchwiseJob:
+def upsert_job(
+    aggregate: DataFrame, table: KeyedTable, checkpoint: str, **settings: Any
+) -> BatchwiseJob:
     """Upsert the changed rows of a streaming aggregate, each micro-batch as its own version.
 
     The rows are totals and not increments, and a version applies once, so a repeat is harmless.
@@ -53,4 +57,6 @@ def upsert_job(aggregate: DataFrame, table: KeyedTable, checkpoint: str) -> Batc
         table.upsert(batch.rows, version=batch.number)
         table.prune(oldest=batch.number - _READABLE_VERSIONS)
 
-    return BatchwiseJob(aggregate, checkpoint, step, outputs=[table.folder], output_mode="update")
+    return BatchwiseJob(
+        aggregate, checkpoint, step, outputs=[table.folder], settings=settings, output_mode="update"
+    )

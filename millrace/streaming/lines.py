@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from millrace.functions import folds
 from millrace.operators.partitioning import Lookup
 from millrace.operators.scan import running
-from millrace.sources.files import FILE_ORDER, follow_lines
-from millrace.streaming.job import BatchwiseJob, StreamJob, append_job
+from millrace.sources.files import FILE_ORDER, follow_lines, follow_output
+from millrace.sources.tables import SCHEMAS
+from millrace.streaming.job import BatchwiseJob, JobChain, StreamJob, append_job
 from millrace.streaming.micro_batch import MicroBatch
 
 
@@ -22,10 +23,24 @@ def landing_job(
     return append_job(follow_lines(spark, folder, batch_bytes).select("line"), output, checkpoint)
 
 
+def on_text_files(
+    spark: SparkSession,
+    folder: str,
+    checkpoint: str,
+    make_job: Callable[[DataFrame], StreamJob],
+    batch_bytes: int | None = None,
+) -> JobChain:
+    """Run an ordered job on the bare lines under ``folder``, which are numbered as they arrive."""
+    numbered = f"{checkpoint}/numbering/lines"
+    lines = follow_lines(spark, folder, batch_bytes)
+    numbering = numbering_job(lines, numbered, f"{checkpoint}/numbering/checkpoint")
+    return JobChain(numbering, make_job(follow_output(spark, numbered, SCHEMAS["line_feed"])))
+
+
 def numbering_job(
     lines: DataFrame, output: str, checkpoint: str, origin: Sequence[str] = FILE_ORDER
 ) -> BatchwiseJob:
-    """Turn (``received_at``, ``line``) rows into the feed with ``seq`` that ordered jobs need.
+    """Give each ``line`` the ``seq`` that ordered jobs need, and this job's time, ``received_at``.
 
     Lines are numbered from 0 by batch, then by the ``origin`` columns, then as the source yields
     them. The default suits ``follow_lines``; a source with one partition, such as a socket, needs
@@ -48,7 +63,8 @@ def numbering_job(
         first_seq = batch.carried_value("next_seq", 0)
         seq = first_seq + F.col("end") - 1 - (F.col("last_row") - F.col("row"))
         placed = Lookup(ends, piece, piece_count).join_to(rows, spread_by="row")
-        batch.emit(placed.select(seq.alias("seq"), "received_at", "line"), output)
+        now = F.current_timestamp().alias("received_at")
+        batch.emit(placed.select(seq.alias("seq"), now, "line"), output)
         batch.carry_value("next_seq", first_seq + line_count)
 
     return BatchwiseJob(lines, checkpoint, step, outputs=[output])

@@ -1,19 +1,23 @@
 """What a job can do with one micro-batch.
 
-State that is a mergeable aggregate lives in Spark's state store. State that depends on arrival
-order across keys, or that a hot key would funnel through one task, is carried from one micro-batch
-to the next as Parquet tables in the checkpoint folder, so that the table operators can work on it.
+State per key lives in Spark's state store. What is open across keys, such as a watermark with its
+unfired windows or a sink's buffers, is carried from one micro-batch to the next in the checkpoint
+folder, so that the table operators can work on it.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from millrace.sinks.batches import append_lines, append_rows, write_once
-from millrace.streaming.checkpoint import Checkpoint
+from millrace.streaming.checkpoint import BACKFILL, Checkpoint
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -25,26 +29,39 @@ class MicroBatch:
     """The ``rows`` of one micro-batch, with the state before it and the means to write results.
 
     Everything is written whole under the batch's number and never replaced, so a batch that is
-    repeated after a failure starts from the same state and adds nothing twice.
+    repeated after a failure starts from the same state and adds nothing twice. ``tallies`` has the
+    counts that an ordered job takes of the rows.
     """
 
     def __init__(self, rows: DataFrame, number: int, checkpoint: Checkpoint, is_last: bool) -> None:
         self.rows = rows
         self.number = number
-        self.is_first = number == 0
+        self.is_first = number == BACKFILL or (number == 0 and not checkpoint.is_backfilled)
         self.is_last = is_last
+        self.tallies: Counter[str] = Counter()
         self._spark = rows.sparkSession
         self._files = checkpoint.files
         self._before = checkpoint.carried_folder(number - 1)
         self._after = checkpoint.carried_folder(number)
         self._cached: list[DataFrame] = []
+        self._threads = ThreadPoolExecutor()
+        self._under_way: list[Future] = []
 
     def __enter__(self) -> MicroBatch:
         return self
 
-    def __exit__(self, *_: object) -> None:
+    def __exit__(self, failure: type | None, *_: object) -> None:
+        self._threads.shutdown()
         while self._cached:
             self._cached.pop().unpersist()
+        if failure is None:
+            for write in self._under_way:
+                write.result()
+
+    def meanwhile(self, write: Callable[..., Any], *arguments: Any) -> None:
+        """Start a write that the rest of the batch does not read. The batch ends only after it."""
+        in_this_job = inheritable_thread_target(self._spark)(write)
+        self._under_way.append(self._threads.submit(in_this_job, *arguments))
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Cache ``rows`` until the end of this batch."""
@@ -57,7 +74,7 @@ class MicroBatch:
         return append_rows(rows, folder, self.number)
 
     def emit_lines(self, records: DataFrame, folder: str) -> None:
-        """Append ``records`` to a folder of text files as ``(a,b)`` lines."""
+        """Append ``records`` to a folder of text files; see ``append_lines``."""
         append_lines(records, folder, self.number)
 
     def carried(self, name: str, schema: StructType | str) -> DataFrame:
@@ -77,5 +94,7 @@ class MicroBatch:
         """The JSON value that the previous batch carried over; ``initial`` for the first."""
         return initial if self.is_first else self._files.read_json(f"{self._before}/{name}.json")
 
-    def carry_value(self, name: str, value: Any) -> None:
+    def carry_value(self, name: str, value: Any) -> Any:
+        """Carry a JSON value over. Returns it as stored, which a first attempt may have done."""
         self._files.publish_json(f"{self._after}/{name}.json", value)
+        return self._files.read_json(f"{self._after}/{name}.json")

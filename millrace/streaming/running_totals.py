@@ -7,7 +7,8 @@ and each record's total is found by counting back from its key's total at the en
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from millrace.functions import folds
 from millrace.functions.integers import narrow, widen
 from millrace.functions.nulls import required
-from millrace.functions.text import Tokenizer, normalized_words
+from millrace.functions.text import Tokenizer, normalized_words, tokenizer_name
 from millrace.operators.aggregate import complete_rows
 from millrace.operators.scan import running
 from millrace.operators.words import tokenize
@@ -25,17 +26,24 @@ from millrace.streaming.micro_batch import MicroBatch
 
 
 def running_sum_job(
-    pairs: DataFrame, output: str, checkpoint: str, key: str = "key_id", value: str = "amount"
+    pairs: DataFrame,
+    output: str,
+    checkpoint: str,
+    key: str = "key_id",
+    value: str = "amount",
+    order: str = "seq",
+    keep: Sequence[str] = (),
 ) -> BatchwiseJob:
-    """Append ``seq``, key and exact ``running_total`` for each pair without nulls to ``output``."""
+    """Append order, key, ``keep`` columns and exact ``running_total`` of each pair without nulls."""
 
     def step(batch: MicroBatch) -> None:
-        totals = _count_back(batch, key, ["seq"])
-        batch.emit(totals.select("seq", key, narrow(F.col("total")).alias("running_total")), output)
+        total = narrow(F.col("total")).alias("running_total")
+        batch.emit(_count_back(batch, key, [order]).select(order, key, *keep, total), output)
 
     weight = widen(F.col(value)).alias("weight")
-    stream = _with_closing_totals(complete_rows(pairs, key, value).select("seq", key, weight), key)
-    return BatchwiseJob(stream, checkpoint, step, outputs=[output], output_mode="update")
+    records = complete_rows(pairs, key, value).select(order, key, *keep, weight)
+    stream = _with_closing_totals(records, key, order)
+    return _job(stream, order, step, output, checkpoint, key=key, value=value)
 
 
 def word_count_job(
@@ -47,7 +55,8 @@ def word_count_job(
 ) -> BatchwiseJob:
     """Emit a word's ``running_count`` at each occurrence in a stream of (``seq``, ``line``).
 
-    Results go to ``<output>/table`` as rows and to ``<output>/lines`` as ``(word,count)`` lines.
+    Results go to ``<output>/table`` as rows and to ``<output>/lines`` as ``(word,count)`` lines;
+    those of a word with an LF are set aside there instead.
     ``opening_totals`` is a Parquet table of (``word``, ``total``) to count on from. It is a second
     source of the same query, so the checkpoint sees to it that it is read only once.
     """
@@ -61,8 +70,8 @@ def word_count_job(
     opening = None
     if opening_totals is not None:
         opening = follow_records(lines.sparkSession, opening_totals, "word string, total bigint")
-    stream = _with_closing_totals(tokenize(lines, tokenizer), "word", opening)
-    return BatchwiseJob(stream, checkpoint, step, outputs=[output], output_mode="update")
+    stream = _with_closing_totals(tokenize(lines, tokenizer), "word", "seq", opening)
+    return _job(stream, "seq", step, output, checkpoint, tokenizer=tokenizer_name(tokenizer))
 
 
 def read_held_totals(spark: SparkSession, checkpoint: str) -> DataFrame:
@@ -72,26 +81,47 @@ def read_held_totals(spark: SparkSession, checkpoint: str) -> DataFrame:
     return state.select(key, narrow(F.col(total)).alias("total"))
 
 
+def _job(
+    stream: DataFrame,
+    order: str,
+    step: Callable[[MicroBatch], None],
+    output: str,
+    checkpoint: str,
+    **settings: Any,
+) -> BatchwiseJob:
+    return BatchwiseJob(
+        stream,
+        checkpoint,
+        step,
+        outputs=[output],
+        settings=settings,
+        output_mode="update",
+        order=F.col(order),
+        cached=True,
+    )
+
+
 def _with_closing_totals(
-    records: DataFrame, key: str, opening: DataFrame | None = None
+    records: DataFrame, key: str, order: str, opening: DataFrame | None = None
 ) -> DataFrame:
     """The records with their ``weight`` negated, and one row per changed key with its new total."""
     additions = records.select(key, F.col("weight").alias("total"))
     if opening is not None:
         additions = additions.unionByName(opening)
     closing = additions.groupBy(key).agg(F.sum("total").alias("weight"))
-    negated = records.withColumns({"seq": required("seq"), "weight": -F.col("weight")})
+    negated = records.withColumns({order: required(order), "weight": -F.col("weight")})
     return negated.unionByName(closing, allowMissingColumns=True)
 
 
 def _count_back(batch: MicroBatch, key: str, order: Sequence[str]) -> DataFrame:
     """The batch's records with ``total``. Having no order values, the closing totals come first."""
     totals = running(
-        batch.cache(batch.rows),
+        batch.rows,
         {"total": folds.total(F.col("weight"))},
         order=order,
         keys=[key],
         descending=True,
         exclusive=True,
+        row_count=batch.tallies["rows"],
     )
     return totals.where(F.col(order[0]).isNotNull())

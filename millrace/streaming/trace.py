@@ -31,7 +31,8 @@ def trace_job(
         batch.emit(traced.where("_is_new").drop("_is_new"), output)
         batch.carry(_LEADERS, _leaders(known.drop("_is_new"), policy))
 
-    return BatchwiseJob(usable_events(events), checkpoint, step, outputs=[output])
+    options = {"outputs": [output], "settings": policy.settings, "order": policy.position}
+    return BatchwiseJob(usable_events(events), checkpoint, step, **options)
 
 
 def _leaders(events: DataFrame, policy: WatermarkPolicy) -> DataFrame:

@@ -2,24 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.arguments import require_at_least
-from millrace.functions import folds
 from millrace.functions.event_time import window_start
 from millrace.functions.integers import floor_div
 from millrace.operators.aggregate import top_per_group
-from millrace.operators.events import OK, bad_lines, good_events, parse_event_lines, usable_events
-from millrace.operators.scan import running
+from millrace.operators.events import OK, bad_lines, good_events, parse_event_lines
 from millrace.operators.windows import WINDOW, start_column, with_bounds
-from millrace.streaming.event_windows import EventWindows
-from millrace.streaming.job import BatchwiseJob
+from millrace.sources.files import follow_output
+from millrace.streaming.event_windows import Advance, EventWindows
+from millrace.streaming.feedback import Feedback
+from millrace.streaming.job import BatchwiseJob, JobChain
 from millrace.streaming.micro_batch import MicroBatch
-from millrace.streaming.state_table import StateTable
+from millrace.streaming.running_totals import running_sum_job
+
+_WAKE_UP = "_wake_up"
 
 
 def line_windows_job(
@@ -29,21 +31,26 @@ def line_windows_job(
     quarantine: str,
     checkpoint: str,
     strict: bool = False,
+    printed: str | None = None,
 ) -> BatchwiseJob:
     """Parse raw event lines and append the fired windows to ``output``.
 
     Bad lines go to ``quarantine`` with their ``seq`` and reason or, with ``strict``, fail the job.
+    The folder ``printed``, if given, gets the fired windows too, as ``(key,count)`` lines.
     """
 
-    def step(batch: MicroBatch) -> None:
-        parsed = batch.cache(batch.rows)
-        batch.emit(bad_lines(parsed), quarantine)
-        _emit_fired(batch, windows, windows.advance(batch, good_events(parsed)).fired, output)
+    def step(batch: MicroBatch, parsed: DataFrame) -> Advance:
+        if batch.is_first or batch.tallies["bad"]:
+            batch.meanwhile(batch.emit, bad_lines(parsed), quarantine)
+        advance = windows.advance(batch, good_events(parsed))
+        _emit_fired(batch, windows, advance, output, printed)
+        return advance
 
     # Only bad lines need their text any longer, which keeps the cache small.
-    kept_text = F.when(F.col("status") != OK, F.col("line"))
-    stream = parse_event_lines(lines, strict).withColumn("line", kept_text)
-    return _job(stream, windows, step, [output, quarantine], checkpoint)
+    is_bad = F.col("status") != OK
+    stream = parse_event_lines(lines, strict).withColumn("line", F.when(is_bad, F.col("line")))
+    outputs = [output, quarantine, printed]
+    return _job(stream, windows, step, outputs, checkpoint, tallies={"bad": is_bad}, cached=True)
 
 
 def event_windows_job(
@@ -52,20 +59,28 @@ def event_windows_job(
     output: str,
     checkpoint: str,
     late_output: str | None = None,
+    printed: str | None = None,
+    archive: DataFrame | None = None,
 ) -> BatchwiseJob:
     """Append the fired windows of typed events to ``output``, and late events to ``late_output``.
 
-    If the windows flush, a ``flushed`` column tells which ones the end of the input fired.
+    If the windows flush, a ``flushed`` column tells which ones the end of the input fired. A new
+    job first counts the stored events of ``archive``, as batch -1 of its output, and the stream
+    goes on from their watermark and open windows. The archive is not read again after that.
     """
 
-    def step(batch: MicroBatch) -> None:
-        fired, late, _ = windows.advance(batch, batch.rows)
-        _emit_fired(batch, windows, fired, output)
+    def step(batch: MicroBatch, rows: DataFrame) -> Advance:
+        advance = windows.advance(batch, rows)
         if late_output is not None:
-            batch.emit(late.select(*events.columns, start_column(windows.size_ms)), late_output)
+            late = advance.late.select(*events.columns, start_column(windows.size_ms))
+            batch.meanwhile(batch.emit, late, late_output)
+        _emit_fired(batch, windows, advance, output, printed)
+        return advance
 
-    outputs = [output] if late_output is None else [output, late_output]
-    return _job(usable_events(events), windows, step, outputs, checkpoint)
+    job = _job(windows.usable(events), windows, step, [output, late_output, printed], checkpoint)
+    if archive is not None:
+        job.backfill(windows.usable(archive))
+    return job
 
 
 def rollup_job(
@@ -79,60 +94,55 @@ def rollup_job(
     """Append fired windows to one folder and their roll-up to longer periods to another.
 
     A period is emitted once its last window has fired, even if that one is empty. Its rows have
-    ``period_start_ms``, ``event_key``, ``event_count`` and the key's ``peak_count`` in one window.
+    ``period_start_ms``, the keys, ``event_count`` and the key's ``peak_count`` in one window.
     """
     require_at_least(1, windows_per_period=windows_per_period)
-    period = F.col("period")
+    period, keys = F.col("period"), windows.keys
     start = window_start(period, windows.size_ms * windows_per_period).alias("period_start_ms")
     last_window = period * windows_per_period + (windows_per_period - 1)
 
-    def step(batch: MicroBatch) -> None:
-        fired, _, clock = windows.advance(batch, batch.rows)
-        _emit_fired(batch, windows, fired, window_output)
+    def step(batch: MicroBatch, rows: DataFrame) -> Advance:
+        advance = windows.advance(batch, rows)
+        _emit_fired(batch, windows, advance, window_output)
 
-        parts = fired.select(
+        parts = advance.fired.select(
             floor_div(F.col(WINDOW), windows_per_period).alias("period"),
-            "event_key",
+            *keys,
             "event_count",
             F.col("event_count").alias("peak_count"),
         )
         periods = batch.cache(
             parts.unionByName(batch.carried("open_periods", parts.schema))
-            .groupBy(period, "event_key")
+            .groupBy(period, *keys)
             .agg(F.sum("event_count").alias("event_count"), F.max("peak_count").alias("peak_count"))
         )
-        over = clock.has_closed(last_window)
-        batch.carry("open_periods", periods.where(~over))
-        complete = periods.where(over).select(start, "event_key", "event_count", "peak_count")
-        batch.emit(complete, period_output)
+        over = advance.clock.has_closed(last_window)
+        batch.meanwhile(batch.carry, "open_periods", periods.where(~over))
+        if batch.is_first or advance.has_moved:
+            complete = periods.where(over).select(start, *keys, "event_count", "peak_count")
+            batch.emit(complete, period_output)
+        return advance
 
-    stream, outputs = usable_events(events), [window_output, period_output]
-    return _job(stream, windows, step, outputs, checkpoint, rollup=windows_per_period)
+    stream, outputs = windows.usable(events), [window_output, period_output]
+    return _job(stream, windows, step, outputs, checkpoint, {"rollup": windows_per_period})
 
 
 def window_totals_job(
     events: DataFrame, windows: EventWindows, output: str, checkpoint: str
-) -> BatchwiseJob:
-    """Append each fired window's counts with the key's ``running_total`` in event time."""
-    start = start_column(windows.size_ms)
-    state = StateTable(events.sparkSession, checkpoint, "totals", "event_key")
-
-    def step(batch: MicroBatch) -> None:
-        fired = windows.advance(batch, batch.rows).fired
-        earlier = state.load(batch, fired, "event_key string, event_count bigint")
-        # With no window number, a key's earlier total sorts before its newly fired windows.
-        counts = fired.unionByName(earlier.rows, allowMissingColumns=True)
-        totals = running(
-            counts,
-            {"running_total": folds.total(F.col("event_count"))},
-            order=[WINDOW],
-            keys=["event_key"],
-        ).where(F.col(WINDOW).isNotNull())
-        batch.emit(totals.select(start, "event_key", "event_count", "running_total"), output)
-        closing = counts.groupBy("event_key").agg(F.sum("event_count").alias("event_count"))
-        state.save(batch, earlier, closing)
-
-    return _job(usable_events(events), windows, step, [output], checkpoint)
+) -> JobChain:
+    """Append each fired window's counts with the key's ``running_total`` in event time.
+
+    Windows fire in ascending order, so the running sum job can follow them as its input.
+    """
+    (key,) = windows.keys
+    fired = f"{checkpoint}/fired"
+    schema = f"window_start_ms bigint, {events.select(key).schema.toDDL()}, event_count bigint"
+    counts = follow_output(events.sparkSession, fired, schema)
+    columns = {"key": key, "value": "event_count", "order": "window_start_ms"}
+    return JobChain(
+        event_windows_job(events, windows, fired, f"{checkpoint}/windows"),
+        running_sum_job(counts, output, f"{checkpoint}/totals", keep=["event_count"], **columns),
+    )
 
 
 def top_keys_job(
@@ -140,17 +150,31 @@ def top_keys_job(
 ) -> BatchwiseJob:
     """Append the busiest keys of each fired window. Ties go to the key lower by code points."""
     require_at_least(1, places=places)
-    start = start_column(windows.size_ms)
+    start, ranking = start_column(windows.size_ms), [F.desc("event_count"), *windows.keys]
 
-    def step(batch: MicroBatch) -> None:
-        fired = windows.advance(batch, batch.rows).fired
-        ranked = top_per_group(fired, [WINDOW], [F.desc("event_count"), F.asc("event_key")], places)
-        batch.emit(ranked.select(start, "place", "event_key", "event_count"), output)
+    def step(batch: MicroBatch, rows: DataFrame) -> Advance:
+        advance = windows.advance(batch, rows)
+        if batch.is_first or advance.has_moved:
+            ranked = top_per_group(advance.fired, [WINDOW], ranking, places)
+            batch.emit(ranked.select(start, "place", *windows.keys, "event_count"), output)
+        return advance
 
-    return _job(usable_events(events), windows, step, [output], checkpoint)
+    return _job(windows.usable(events), windows, step, [output], checkpoint)
 
 
-def _emit_fired(batch: MicroBatch, windows: EventWindows, fired: DataFrame, output: str) -> None:
+def _emit_fired(
+    batch: MicroBatch,
+    windows: EventWindows,
+    advance: Advance,
+    output: str,
+    printed: str | None = None,
+) -> None:
+    """After the first batch, which gives the output its schema, only one that fires writes."""
+    if not (batch.is_first or advance.has_moved):
+        return
+    fired = advance.fired
+    if printed is not None:
+        batch.meanwhile(batch.emit_lines, fired.select(*windows.keys, *windows.measures), printed)
     if windows.flush:
         fired = fired.withColumn("flushed", F.lit(batch.is_last))
     batch.emit(with_bounds(fired, windows.size_ms), output)
@@ -159,16 +183,33 @@ def _emit_fired(batch: MicroBatch, windows: EventWindows, fired: DataFrame, outp
 def _job(
     stream: DataFrame,
     windows: EventWindows,
-    step: Callable[[MicroBatch], None],
-    outputs: Sequence[str],
+    step: Callable[[MicroBatch, DataFrame], Advance],
+    outputs: Sequence[str | None],
     checkpoint: str,
-    **settings: Any,
+    settings: Mapping[str, Any] | None = None,
+    **options: Any,
 ) -> BatchwiseJob:
+    """While a tick waits for its end, each batch starts another by feeding back a wake-up row."""
+    spark = stream.sparkSession
+    wake_ups = Feedback(spark, checkpoint, f"{_WAKE_UP} bigint")
+    if windows.fires_when_idle:
+        stream = stream.unionByName(wake_ups.follow(), allowMissingColumns=True)
+
+    def run(batch: MicroBatch) -> None:
+        rows = batch.rows
+        if windows.fires_when_idle:
+            rows = rows.where(F.col(_WAKE_UP).isNull()).drop(_WAKE_UP)
+        if step(batch, rows).clock.due_ms is not None:
+            wake_ups.send(spark.range(1, numPartitions=1).toDF(_WAKE_UP), batch.number)
+
     return BatchwiseJob(
         stream,
         checkpoint,
-        step,
-        outputs=outputs,
-        settings=windows.settings | settings,
+        run,
+        outputs=[folder for folder in outputs if folder is not None],
+        settings=windows.settings | dict(settings or {}),
         closing_step=windows.fires_at_end,
+        order=F.col("seq") if windows.fires_when_idle else windows.policy.position,
+        feeds_itself=windows.fires_when_idle,
+        **options,
     )

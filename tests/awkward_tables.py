@@ -125,3 +125,12 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
     for rows in tables.values():
         random.shuffle(rows)
     return tables
+
+
+def with_nanosecond_clock(tables: Mapping[str, list[tuple]]) -> dict[str, list[tuple]]:
+    """The tables with a sender whose clock counts nanoseconds, beyond what a double holds."""
+    events = []
+    for number, row in enumerate(sorted(tables["timed_events"], key=lambda row: row[0])):
+        nanoseconds = 1_700_000_000_000_000_001 + number * 1_000_000_007
+        events.append((*row[:5], nanoseconds, row[6]) if row[3] == 2 else row)
+    return {**tables, "timed_events": events}

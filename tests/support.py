@@ -6,16 +6,20 @@ from collections import Counter
 from collections.abc import Iterable
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from millrace.sources.files import follow_records
 from millrace.sources.tables import SCHEMAS
+from millrace.streaming.feedback import Feedback
 from millrace.streaming.job import StreamJob
 
 EVENTS = "seq bigint, ts_ms bigint, event_key string"
@@ -59,6 +63,19 @@ def forget_last_commit(checkpoint: str) -> None:
     (commits / f".{last}.crc").unlink(missing_ok=True)
 
 
+def crash_before_commit(job: StreamJob) -> None:
+    """Let a job that keeps state per key do all of a batch's writes, and then fail."""
+    send = Feedback.send
+
+    def send_and_fail(*arguments):
+        send(*arguments)
+        raise RuntimeError("planned failure")
+
+    with patch.object(Feedback, "send", send_and_fail):
+        with pytest.raises(StreamingQueryException, match="planned failure"):
+            job.drain()
+
+
 class Inbox:
     """A folder that ``stream`` follows."""
 

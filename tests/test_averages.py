@@ -9,10 +9,12 @@ from hypothesis import strategies as st
 from millrace.operators.averages import count_window_average
 from millrace.operators.keyed_state import keyed_flat_map
 from millrace.operators.rules import mean_of_every
+from millrace.session import STATE_SHARDS
 from millrace.sinks.batches import read_output
 from millrace.sources.tables import SCHEMAS
-from millrace.streaming.averages import average_job, read_held_groups
-from tests.support import Inbox, bag, forget_last_commit, numbered, table, text_lines
+from millrace.streaming.averages import average_job
+from millrace.streaming.stateful import read_state
+from tests.support import Inbox, bag, crash_before_commit, numbered, table, text_lines
 
 READINGS = SCHEMAS["readings"]
 
@@ -52,15 +54,15 @@ def test_half_full_groups_survive_a_crash(spark, tmp_path, output, checkpoint):
     inbox = Inbox(spark, tmp_path, READINGS)
     job = average_job(inbox.stream, output, checkpoint)
     inbox.feed(job, numbered([(1, 3), (1, 5), (1, 7), (2, 1), (2, 1)]))
-    assert bag(read_held_groups(spark, checkpoint)) == bag([(1, 1, 7)])
+    assert bag(read_state(spark, checkpoint)) == bag([(1, 1, 7)])
 
-    inbox.feed(job, numbered([(1, 4), (3, 2)], first=10))
-    forget_last_commit(checkpoint)
-    assert bag(read_held_groups(spark, checkpoint)) == bag([(1, 1, 7)])
+    inbox.add(numbered([(1, 4), (3, 2)], first=10))
+    crash_before_commit(job)
+    assert bag(read_state(spark, checkpoint)) == bag([(1, 1, 7)])
 
     average_job(inbox.stream, output, checkpoint).drain()
     assert text_lines(f"{output}/lines") == ["(1,4)", "(1,5)", "(2,1)"]
-    assert bag(read_held_groups(spark, checkpoint)) == bag([(3, 1, 2)])
+    assert bag(read_state(spark, checkpoint)) == bag([(3, 1, 2)])
 
 
 def test_saved_groups_are_loaded_once_and_never_emit_alone(spark, tmp_path, output, checkpoint):
@@ -69,21 +71,40 @@ def test_saved_groups_are_loaded_once_and_never_emit_alone(spark, tmp_path, outp
     for rows in ([(0, 1, 10)], [(1, 1, 5)]):
         inbox.feed(average_job(inbox.stream, output, checkpoint, saved=saved), rows)
     assert bag(read_output(spark, f"{output}/table")) == bag([(0, 1, 4, 10)])
-    assert bag(read_held_groups(spark, checkpoint)) == bag([(1, 1, 5), (2, 4, 8), (3, 0, 0)])
-
-
-def test_a_small_batch_rewrites_only_its_own_keys(any_session, tmp_path, output, checkpoint):
-    keys = 70_000
-    saved = any_session.range(keys).selectExpr("id AS key_id", "1L AS held_count", "id AS held_sum")
-    inbox = Inbox(any_session, tmp_path, READINGS)
+    assert bag(read_state(spark, checkpoint)) == bag([(1, 1, 5), (2, 4, 8), (3, 0, 0)])
+
+
+def test_a_tiny_batch_touches_only_its_own_share_of_a_large_state(
+    spark, tmp_path, output, checkpoint
+):
+    session, keys = spark.newSession(), 70_000
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    session.conf.set(provider, spark.conf.get(provider))
+    session.conf.set(STATE_SHARDS, 100)
+    saved = session.range(keys).selectExpr("id AS key_id", "1L AS held_count", "id AS held_sum")
+    inbox = Inbox(session, tmp_path, READINGS)
     job = average_job(inbox.stream, output, checkpoint, saved=saved)
-    inbox.feed(job, [], numbered([(10, 0), (20, 0), (20, 7), (-1, 5)]), [(9, 10, 3), (10, -1, 1)])
-    forget_last_commit(checkpoint)
-    job.drain()
+    inbox.feed(job, numbered([(10, 0), (20, 0), (20, 7), (-1, 5)]))
+
+    inbox.add([(9, 10, 3), (10, -1, 1)])
+    query = job.start()
+    query.processAllAvailable()
+    query.stop()
+    stores = [step.stateOperators[0] for step in query.recentProgress if step.numInputRows]
+    assert [store.numRowsTotal for store in stores] == [300, 300]
+    assert [store.numRowsUpdated for store in stores] == [0, 2]
+    assert all(store.customMetrics["rocksdbGetCount"] <= 4 for store in stores)
 
     assert text_lines(f"{output}/lines") == ["(-1,3)", "(10,5)", "(20,10)"]
-    held = read_held_groups(any_session, checkpoint)
+    held = read_state(session, checkpoint)
     assert held.count() == keys
     assert bag(held.exceptAll(saved)) == bag([(10, 1, 3), (20, 1, 7)])
-    written = any_session.read.parquet(f"{checkpoint}/keyed/held_groups/changes/*")
-    assert sorted(row.key_id for row in written.collect()) == [-1, -1, 10, 10, 20]
+
+
+def test_the_caller_names_the_key_and_the_value(spark, tmp_path, output, checkpoint):
+    rows, schema = numbered([("x", 1), ("y", 5), ("x", 4)]), "seq bigint, meter string, watts int"
+    columns = {"key": "meter", "value": "watts"}
+    assert bag(count_window_average(table(spark, rows, schema), **columns)) == bag([("x", 0, 2, 2)])
+    inbox = Inbox(spark, tmp_path, schema)
+    inbox.feed(average_job(inbox.stream, output, checkpoint, **columns), rows)
+    assert text_lines(f"{output}/lines") == ["(x,2)"]

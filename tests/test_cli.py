@@ -144,6 +144,38 @@ def test_stream_windows_on_plain_text(spark, shell):
     assert bag(read_output(spark, shell["bad"])) == bag([(6, "bad_timestamp", "noise")])
 
 
+PRINT_WINDOWS = f"stream-windows {STREAM} --quarantine {{bad}} --format text --printed {{printed}}"
+
+
+@pytest.mark.parametrize("policy", ["bounded", "periodic"])
+def test_a_due_window_is_printed_while_the_input_stays_open(shell, policy):
+    command = f"{PRINT_WINDOWS} --policy {policy} --idle-grace-ms 50"
+    lines = "10000 a,11000 a,15000 a,16000 b,20000 b,14000 b,22999 a,23000 a"
+    shell.put_text("one.txt", lines.replace(",", "\n"))
+    shell(command)
+    assert text_lines(shell["printed"]) == ["(a,3)", "(b,2)"]
+
+    shell.put_text("two.txt", "12000 late\n33000 c")
+    shell(command)
+    assert text_lines(shell["printed"]) == ["(a,2)", "(a,3)", "(b,1)", "(b,2)"]
+
+
+def test_only_markers_get_windows_printed(shell):
+    shell.put_text("one.txt", "10000 a\n19999 b\n20000 a\n25000 b\n30000 b\n31000 b\n39999 c")
+    shell(f"{PRINT_WINDOWS} --policy punctuated")
+    assert text_lines(shell["printed"]) == ["(a,1)", "(a,1)", "(b,1)", "(b,1)"]
+    shell.put_text("two.txt", "40000 a")
+    shell(f"{PRINT_WINDOWS} --policy punctuated")
+    assert text_lines(shell["printed"])[4:] == ["(b,2)", "(c,1)"]
+
+
+def test_numbered_lines_are_a_feed_for_ordered_jobs(shell):
+    shell.put_text("one.txt", "b a\na")
+    shell(f"stream-numbered-lines {STREAM}")
+    shell("stream-word-count --input {out} --output {counts} --checkpoint {c2}")
+    assert text_lines(shell["counts/lines"]) == ["(a,1)", "(a,2)", "(b,1)"]
+
+
 def test_keyed_streams_on_csv(spark, shell):
     shell.put_text("readings.csv", "1,7,3\n2,7,5\n3,7,8\n4,7,1\n")
     shell(f"stream-average {STREAM} --format csv --group-size 3")
@@ -182,7 +214,8 @@ def test_stream_buffered_sink(spark, shell):
 
 def test_stream_counter(spark, shell):
     for _ in range(2):
-        shell("stream-counter --output {out} --checkpoint {checkpoint} --lanes 2 --values 1")
+        shell("stream-counter --output {out} --checkpoint {c} --printed {t} --lanes 2 --values 1")
+    assert text_lines(shell["t"]) == ["0", "0", "1", "1"]
     assert bag(read_output(spark, shell["out"])) == bag(
         [(0, 0, 1), (1, 0, 1), (0, 1, 2), (1, 1, 2)]
     )

@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import logging
+from itertools import pairwise
+from pathlib import Path
+from statistics import median
 
+import pytest
 from pyspark.sql import functions as F
 
 from millrace.plans.state_streams import stream_counter_free_running
@@ -11,6 +15,7 @@ from millrace.sinks.batches import read_output
 from millrace.sources.counter import counter_values
 from millrace.sources.tables import SCHEMAS, read_table
 from millrace.streaming.counter import CounterRun, even_paces, read_offsets
+from millrace.streaming.drills import cancel_under_way
 from tests.support import bag, forget_last_commit, table
 
 
@@ -70,3 +75,18 @@ def test_lanes_cancelled_at_any_moment_have_no_gap_or_repeat(spark, data_root):
         assert lane["values"] == lane.distinct == lane.highest + 1
         assert lane.resumed_at == lane.in_first_run > 0
     assert not spark.streams.active
+
+
+def test_free_running_lanes_stride_by_the_time_between_saves(
+    spark, output, checkpoint, record_property
+):
+    job = CounterRun(even_paces(spark, lanes=1, pace=200), output, checkpoint, free_running=True)
+    cancel_under_way(job, after_batches=12)
+    saved_at = [Path(checkpoint, "commits", str(batch)).stat().st_mtime for batch in range(2, 12)]
+    interval_ms = median(1000 * (later - earlier) for earlier, later in pairwise(saved_at))
+    record_property("save_interval_ms", interval_ms)
+    assert 150 < interval_ms < 1_000
+
+    strides = [size for _, size in spark.read.parquet(output).groupBy("batch").count().collect()]
+    assert len(set(strides)) > 1
+    assert median(strides) == pytest.approx(interval_ms, rel=0.5)

@@ -15,15 +15,15 @@ from millrace.plans import event_streams, event_time, text, text_streams, waterm
 from millrace.plans.sql_parts import FILE_LINES, NORMALIZED, PARSED_LINES, windowed
 from millrace.sinks.batches import read_latest_output
 from millrace.streaming.frequent_words import frequent_words_job
-from tests.awkward_tables import awkward_tables, write_tables
+from tests.awkward_tables import awkward_tables, with_nanosecond_clock, write_tables
 from tests.models import run_windows
 from tests.support import Inbox, arrow_rows, at, bag, run_sql, table
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
-def data_dir(request, data_root, tmp_path_factory) -> Path:
+def data_dir(request, tmp_path_factory) -> Path:
     if request.param == "sample":
-        return data_root / "sf0.01"
+        return request.getfixturevalue("data_root") / "sf0.01"
     tables = awkward_tables() if request.param == "awkward" else {}
     return write_tables(tmp_path_factory.mktemp("data"), tables)
 
@@ -146,6 +146,18 @@ def test_learned_allowances_hold_on_later_events(spark, data_dir):
         assert 0.85 <= sum(row.covered_count for row in result) / (len(lags) - half) <= 0.95
 
 
+@pytest.mark.parametrize(
+    "check",
+    [
+        test_disorder_quantiles,
+        test_batch_watermark_counts_lie_between_on_time_and_all,
+        test_learned_allowances_hold_on_later_events,
+    ],
+)
+def test_the_bounds_hold_with_a_nanosecond_clock(spark, tmp_path, check):
+    check(spark, write_tables(tmp_path, with_nanosecond_clock(awkward_tables())))
+
+
 def test_an_unseen_sender_gets_the_fallback_whatever_its_own_lags(any_session):
     rows = [(n * 2**14, at(1_000), 1, 1_000 - n) for n in range(1, 31)]
     rows += [(2**40 + n, at(1_000), 2, -(10**6)) for n in range(29)]

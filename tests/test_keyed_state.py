@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from random import Random
 
+import numpy as np
+import pyarrow as pa
 import pytest
-from pyspark.errors import StreamingQueryException
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from millrace.functions.integers import LONG_MAX
 from millrace.operators.keyed_state import emitted_rows, keyed_flat_map, remaining_states, run_rule
@@ -13,10 +16,10 @@ from millrace.operators.rules import KeyedRule, emit_at_limit
 from millrace.session import BLOCK_ROWS
 from millrace.sinks.batches import read_output
 from millrace.sources.tables import SCHEMAS
-from millrace.streaming.job import append_job
-from millrace.streaming.keyed_state import apply_rule, keyed_rule_job, read_rule_states
+from millrace.streaming.keyed_state import keyed_rule_job
+from millrace.streaming.stateful import read_state
 from tests import models
-from tests.support import Inbox, bag, forget_last_commit, numbered, table
+from tests.support import Inbox, at, bag, crash_before_commit, forget_last_commit, numbered, table
 
 READINGS = SCHEMAS["readings"]
 
@@ -31,6 +34,26 @@ def checksum_rule() -> KeyedRule:
     return KeyedRule(step, ["amount"], (17,), "checksum bigint", "checksum bigint, note string")
 
 
+def balance_rule() -> KeyedRule:
+    """A rule that refuses an overdraft, which most stretches show if they start from nothing."""
+
+    def step(state, amount):
+        if state[0] + amount < 0:
+            raise ValueError("overdraft")
+        return (state[0] + amount,), [(state[0] + amount,)]
+
+    return KeyedRule(step, ["amount"], (0,), "balance bigint", "balance bigint")
+
+
+@pytest.fixture(scope="module")
+def split(spark):
+    """A session that cuts a key every hundred records, and hands them to Python in odd batches."""
+    session = spark.newSession()
+    session.conf.set(BLOCK_ROWS, 100)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 37)
+    return session
+
+
 def skewed_readings(count: int) -> list[tuple]:
     pick = Random(1).choice
     amounts = [*range(-9, 10), None, 2**53 + 1]
@@ -38,14 +61,11 @@ def skewed_readings(count: int) -> list[tuple]:
 
 
 @pytest.mark.parametrize(("rule", "settles"), [(emit_at_limit(12), True), (checksum_rule(), False)])
-def test_hot_keys_give_the_result_of_one_record_at_a_time(spark, caplog, rule, settles):
-    session = spark.newSession()
-    session.conf.set(BLOCK_ROWS, 100)
-    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 37)
+def test_hot_keys_give_the_result_of_one_record_at_a_time(split, caplog, rule, settles):
     rows = skewed_readings(3_000)
     emitted, states = models.run_rule(rows, rule)
 
-    results = run_rule(table(session, rows, READINGS), "key_id", rule)
+    results = run_rule(table(split, rows, READINGS), "key_id", rule)
     assert bag(emitted_rows(results, "key_id")) == bag(emitted)
     assert bag(remaining_states(results, "key_id")) == bag(states)
     assert ("sequentially" not in caplog.text) == settles
@@ -66,39 +86,103 @@ def test_a_rule_takes_several_inputs_under_a_text_key(spark):
     ]
 
 
-def test_a_sum_beyond_64_bits_fails(spark):
-    readings = table(spark, numbered([(1, 5), (1, LONG_MAX)]), READINGS)
-    with pytest.raises(Exception, match="OverflowError"):
-        keyed_flat_map(readings, "key_id", emit_at_limit(10)).collect()
-
-
-def test_the_job_resumes_and_keeps_nothing_for_cleared_keys(spark, tmp_path, output, checkpoint):
-    rows, rule = skewed_readings(120), emit_at_limit(6)
-    inbox = Inbox(spark, tmp_path, READINGS)
-    inbox.feed(keyed_rule_job(inbox.stream, "key_id", rule, output, checkpoint), rows[:50])
-    forget_last_commit(checkpoint)
-    inbox.feed(keyed_rule_job(inbox.stream, "key_id", rule, output, checkpoint), rows[50:])
+@pytest.mark.parametrize("layout", ["spark", "split"])
+@pytest.mark.parametrize(
+    ("rule", "amounts"),
+    [
+        (emit_at_limit(10_000), [-9_000, *[0] * 500, 5, LONG_MAX]),
+        (balance_rule(), [1_000, *[-1] * 500]),
+    ],
+)
+def test_an_error_from_a_guessed_state_fails_nothing(
+    request, tmp_path, output, checkpoint, layout, rule, amounts
+):
+    session, rows = request.getfixturevalue(layout), numbered((1, amount) for amount in amounts)
+    expected = bag(models.run_rule(rows, rule)[0])
+    assert bag(keyed_flat_map(table(session, rows, READINGS), "key_id", rule)) == expected
+
+    inbox = Inbox(session, tmp_path, READINGS)
+    inbox.feed(keyed_rule_job(inbox.stream, "key_id", rule, output, checkpoint), rows[:1], rows[1:])
+    assert bag(read_output(session, output)) == expected
+
+
+@pytest.mark.parametrize("layout", ["spark", "split"])
+@pytest.mark.parametrize(
+    ("rule", "amounts", "error"),
+    [
+        (emit_at_limit(10), [5, *[0] * 500, LONG_MAX], "overflow"),
+        (balance_rule(), [5, -6, *[1] * 500], "overdraft"),
+    ],
+)
+def test_an_error_from_a_true_state_fails_the_job(request, layout, rule, amounts, error):
+    rows = numbered((1, amount) for amount in amounts)
+    readings = table(request.getfixturevalue(layout), rows, READINGS)
+    with pytest.raises(Exception, match=error):
+        keyed_flat_map(readings, "key_id", rule).collect()
+
+
+def test_only_blocks_with_a_wrong_start_are_tried_again(split):
+    steps = split.sparkContext.accumulator(0)
 
-    emitted, states = models.run_rule(rows, rule)
-    assert bag(read_output(spark, output)) == bag(emitted)
-    assert bag(read_rule_states(spark, checkpoint, "key_id")) == bag(states)
+    def step(state, amount):
+        steps.add(1)
+        return ((amount,) if amount else None), [state]
+
+    rule = KeyedRule(step, ["amount"], (0,), "last bigint", "before bigint")
+    rows = numbered((1, int(1_000 <= n < 1_300)) for n in range(3_000))
+    found = bag(keyed_flat_map(table(split, rows, READINGS), "key_id", rule))
+    assert 3_000 < steps.value < 3_700
+    assert found == bag(models.run_rule(rows, rule)[0])
+
+
+AMOUNTS = st.integers(-12, 12) | st.sampled_from([2**62, -(2**62)])
+STATES = st.none() | st.tuples(st.integers(1, 9), st.integers(-40, 40))
+
+
+@settings(max_examples=500)
+@given(
+    runs=st.lists(st.tuples(STATES, st.lists(AMOUNTS, max_size=70)), min_size=1, max_size=5),
+    limit=st.integers(1, 30) | st.just(2**62 - 99),
+)
+def test_the_batch_form_does_what_single_steps_do(runs, limit):
+    rule, (states, amounts) = emit_at_limit(limit), zip(*runs)
+    bounds = np.cumsum([0, *map(len, amounts)])
+    batch, single = (
+        form(list(states), bounds, pa.array(sum(amounts, []), pa.int64()))
+        for form in (rule.step_batch, rule.step_each)
+    )
+    assert batch.states == single.states
+    outputs = [np.asarray(column).tolist() for column in (batch.places, *batch.outputs)]
+    assert list(zip(*outputs)) == list(zip(single.places, *single.outputs))
 
 
 @pytest.mark.parametrize("rule", [emit_at_limit(6), checksum_rule()])
-def test_the_state_store_form_gives_the_same_rows(spark, tmp_path, output, checkpoint, rule):
-    rows = skewed_readings(120)
-    inbox = Inbox(spark, tmp_path, READINGS)
-    job = append_job(apply_rule(inbox.stream, "key_id", rule), output, checkpoint)
-    inbox.feed(job, rows[:50], rows[50:])
+def test_the_job_resumes_and_stores_no_cleared_keys(spark, tmp_path, output, checkpoint, rule):
+    rows, inbox = skewed_readings(120), Inbox(spark, tmp_path, READINGS)
 
-    emitted, states = models.run_rule(rows, rule)
-    assert bag(spark.read.parquet(output)) == bag(emitted)
-    stored = spark.read.format("statestore").load(checkpoint)
-    assert bag(stored.select("key.*", "value.groupState.*")) == bag(states)
+    def job():
+        return keyed_rule_job(inbox.stream, "key_id", rule, output, checkpoint)
 
+    inbox.feed(job(), rows[:50])
+    forget_last_commit(checkpoint)
+    assert bag(read_state(spark, checkpoint)) == bag(models.run_rule(rows[:50], rule)[1])
+    inbox.add(rows[50:80])
+    crash_before_commit(job())
+    inbox.feed(job(), rows[80:])
 
-def test_the_state_store_form_refuses_a_key_too_large_to_sort(spark, tmp_path, output, checkpoint):
-    inbox = Inbox(spark, tmp_path, READINGS)
-    emitted = apply_rule(inbox.stream, "key_id", emit_at_limit(6), max_records_per_key=2)
-    with pytest.raises(StreamingQueryException, match="over 2 records"):
-        inbox.feed(append_job(emitted, output, checkpoint), numbered([(1, 1)] * 3))
+    emitted, states = models.run_rule(rows, rule)
+    assert bag(read_output(spark, output)) == bag(emitted)
+    assert bag(read_state(spark, checkpoint)) == bag(states)
+    shards = spark.read.format("statestore").load(checkpoint).select("value.groupState.entries")
+    assert sum(len(shard.entries) for shard in shards.collect()) == len(states)
+
+
+def test_state_of_any_type_comes_back_from_the_store_unchanged(spark, tmp_path, output, checkpoint):
+    kinds = "big bigint, ratio double, raw binary, seen timestamp, words array<string>"
+    state = (LONG_MAX, 0.1 + 0.2, b"\x00\xff", at(0.001), ['"', None, "\n😀"])
+    rule = KeyedRule(lambda held, _: (held, [held]), ["seq"], state, kinds, kinds)
+    inbox = Inbox(spark, tmp_path, "seq bigint, who string")
+    job = keyed_rule_job(inbox.stream, "who", rule, output, checkpoint)
+    inbox.feed(job, [(0, "?")], [(1, "?")])
+    first, second = read_output(spark, output).drop("seq").collect()
+    assert first == second == read_state(spark, checkpoint).first()

@@ -5,10 +5,12 @@ from __future__ import annotations
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
+from millrace.jobs import word_count
+from millrace.jobs.word_count import WordLedger
 from millrace.plans import event_time, state, text, watermark_reports
-from millrace.sinks.keyed_table import KeyedTable
+from millrace.sources.tables import SCHEMAS
+from tests.support import at, table
 
 
 @pytest.fixture
@@ -42,17 +44,51 @@ def test_a_ranking_is_cut_before_its_shuffle(plan_of):
     assert steps[steps.index("WindowGroupLimit") + 1] == "Exchange"
 
 
-def test_a_keyed_table_picks_keys_before_it_shuffles_versions(spark, plan_of, output):
-    stored = KeyedTable(spark, output, ["id"])
-    for version in range(2):
-        stored.upsert(spark.range(9), version)
-    steps = operators(plan_of(lambda *_: stored.read(only=F.broadcast(spark.range(2)))))
-    assert steps.index("BroadcastHashJoin") < steps.index("Exchange")
+def moved_columns(plan: str) -> list[str]:
+    """The input columns of each shuffle and sort."""
+    return re.findall(r"^\(\d+\) (?:Exchange|Sort)\nInput .*", plan, flags=re.MULTILINE)
+
+
+def test_the_ledger_sorts_no_text_and_rereads_only_loads_with_a_replaced_file(
+    spark, output, monkeypatch, capsys
+):
+    ledger, plans = WordLedger(spark, output), {}
+
+    def recording(name, step):
+        def record(rows, *arguments):
+            rows.explain("formatted")
+            plans[name] = capsys.readouterr().out
+            return step(rows, *arguments)
+
+        return record
+
+    monkeypatch.setattr(word_count, "pin", recording("versions", word_count.pin))
+    monkeypatch.setattr(ledger.totals, "upsert", recording("totals", ledger.totals.upsert))
+    for number, name in enumerate("xyy"):
+        version = (number + 7, "f", name, at(number), "a")
+        ledger.merge(table(spark, [version], SCHEMAS["text_files"]))
+    assert not any("body" in step for step in moved_columns(plans["versions"]))
+    assert re.search(r"PartitionFilters: .*\(load#\d+ = 1\)", plans["totals"])
+    assert not re.search(r"PartitionFilters: .*\(load#\d+ (<|= 0)", plans["totals"])
+    assert "GreaterThanOrEqual(file_id,8), LessThanOrEqual(file_id,8)" in plans["totals"]
+
+
+def test_settings_are_compared_without_being_fetched(spark, data_root, monkeypatch):
+    for fetch in ("collect", "toLocalIterator", "toArrow", "toPandas"):
+        monkeypatch.setattr(type(spark.range(0)), fetch, None)
+    assert watermark_reports.watermark_policy_comparison(spark, str(data_root / "sf0.001")).count()
+
+
+def test_a_split_average_shuffles_its_readings_once(plan_of, crowded):
+    moved = moved_columns(plan_of(state.count_window_average, crowded))
+    shuffles = [step for step in moved if "Exchange" in step]
+    assert sum("held_sum" in step for step in shuffles) == 1
+    assert not any("group_no" in step for step in shuffles)
 
 
 def test_a_replay_neither_sorts_nor_shuffles_the_events(plan_of):
     plan = plan_of(event_time.late_events)
-    moved = re.findall(r"^\(\d+\) (?:Exchange|Sort)\nInput .*", plan, flags=re.MULTILINE)
+    moved = moved_columns(plan)
     assert moved and not any("ts_ms" in step for step in moved)
     assert "BroadcastHashJoin" in operators(plan)
 

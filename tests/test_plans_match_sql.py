@@ -1,4 +1,4 @@
-"""Every ready-made query that has a SQL statement returns exactly what that statement does."""
+"""The ready-made queries return exactly what their SQL statements and their plain models do."""
 
 from __future__ import annotations
 
@@ -12,7 +12,8 @@ import pytest
 
 from millrace.plans.catalog import QUERIES
 from tests.awkward_tables import awkward_tables, write_tables
-from tests.support import assert_matches_sql
+from tests.query_models import MODELS
+from tests.support import arrow_rows, assert_matches_sql, bag
 
 STATED = {
     name: (query, sql)
@@ -28,10 +29,10 @@ class Run(NamedTuple):
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
-def run(request, spark, crowded, data_root, tmp_path_factory) -> Iterator[Run]:
+def run(request, spark, crowded, tmp_path_factory) -> Iterator[Run]:
     """A data set, and the selected queries running on it several at a time to save waiting."""
     if request.param == "sample":
-        session, data_dir = spark, data_root / "sf0.001"
+        session, data_dir = spark, request.getfixturevalue("data_root") / "sf0.001"
     elif request.param == "awkward":
         session, data_dir = crowded, write_tables(tmp_path_factory.mktemp("data"), awkward_tables())
     else:
@@ -39,7 +40,7 @@ def run(request, spark, crowded, data_root, tmp_path_factory) -> Iterator[Run]:
 
     selected = (item for item in request.session.items if item.module is request.module)
     cases = (item.callspec.params for item in selected)
-    names = [case["name"] for case in cases if case["run"] == request.param]
+    names = dict.fromkeys(case["name"] for case in cases if case["run"] == request.param)
     pool = ThreadPoolExecutor(max_workers=6)
     results = {
         name: pool.submit(lambda query: query(session, str(data_dir)).toArrow(), STATED[name][0])
@@ -54,3 +55,8 @@ def test_query_matches_its_sql(run, name):
     result = run.results[name].result()
     assert_matches_sql(result, STATED[name][1], run.data_dir)
     assert result.num_rows > 0 or run.is_empty, "the data does not exercise this query"
+
+
+@pytest.mark.parametrize("name", MODELS)
+def test_query_matches_its_model(run, name):
+    assert bag(arrow_rows(run.results[name].result())) == bag(MODELS[name](run.data_dir))

@@ -6,7 +6,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from millrace.functions.integers import LONG_MAX, LONG_MIN
-from millrace.sinks.batches import read_output
+from millrace.sinks.batches import SET_ASIDE, read_output
+from millrace.sources.files import read_lines
 from millrace.sources.tables import SCHEMAS
 from millrace.streaming.running_totals import read_held_totals, running_sum_job, word_count_job
 from tests.support import Inbox, bag, forget_last_commit, table, text_lines
@@ -54,3 +55,15 @@ def test_totals_are_exact_up_to_64_bits_and_fail_beyond(spark, tmp_path, output,
     assert bag(read_held_totals(spark, checkpoint)) == bag([(7, LONG_MAX - 1)])
     with pytest.raises(StreamingQueryException, match="beyond 64 bits"):
         inbox.feed(job, [(5, 7, 2), (6, 7, -2)])
+
+
+def test_a_word_with_a_line_feed_is_counted_but_set_aside(spark, tmp_path, output, checkpoint):
+    inbox = Inbox(spark, tmp_path, LINES)
+    job = word_count_job(inbox.stream, output, checkpoint)
+    inbox.feed(job, [(1, "x\ny c\rd x\ny")])
+    forget_last_commit(checkpoint)
+    job.drain()
+    assert read_output(spark, f"{output}/table").count() == 3
+    assert bag(read_lines(spark, f"{output}/lines")) == bag([("(c\rd,1)",)])
+    set_aside = read_output(spark, f"{output}/lines/{SET_ASIDE}")
+    assert bag(set_aside) == bag([("x\ny", 1), ("x\ny", 2)])

@@ -3,23 +3,22 @@
 from __future__ import annotations
 
 from itertools import pairwise
+from pathlib import Path
 from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from millrace.operators.firing import count_fired_windows
 from millrace.operators.watermark_reports import trace_watermarks
-from millrace.operators.watermarks import bounded, periodic
+from millrace.operators.watermarks import bounded, periodic, punctuated
 from millrace.sinks.batches import read_output
 from millrace.sources.tables import SCHEMAS
-from millrace.streaming.batch_watermark import count_windows, count_words_per_window
-from millrace.streaming.event_windows import EventWindows, read_pending_windows
-from millrace.streaming.job import append_job
+from millrace.streaming.batch_watermark import window_counts_job, window_words_job
+from millrace.streaming.event_windows import EventWindows, MergedEventWindows, read_pending_windows
 from millrace.streaming.trace import trace_job
 from millrace.streaming.window_jobs import event_windows_job, line_windows_job, rollup_job
-from tests.support import EVENTS, RECEIVED_EVENTS, Inbox, at, bag, forget_last_commit
+from tests.support import EVENTS, RECEIVED_EVENTS, Inbox, at, bag, forget_last_commit, table
 
 LINES = "seq bigint, line string"
 
@@ -128,10 +127,10 @@ def test_the_batch_watermark_works_below_zero_and_keeps_stragglers_of_a_batch(
     spark, tmp_path, output, checkpoint
 ):
     inbox = Inbox(spark, tmp_path, EVENTS)
-    job = append_job(count_windows(inbox.stream, "event_key", 7, 3), output, checkpoint)
+    job = window_counts_job(inbox.stream, "event_key", 7, 3, output, checkpoint)
     inbox.feed(job, [(0, -(10**18), "z"), (1, -14, "a"), (2, -4, "a"), (3, -8, "a")])
     inbox.feed(job, [(4, -9, "a")])
-    assert bag(spark.read.parquet(output)) == bag(
+    assert bag(read_output(spark, output)) == bag(
         [(-(10**18) - 6, -(10**18) + 1, "z", 1), (-14, -7, "a", 2)]
     )
 
@@ -140,11 +139,57 @@ def test_lines_without_words_fire_word_windows_which_leave_the_state(
     spark, tmp_path, output, checkpoint
 ):
     inbox = Inbox(spark, tmp_path, SCHEMAS["line_feed"])
-    job = append_job(count_words_per_window(inbox.stream, 10, 3), output, checkpoint)
+    job = window_words_job(inbox.stream, 10, 3, output, checkpoint)
     inbox.feed(job, [(0, at(9.999), "A a"), (1, at(12.999), "b")])
-    assert spark.read.parquet(output).isEmpty()
+    assert read_output(spark, output).isEmpty()
 
     inbox.feed(job, [(2, at(13), None)])
-    assert bag(spark.read.parquet(output)) == bag([(0, "a", 2)])
-    state = spark.read.format("statestore").load(checkpoint)
-    assert bag(state.select(F.col("key.word"))) == bag([("b",)])
+    assert bag(read_output(spark, output)) == bag([(0, 10, "a", 2)])
+    assert bag(read_pending_windows(spark, checkpoint).select("word")) == bag([("b",)])
+
+
+def test_the_batch_watermark_follows_a_nanosecond_clock(spark, tmp_path, output, checkpoint):
+    inbox, start = Inbox(spark, tmp_path, EVENTS), 17 * 10**17
+    job = window_counts_job(inbox.stream, "event_key", 10_000, 3_000, output, checkpoint)
+    inbox.feed(job, [(0, start, "a"), (1, start + 10**9, "a")])
+    assert bag(read_output(spark, output)) == bag([(start, start + 10_000, "a", 1)])
+
+
+def test_batches_that_fire_nothing_add_no_folders(spark, tmp_path, output, quarantine, checkpoint):
+    inbox, windows = Inbox(spark, tmp_path, LINES), EventWindows(10, bounded(3))
+    job = line_windows_job(inbox.stream, windows, output, quarantine, checkpoint)
+    inbox.feed(job, [(0, "4 a")], [(1, "5 a")], [(2, "13 a")])
+    assert sorted(path.name for path in Path(output).iterdir()) == ["batch=0", "batch=2"]
+    assert [path.name for path in Path(quarantine).iterdir()] == ["batch=0"]
+
+
+def test_a_stream_goes_on_from_an_archive_by_the_callers_columns(
+    spark, tmp_path, output, checkpoint
+):
+    schema = "seq bigint, clicked bigint, shop string, till int"
+    rows = [(0, 1, "x", 1), (1, 12, "y", None), (2, 9, "hq", 1), (3, 2, "x", 1), (4, 13, "y", None)]
+    rows.append((5, 20, "hq", 1))
+    policy, keys = punctuated(["hq"], key="shop", time="clicked"), ["shop", "till"]
+    inbox, windows = Inbox(spark, tmp_path, schema), EventWindows(10, policy, keys=keys)
+    unreadable = table(spark, rows, schema).where("raise_error('read again') IS NULL")
+    for archive, live in ((table(spark, rows[:3], schema), rows[3:5]), (unreadable, rows[5:])):
+        job = event_windows_job(inbox.stream, windows, output, checkpoint, archive=archive)
+        inbox.feed(job, live)
+
+    expected = bag([(0, 10, "x", 1, 1), (0, 10, "hq", 1, 1), (10, 20, "y", None, 2)])
+    assert bag(read_output(spark, output)) == expected
+    replayed = count_fired_windows(table(spark, rows, schema), 10, policy, keys)
+    assert bag(replayed.drop("fire_seq")) == expected
+
+
+def test_the_slowest_of_the_listed_inputs_fires_the_windows(spark, tmp_path, output, checkpoint):
+    inbox = Inbox(spark, tmp_path, f"{EVENTS}, origin string")
+    windows = MergedEventWindows(10, bounded(0), "origin", ["east", "west"], fire_seq=True)
+    job = event_windows_job(inbox.stream, windows, output, checkpoint)
+    inbox.feed(job, [(0, 1, "a", "east"), (1, 50, "a", "east"), (2, 2, "a", "east")])
+    assert read_output(spark, output).isEmpty()
+
+    inbox.feed(job, [(3, 10, "a", "west"), (4, 3, "a", "west")])
+    assert bag(read_output(spark, output)) == bag([(0, 10, "a", 2, 3)])
+    with pytest.raises(StreamingQueryException, match="none of the inputs"):
+        inbox.feed(job, [(5, 99, "a", "north")])
