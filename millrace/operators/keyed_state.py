@@ -1,10 +1,13 @@
 """Running a caller's stateful rule over each key's records in ``seq`` order.
 
-Spark shuffles and sorts the records; tasks stream through them. A rule is opaque, so a hot key
-cannot be split by algebra. But most rules forget their past as soon as they clear the state, so
-the key's blocks are tried in parallel from guessed states, and those whose guess proves wrong are
-tried again. The result is exact either way, errors included: where the guesses make no headway, the
-rest of that key is run in one piece from its last proven state, in constant memory.
+Spark shuffles and sorts the records; tasks stream through them. A hot key is cut into blocks that
+run in parallel, for which each needs the state that the one before it ends with.
+
+A rule with a shortcut tells those states from a summary of each block. Any other rule is opaque,
+but most forget their past as soon as they clear the state. So the blocks are tried from guessed
+states, and those whose guess proves wrong are tried again. The result is exact either way, errors
+included: where the guesses make no headway, the rest of that key is run in one piece from its last
+proven state, in constant memory.
 """
 
 from __future__ import annotations
@@ -21,7 +24,16 @@ from pyspark.sql.types import StructType
 from millrace.functions.nulls import required
 from millrace.operators.aggregate import complete_rows
 from millrace.operators.partitioning import BLOCK, LAST_BLOCK, split_hot_keys
-from millrace.operators.rule_tasks import OUTPUT, STATE, TRIAL, run_blocks, try_blocks
+from millrace.operators.rule_tasks import (
+    OUTPUT,
+    STATE,
+    SUMMARY,
+    TRIAL,
+    find_starts,
+    run_blocks,
+    summarize_blocks,
+    try_blocks,
+)
 from millrace.operators.rules import KeyedRule
 from millrace.storage import pin
 
@@ -45,9 +57,9 @@ def run_rule(
     Records with a null key or input are skipped.
     """
     no_state = F.lit(None).cast(StructType.fromDDL(rule.state_schema))
-    needed = records.select(*dict.fromkeys([key, "seq", *rule.inputs]))
-    entries = complete_rows(needed, key, *rule.inputs).withColumns(
-        {"seq": required("seq"), STATE: no_state}
+    inputs = [F.col(name).alias(f"_input_{index}") for index, name in enumerate(rule.inputs)]
+    entries = complete_rows(records, key, *rule.inputs).select(
+        key, required("seq").alias("seq"), no_state.alias(STATE), *inputs
     )
     if states is not None:
         # With no seq, a key's state sorts before its records.
@@ -60,8 +72,11 @@ def run_rule(
         return _apply(run_blocks, _in_order(entries.withColumns(whole), key), key, rule)
     is_hot = F.col(LAST_BLOCK) > 0
     cold = _in_order(blocked.where(~is_hot).withColumns(whole), key)
-    hot = pin(_in_order(blocked.where(is_hot), key))
-    return _apply(run_blocks, cold, key, rule).unionByName(_run_hot_keys(hot, key, rule))
+    run_hot_keys = _run_by_trials if rule.shortcut is None else _run_by_shortcut
+    # The count is explicit because adaptive execution would merge blocks that compress well.
+    tasks = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = run_hot_keys(blocked.where(is_hot).repartition(tasks, key, BLOCK), key, rule)
+    return _apply(run_blocks, cold, key, rule).unionByName(hot)
 
 
 def emitted_rows(results: DataFrame, key: str) -> DataFrame:
@@ -86,18 +101,36 @@ def _apply(task: Callable, ordered: DataFrame, key: str, rule: KeyedRule) -> Dat
         .add(OUTPUT, StructType.fromDDL(rule.output_schema))
         .add(STATE, state)
         .add(TRIAL, StructType().add("start", state).add("failed", "boolean"))
+        .add(SUMMARY, "binary")
     )
-    inputs = [F.col(name).alias(f"_input_{index}") for index, name in enumerate(rule.inputs)]
     work = partial(task, rule=rule, schema=to_arrow_schema(schema))
-    return ordered.select(*identity, STATE, *inputs).mapInArrow(work, schema)
+    return ordered.select(*identity, *ordered.drop(*identity).columns).mapInArrow(work, schema)
+
+
+def _run_by_shortcut(dealt: DataFrame, key: str, rule: KeyedRule) -> DataFrame:
+    """Read one shuffle twice: for the blocks' summaries, and from the starts that those give.
+
+    There is one summary and start per block, so ``MAX_BLOCKS`` bounds their number.
+    """
+    summaries = _apply(summarize_blocks, dealt.sortWithinPartitions(key, BLOCK, "seq"), key, rule)
+    chained = summaries.repartition(key).sortWithinPartitions(key, BLOCK)
+    first_row, start = [key, BLOCK, "seq"], F.col(STATE).alias("_start")
+    starts = _apply(find_starts, chained, key, rule).select(*first_row, start)
+    started = (
+        dealt.join(F.broadcast(starts), first_row, "left")
+        .withColumn(STATE, F.coalesce(STATE, "_start"))
+        .drop("_start")
+    )
+    return _apply(run_blocks, started.sortWithinPartitions(key, BLOCK, "seq"), key, rule)
 
 
-def _run_hot_keys(ordered: DataFrame, key: str, rule: KeyedRule) -> DataFrame:
+def _run_by_trials(dealt: DataFrame, key: str, rule: KeyedRule) -> DataFrame:
     """Try all blocks from cleared states, then the wrong ones from where the block before ends.
 
     All trials read the same sorted copy. The broadcast tables have at most one row per block, so
     ``MAX_BLOCKS`` bounds them.
     """
+    ordered = pin(dealt.sortWithinPartitions(key, BLOCK, "seq"))
     results, last_wrong = pin(_apply(try_blocks, ordered, key, rule)), None
     for trial in range(1, _MAX_TRIALS + 1):
         blocks = pin(_judge_blocks(results, key))
@@ -139,7 +172,8 @@ def _judge_blocks(results: DataFrame, key: str) -> DataFrame:
 
 def _restarted(judged: DataFrame) -> DataFrame:
     is_first = F.col("seq").eqNullSafe(F.col("_first_seq"))
-    return judged.withColumn(STATE, F.when(is_first, F.col("_start")))
+    verdict = ["_first_seq", "_start", "_wrong", "_failed", "_unproven"]
+    return judged.withColumn(STATE, F.when(is_first, F.col("_start"))).drop(*verdict)
 
 
 def _finish_in_order(

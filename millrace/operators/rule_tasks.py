@@ -2,11 +2,12 @@
 
 Input rows have the three columns that name their block, ``seq``, ``STATE`` and the rule's inputs. A
 block starts from the state on its first row; a row without ``seq`` only brings that state. Result
-rows have the same first four columns, and one of ``OUTPUT``, an end ``STATE`` and ``TRIAL``.
+rows have the same first four columns, and one of ``OUTPUT``, ``STATE``, ``TRIAL`` and ``SUMMARY``.
 """
 
 from __future__ import annotations
 
+import pickle
 import sys
 from collections.abc import Iterable, Iterator
 from itertools import chain, groupby, pairwise
@@ -24,6 +25,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 STATE = "_state"
 OUTPUT = "_output"
 TRIAL = "_trial"
+SUMMARY = "_summary"
 
 
 def run_blocks(
@@ -35,11 +37,11 @@ def run_blocks(
     for batch in batches:
         bounds = _block_bounds(batch)
         heads = batch.take(bounds[:-1])
-        states = [state and tuple(state.values()) for state in heads[STATE].to_pylist()]
+        states = _states(heads)
         if last_row is not None and _block_of(last_row) == _block_of(batch):
             states[0] = last_state
         elif last_row is not None:
-            yield _end_states(last_row, [last_state], schema)
+            yield _state_rows(last_row, [last_state], schema)
 
         is_record = batch["seq"].is_valid().to_numpy(zero_copy_only=False)
         records, record_bounds = batch.filter(is_record), np.append(0, is_record.cumsum())[bounds]
@@ -49,28 +51,67 @@ def run_blocks(
             columns = [pa.array(values, field.type) for values, field in zip(outputs, fields)]
             packed = pa.StructArray.from_arrays(columns, fields=fields)
             yield _results(records.take(places), OUTPUT, packed, schema)
-        yield _end_states(heads[:-1], states[:-1], schema)
+        yield _state_rows(heads[:-1], states[:-1], schema)
         last_row, last_state = heads[-1:], states[-1]
     if last_row is not None:
-        yield _end_states(last_row, [last_state], schema)
+        yield _state_rows(last_row, [last_state], schema)
 
 
 def try_blocks(
     batches: Iterable[pa.RecordBatch], rule: KeyedRule, schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
     """Like ``run_blocks``, from guessed states: each block reports its start and if it failed."""
-    parts = (batch[a:b] for batch in batches for a, b in pairwise(_block_bounds(batch)))
-    for _, block in groupby(parts, _block_of):
-        first, failed = next(block), False
+    for head, block in _blocks(batches):
+        failed = False
         try:
-            yield from run_blocks(chain([first], block), rule, schema)
+            yield from run_blocks(block, rule, schema)
         except Exception:
             # The guess may be a state that the key never has. If not, the error comes again.
             failed = True
         report = pa.StructArray.from_arrays(
-            [first[STATE][:1], pa.array([failed])], fields=list(schema.field(TRIAL).type)
+            [head[STATE], pa.array([failed])], fields=list(schema.field(TRIAL).type)
         )
-        yield _results(first[:1], TRIAL, report, schema)
+        yield _results(head, TRIAL, report, schema)
+
+
+def summarize_blocks(
+    batches: Iterable[pa.RecordBatch], rule: KeyedRule, schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    """The shortcut's summary of each block. A key's first, whose start is known, gives its end."""
+    for head, block in _blocks(batches):
+        if _block_of(head)[1] == 0:
+            for results in run_blocks(block, rule, schema):
+                yield results.filter(results[STATE].is_valid())
+        else:
+            summary = rule.shortcut.summarize(part.columns[5:] for part in block)
+            yield _results(head, SUMMARY, pa.array([pickle.dumps(summary)]), schema)
+
+
+def find_starts(
+    batches: Iterable[pa.RecordBatch], rule: KeyedRule, schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    """From the sorted results of ``summarize_blocks``, the state that each block starts with."""
+    rows = (batch[place : place + 1] for batch in batches for place in range(len(batch)))
+    for _, blocks in groupby(rows, lambda row: _block_of(row)[0]):
+        state = None
+        for row in blocks:
+            if (summary := row[SUMMARY][0].as_py()) is None:
+                (state,) = _states(row)
+            else:
+                yield _state_rows(row, [state], schema)
+                state = rule.shortcut.skip(state or rule.default, pickle.loads(summary))
+
+
+def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Iterator]]:
+    """Each block's first row, and all of its rows in batches."""
+    parts = (batch[a:b] for batch in batches for a, b in pairwise(_block_bounds(batch)))
+    for _, block in groupby(parts, _block_of):
+        first = next(block)
+        yield first[:1], chain([first], block)
+
+
+def _states(rows: pa.RecordBatch) -> list[State]:
+    return [state and tuple(state.values()) for state in rows[STATE].to_pylist()]
 
 
 def _block_of(batch: pa.RecordBatch) -> list:
@@ -88,7 +129,7 @@ def _block_bounds(batch: pa.RecordBatch) -> np.ndarray:
     return np.concatenate([[0], cuts, [len(batch)]])
 
 
-def _end_states(heads: pa.RecordBatch, states: list[State], schema: pa.Schema) -> pa.RecordBatch:
+def _state_rows(heads: pa.RecordBatch, states: list[State], schema: pa.Schema) -> pa.RecordBatch:
     packed = pa.array(states, schema.field(STATE).type)
     return _results(heads, STATE, packed, schema).filter(packed.is_valid())
 

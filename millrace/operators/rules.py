@@ -8,14 +8,14 @@ from dataclasses import dataclass, replace
 from fractions import Fraction
 from functools import partial
 from itertools import islice
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 from millrace.arguments import require_at_least
+from millrace.operators import limit_sums
 
 # Tasks receive this module's code with the plan, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -23,7 +23,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 State = tuple | None
 
 _COUNT_AND_SUM = "held_count bigint, held_sum bigint"
-_LONG = np.iinfo(np.int64)
 
 
 class Stepped(NamedTuple):
@@ -34,6 +33,18 @@ class Stepped(NamedTuple):
     states: list[State]
 
 
+class Shortcut(NamedTuple):
+    """A way to learn the state after a stretch of records before that at its start is known.
+
+    ``summarize`` reads the stretch, as batches of input arrays, into a small value. Given that,
+    ``skip(state, summary)`` returns what stepping through it would leave. ``state`` is the default
+    or one that the rule has returned.
+    """
+
+    summarize: Callable[[Iterable[Sequence[pa.Array]]], Any]
+    skip: Callable[[tuple, Any], State]
+
+
 @dataclass(frozen=True)
 class KeyedRule:
     """What to do with each record of a key, given that key's state.
@@ -43,7 +54,8 @@ class KeyedRule:
     so ``step`` must depend on its arguments only and leave them unchanged. An error fails the job
     only if it arises from a state that the key really has.
 
-    ``step_batch`` optionally does what ``step_each`` does, but on whole arrays.
+    ``step_batch`` optionally does what ``step_each`` does, but on whole arrays. With a
+    ``shortcut`` a hot key stays spread over tasks however long the rule's memory is.
     """
 
     step: Callable[..., tuple[State, Iterable[tuple]]]
@@ -52,9 +64,10 @@ class KeyedRule:
     state_schema: str
     output_schema: str
     step_batch: Callable[..., Stepped] | None = None
+    shortcut: Shortcut | None = None
 
     def step_each(self, states: list[State], bounds: np.ndarray, *inputs: pa.Array) -> Stepped:
-        """Take each ``states[i]`` through its run of records, ``bounds[i]`` to ``bounds[i + 1]``."""
+        """Take ``states[i]`` through its run of records, ``bounds[i]`` to ``bounds[i + 1]``."""
         step, default = self.step, self.default
         records = zip(range(bounds[-1]), *map(_values, inputs))
         places, outputs, ends = [], [], []
@@ -76,12 +89,23 @@ def emit_at_limit(limit: int) -> KeyedRule:
         held = (state[0] + 1, state[1] + amount)
         return (None, (held,)) if abs(held[1]) >= limit else (held, ())
 
+    def step_batch(states: list[State], bounds: np.ndarray, amounts: pa.Array) -> Stepped:
+        counts, sums = np.array([state or (0, 0) for state in states], np.int64).T
+        if sums.max() > limit_sums.LARGEST or sums.min() < -limit_sums.LARGEST:
+            return rule.step_each(states, bounds, amounts)
+        return Stepped(*limit_sums.step_runs(counts, sums, bounds, amounts, limit))
+
     rule = KeyedRule(step, ["amount"], (0, 0), _COUNT_AND_SUM, "reading_count bigint, total bigint")
-    return replace(rule, step_batch=partial(_sums_to_limit, limit=limit, plain=rule))
+    if limit > limit_sums.LARGEST:
+        return rule
+    summarize = partial(limit_sums.summarize, limit=limit)
+    skip = partial(limit_sums.skip, limit=limit)
+    return replace(rule, step_batch=step_batch, shortcut=Shortcut(summarize, skip))
 
 
 def mean_of_every(size: int) -> KeyedRule:
     """Emit the mean of every ``size`` values of ``amount``, cut toward zero."""
+    require_at_least(1, size=size)
 
     def step(state: tuple[int, int], amount: int) -> tuple[State, Iterable[tuple]]:
         count, total = state[0] + 1, state[1] + amount
@@ -89,65 +113,19 @@ def mean_of_every(size: int) -> KeyedRule:
             return (count, total), ()
         return None, ((int(Fraction(total, count)),),)
 
-    return KeyedRule(step, ["amount"], (0, 0), _COUNT_AND_SUM, output_schema="average bigint")
-
-
-def _sums_to_limit(
-    states: list[State], bounds: np.ndarray, amounts: pa.Array, limit: int, plain: KeyedRule
-) -> Stepped:
-    """The batch form of ``emit_at_limit``: every sum is a difference of two prefix sums."""
-    counts, sums = np.array([state or (0, 0) for state in states], np.int64).T
-    # A larger amount emits whatever is held. Cutting it keeps the prefix sums within 64 bits.
-    decisive = limit + max(limit, int(sums.max()), -int(sums.min()))
-    if decisive * (len(amounts) + 2) > _LONG.max:
-        return plain.step_each(states, bounds, amounts)
-    amounts, end = amounts.cast(pa.int64()), len(amounts)
-    prefix = np.append(0, amounts.to_numpy().clip(-decisive, decisive).cumsum())
-
-    # The next emission if the state is cleared at a record, then the first one of each run.
-    run_of = np.repeat(np.arange(len(states)), np.diff(bounds))
-    starts = np.append(np.arange(1, end + 1), bounds[:-1])
-    levels = prefix[starts] - np.append(np.zeros(end, np.int64), sums)
-    due = _first_beyond(prefix[1:], starts, levels, limit)
-    due[due >= np.append(bounds[1:][run_of], bounds[1:])] = end
-    places = _reached(due[end:], np.append(due[:end], end))
-
-    def held_before(place: np.ndarray, run: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        since = np.maximum(np.append(0, places + 1)[np.searchsorted(places, place)], bounds[run])
-        inherits = since == bounds[run]
-        added = prefix[place] - prefix[since]
-        return place - since + inherits * counts[run], added + inherits * sums[run]
-
-    count, total = held_before(places, run_of[places])
-    left = zip(*(held.tolist() for held in held_before(bounds[1:], np.arange(len(states)))))
-    outputs = [count + 1, pc.add_checked(total, amounts.take(places))]
-    return Stepped(places, outputs, [held if any(held) else None for held in left])
-
-
-def _first_beyond(
-    heights: np.ndarray, starts: np.ndarray, levels: np.ndarray, limit: int
-) -> np.ndarray:
-    """From each start, the first place whose height is ``limit`` off its level, or else the end.
-
-    All starts search at once, over the extremes of the stretches of each power-of-two length.
-    """
-    highs, lows = [np.append(heights, _LONG.max)], [np.append(heights, _LONG.min)]
-    for bit in range(len(heights).bit_length() - 1):
-        highs.append(np.maximum(highs[-1], np.roll(highs[-1], -(1 << bit))))
-        lows.append(np.minimum(lows[-1], np.roll(lows[-1], -(1 << bit))))
-    places, ceilings, floors = starts.copy(), levels + limit, levels - limit
-    for bit in reversed(range(len(highs))):
-        places += (1 << bit) * ((highs[bit][places] < ceilings) & (lows[bit][places] > floors))
-    return places
-
-
-def _reached(firsts: np.ndarray, following: np.ndarray) -> np.ndarray:
-    """The places on the chains from ``firsts``, ascending. All chains end at the last place."""
-    end = len(following) - 1
-    places = firsts[firsts < end]
-    while (further := following[places]).min(initial=end) < end:
-        places, following = np.append(places, further[further < end]), following[following]
-    return np.sort(places)
+    def summarize(batches: Iterable[Sequence[pa.Array]]) -> tuple[int, list[int]]:
+        length, last = 0, []
+        for (amounts,) in batches:
+            length, last = length + len(amounts), (last + amounts[-size:].to_pylist())[-size:]
+        return length, last
+
+    def skip(state: tuple[int, int], summary: tuple[int, list[int]]) -> State:
+        length, last = summary
+        left = (state[0] + length) % size
+        return (left, sum(last[-left:]) + state[1] * (left > length)) if left else None
+
+    shortcut = Shortcut(summarize, skip)
+    return KeyedRule(step, ["amount"], (0, 0), _COUNT_AND_SUM, "average bigint", shortcut=shortcut)
 
 
 def _values(column: pa.Array) -> list:

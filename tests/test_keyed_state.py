@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from dataclasses import replace
 from random import Random
 
 import numpy as np
@@ -12,7 +14,8 @@ from hypothesis import strategies as st
 
 from millrace.functions.integers import LONG_MAX
 from millrace.operators.keyed_state import emitted_rows, keyed_flat_map, remaining_states, run_rule
-from millrace.operators.rules import KeyedRule, emit_at_limit
+from millrace.operators.limit_sums import LARGEST
+from millrace.operators.rules import KeyedRule, emit_at_limit, mean_of_every
 from millrace.session import BLOCK_ROWS
 from millrace.sinks.batches import read_output
 from millrace.sources.tables import SCHEMAS
@@ -34,6 +37,10 @@ def checksum_rule() -> KeyedRule:
     return KeyedRule(step, ["amount"], (17,), "checksum bigint", "checksum bigint, note string")
 
 
+def opaque(rule: KeyedRule) -> KeyedRule:
+    return replace(rule, shortcut=None)
+
+
 def balance_rule() -> KeyedRule:
     """A rule that refuses an overdraft, which most stretches show if they start from nothing."""
 
@@ -60,7 +67,10 @@ def skewed_readings(count: int) -> list[tuple]:
     return numbered((pick([7, 7, 7, 8, 8, n, None]), pick(amounts)) for n in range(count))
 
 
-@pytest.mark.parametrize(("rule", "settles"), [(emit_at_limit(12), True), (checksum_rule(), False)])
+@pytest.mark.parametrize(
+    ("rule", "settles"),
+    [(emit_at_limit(12), True), (opaque(emit_at_limit(12)), True), (checksum_rule(), False)],
+)
 def test_hot_keys_give_the_result_of_one_record_at_a_time(split, caplog, rule, settles):
     rows = skewed_readings(3_000)
     emitted, states = models.run_rule(rows, rule)
@@ -91,6 +101,7 @@ def test_a_rule_takes_several_inputs_under_a_text_key(spark):
     ("rule", "amounts"),
     [
         (emit_at_limit(10_000), [-9_000, *[0] * 500, 5, LONG_MAX]),
+        (opaque(emit_at_limit(10_000)), [-9_000, *[0] * 500, 5, LONG_MAX]),
         (balance_rule(), [1_000, *[-1] * 500]),
     ],
 )
@@ -121,6 +132,19 @@ def test_an_error_from_a_true_state_fails_the_job(request, layout, rule, amounts
         keyed_flat_map(readings, "key_id", rule).collect()
 
 
+@pytest.mark.parametrize("rule", [emit_at_limit(1_000), mean_of_every(2), mean_of_every(250)])
+def test_a_shortcut_keeps_a_steady_key_split_on_one_shuffle(split, rule):
+    rows = numbered((1, 7) for _ in range(3_001))
+    held = table(split, [(1, 1, 7)], SCHEMAS["saved_averages"])
+    results = run_rule(table(split, rows[1:], READINGS), "key_id", rule, held)
+    emitted, states = models.run_rule(rows, rule)
+    found = emitted_rows(results, "key_id")
+    assert bag(found) == bag(emitted)
+    assert bag(remaining_states(results, "key_id")) == bag(states)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"ReusedExchange .*hashpartitioning\(key_id#\d+L, _block#", plan)
+
+
 def test_only_blocks_with_a_wrong_start_are_tried_again(split):
     steps = split.sparkContext.accumulator(0)
 
@@ -136,13 +160,13 @@ def test_only_blocks_with_a_wrong_start_are_tried_again(split):
 
 
 AMOUNTS = st.integers(-12, 12) | st.sampled_from([2**62, -(2**62)])
-STATES = st.none() | st.tuples(st.integers(1, 9), st.integers(-40, 40))
+STATES = st.none() | st.tuples(st.integers(1, 9), st.integers(-40, 40) | st.just(2**61))
 
 
 @settings(max_examples=500)
 @given(
     runs=st.lists(st.tuples(STATES, st.lists(AMOUNTS, max_size=70)), min_size=1, max_size=5),
-    limit=st.integers(1, 30) | st.just(2**62 - 99),
+    limit=st.integers(1, 30) | st.just(LARGEST),
 )
 def test_the_batch_form_does_what_single_steps_do(runs, limit):
     rule, (states, amounts) = emit_at_limit(limit), zip(*runs)
@@ -156,6 +180,20 @@ def test_the_batch_form_does_what_single_steps_do(runs, limit):
     assert list(zip(*outputs)) == list(zip(single.places, *single.outputs))
 
 
+@settings(max_examples=1_000)
+@given(
+    batches=st.lists(st.lists(st.integers(-3, 4) | AMOUNTS, min_size=1, max_size=30), min_size=2),
+    rule=st.integers(1, 40).map(emit_at_limit) | st.integers(1, 40).map(mean_of_every),
+)
+def test_a_shortcut_ends_where_single_steps_do(batches, rule):
+    def end_of(amounts):
+        return rule.step_each([None], np.array([0, len(amounts)]), pa.array(amounts)).states[0]
+
+    summary = rule.shortcut.summarize([pa.array(batch)] for batch in batches[1:])
+    start = end_of(batches[0]) or rule.default
+    assert rule.shortcut.skip(start, summary) == end_of(sum(batches, []))
+
+
 @pytest.mark.parametrize("rule", [emit_at_limit(6), checksum_rule()])
 def test_the_job_resumes_and_stores_no_cleared_keys(spark, tmp_path, output, checkpoint, rule):
     rows, inbox = skewed_readings(120), Inbox(spark, tmp_path, READINGS)
