@@ -197,7 +197,7 @@ def _score_frequent_words(
 
 def _score_rare_words(occurrences: DataFrame, profiles: LanguageProfiles) -> DataFrame:
     """The ``gains`` of each occurrence that has any: the word's own, or else its n-grams'."""
-    asked = pin(occurrences.groupBy("token").count())
+    asked = stored(occurrences.groupBy("token").count())
     known = profiles.words.select("token", "gains")
     guessed = _back_off(asked.join(known, "token", "left_anti").select("token"), profiles)
     scored = join_facts(
@@ -210,7 +210,7 @@ def _back_off(unseen: DataFrame, profiles: LanguageProfiles) -> DataFrame:
     """Per word, the mean gains of its known n-grams of the greatest length that has any."""
     width = len(profiles.languages)
     # A digest stands in for the word, which may be long, on the rows of its n-grams.
-    keyed = unseen.withColumn("word_key", F.md5("token"))
+    keyed = unseen.withColumn("word_key", F.unhex(F.md5("token")))
     pieces = keyed.select(
         "word_key", F.explode(_ngrams(F.col("token"), profiles.longest_ngram)).alias("token")
     )
