@@ -16,10 +16,12 @@ from pyspark.sql.pandas.types import from_arrow_type
 _SLICE_SIZE = 1 << 20
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The batches cut between rows, so that each holds about a megabyte of ``column``."""
+def slices(
+    batches: Iterable[pa.RecordBatch], column: str, size: int = _SLICE_SIZE
+) -> Iterator[pa.RecordBatch]:
+    """The batches cut between rows, so that each holds about ``size`` bytes of ``column``."""
     for batch in batches:
-        for span in _spans(batch[column]):
+        for span in _spans(batch[column], size):
             yield batch[span]
 
 
@@ -72,7 +74,7 @@ def list_array(values: pa.Array | np.ndarray, offsets: np.ndarray) -> pa.ListArr
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
-def _spans(values: pa.Array) -> list[slice]:
+def _spans(values: pa.Array, size: int = _SLICE_SIZE) -> list[slice]:
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
     sizes = measure(values).fill_null(0).to_numpy()
-    return equal_runs(offsets_of(sizes)[:-1] // _SLICE_SIZE)
+    return equal_runs(offsets_of(sizes)[:-1] // size)

@@ -7,12 +7,13 @@ like ending, and divide its probability by their counts in the corpus, so no tok
     P(token | window) = P(cell | window) * count(token) / count(cell)
 
 Each shared cell keeps one count spare, which is what a token from outside the corpus gets.
+Texts are turned into cells once and stored; training and scoring read only those.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,8 @@ from millrace.llm.vocabulary import BROADCAST_BYTES, LOG_UNIT, count_tokens, fre
 from millrace.llm.window_network import Adam, WindowNetwork
 
 _BATCH_TOKENS = 2048
+# So many bytes of text share one pass over the frequent tokens.
+_TEXT_AT_ONCE = 3 << 20
 _OWN_CELL_SHARE = 0.75
 _LONGEST_OWNER = 64
 
@@ -39,6 +42,16 @@ class CellMap:
     owners: pa.Array
     cells: int
 
+    @property
+    def dtype(self) -> np.dtype:
+        """The type in which a text's cells are packed into bytes."""
+        return np.min_scalar_type(self.cells).newbyteorder("<")
+
+    def unpacked(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The cells of packed texts, end to end, and the offsets that bound each text."""
+        data, offsets = raw_bytes(texts)
+        return data.view(self.dtype).astype(np.int32), offsets // self.dtype.itemsize
+
     def cells_of(self, tokens: pa.Array) -> np.ndarray:
         data, offsets = raw_bytes(tokens)
         last, before = offsets[1:] - 1, np.maximum(offsets[1:] - 2, offsets[:-1])
@@ -59,42 +72,35 @@ class MaskedModel:
     vocabulary: DataFrame
 
 
+@dataclass(frozen=True)
+class Training:
+    """An epoch deals the texts into ``merges`` parts, each twice the one before.
+
+    On a part, every task trains its own copy of the weights, and Spark averages the copies
+    (McDonald et al., 2010). The weights therefore depend on the partitioning, besides the ``seed``.
+    """
+
+    epochs: int = 1
+    merges: int = 3
+    learning_rate: float = 0.01
+    seed: int = 0
+
+    def __post_init__(self) -> None:
+        require_at_least(0, epochs=self.epochs)
+        require_at_least(1, merges=self.merges)
+
+
 def train_masked_model(
     docs: DataFrame,
     *,
     text_col: str = "text",
     network: WindowNetwork = WindowNetwork(),
-    epochs: int = 1,
-    merges: int = 3,
-    learning_rate: float = 0.01,
-    seed: int = 0,
+    training: Training = Training(),
 ) -> MaskedModel:
-    """Count all tokens and train on every one of them ``epochs`` times; repeated rows count again.
-
-    An epoch deals the texts into ``merges`` parts, each twice the one before. On a part, every task
-    trains its own copy of the weights, and Spark averages the copies (McDonald et al., 2010). The
-    weights therefore depend on how the input is partitioned, besides the ``seed``.
-    """
-    require_at_least(0, epochs=epochs)
-    require_at_least(1, merges=merges)
-    texts = docs.select(text_or_empty(text_col).alias("text"))
-    counts = count_tokens(texts.withColumn("label", F.lit("")), words_and_symbols)
-    vocabulary = stored(counts.drop("label"))
-    owners = (
-        vocabulary.where(F.length("token") <= _LONGEST_OWNER)
-        .orderBy(F.desc("count"), "token")
-        .take(int(_OWN_CELL_SHARE * network.cells))
-    )
-    cell_map = CellMap(pa.array([row.token for row in owners], pa.string()), network.cells)
-    cell_counts = _count_cells(vocabulary, cell_map)
-
-    weights = network.initial_weights(cell_counts, seed)
-    lot = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(2**merges - 1)) + 1
-    for step in range(epochs * merges):
-        part = texts.where(F.shiftright(lot, step % merges) == 1)
-        rate = learning_rate * (1 - step / (epochs * merges))
-        weights = _train_and_average(part, network, cell_map, weights, rate, seed + step)
-    return MaskedModel(network, weights, cell_map, cell_counts, vocabulary)
+    """Count all tokens and train on every one of them; repeated rows count again."""
+    texts = docs.select(F.lit(0).alias("doc_id"), text_or_empty(text_col).alias("text"))
+    model = _untrained_model(texts, network, training.seed)
+    return _trained(model, _encode(texts, model, BROADCAST_BYTES), training)
 
 
 def score_documents(
@@ -111,25 +117,37 @@ def score_documents(
     A null or blank text has no tokens, a sum of 0 and a null perplexity. ``broadcast_bytes``
     changes only the plan.
     """
+    encoded = _encode(id_and_text(docs, id_col, text_col), model, broadcast_bytes)
+    return _scores(encoded, model, id_col)
+
+
+def score_corpus(
+    docs: DataFrame,
+    *,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    network: WindowNetwork = WindowNetwork(),
+    training: Training = Training(),
+) -> DataFrame:
+    """``score_documents`` under a model that is trained on these very documents."""
     texts = id_and_text(docs, id_col, text_col)
-    scanned = stored(_score_cells_and_frequent_tokens(texts, model, broadcast_bytes))
-    # A token that was seen once or never adds the log of 1, and so needs no row.
-    log_counts = model.vocabulary.where(F.col("count") > 1).select(
-        "token", F.rint(F.log("count") / LOG_UNIT).cast("long").alias("log_units")
-    )
-    rare = scanned.select("doc_id", F.explode("rare").alias("token"))
-    completed = join_facts(rare, log_counts, "token", spread_by="doc_id").drop("token")
-    n_tokens, likelihood = F.sum("n_tokens"), F.sum("log_units") * LOG_UNIT
-    return (
-        scanned.drop("rare")
-        .unionByName(completed, allowMissingColumns=True)
-        .groupBy(F.col("doc_id").alias(id_col))
-        .agg(
-            n_tokens.alias("n_tokens"),
-            likelihood.alias("pseudo_log_likelihood"),
-            F.exp(-F.try_divide(likelihood, n_tokens)).alias("pseudo_perplexity"),
-        )
+    model = _untrained_model(texts, network, training.seed)
+    encoded = _encode(texts, model, BROADCAST_BYTES)
+    return _scores(encoded, _trained(model, encoded, training), id_col)
+
+
+def _untrained_model(texts: DataFrame, network: WindowNetwork, seed: int) -> MaskedModel:
+    counts = count_tokens(texts.select("text", F.lit("").alias("label")), words_and_symbols)
+    vocabulary = stored(counts.drop("label"))
+    owners = (
+        vocabulary.where(F.length("token") <= _LONGEST_OWNER)
+        .orderBy(F.desc("count"), "token")
+        .take(int(_OWN_CELL_SHARE * network.cells))
     )
+    cell_map = CellMap(pa.array([row.token for row in owners], pa.string()), network.cells)
+    cell_counts = _count_cells(vocabulary, cell_map)
+    weights = network.initial_weights(cell_counts, seed)
+    return MaskedModel(network, weights, cell_map, cell_counts, vocabulary)
 
 
 def _count_cells(vocabulary: DataFrame, cell_map: CellMap) -> np.ndarray:
@@ -147,8 +165,50 @@ def _count_cells(vocabulary: DataFrame, cell_map: CellMap) -> np.ndarray:
     return counts
 
 
+def _encode(texts: DataFrame, model: MaskedModel, broadcast_bytes: int) -> DataFrame:
+    """Per document its ``cells``, and in ``log_units`` the logs of its tokens' shares of those.
+
+    The log counts of the ``rare`` tokens are still missing there.
+    """
+    cell_map, cell_units = model.cell_map, _units(np.log(model.cell_counts))
+    frequent = frequent_rows(model.vocabulary, 8, broadcast_bytes)
+    # Place -1, that of a token which is not among them, reads the zero at the end.
+    token_units = np.append(_units(np.log(frequent["count"].to_numpy())), 0)
+    context = texts.sparkSession.sparkContext
+    shared = context.broadcast((frequent["token"].combine_chunks(), token_units))
+
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, known_units = shared.value
+        for batch in slices(batches, "text", _TEXT_AT_ONCE):
+            tokens = words_and_symbols(batch["text"])
+            places, cells = tokens.places_in(known), cell_map.cells_of(tokens.vocabulary)
+            units = (known_units[places] - cell_units[cells])[tokens.codes]
+            packed = np.split(cells.astype(cell_map.dtype)[tokens.codes], tokens.offsets[1:-1])
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"],
+                    "cells": [text.tobytes() for text in packed],
+                    "log_units": sum_between(units, tokens.offsets),
+                    "rare": tokens.occurrences(places < 0),
+                }
+            )
+
+    results = "cells binary, log_units long, rare array<string>"
+    return stored(texts.mapInArrow(encode, f"{texts.select('doc_id').schema.toDDL()}, {results}"))
+
+
+def _trained(model: MaskedModel, encoded: DataFrame, training: Training) -> MaskedModel:
+    steps, weights = training.epochs * training.merges, model.weights
+    lot = F.pmod(F.xxhash64("cells", F.lit(training.seed)), F.lit(2**training.merges - 1)) + 1
+    for step in range(steps):
+        part = encoded.select("cells").where(F.shiftright(lot, step % training.merges) == 1)
+        rate, seed = training.learning_rate * (1 - step / steps), training.seed + step
+        weights = _train_and_average(part, model.network, model.cell_map, weights, rate, seed)
+    return replace(model, weights=weights)
+
+
 def _train_and_average(
-    texts: DataFrame,
+    encoded: DataFrame,
     network: WindowNetwork,
     cell_map: CellMap,
     weights: np.ndarray,
@@ -159,12 +219,13 @@ def _train_and_average(
 
     def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         descent, random, seen = Adam(weights, rate), np.random.default_rng(seed), 0
-        for batch in slices(batches, "text"):
-            tokens = words_and_symbols(batch["text"])
-            cells = cell_map.cells_of(tokens.vocabulary)[tokens.codes]
-            windows, order = network.windows(cells, tokens.sizes), random.permutation(len(cells))
+        for batch in slices(batches, "cells"):
+            cells, offsets = cell_map.unpacked(batch["cells"])
+            order = random.permutation(len(cells))
+            windows = network.windows(cells, np.diff(offsets)).take(order, axis=0)
+            cells = cells[order]
             for start in range(0, len(cells), _BATCH_TOKENS):
-                drawn = order[start : start + _BATCH_TOKENS]
+                drawn = slice(start, start + _BATCH_TOKENS)
                 descent.step(network.gradient(descent.weights, windows[drawn], cells[drawn]))
             seen += len(cells)
         if seen:
@@ -176,47 +237,47 @@ def _train_and_average(
                 }
             )
 
-    copies = texts.mapInArrow(train, "place int, weight float, seen long")
+    copies = encoded.mapInArrow(train, "place int, weight float, seen long")
     mean = F.sum(F.col("weight").cast("double") * F.col("seen")) / F.sum("seen")
     merged = copies.groupBy("place").agg(mean.cast("float").alias("weight")).toArrow()
     return merged.sort_by("place")["weight"].to_numpy() if merged.num_rows else weights
 
 
-def _score_cells_and_frequent_tokens(
-    texts: DataFrame, model: MaskedModel, broadcast_bytes: int
-) -> DataFrame:
-    """Per document its score in ``log_units``, lacking only the log counts of ``rare`` tokens."""
+def _scores(encoded: DataFrame, model: MaskedModel, id_col: str) -> DataFrame:
     network, weights, cell_map = model.network, model.weights, model.cell_map
-    cell_units = _units(np.log(model.cell_counts))
-    frequent = frequent_rows(model.vocabulary, 8, broadcast_bytes)
-    # Place -1, that of a token which is not among them, reads the zero at the end.
-    token_units = np.append(_units(np.log(frequent["count"].to_numpy())), 0)
-    context = texts.sparkSession.sparkContext
-    shared = context.broadcast((frequent["token"].combine_chunks(), token_units))
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, known_units = shared.value
-        for batch in slices(batches, "text"):
-            tokens = words_and_symbols(batch["text"])
-            places = tokens.places_in(known)
-            cells = cell_map.cells_of(tokens.vocabulary)[tokens.codes]
-            windows = network.windows(cells, tokens.sizes)
-            units = known_units[places][tokens.codes] - cell_units[cells]
-            for start in range(0, len(cells), _BATCH_TOKENS):
-                span = slice(start, start + _BATCH_TOKENS)
-                logs = network.log_probabilities(weights, windows[span], cells[span])
-                units[span] += _units(logs)
+        for batch in slices(batches, "cells"):
+            cells, offsets = cell_map.unpacked(batch["cells"])
+            windows = network.windows(cells, np.diff(offsets))
+            units = sum_between(_units(network.log_probabilities(weights, windows, cells)), offsets)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
-                    "n_tokens": tokens.sizes,
-                    "log_units": sum_between(units, tokens.offsets),
-                    "rare": tokens.occurrences(places < 0),
+                    "log_units": pc.add(batch["log_units"], units),
+                    "n_tokens": np.diff(offsets),
                 }
             )
 
-    results = "n_tokens long, log_units long, rare array<string>"
-    return texts.mapInArrow(score, f"{texts.select('doc_id').schema.toDDL()}, {results}")
+    schema = f"{encoded.select('doc_id', 'log_units').schema.toDDL()}, n_tokens long"
+    # A token that was seen once or never adds the log of 1, and so needs no row.
+    log_counts = model.vocabulary.where(F.col("count") > 1).select(
+        "token", F.rint(F.log("count") / LOG_UNIT).cast("long").alias("log_units")
+    )
+    rare = encoded.select("doc_id", F.explode("rare").alias("token"))
+    completed = join_facts(rare, log_counts, "token", spread_by="doc_id").drop("token")
+    n_tokens, likelihood = F.sum("n_tokens"), F.sum("log_units") * LOG_UNIT
+    return (
+        encoded.drop("rare")
+        .mapInArrow(score, schema)
+        .unionByName(completed, allowMissingColumns=True)
+        .groupBy(F.col("doc_id").alias(id_col))
+        .agg(
+            n_tokens.alias("n_tokens"),
+            likelihood.alias("pseudo_log_likelihood"),
+            F.exp(-F.try_divide(likelihood, n_tokens)).alias("pseudo_perplexity"),
+        )
+    )
 
 
 def _units(logs: np.ndarray) -> np.ndarray:

@@ -15,7 +15,7 @@ from millrace.llm.mixing import Budget, draw_copies, rotating_weights
 from millrace.llm.near_dedup import find_near_duplicates
 from millrace.llm.piece_model import load_piece_model
 from millrace.llm.pivot_search import build_pivot_table, quantize, search
-from millrace.llm.pseudo_likelihood import score_documents, train_masked_model
+from millrace.llm.pseudo_likelihood import score_corpus
 from millrace.llm.sentence_pieces import segment_documents
 from millrace.llm.style_tree import extract_main_text
 from millrace.operators.partitioning import use_all_cores
@@ -32,8 +32,7 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def pseudo_likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a masked language model on all documents and score each of them with it."""
-    docs = use_all_cores(_table(spark, data_dir, "documents"))
-    return score_documents(docs, train_masked_model(docs))
+    return score_corpus(use_all_cores(_table(spark, data_dir, "documents")))
 
 
 def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:

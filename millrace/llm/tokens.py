@@ -28,8 +28,13 @@ class Tokens:
         return np.diff(self.offsets)
 
     def places_in(self, known: pa.Array) -> np.ndarray:
-        """Where each token of the vocabulary stands in ``known``, or -1."""
-        return pc.index_in(self.vocabulary, known).fill_null(-1).to_numpy()
+        """Where each token of the vocabulary stands among the distinct ``known`` ones, or -1.
+
+        The known tokens are looked up in the vocabulary, which is the smaller side to hash.
+        """
+        places = np.full(len(self.vocabulary) + 1, -1, np.int32)
+        places[pc.index_in(known, self.vocabulary).fill_null(-1).to_numpy()] = np.arange(len(known))
+        return places[:-1]
 
     def occurrences(self, chosen: np.ndarray) -> pa.ListArray:
         """Per text, its tokens for which the vocabulary mask ``chosen`` holds, with repeats."""

@@ -12,6 +12,10 @@ from millrace.llm.batches import equal_runs
 
 # Keeps exponentials within single precision.
 _LOGIT_LIMIT = 40.0
+# The activations of so many positions fit into a processor's cache.
+_POSITIONS_AT_ONCE = 2048
+# Unused positions at the end of each line keep the lines from competing for the same cache sets.
+_PADDING = 16
 
 
 @dataclass(frozen=True)
@@ -21,6 +25,9 @@ class WindowNetwork:
     It reads and predicts *cells* of a ``side`` by ``side`` grid. The embeddings of ``reach`` cells
     to the left and to the right feed a tanh layer. A softmax then picks the masked cell's row, and
     that row's own softmax its column, so a prediction takes ``2 * side`` exponentials.
+
+    Activations have one line per unit and the positions along it. The hidden layer ends with a unit
+    that is always 1, whose weights are the biases of the softmaxes.
     """
 
     reach: int = 2
@@ -31,6 +38,8 @@ class WindowNetwork:
     def __post_init__(self) -> None:
         require_at_least(1, reach=self.reach, embedding=self.embedding, hidden=self.hidden)
         require_at_least(2, side=self.side)
+        if self.embedding % 2:
+            raise ValueError("embedding must be even")
 
     @property
     def cells(self) -> int:
@@ -44,8 +53,8 @@ class WindowNetwork:
         for name, spread in (("embedding", 0.3), ("hidden", len(layers["hidden"]) ** -0.5)):
             layers[name][:] = random.normal(0, spread, layers[name].shape)
         grid = cell_counts.reshape(self.side, self.side).T + 1.0
-        layers["row_bias"][:] = np.log(grid.sum(axis=1) / grid.sum())
-        layers["column_bias"][:] = np.log(grid / grid.sum(axis=1, keepdims=True))
+        layers["row"][:, -1] = np.log(grid.sum(axis=1) / grid.sum())
+        layers["column"][:, :, -1] = np.log(grid / grid.sum(axis=1, keepdims=True))
         return weights
 
     def windows(self, cells: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -64,47 +73,58 @@ class WindowNetwork:
     ) -> np.ndarray:
         """The log probability of each of ``cells`` given its window."""
         order, rows, columns = self._by_row(cells)
-        _, _, by_row, by_column = self._forward(self._layers(weights), windows[order], rows)
-        each = np.arange(len(cells))
+        windows, layers = windows.take(order, axis=0), self._layers(weights)
         result = np.empty(len(cells))
-        result[order] = np.log(by_row[each, rows]) + np.log(by_column[each, columns])
+        for start in range(0, len(cells), _POSITIONS_AT_ONCE):
+            span = slice(start, start + _POSITIONS_AT_ONCE)
+            _, _, odds = self._forward(layers, windows[span], _row_runs(rows[span]))
+            right = odds.ravel()[_flat_places(odds, rows[span], columns[span])]
+            totals = odds.sum(axis=1)[:, : right.shape[1]]
+            result[order[span]] = np.log(right / totals).sum(axis=0)
         return result
 
     def gradient(self, weights: np.ndarray, windows: np.ndarray, cells: np.ndarray) -> np.ndarray:
         """The gradient of the mean negative log probability of ``cells``."""
         order, rows, columns = self._by_row(cells)
-        windows, layers = windows[order], self._layers(weights)
-        inputs, hidden, row_error, column_error = self._forward(layers, windows, rows)
-        each = np.arange(len(cells))
-        row_error[each, rows] -= 1
-        column_error[each, columns] -= 1
+        windows, layers = windows.take(order, axis=0), self._layers(weights)
+        runs = _row_runs(rows)
+        inputs, hidden, errors = self._forward(layers, windows, runs)
+        scale = 1 / errors.sum(axis=1, keepdims=True)
+        scale[..., len(cells) :] = 0
+        errors *= scale
+        errors.ravel()[_flat_places(errors, rows, columns)] -= 1
+        row_error, column_error = errors
 
         gradient = np.zeros_like(weights)
         slopes = self._layers(gradient)
-        slopes["row"][:] = hidden.T @ row_error
-        slopes["row_bias"][:] = row_error.sum(axis=0)
-        hidden_error = row_error @ layers["row"].T
-        for run in equal_runs(rows):
-            row, error = rows[run.start], column_error[run]
-            slopes["column"][row] = hidden[run].T @ error
-            slopes["column_bias"][row] = error.sum(axis=0)
-            hidden_error[run] += error @ layers["column"][row].T
-        hidden_error *= 1 - hidden * hidden
-        slopes["hidden"][:] = inputs.T @ hidden_error
-        input_error = (hidden_error @ layers["hidden"].T).reshape(-1, self.embedding)
+        np.matmul(row_error, hidden.T, out=slopes["row"])
+        hidden_error = np.zeros_like(hidden[:-1])
+        backward = layers["column"][:, :, :-1].swapaxes(1, 2)
+        for row, run in runs:
+            error = column_error[:, run]
+            np.matmul(error, hidden[:, run].T, out=slopes["column"][row])
+            np.matmul(backward[row], error, out=hidden_error[:, run])
+        hidden_error += layers["row"][:, :-1].T @ row_error
+        steepness = np.square(hidden[:-1], out=hidden[:-1])
+        hidden_error *= np.subtract(1, steepness, out=steepness)
+        hidden_error = hidden_error[:, : len(cells)]
+        slopes["hidden"][:] = (hidden_error @ inputs).T
+
+        # Two axes at a time, as one complex number, halve the scattered additions.
+        pair = np.result_type(weights.dtype, np.complex64)
+        input_error = (hidden_error.T @ layers["hidden"].T).view(pair).reshape(windows.size, -1)
         read = windows.ravel().astype(np.intp)
-        for axis in range(self.embedding):
-            slopes["embedding"][:, axis] = np.bincount(read, input_error[:, axis], self.cells + 1)
-        return gradient / len(cells)
+        for total, error in zip(slopes["embedding"].view(pair).T, input_error.T):
+            np.add.at(total, read, error)
+        gradient /= len(cells)
+        return gradient
 
     def _shapes(self) -> dict[str, tuple[int, ...]]:
         return {
             "embedding": (self.cells + 1, self.embedding),
             "hidden": (2 * self.reach * self.embedding, self.hidden),
-            "row": (self.hidden, self.side),
-            "row_bias": (self.side,),
-            "column": (self.side, self.hidden, self.side),
-            "column_bias": (self.side, self.side),
+            "row": (self.side, self.hidden + 1),
+            "column": (self.side, self.side, self.hidden + 1),
         }
 
     def _layers(self, weights: np.ndarray) -> dict[str, np.ndarray]:
@@ -121,15 +141,20 @@ class WindowNetwork:
         return order, rows[order], columns[order]
 
     def _forward(
-        self, layers: dict[str, np.ndarray], windows: np.ndarray, rows: np.ndarray
+        self, layers: dict[str, np.ndarray], windows: np.ndarray, runs: list[tuple[int, slice]]
     ) -> tuple[np.ndarray, ...]:
+        """Inputs, hidden layer, and the odds of all rows and of the columns in the right row."""
         inputs = layers["embedding"].take(windows, axis=0).reshape(len(windows), -1)
-        hidden = np.tanh(inputs @ layers["hidden"])
-        row_logits = hidden @ layers["row"] + layers["row_bias"]
-        column_logits = layers["column_bias"].take(rows, axis=0)
-        for run in equal_runs(rows):
-            column_logits[run] += hidden[run] @ layers["column"][rows[run.start]]
-        return inputs, hidden, _softmax(row_logits), _softmax(column_logits)
+        hidden = np.ones((self.hidden + 1, len(windows) + _PADDING), inputs.dtype)
+        np.matmul(layers["hidden"].T, inputs.T, out=hidden[:-1, : len(windows)])
+        np.tanh(hidden[:-1], out=hidden[:-1])
+        logits = np.empty((2, self.side, hidden.shape[1]), inputs.dtype)
+        np.matmul(layers["row"], hidden, out=logits[0])
+        for row, run in runs:
+            np.matmul(layers["column"][row], hidden[:, run], out=logits[1, :, run])
+        logits[1, :, len(windows) :] = 0
+        logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits)
+        return inputs, hidden, np.exp(logits, out=logits)
 
 
 class Adam:
@@ -143,15 +168,25 @@ class Adam:
 
     def step(self, gradient: np.ndarray) -> None:
         # Without the offset, the estimates of unused weights decay into slow subnormal numbers.
-        gradient = gradient + 1e-15
+        work = gradient + 1e-15
         self._steps += 1
-        self._mean += 0.1 * (gradient - self._mean)
-        self._square += 0.01 * (gradient * gradient - self._square)
-        rate = self._rate * math.sqrt(1 - 0.99**self._steps) / (1 - 0.9**self._steps)
-        self.weights -= rate * self._mean / (np.sqrt(self._square) + 1e-7)
-
-
-def _softmax(logits: np.ndarray) -> np.ndarray:
-    odds = np.exp(np.clip(logits, -_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
-    odds /= odds @ np.ones((odds.shape[1], 1), odds.dtype)
-    return odds
+        # The sums are kept 10 and 100 times the means, which cancels out in their ratio.
+        self._mean *= 0.9
+        self._mean += work
+        self._square *= 0.99
+        self._square += np.square(work, out=work)
+        np.sqrt(self._square, out=work)
+        work += 1e-6
+        np.divide(self._mean, work, out=work)
+        work *= self._rate * math.sqrt(1 - 0.99**self._steps) / (1 - 0.9**self._steps)
+        self.weights -= work
+
+
+def _row_runs(rows: np.ndarray) -> list[tuple[int, slice]]:
+    return [(int(rows[run.start]), run) for run in equal_runs(rows)]
+
+
+def _flat_places(odds: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """Where the odds of each position's right row and right column stand in the flat array."""
+    _, side, width = odds.shape
+    return np.stack([rows, side + columns]) * width + np.arange(len(rows))

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from millrace.llm import queries
-from millrace.llm.pseudo_likelihood import score_documents, train_masked_model
+from millrace.llm.pseudo_likelihood import Training, score_documents, train_masked_model
 from millrace.llm.window_network import WindowNetwork
 from tests.llm.corpus import ODD_TEXTS, by_id, documents
 from tests.support import table
@@ -35,7 +35,8 @@ CORPUS = [text(seed) for seed in range(1500)]
 @pytest.fixture(scope="module")
 def model(spark):
     docs = documents(spark, CORPUS)
-    return train_masked_model(docs, network=NETWORK, epochs=2, learning_rate=0.03)
+    training = Training(epochs=2, learning_rate=0.03)
+    return train_masked_model(docs, network=NETWORK, training=training)
 
 
 def cell_log_probability(model, tokens, place, cell=None):
