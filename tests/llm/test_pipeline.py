@@ -1,11 +1,14 @@
 from __future__ import annotations
 
+import re
 import subprocess
 import sys
+from pathlib import Path
 
 from pyspark import cloudpickle
 
 import corpus_pipeline
+from millrace import llm
 from millrace.llm.minhash import MinHash
 from millrace.llm.style_tree import Pruning
 from millrace.llm.window_network import WindowNetwork
@@ -49,3 +52,14 @@ def test_task_code_loads_where_the_package_is_not_installed(tmp_path):
     shipped = cloudpickle.dumps([MinHash(), WindowNetwork(), Pruning()])
     load = "import pickle, sys; sys.modules['millrace'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", load], input=shipped, cwd=tmp_path, check=True)
+
+
+def test_the_readme_example(spark):
+    readme = Path(llm.__file__).with_name("README.md").read_text()
+    (example,) = re.findall(r"```python\n(.*?)```", readme, flags=re.DOTALL)
+    book, page = prose(1, 100), prose(2, 100)
+    rows = [(1, book, "books"), (2, book, "web"), (3, page, "web"), (4, f"{page} kalo", "web")]
+    docs = table(spark, rows, "doc_id bigint, text string, source string")
+    names = {"spark": spark, "docs": docs}
+    exec(example, names)
+    assert bag(names["mix"].select("doc_id")) == {(1,): 3, (3,): 1}
