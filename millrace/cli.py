@@ -22,7 +22,6 @@ from millrace.sinks.keyed_table import KeyedTable
 from millrace.sinks.text import write_records
 from millrace.sources.files import follow_lines, follow_records
 from millrace.sources.tables import SCHEMAS
-from millrace.storage import Files
 from millrace.streaming.averages import average_job
 from millrace.streaming.buffering import buffered_sink_job, read_saved_buffers
 from millrace.streaming.counter import CounterRun, even_paces, read_offsets

@@ -10,6 +10,7 @@ BLOCK_ROWS = "spark.millrace.blockRows"
 BROADCAST_ROWS = "spark.millrace.broadcastRows"
 DELIVERY_ROWS = "spark.millrace.deliveryRows"
 STATE_SHARDS = "spark.millrace.stateShards"
+FILE_MEMORY_DAYS = "spark.millrace.fileMemoryDays"
 
 _TUNING_DEFAULTS = {
     # The fewest rows of one key that are worth a task of their own.
@@ -20,6 +21,8 @@ _TUNING_DEFAULTS = {
     DELIVERY_ROWS: 100_000_000,
     # Into how many groups of keys a new job divides each partition of its state store.
     STATE_SHARDS: 32,
+    # How far behind the newest input file a stream remembers names; older files are not read.
+    FILE_MEMORY_DAYS: 36_500,
 }
 
 _SQL_DEFAULTS = {

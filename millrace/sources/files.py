@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from millrace.functions.text import without_ending
+from millrace.session import FILE_MEMORY_DAYS, tuning
 from millrace.storage import Files
 
 # The order in which the pieces of text files arrived.
@@ -55,7 +56,8 @@ def follow_output(spark: SparkSession, folder: str, schema: StructType | str) ->
 
 def _follow(spark: SparkSession, batch_bytes: int | None) -> DataStreamReader:
     # By default Spark would silently skip a file that is a week older than the newest one.
-    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    age = f"{tuning(spark, FILE_MEMORY_DAYS)}d"
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=age)
     return reader if batch_bytes is None else reader.option("maxBytesPerTrigger", batch_bytes)
 
 

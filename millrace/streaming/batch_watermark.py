@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.arguments import require_at_least
-from millrace.functions.event_time import window_number
-from millrace.functions.integers import LONG_MIN
+from millrace.functions.event_time import delayed_watermark, last_closed_window, window_number
 from millrace.functions.text import Tokenizer, normalized_words, tokenizer_name
 from millrace.operators.aggregate import complete_rows
 from millrace.operators.windows import WINDOW, with_bounds
@@ -47,22 +46,20 @@ def window_counts_job(
     )
 
     def step(batch: MicroBatch) -> None:
-        clock = before = Clock(**batch.carried_value(CLOCK, {}))
+        before = Clock(**batch.carried_value(CLOCK, {}))
         windows = batch.cache(
             batch.rows.where(~before.has_closed(window))
             .unionByName(batch.carried(OPEN_WINDOWS, stream.schema))
             .groupBy(WINDOW, key)
             .agg(F.sum("event_count").alias("event_count"), F.max("_newest").alias("_newest"))
         )
-        # The window of the newest event is always open, so this never moves back.
-        newest = windows.agg(F.max("_newest")).first()[0]
-        if newest is not None and (reached := (newest - delay_ms) // size_ms - 1) >= LONG_MIN:
-            clock = Clock(reached, reached)
+        offered = last_closed_window(delayed_watermark(F.max("_newest"), delay_ms), size_ms)
+        reached = windows.agg(F.greatest(offered, F.lit(before.closed_through))).first()[0]
+        clock, counts = Clock(reached, reached), complete_rows(windows.drop("_newest"), key)
         batch.carry_value(CLOCK, clock._asdict())
-        batch.meanwhile(batch.carry, OPEN_WINDOWS, windows.where(~clock.has_closed(window)))
+        batch.meanwhile(batch.carry, OPEN_WINDOWS, counts.where(~clock.has_closed(window)))
         if batch.is_first or clock != before:
-            fired = complete_rows(windows.where(clock.has_closed(window)), key)
-            batch.emit(with_bounds(fired.drop("_newest"), size_ms), output)
+            batch.emit(with_bounds(counts.where(clock.has_closed(window)), size_ms), output)
 
     settings |= {"size_ms": size_ms, "delay_ms": delay_ms, "key": key, "time": time}
     return BatchwiseJob(stream, checkpoint, step, outputs=[output], settings=settings)

@@ -38,7 +38,7 @@ class Clock(NamedTuple):
 
     Under ticks the last tick seen may go on in the next micro-batch. Until it is over, the windows
     that its offers reach, those up to ``offered_through``, stay open. A live job waits for that
-    until ``due_ms`` by its own clock. Once ``overdue``, the next batch without events ends the tick.
+    until ``due_ms`` by its own clock. Once ``overdue``, a batch without events ends the tick.
     """
 
     closed_through: int | None = None

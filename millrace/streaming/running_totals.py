@@ -34,7 +34,7 @@ def running_sum_job(
     order: str = "seq",
     keep: Sequence[str] = (),
 ) -> BatchwiseJob:
-    """Append order, key, ``keep`` columns and exact ``running_total`` of each pair without nulls."""
+    """Append order, key, ``keep`` columns and exact ``running_total`` of each complete pair."""
 
     def step(batch: MicroBatch) -> None:
         total = narrow(F.col("total")).alias("running_total")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+import subprocess
+import sys
 from dataclasses import replace
 from random import Random
 
@@ -11,10 +13,12 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
 from millrace.functions.integers import LONG_MAX
 from millrace.operators.keyed_state import emitted_rows, keyed_flat_map, remaining_states, run_rule
 from millrace.operators.limit_sums import LARGEST
+from millrace.operators.rule_tasks import run_blocks
 from millrace.operators.rules import KeyedRule, emit_at_limit, mean_of_every
 from millrace.session import BLOCK_ROWS
 from millrace.sinks.batches import read_output
@@ -224,3 +228,9 @@ def test_state_of_any_type_comes_back_from_the_store_unchanged(spark, tmp_path,
     inbox.feed(job, [(0, "?")], [(1, "?")])
     first, second = read_output(spark, output).drop("seq").collect()
     assert first == second == read_state(spark, checkpoint).first()
+
+
+def test_task_code_loads_where_the_package_is_not_installed(tmp_path):
+    shipped = cloudpickle.dumps([run_blocks, emit_at_limit(5), mean_of_every(2)])
+    load = "import pickle, sys; sys.modules['millrace'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=shipped, cwd=tmp_path, check=True)
