@@ -31,6 +31,9 @@ _EDIT = pa.struct({"start": pa.int32(), "length": pa.int32(), "ids": _IDS})
 _N_BEST = pa.list_(pa.struct({"log_prob": pa.float64(), "edits": pa.list_(_EDIT)}))
 _ENCODED = pa.struct({"ids": _IDS, "n_best": _N_BEST})
 
+# A lattice takes about a hundred times the bytes of its text.
+_TEXT_AT_ONCE = 1 << 18
+
 
 def encode(text: Column | str, model: PieceModel, n_best: int = 1) -> Column:
     """A struct with the ``ids`` of the text's most likely segmentation, and its ``n_best``.
@@ -83,7 +86,7 @@ def segment_documents(
     schema = StructType(fields).add("round_trip", "boolean")
 
     def segment(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", _TEXT_AT_ONCE):
             ids, ranked = _encode(batch["text"], model, n_best).flatten()
             round_trip = pc.equal(_decode(ids, model), batch["text"].cast(pa.binary()))
             yield pa.record_batch([batch["id"], ids, ranked, round_trip], schema.names)
