@@ -79,12 +79,12 @@ def maybe_among(rows: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
     return rows.join(F.broadcast(bitmap), is_set, "left_semi")
 
 
-def join_groups(members: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+def join_groups(members: DataFrame, groups: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join rows with a ``doc_id`` to a pinned table of groups that has their ``count``.
 
     The groups grow with the corpus, so they are never broadcast; the large ones are salted.
     """
-    return join_facts(members, groups, key, spread_by="doc_id", key_counts=groups)
+    return join_facts(members, groups, key, spread_by="doc_id", how=how, key_counts=groups)
 
 
 def join_facts(

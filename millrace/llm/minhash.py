@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from fractions import Fraction
 from itertools import pairwise
 
 import numpy as np
@@ -11,7 +12,7 @@ import pyarrow as pa
 import xxhash
 
 from millrace.arguments import require_at_least
-from millrace.llm.batches import offsets_of
+from millrace.llm.batches import list_array, offsets_of
 from millrace.llm.tokens import Tokens, spaced_words
 
 # Each minimum is folded to 16 bits. Chance matches then add 1/65536 at most to a pair's share.
@@ -51,6 +52,11 @@ class MinHash:
     def length(self) -> int:
         return self.bands * self.band_rows
 
+    @property
+    def threshold_ratio(self) -> tuple[int, int]:
+        """The threshold as a fraction, so that a similarity just at it is judged exactly."""
+        return Fraction(self.threshold).limit_denominator().as_integer_ratio()
+
     @property
     def sure_bands(self) -> int:
         """How many bands a pair at the threshold shares, except with the miss probability."""
@@ -72,17 +78,16 @@ class MinHash:
 
     def sketch(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Per text, the number of its distinct shingles and its signature."""
-        words = spaced_words(texts)
-        spellings = words.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        # Code -1, the filler of a short text, reads the zero at the end.
-        word_hashes = np.array([*map(xxhash.xxh3_64_intdigest, spellings), 0], np.uint64)
-        columns, offsets = _shingles(words, self.shingle_words)
-        hashes = np.zeros(offsets[-1], np.uint64)
-        for codes in columns:
-            hashes = _scrambled(hashes + word_hashes[codes])
+        hashes, offsets = self._hashes(texts)
         sizes = [len(_distinct(hashes[start:stop])) for start, stop in pairwise(offsets)]
         return np.array(sizes, np.int64), self._minima(hashes, offsets)
 
+    def shingle_hashes(self, texts: pa.Array) -> pa.ListArray:
+        """Per text, the distinct 64-bit hashes of its shingles."""
+        hashes, offsets = self._hashes(texts)
+        sets = [_distinct(hashes[start:stop]) for start, stop in pairwise(offsets)]
+        return list_array(np.concatenate(sets).view(np.int64), offsets_of([*map(len, sets)]))
+
     def shingle_sets(self, texts: pa.Array) -> tuple[list[np.ndarray], int]:
         """Each text's distinct shingles, numbered by their very words, and how many there are."""
         columns, offsets = _shingles(spaced_words(texts), self.shingle_words)
@@ -94,6 +99,18 @@ class MinHash:
         sets = [_distinct(numbers[start:stop]) for start, stop in pairwise(offsets)]
         return sets, len(encoded.dictionary)
 
+    def _hashes(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of all shingles, repeats included, and the offsets of each text's."""
+        words = spaced_words(texts)
+        spellings = words.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        # Code -1, the filler of a short text, reads the zero at the end.
+        word_hashes = np.array([*map(xxhash.xxh3_64_intdigest, spellings), 0], np.uint64)
+        columns, offsets = _shingles(words, self.shingle_words)
+        hashes = np.zeros(offsets[-1], np.uint64)
+        for codes in columns:
+            hashes = _scrambled(hashes + word_hashes[codes])
+        return hashes, offsets
+
     def _minima(self, hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Each permutation multiplies one half of the shingle hashes by an odd number."""
         factors = np.random.default_rng(self.seed).integers(0, 2**32, self.length, np.uint32) | 1

@@ -12,6 +12,7 @@ bucket stays far below its number of pairs, and none of these steps loses a link
   most of them at a cost in proportion to their number.
 * Then only pairs from different components are left. Documents of a bucket's largest component are
   not even brought together again.
+* Where that still leaves a crowd, counts of shingles show who can have a partner in it at all.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from millrace.arguments import require_at_least
 from millrace.llm.batches import slices
 from millrace.llm.components import connected_components
+from millrace.llm.crowded_buckets import CROWD_SIZE, thin_crowds
 from millrace.llm.layout import id_and_text, join_groups, one_row_per_id, stored, without_ids
 from millrace.llm.minhash import SIGNATURE_VALUE, MinHash
 from millrace.llm.verification import BLOCK_SHINGLES, link_groups
@@ -38,6 +40,7 @@ def find_near_duplicates(
     id_col: str = "doc_id",
     text_col: str = "text",
     block_shingles: int = BLOCK_SHINGLES,
+    crowd_size: int = CROWD_SIZE,
 ) -> DataFrame:
     """Per document its integer id, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -45,7 +48,8 @@ def find_near_duplicates(
     than a shingle has is one shingle. A null or blank text has none and is linked with nothing.
     ``component_id`` is the smallest id that links lead to, and that document is the one kept. Every
     link is confirmed on the full sets; a similarity just at the threshold links.
-    ``block_shingles`` sizes the units of work and does not change the result.
+    ``block_shingles`` sizes the units of work, and ``crowd_size`` says from when a bucket is
+    thinned before it is compared; neither changes the result.
     """
     require_at_least(1, block_shingles=block_shingles)
     texts = id_and_text(docs, id_col, text_col).withColumn("doc_id", F.col("doc_id").cast("long"))
@@ -60,8 +64,9 @@ def find_near_duplicates(
             return link_groups(seats, signatures, texts, minhash, block_shingles)
 
         members = pin(_bucket_members(candidates))
-        around_leaders = connected_components(links(_leader_seats(members)))
-        remaining = links(_bucket_seats(members, around_leaders))
+        around_leaders = connected_components(links(pin(_leader_seats(members))))
+        still_apart = _bucket_seats(members, around_leaders)
+        remaining = links(thin_crowds(still_apart, texts, minhash, crowd_size))
         roots = connected_components(around_leaders.union(remaining).union(copies))
         component = F.coalesce("root", "doc_id")
         return pin(

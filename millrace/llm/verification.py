@@ -8,7 +8,6 @@ one fetches the texts of the documents that are left, and compares their full sh
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from fractions import Fraction
 from functools import partial
 from itertools import islice
 
@@ -39,6 +38,7 @@ def link_groups(
     documents marked ``probe`` are compared with all in their group that are in another component.
     A pair that shares one of its ``bands`` before the seat's ``band`` is left to that band's group.
     ``sketches`` has each document's ``signature`` and ``bands``, and ``texts`` its ``text``.
+    The seats are read twice, so pin them.
     """
     tiles = pin(_tiles(seats, block_shingles))
     prune = partial(_prune, minhash=minhash, bounds=minhash.pruning_bounds())
@@ -65,7 +65,6 @@ def _tiles(seats: DataFrame, block_shingles: int) -> DataFrame:
         weight = F.when(side, F.col("n_shingles") + _DOCUMENT_SHINGLES).otherwise(0)
         return F.least(F.ceil(F.sum(weight) / block_shingles), F.count_if(side))
 
-    seats = pin(seats)
     sizes = pin(
         seats.groupBy("group").agg(
             blocks_of(probe).alias("probe_blocks"),
@@ -133,7 +132,7 @@ def _prune(
 def _confirm(tile: pa.RecordBatch, minhash: MinHash) -> pa.RecordBatch:
     """Links that hold on the full sets. Pairs that earlier links already connect are skipped."""
     sets, shingle_count = minhash.shingle_sets(tile["text"])
-    numerator, denominator = Fraction(str(minhash.threshold)).as_integer_ratio()
+    numerator, denominator = minhash.threshold_ratio
     ids, components = tile["doc_id"].to_numpy(), tile["component"].to_numpy().copy()
     in_set = np.zeros(shingle_count, bool)
     links = []

@@ -68,15 +68,47 @@ def test_chains_borderline_groups_and_a_shared_passage(request, session, block_s
     assert bag(find_near_duplicates(docs, block_shingles=block_shingles)) == brute_force(texts)
 
 
-def test_work_on_a_large_group_of_near_copies_stays_far_below_its_pairs(spark, monkeypatch):
-    seats = []
+@pytest.mark.parametrize("session, crowd_size", [("spark", 0), ("crowded", 20)])
+def test_thinning_crowded_buckets_loses_no_link(request, session, crowd_size):
+    draw = random.Random(7)
+    form, base = run_of("form", 0, 64), prose(1, 120)
+    letters = [f"{form} {run_of(f'own{n}w', 0, draw.randint(6, 24))}" for n in range(150)]
+    texts = [
+        *letters,
+        *(f"{letter} postscript" for letter in letters[:30]),
+        # 60 of 70 shingles are common, so these are just linked, and just not distinctive.
+        *(f"{run_of('even', 0, 64)} {run_of(f'even{n}w', 0, 10)}" for n in range(2)),
+        *(f"{run_of('even', 0, 64)} {run_of(f'odd{n}w', 0, 11)}" for n in range(60)),
+        *(edited(draw, base, draw.randint(2, 5)) for _ in range(150)),
+    ]
+    draw.shuffle(texts)
+    docs = documents(request.getfixturevalue(session), texts)
+    assert bag(find_near_duplicates(docs, crowd_size=crowd_size)) == brute_force(texts)
+
+
+@pytest.fixture
+def seats(monkeypatch):
+    """How many rows each pass over the tiles has been given."""
+    counts = []
     original = verification._per_tile
 
     def counted(rows, *rest):
-        seats.append(rows.count())
+        counts.append(rows.count())
         return original(rows, *rest)
 
     monkeypatch.setattr(verification, "_per_tile", counted)
+    return counts
+
+
+def test_work_on_form_letters_just_below_the_threshold_stays_far_below_their_pairs(spark, seats):
+    letters = [f"{run_of('form', 0, 84)} {run_of(f'own{n}w', 0, 20)}" for n in range(3000)]
+    texts = [*letters, *(f"{letter} postscript" for letter in letters[:100])]
+    found = find_near_duplicates(documents(spark, texts)).select("doc_id", "component_id")
+    assert bag(found) == bag((n, n % 3000) for n in range(len(texts)))
+    assert sum(seats) < 30 * len(texts)
+
+
+def test_work_on_a_large_group_of_near_copies_stays_far_below_its_pairs(spark, seats):
     draw = random.Random(6)
     texts = [edited(draw, prose(3, 150), 1) for _ in range(3000)]
     found = find_near_duplicates(documents(spark, texts))
