@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +25,13 @@ from millrace.arguments import require_at_least
 from millrace.llm.batches import list_array, map_slices
 from millrace.llm.layout import one_row_per_id, stored
 
-# Bounds are widened by this share of the magnitudes in them, far more than doubles round by.
-_ROUNDING = 1e-9
+# Bounds are widened by this share of the magnitudes in them, several times what floats round by.
+_ROUNDING = 1e-6
 _LONG = np.iinfo(np.int64)
 
+# Number types, fastest first, each with half the magnitude up to which it holds every integer.
+_EXACT_RANGES = ((np.float32, 2.0**23), (np.float64, 2.0**52), (np.int64, 2.0**62))
+
 
 @dataclass(frozen=True, eq=False)
 class PivotTable:
@@ -107,16 +110,20 @@ class Block:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, distances: np.ndarray) -> None:
         self.ids, self.scored = ids, 0
-        self._vectors = vectors
-        self._by_pivot = np.ascontiguousarray(distances.T)
+        self._vectors_as = cache(vectors.astype)
+        self._by_pivot = np.ascontiguousarray(distances.T, np.float32)
+        self._gaps = np.empty_like(self._by_pivot)
         self._squares = np.square(vectors, dtype=float).sum(axis=1)
+        self._longest = math.sqrt(self._squares.max(initial=0))
         self._farthest = distances.max(initial=0)
 
     def best(
         self, query: np.ndarray, distances: np.ndarray, k: int, skipped_id: int | None
     ) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of the query's best ``k`` candidates, best first."""
-        bounds = self._score_bounds(query, distances)
+        square = np.square(query, dtype=float).sum()
+        bounds = self._score_bounds(square, distances)
+        query = query.astype(_exact_type(math.sqrt(square) * self._longest))
         waiting = np.argsort(-bounds)
         waiting = waiting[self.ids[waiting] != skipped_id]
         ids, scores = np.empty(0, np.int64), np.empty(0, np.int64)
@@ -125,28 +132,32 @@ class Block:
             rows, waiting, step = waiting[:step], waiting[step:], 2 * step
             rows = rows[bounds[rows] >= needed]
             exact = self._scores(rows, query)
-            ids = np.append(ids, self.ids[rows[exact >= needed]])
-            scores = np.append(scores, exact[exact >= needed])
-            top = np.lexsort((ids, ~scores))[:k]
-            ids, scores = ids[top], scores[top]
-            needed = scores[-1] if len(scores) == k else needed
+            if (good := exact >= needed).any():
+                ids = np.concatenate([ids, self.ids[rows[good]]])
+                scores = np.concatenate([scores, exact[good]])
+                top = np.lexsort((ids, ~scores))[:k]
+                ids, scores = ids[top], scores[top]
+                needed = scores[-1] if len(scores) == k else needed
         return ids, scores
 
-    def _score_bounds(self, query: np.ndarray, distances: np.ndarray) -> np.ndarray:
-        apart = np.zeros(len(self.ids))
-        for to_pivot, distance in zip(self._by_pivot, distances):
-            np.maximum(apart, np.abs(to_pivot - distance), out=apart)
+    def _score_bounds(self, query_square: float, distances: np.ndarray) -> np.ndarray:
+        gaps = np.subtract(self._by_pivot, distances.astype(np.float32)[:, None], out=self._gaps)
+        apart = np.abs(gaps, out=gaps).max(axis=0, initial=0).astype(float)
         apart = np.maximum(apart - _ROUNDING * (self._farthest + distances.max(initial=0)), 0)
-        squares = self._squares + np.square(query, dtype=float).sum()
+        squares = self._squares + query_square
         return np.maximum((squares * (1 + _ROUNDING) - apart * apart) / 2, _LONG.min)
 
     def _scores(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
         self.scored += len(rows)
-        vectors = self._vectors.take(rows, axis=0)
-        if self._squares[rows].max() * np.square(query, dtype=float).sum() < 2.0**124:
-            return vectors @ query
-        exact = vectors.astype(object) @ query.astype(object)
-        return np.clip(exact, _LONG.min, _LONG.max).astype(np.int64)
+        exact = self._vectors_as(query.dtype).take(rows, axis=0) @ query
+        if exact.dtype == object:
+            exact = np.clip(exact, _LONG.min, _LONG.max)
+        return exact.astype(np.int64)
+
+
+def _exact_type(norm_product: float) -> type:
+    """The fastest type for an exact inner product, no part of which exceeds ``norm_product``."""
+    return next((kind for kind, limit in _EXACT_RANGES if norm_product < limit), object)
 
 
 def distances_to(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:

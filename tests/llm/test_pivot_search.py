@@ -53,6 +53,20 @@ def test_bounds_spare_most_inner_products_where_the_data_has_few_dimensions():
     assert block.scored < 0.05 * 40 * 4000
 
 
+@pytest.mark.parametrize("bits", [9, 10, 11, 12, 13, 24, 25, 26, 27, 29, 30, 31])
+def test_scores_that_differ_in_their_last_digit_stay_apart_at_every_magnitude(bits):
+    draw = np.random.default_rng(bits)
+    vectors = draw.choice([-1, 1], (200, 1)) * 2**bits + draw.integers(-2, 3, (200, 4))
+    distances = distances_to(vectors, vectors[:8])
+    block = Block(np.arange(200), vectors, distances)
+    found = [
+        (query, rank, *hit)
+        for query in range(200)
+        for rank, hit in enumerate(zip(*block.best(vectors[query], distances[query], 5, query)), 1)
+    ]
+    assert found == list(brute_force(enumerate(vectors.tolist()), 5))
+
+
 def test_empty_tables(spark):
     nothing, one = table(spark, [], VECTORS), table(spark, [(0, [2])], VECTORS)
     assert search(build_pivot_table(nothing), one, 5).count() == 0
