@@ -20,7 +20,8 @@ _MARKERS = {
         "angle": r"<\|?{}\|?>",
     }.items()
 }
-_FENCE = "```"
+_OPENING_FENCE = re.compile(r"\s*```+[^`]*")
+_CLOSING_FENCE = re.compile(r"\s*```+\s*")
 
 
 class Line(NamedTuple):
@@ -38,10 +39,11 @@ def read_lines(transcript: str) -> list[Line]:
     shapes = Counter(shape for shape, _, _ in markers if shape)
     usual_shape = max(shapes, key=shapes.get, default=None)
     mentions = Counter(name for _, name, _ in markers)
+    in_code = _in_code(texts, [content for _, _, content in markers])
 
     lines, speakers = [], {}
-    last_speaker, before, fenced = None, "nothing", False
-    for text, (shape, name, content) in zip(texts, markers):
+    last_speaker, before = None, "nothing"
+    for text, (shape, name, content), fenced in zip(texts, markers, in_code):
         body = text[content:].strip()
         if fenced:
             opening = "code"
@@ -64,10 +66,24 @@ def read_lines(transcript: str) -> list[Line]:
             last_speaker = name
         lines.append(Line(text, content, features))
         before = "text" if body else "marker" if shape else "blank"
-        fenced ^= body.startswith(_FENCE) and body.count(_FENCE) == 1
     return lines
 
 
+def _in_code(texts: list[str], content_starts: list[int]) -> list[bool]:
+    """Which lines follow an opening fence, up to its closing one.
+
+    A fence that is left open, as in an answer that was cut off, holds no lines.
+    """
+    fenced, opened = [False] * len(texts), None
+    for number, (text, start) in enumerate(zip(texts, content_starts)):
+        if opened is not None and _CLOSING_FENCE.fullmatch(text):
+            fenced[opened + 1 : number + 1] = [True] * (number - opened)
+            opened = None
+        elif _OPENING_FENCE.fullmatch(text, start):
+            opened = number
+    return fenced
+
+
 def _marker(text: str) -> tuple[str | None, str | None, int]:
     """The shape, lower-cased name and end of what looks like a speaker marker."""
     for shape, pattern in _MARKERS.items():

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.llm.chat_format import learn_transcript_model, parse_transcript, render_chat
+from millrace.llm.transcript_lines import read_lines
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashes
 from tests.support import table
 
@@ -64,6 +65,31 @@ def test_order_decides_for_unknown_names_and_false_markers_stay_content(spark, m
     ]
 
 
+@pytest.mark.parametrize(
+    "transcript, speakers",
+    [
+        ("A: ```\nB: x\n```\r\nC: y", "ac"),
+        ("A: see\n```\nx\nB: cut off\nC: y", "abc"),
+        ("A: ```sql\nB: again\nC: ```\nD: x\n```\nE: y", "abce"),
+        ("A: see\n```\nB: again\n```sql\nD: x\n```\nE: y", "abe"),
+        ("A: ```x```\nB: y\n```", "ab"),
+    ],
+)
+def test_only_a_code_block_that_is_closed_hides_markers(transcript, speakers):
+    features = (feature for line in read_lines(transcript) for feature in line.features)
+    assert "".join(value for feature, value in features if feature == "name") == speakers
+
+
+def test_an_answer_cut_off_inside_code_does_not_swallow_later_turns(spark, model):
+    text = "User: how?\nAssistant: like so.\n```\nx = 1\nUser: and then?\nAssistant: that is all."
+    assert turns_of(spark, [text], model)[0] == [
+        ("user", "how?", 0),
+        ("assistant", "like so.\n```\nx = 1", 1),
+        ("user", "and then?", 4),
+        ("assistant", "that is all.", 5),
+    ]
+
+
 @pytest.mark.parametrize("lines", [1, 2, 5])
 def test_viterbi_matches_trying_every_state_sequence(model, lines):
     scores = np.random.default_rng(lines).normal(0, 4, (lines, 6))
