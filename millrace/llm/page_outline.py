@@ -47,14 +47,17 @@ _ENDS_WHEN_OPENED = {
 }
 _ARTICLE_NAMES = frozenset({"article", "main"})
 _FURNITURE_TAGS = frozenset({"aside", "dialog", "footer", "menu", "nav"})
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies footer form header masthead menu nav navbar "
-    "navigation newsletter notice pagination popup promo related replies search share sidebar "
-    "social sponsor sponsored subscribe".split()
+_ADVERT_WORDS = frozenset("ad ads advert advertisement adverts promo sponsor sponsored".split())
+_FURNITURE_WORDS = _ADVERT_WORDS.union(
+    "banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
+    "cookies footer form header masthead menu nav navbar navigation newsletter notice pagination "
+    "popup related replies search share sidebar social subscribe".split()
+)
+# Classes such as "has-sidebar" or "comments-open" describe an element without naming it.
+_DESCRIBING_CLASS = re.compile(
+    r"(?<!\S)(?:(?:category|has|layout|no|tag|with)[-_]\S*"
+    r"|\S*[-_](?:closed|disabled|enabled|layout|open)(?!\S))"
 )
-# Classes such as "has-sidebar" or "tag-cookies" describe an element without naming it.
-_DESCRIBING_CLASS = re.compile(r"(?<!\S)(?:has|no|with|tag|category)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
@@ -74,6 +77,8 @@ class _OpenElement:
     node: int | None
     in_article: bool = False
     labels: dict[str, int] = field(default_factory=dict)
+    # Plain inline tags in here, whose ends must not close a hidden or named one further out.
+    namesakes: list[str] = field(default_factory=list)
 
 
 def outline(html: str) -> list[tuple]:
@@ -110,20 +115,24 @@ class _OutlineReader(HTMLParser):
         if tag in _VOID:
             self.handle_data(" " if tag in ("br", "hr") else "")
             return
-        values = {name: value or "" for name, value in attrs}
+        values = {} if tag in ("html", "body") else {name: value or "" for name, value in attrs}
         hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style", ""))
-        unseen = tag in _UNSEEN or (hidden and tag not in ("html", "body"))
-        if tag in _TRANSPARENT and not unseen:
+        unseen = tag in _UNSEEN or hidden
+        if tag in _TRANSPARENT and not (unseen or _is_advert(values)):
+            if self._open_tags[tag]:
+                self._open[-1].namesakes.append(tag)
             return
         if tag not in _TRANSPARENT and tag not in _UNSEEN:
-            while self._open[-1].tag == "p" or self._open[-1].tag in _ENDS_WHEN_OPENED.get(tag, ()):
+            while self._innermost_block() in ("p", *_ENDS_WHEN_OPENED.get(tag, ())):
                 self._close_element()
         skipped = unseen or self._open[-1].node is None
         self._open.append(_OpenElement(tag, None) if skipped else self._enter(tag, values))
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if self._open_tags[tag]:
+        if tag in self._open[-1].namesakes:
+            self._open[-1].namesakes.remove(tag)
+        elif self._open_tags[tag]:
             while self._close_element() != tag:
                 pass
         elif tag in ("p", "br"):
@@ -144,6 +153,9 @@ class _OutlineReader(HTMLParser):
             self._block_count += 1
         self._text.clear()
 
+    def _innermost_block(self) -> str:
+        return next(each.tag for each in reversed(self._open) if each.tag not in _TRANSPARENT)
+
     def _close_element(self) -> str:
         if self._open[-1].node is not None:
             self.end_block()
@@ -182,6 +194,10 @@ def _naming_words(values: dict[str, str]) -> list[str]:
     return sorted({word.lower() for word in words})
 
 
+def _is_advert(values: dict[str, str]) -> bool:
+    return "class" in values and not _ADVERT_WORDS.isdisjoint(_naming_words(values))
+
+
 def _cue(tag: str, role: str | None, words: list[str]) -> int:
     if tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint([tag, *words]):
         return ARTICLE if tag == "main" else FURNITURE

@@ -85,6 +85,20 @@ def test_markup_settles_what_entropy_cannot(spark):
     assert texts_of(spark, pages) == unproven + stories
 
 
+def test_describing_classes_cost_no_article_and_inline_adverts_go(spark):
+    stories = {
+        '<article class="post comments-open"><h1>Mills</h1><p>turn</article>': "Mills turn",
+        '<div class="sidebar-layout"><article><p>weir</article><aside>more</aside></div>': "weir",
+        '<div class="layout-sidebar"><p>race</p><div class="menu menu-open">Home</div>': "race",
+        '<article><p>up <a class="ad">Buy <b>now</b></a> <a>and</a> down</article>': "up and down",
+        '<article><p>a <span class="promo"><span>new</span> offer</span> b</article>': "a b",
+        '<article><p>a <span hidden><span>not</span> shown</span>b</article>': "a b",
+        '<article><p>a <span class="promo">left open<p>b</article>': "a b",
+        '<article><pre>x <span class="comment"># why</span></pre></article>': "x # why",
+    }
+    assert texts_of(spark, [(None, page) for page in stories]) == list(stories.values())
+
+
 @pytest.mark.parametrize(
     "page, blocks",
     [
