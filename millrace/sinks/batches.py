@@ -1,4 +1,8 @@
-"""Output folders of streaming jobs: one ``batch=<n>`` per micro-batch, written whole and once."""
+"""Output folders of streaming jobs: one ``batch=<n>`` per micro-batch, written whole and once.
+
+A batch without results adds nothing unless told to ``keep_empty``, so that a folder grows with its
+rows and not with the time that its job runs.
+"""
 
 from __future__ import annotations
 
@@ -22,19 +26,27 @@ def write_once(rows: DataFrame, target: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(target)
 
 
-def append_rows(rows: DataFrame, folder: str, number: int) -> DataFrame:
-    return write_once(rows, f"{folder}/{_PREFIX}{number}")
+def append_rows(rows: DataFrame, folder: str, number: int, keep_empty: bool = False) -> DataFrame:
+    """Append ``rows`` as Parquet unless this batch has done so. Returns what is stored."""
+    spark, target, seen = rows.sparkSession, f"{folder}/{_PREFIX}{number}", Observation()
+    counted = rows.observe(seen, F.count("*").alias("rows"))
+    files = Files(spark, folder)
+    files.publish(target, counted.write.parquet, lambda: keep_empty or _may_have_rows(seen))
+    return spark.read.schema(rows.schema).parquet(target) if files.exists(target) else rows.limit(0)
 
 
-def append_lines(records: DataFrame, folder: str, number: int) -> None:
+def append_lines(records: DataFrame, folder: str, number: int, keep_empty: bool = False) -> None:
     """Append ``records`` as ``(a,b)`` lines, or bare if they have one field.
 
     A record with an LF cannot be one line; it goes to the Parquet output ``<folder>/_set_aside``.
     """
     broken, seen = printed_form(records).contains("\n"), Observation()
-    whole = records.observe(seen, F.count_if(broken).alias("broken")).where(~broken)
-    write = partial(write_lines, as_lines(whole))
-    Files(records.sparkSession, folder).publish(f"{folder}/{_PREFIX}{number}", write)
+    counted = records.observe(seen, F.count("*").alias("rows"), F.count_if(broken).alias("broken"))
+    Files(records.sparkSession, folder).publish(
+        f"{folder}/{_PREFIX}{number}",
+        partial(write_lines, as_lines(counted.where(~broken))),
+        lambda: keep_empty or _may_have_rows(seen),
+    )
     if seen.get.get("broken"):
         append_rows(records.where(broken), f"{folder}/{SET_ASIDE}", number)
 
@@ -52,3 +64,8 @@ def latest_batch(spark: SparkSession, folder: str) -> int:
 def read_latest_output(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that a job's newest batch emitted to ``folder``."""
     return spark.read.parquet(f"{folder}/{_PREFIX}{latest_batch(spark, folder)}")
+
+
+def _may_have_rows(seen: Observation) -> bool:
+    """Spark reports no count for a step that it optimized away; such a batch is kept."""
+    return seen.get.get("rows") != 0

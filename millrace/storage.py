@@ -95,16 +95,19 @@ class Files:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
 
-    def publish(self, target: str, write: Callable[[str], None]) -> None:
+    def publish(
+        self, target: str, write: Callable[[str], None], wanted: Callable[[], bool] = lambda: True
+    ) -> None:
         """Let ``write`` fill a hidden draft path, then make it appear whole as ``target``.
 
         A ``target`` that already exists stays as it is, so repeating a step changes nothing.
         ``write`` runs even then, because a stateful stream commits only batches that were read.
+        A draft that turns out not to be ``wanted`` is dropped.
         """
         draft = posixpath.join(posixpath.dirname(target), f"_draft-{uuid.uuid4().hex}")
         try:
             write(draft)
-            if not self.exists(target):
+            if wanted() and not self.exists(target):
                 self.rename(draft, target)
                 self._made.add(target)
         finally:

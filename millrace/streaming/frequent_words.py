@@ -37,7 +37,7 @@ def frequent_words_job(
     )
 
     def step(batch: MicroBatch) -> None:
-        batch.emit(batch.rows, output)
+        batch.emit(batch.rows, output, keep_empty=True)
 
     settings = {"one_in": one_in}
     return BatchwiseJob(

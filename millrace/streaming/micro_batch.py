@@ -69,13 +69,17 @@ class MicroBatch:
             self._cached.append(rows.persist())
         return rows
 
-    def emit(self, rows: DataFrame, folder: str) -> DataFrame:
-        """Append ``rows`` to a Parquet folder. Returns them as stored, which is cheap to reread."""
-        return append_rows(rows, folder, self.number)
+    def emit(self, rows: DataFrame, folder: str, keep_empty: bool = False) -> DataFrame:
+        """Append ``rows`` to a Parquet folder. Returns them as stored, which is cheap to reread.
+
+        An empty result is stored only for the first batch, which gives the folder its schema, or
+        with ``keep_empty``, which suits a report that supersedes the one before.
+        """
+        return append_rows(rows, folder, self.number, keep_empty or self.is_first)
 
     def emit_lines(self, records: DataFrame, folder: str) -> None:
         """Append ``records`` to a folder of text files; see ``append_lines``."""
-        append_lines(records, folder, self.number)
+        append_lines(records, folder, self.number, self.is_first)
 
     def carried(self, name: str, schema: StructType | str) -> DataFrame:
         """The table that the previous batch carried over; empty for the first batch."""

@@ -10,14 +10,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from millrace.sinks.batches import read_output
+from millrace.sinks.batches import read_latest_output, read_output
 from millrace.sources.files import follow_lines
 from millrace.sources.replay import staged_feed
 from millrace.storage import Files, scratch_folder, shared_root
 from millrace.streaming.checkpoint import Checkpoint
+from millrace.streaming.frequent_words import frequent_words_job
 from millrace.streaming.job import BatchwiseJob
 from millrace.streaming.lines import landing_job, numbering_job
-from tests.support import Inbox, bag
+from tests.support import Inbox, bag, forget_last_commit, text_lines
 
 NUMBERS = "n bigint"
 
@@ -37,6 +38,33 @@ def summing_job(stream, output, checkpoint, fail_after=None, **options):
     return BatchwiseJob(stream, checkpoint, step, outputs=[output], **options)
 
 
+def test_only_the_first_batch_is_stored_without_results(spark, tmp_path, output, checkpoint):
+    rows, lines = f"{output}/rows", f"{output}/lines"
+
+    def step(batch):
+        batch.emit_lines(batch.emit(batch.rows.where("n > 0").distinct(), rows), lines)
+
+    inbox = Inbox(spark, tmp_path, NUMBERS)
+    job = BatchwiseJob(inbox.stream, checkpoint, step, outputs=[output])
+    inbox.feed(job, [(0,)])
+    assert read_output(spark, rows).columns == ["n"]
+    inbox.feed(job, [(-1,)])
+    forget_last_commit(checkpoint)
+    inbox.feed(job, [(2,)], [(-3,)])
+    assert sorted(os.listdir(rows)) == sorted(os.listdir(lines)) == ["batch=0", "batch=2"]
+    assert bag(read_output(spark, rows)) == bag([(2,)])
+    assert text_lines(lines) == ["2"]
+
+
+def test_an_empty_report_supersedes_the_one_before(spark, tmp_path, output, checkpoint):
+    inbox = Inbox(spark, tmp_path, "line string")
+    job = frequent_words_job(inbox.stream, output, checkpoint, one_in=2)
+    inbox.feed(job, [("mill",)])
+    assert read_latest_output(spark, output).count() == 1
+    inbox.feed(job, [("weir race",)])
+    assert read_latest_output(spark, output).count() == 0
+
+
 @pytest.mark.parametrize("fail_after", ["carry", "emit"])
 def test_a_failed_batch_is_repeated_without_trace(spark, tmp_path, output, checkpoint, fail_after):
     inbox = Inbox(spark, tmp_path, NUMBERS)
