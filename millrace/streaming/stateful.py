@@ -2,11 +2,12 @@
 
 A stateful operator gets all of a key's rows in one task and in no order, so the records bypass it.
 It only looks up the batch's keys and passes their state on, next to the records. The job's step can
-then split hot keys as on a table, and feeds the changed state back for the next batch to store. A
-batch thus costs in proportion to its own keys, however many others are held.
+then split hot keys as on a table, and feeds the changed state back for the next batch to store.
 
 Keys are stored in small groups, the *shards*, as a call into Python costs as much as reading some
-thousand keys. State is held as JSON, so that pandas never touches its types.
+thousand keys. A batch reads only the shards of its own keys. Their number is fixed at a job's first
+start, so choose ``STATE_SHARDS`` for the keys to come: with too few, every batch touches them all.
+State is held as JSON, so that pandas never touches its types.
 """
 
 from __future__ import annotations
