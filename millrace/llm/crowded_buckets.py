@@ -1,109 +1,148 @@
-"""Thinning buckets that a template has crowded with documents which are no near copies.
+"""Regrouping the documents of crowded buckets, so that only those meet that may be linked.
 
-Form letters, or pages around one long passage, share buckets without being linked, and comparing
-them would take all their pairs. Counting shingles settles most of them in linear time instead.
+Form letters, or copies with a few edits too many, share dozens of buckets without being linked, and
+comparing them would take all their pairs in each. They are grouped once by their rarest shingles
+instead (prefix and positional filtering; Xiao, Wang, Lin and Yu, 2008).
 
 Call a shingle *common* if documents of several components have it; a pair from different components
-shares no others. To reach the similarity ``t``, sets of sizes ``m`` and ``n`` must share at least
-``t * max(m, n)`` shingles, and at least ``t / (1 + t) * (m + n)``. So, without losing a link:
-
-* A document leaves a bucket if its common shingles would not even do for the smallest member.
-* Two *distinctive* documents, in each of which less than ``2t / (1 + t)`` is common, need not meet.
+shares no others. Common shingles with much the same holders form a *passage*, and all documents
+list their passages in one order, the rare ones first. A pair shares no more shingles than either
+has left at the first passage that both hold. To reach the similarity ``t``, sets of sizes ``m`` and
+``n`` must share at least ``t * max(m, n)``, and at least ``t / (1 + t) * (m + n)``. So, without
+losing a link:
+
+* A document joins a passage's group only if the share ``t`` of its shingles is left there.
+* What is left gives its *reach*, the size of its largest possible partner. It leaves a group in
+  which it reaches nobody, or nobody reaches it.
+* Two documents that do not reach their own sizes need not meet.
+
+Which shingles form a passage, and the order of the passages, change only the amount of work.
 """
 
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.batches import map_slices
 from millrace.llm.layout import join_facts, join_groups, maybe_among, stored
 from millrace.llm.minhash import MinHash
+from millrace.llm.verification import with_probes
 from millrace.storage import pin, temporary_folder
 
-# With up to so many probes, comparing a bucket costs a small multiple of reading it.
+# With up to so many members, comparing a bucket costs a small multiple of reading it.
 CROWD_SIZE = 256
 
 
 def thin_crowds(seats: DataFrame, texts: DataFrame, minhash: MinHash, crowd_size: int) -> DataFrame:
     """Pinned seats for ``link_groups`` that give the same links with fewer comparisons.
 
-    Only the groups with more than ``crowd_size`` probes change, and only their texts are read.
+    The members of groups larger than ``crowd_size`` meet each other by passage, and keep their
+    other seats only to meet the remaining documents. Only their texts are read.
     """
     seats = pin(seats)
-    crowds = pin(
-        seats.groupBy("group")
-        .agg(
-            F.count("*").alias("count"),
-            F.count_if("probe").alias("probes"),
-            F.min("n_shingles").alias("smallest"),
-        )
-        .where(F.col("probes") > crowd_size)
-    )
+    crowds = pin(seats.groupBy("group").count().where(F.col("count") > crowd_size))
     if crowds.isEmpty():
         return seats
 
-    marked = pin(join_groups(seats, crowds, "group", how="left"))
-    in_crowd = F.col("smallest").isNotNull()
-    crowded = marked.where(in_crowd).select(*seats.columns, "smallest")
-    common = _count_common(crowded.select("doc_id", "component").distinct(), texts, minhash)
-    thinned = _with_fewest_probes(_hopeful(crowded.join(common, "doc_id"), minhash))
-    return pin(marked.where(~in_crowd).select(seats.columns).union(thinned.select(seats.columns)))
+    crowded = join_groups(seats, crowds, "group")
+    members = pin(crowded.select("doc_id", "n_shingles", "component").distinct())
+    by_passage = _within_reach(with_probes(_passage_seats(members, texts, minhash)))
+    regrouped = members.select("doc_id", F.lit(True).alias("passive"))
+    by_bucket = seats.join(regrouped, "doc_id", "left").fillna({"passive": False})
+    both = by_bucket.union(by_passage.select(by_bucket.columns))
+    return pin(_with_fewest_probes(both).select(seats.columns))
+
+
+def _passage_seats(members: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """A seat and its ``reach`` for each passage that may be the first one shared with a partner."""
+    part, whole = minhash.threshold_ratio
+    size, left = F.col("n_shingles"), F.col("left")
+    from_the_end = Window.partitionBy("doc_id").orderBy(F.desc("passage"))
+    return pin(
+        _passages(members, texts, minhash)
+        .withColumn("left", F.sum("count").over(from_the_end))
+        .join(members, "doc_id")
+        .where(left * whole >= size * part)
+        .select(
+            *members.columns,
+            F.lit(0).alias("band"),
+            F.xxhash64("passage").alias("group"),
+            (F.floor(left * (whole + part) / part) - size).alias("reach"),
+        )
+    )
 
 
-def _count_common(members: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """Per member that has common shingles, ``n_common``. Colliding hashes only make more common."""
+def _passages(members: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """The ``count`` of a member's shingles in each ``passage``. Rare passages sort first."""
     hashes = map_slices(F.col("text"), minhash.shingle_hashes, pa.list_(pa.int64()))
     hashed = (
         maybe_among(texts, members, "doc_id")
         .join(members, "doc_id")
         .select("doc_id", "component", hashes.alias("shingles"))
     )
+    # Similar sets of holders tend to have the same extreme lots. The widest span takes most of a
+    # template's shingles, so putting it first leaves too few for a second seat.
+    lot = F.xxhash64("doc_id")
+    passage = F.struct(F.floor(F.log2(F.count("*"))), F.min(lot), F.bitwise_not(F.max(lot)))
     with temporary_folder(texts.sparkSession, "crowds") as folder:
         shingles = stored(hashed, f"{folder}/shingles").select(
             "doc_id", "component", F.explode("shingles").alias("shingle")
         )
-        is_common = F.min("component") != F.max("component")
         common = pin(
             shingles.groupBy("shingle")
-            .agg(F.count("*").alias("count"), is_common.alias("is_common"))
+            .agg(
+                F.count("*").alias("count"),
+                passage.alias("passage"),
+                (F.min("component") != F.max("component")).alias("is_common"),
+            )
             .where("is_common")
         )
         found = join_facts(
             shingles.drop("component"),
-            common.select("shingle"),
+            common.select("shingle", "passage"),
             "shingle",
             spread_by="doc_id",
             fact_count=common.count(),
             key_counts=common,
         )
-        return pin(found.groupBy("doc_id").agg(F.count("*").alias("n_common")))
+        return pin(found.groupBy("doc_id", "passage").count())
 
 
-def _hopeful(seats: DataFrame, minhash: MinHash) -> DataFrame:
-    """The seats that may still have a partner, and whether their documents are ``distinctive``."""
-    part, whole = minhash.threshold_ratio
-    size, common = F.col("n_shingles"), F.col("n_common")
+def _within_reach(seats: DataFrame) -> DataFrame:
+    """The seats that may still have a partner; ``passive`` if that has to be a smaller one."""
+    seats = pin(seats)
+    size, reach, probe = F.col("n_shingles"), F.col("reach"), F.col("probe")
+    groups = pin(
+        seats.groupBy("group").agg(
+            F.count("*").alias("count"),
+            F.min(size).alias("any_size"),
+            F.max(reach).alias("any_reach"),
+            F.min(F.when(probe, size)).alias("probe_size"),
+            F.max(F.when(probe, reach)).alias("probe_reach"),
+        )
+    )
     return (
-        seats.where(common * whole >= size * part)
-        .where(common * (whole + part) >= (size + F.col("smallest")) * part)
-        .withColumn("distinctive", common * (whole + part) < 2 * size * part)
+        join_groups(seats, groups, "group")
+        .where(reach >= F.when(probe, F.col("any_size")).otherwise(F.col("probe_size")))
+        .where(size <= F.when(probe, F.col("any_reach")).otherwise(F.col("probe_reach")))
+        .withColumn("passive", reach < size)
     )
 
 
 def _with_fewest_probes(seats: DataFrame) -> DataFrame:
-    """Let a group's distinctive documents rest instead, if they are more than those that do now."""
+    """``passive`` seats need not meet each other, so they rest instead if that saves probes."""
     seats = pin(seats)
-    as_given, undistinctive = F.count_if("probe"), F.count_if(~F.col("distinctive"))
+    as_given, active = F.count_if("probe"), F.count_if(~F.col("passive"))
     groups = pin(
         seats.groupBy("group")
         .agg(
             F.count("*").alias("count"),
-            F.least(as_given, undistinctive).alias("probes"),
-            (undistinctive < as_given).alias("swap"),
+            F.least(as_given, active).alias("probes"),
+            (active < as_given).alias("swap"),
         )
         .where(F.col("probes") > 0)
     )
-    probe = F.when(F.col("swap"), ~F.col("distinctive")).otherwise(F.col("probe"))
+    probe = F.when(F.col("swap"), ~F.col("passive")).otherwise(F.col("probe"))
     return join_groups(seats, groups, "group").withColumn("probe", probe)

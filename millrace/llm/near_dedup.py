@@ -12,7 +12,8 @@ bucket stays far below its number of pairs, and none of these steps loses a link
   most of them at a cost in proportion to their number.
 * Then only pairs from different components are left. Documents of a bucket's largest component are
   not even brought together again.
-* Where that still leaves a crowd, counts of shingles show who can have a partner in it at all.
+* Where that still leaves a crowd, its documents meet by their rarest shingles instead of in each of
+  their buckets, and only if counts of shingles show that they can have a partner there.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from millrace.llm.components import connected_components
 from millrace.llm.crowded_buckets import CROWD_SIZE, thin_crowds
 from millrace.llm.layout import id_and_text, join_groups, one_row_per_id, stored, without_ids
 from millrace.llm.minhash import SIGNATURE_VALUE, MinHash
-from millrace.llm.verification import BLOCK_SHINGLES, link_groups
+from millrace.llm.verification import BLOCK_SHINGLES, link_groups, with_probes
 from millrace.storage import pin, temporary_folder
 
 
@@ -165,16 +166,4 @@ def _bucket_seats(members: DataFrame, roots: DataFrame) -> DataFrame:
         .join(roots, F.col("doc_id") == F.col("node"), "left")
         .select("doc_id", "n_shingles", component, "band", F.col("bucket").alias("group"))
     )
-    divided = pin(
-        seats.groupBy("group", "component")
-        .agg(F.count("*").alias("members"))
-        .groupBy("group")
-        .agg(
-            F.max_by("component", "members").alias("largest"),
-            F.sum("members").alias("count"),
-            F.count("*").alias("components"),
-        )
-        .where(F.col("components") > 1)
-    )
-    probe = F.col("component") != F.col("largest")
-    return join_groups(seats, divided, "group").select(*seats.columns, probe.alias("probe"))
+    return with_probes(seats)

@@ -57,6 +57,23 @@ def link_groups(
     )
 
 
+def with_probes(seats: DataFrame) -> DataFrame:
+    """The seats of groups with several components. Those outside the largest are a ``probe``."""
+    divided = pin(
+        seats.groupBy("group", "component")
+        .agg(F.count("*").alias("members"))
+        .groupBy("group")
+        .agg(
+            F.max_by("component", "members").alias("largest"),
+            F.sum("members").alias("count"),
+            F.count("*").alias("components"),
+        )
+        .where(F.col("components") > 1)
+    )
+    probe = F.col("component") != F.col("largest")
+    return join_groups(seats, divided, "group").select(*seats.columns, probe.alias("probe"))
+
+
 def _tiles(seats: DataFrame, block_shingles: int) -> DataFrame:
     """Each seat once per tile of its block. A group's probes fill its first blocks."""
     probe = F.col("probe")

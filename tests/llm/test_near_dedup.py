@@ -116,6 +116,15 @@ def test_work_on_a_large_group_of_near_copies_stays_far_below_its_pairs(spark, s
     assert sum(seats) < 12 * len(texts)
 
 
+def test_copies_with_a_few_edits_too_many_do_not_meet_in_each_of_their_buckets(spark, seats):
+    draw = random.Random(8)
+    base = run_of("word", 0, 150)
+    texts = [base, *(edited(draw, base, edits) for edits in [1] * 800 + [5] * 200)]
+    assert bag(find_near_duplicates(documents(spark, texts))) == brute_force(texts)
+    after_leaders = seats[2:]
+    assert sum(after_leaders) < 3 * len(texts)
+
+
 def test_dropping_keeps_all_columns_and_one_of_repeated_rows(spark):
     text = prose(4, 80)
     rows = [(5, text), (5, text), (9, f"{text} more"), (None, "no id"), (7, None), (8, None)]
