@@ -33,9 +33,9 @@ def lose_executor_data(spark) -> None:
 def test_a_loss_before_every_write_changes_nothing(crowded, tmp_path, monkeypatch, query, sql):
     publish = Files.publish
 
-    def publish_after_loss(files, target, write):
+    def publish_after_loss(*arguments):
         lose_executor_data(crowded)
-        publish(files, target, write)
+        publish(*arguments)
 
     monkeypatch.setattr(Files, "publish", publish_after_loss)
     data_dir = write_tables(tmp_path, awkward_tables())
