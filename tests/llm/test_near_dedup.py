@@ -125,6 +125,22 @@ def test_copies_with_a_few_edits_too_many_do_not_meet_in_each_of_their_buckets(s
     assert sum(after_leaders) < 3 * len(texts)
 
 
+def test_dropping_finds_the_links_in_a_crowd_that_no_leader_has(spark, seats):
+    form = run_of("form", 0, 84)
+    texts = [
+        *(f"{form} {run_of('usual', 0, 18)} own{n}" for n in range(800)),
+        *(f"{form} {run_of(f'own{n}w', 0, 30)}" for n in range(100)),
+        *(f"{form} {run_of(f'own{n}w', 0, 30)} postscript" for n in range(20)),
+        # These share 96 and 95 of their 114 shingles with a letter of 110: just linked, just not.
+        f"{form} {run_of('own50w', 0, 16)} {run_of('near', 0, 18)}",
+        f"{form} {run_of('own51w', 0, 15)} {run_of('far', 0, 19)}",
+    ]
+    kept = drop_near_duplicates(documents(spark, texts))
+    assert bag(kept.select("doc_id")) == bag((n,) for n in [0, *range(800, 900), 921])
+    after_leaders = seats[2:]
+    assert sum(after_leaders) < 3 * len(texts)
+
+
 def test_dropping_keeps_all_columns_and_one_of_repeated_rows(spark):
     text = prose(4, 80)
     rows = [(5, text), (5, text), (9, f"{text} more"), (None, "no id"), (7, None), (8, None)]
