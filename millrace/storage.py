stream_average_buffered: skip the plan for batches without readings

Symptom: Each delivery ran the whole averaging and buffering plan twice, the second time on no readings.
Evidence: The batch that only stores changed state regrouped, requeued and rewrote the same buffers: 21 of 85 stages on 1.5 M readings.
Fix: Such a batch now copies the two buffer tables forward, whose size is bounded by lanes and threshold, and starts no Spark job for them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1965 -> 1487 s, shuffle 0.61 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 6.56 -> 4.52 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 3409 -> 3155 s, shuffle 3.57 -> 3.57 GB, spill 0.00 -> 0.00 GB, read 39.31 -> 27.04 GB, longest task 16 -> 21 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1782 -> 1513 s, shuffle 0.58 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 6.53 -> 4.48 GB, longest task 4 -> 9 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -61,6 +61,7 @@ class Files:
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._jvm = spark._jvm
         self._made: set[str] = set()
 
     def exists(self, path: str) -> bool:
@@ -95,6 +96,14 @@ class Files:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
 
+    def copy(self, source: str, target: str) -> None:
+        """Copy a small file or folder byte for byte, without a Spark job."""
+        util = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil")
+        ends = (self._system, self._path(source), self._system, self._path(target))
+        delete_source = False
+        if not util.copy(*ends, delete_source, self._system.getConf()):
+            raise OSError(f"could not copy {source} to {target}")
+
     def publish(
         self, target: str, write: Callable[[str], None], wanted: Callable[[], bool] = lambda: True
     ) -> None:

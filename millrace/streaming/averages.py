@@ -12,7 +12,7 @@ from millrace.operators.averages import (
     unfinished_groups,
 )
 from millrace.operators.buffering import LANES, THRESHOLD, assign_lanes
-from millrace.streaming.buffering import buffer_batch
+from millrace.streaming.buffering import buffer_batch, keep_buffers
 from millrace.streaming.job import BatchwiseJob
 from millrace.streaming.micro_batch import MicroBatch
 from millrace.streaming.stateful import stateful_job
@@ -60,6 +60,9 @@ def buffered_average_job(
     require_at_least(1, size=size, lanes=lanes, threshold=threshold)
 
     def step(batch: MicroBatch, rows: DataFrame, held: DataFrame) -> DataFrame:
+        if not (batch.tallies["records"] or batch.is_first):
+            keep_buffers(batch)
+            return held
         groups = batch.cache(group_readings(rows, size, held, row_count=batch.tallies["rows"]))
         averages = assign_lanes(finished_averages(groups).drop("group_no"), "key_id", lanes)
         batch.meanwhile(batch.emit, buffer_batch(batch, averages, lanes, threshold), output)

@@ -72,6 +72,15 @@ def buffer_batch(
     return queued.where("is_released").select(*records.columns, "place", "flush_no")
 
 
+def keep_buffers(batch: MicroBatch) -> None:
+    """Carry the buffers through a later batch that has no records, and so can release none.
+
+    They are small however long the stream is: no lane holds as many records as the threshold.
+    """
+    for name in (_HELD_RECORDS, _LANE_LENGTHS):
+        batch.meanwhile(batch.carry_unchanged, name)
+
+
 def read_held_records(spark: SparkSession, checkpoint: str) -> DataFrame:
     """The records that a stopped sink accepted but has not delivered, with lane and place."""
     return Checkpoint(spark, checkpoint).read_carried(_HELD_RECORDS)

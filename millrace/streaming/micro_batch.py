@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
+from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -91,6 +92,11 @@ class MicroBatch:
         """Carry a table over to the next batch. Returns it as stored."""
         return write_once(rows, f"{self._after}/{name}")
 
+    def carry_unchanged(self, name: str) -> None:
+        """Pass a small table that the previous batch carried over on to the next, as it is."""
+        copy = partial(self._files.copy, f"{self._before}/{name}")
+        self._files.publish(f"{self._after}/{name}", copy)
+
     def has_carried_value(self, name: str) -> bool:
         return self._files.exists(f"{self._before}/{name}.json")
 

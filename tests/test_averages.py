@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from unittest.mock import patch
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -12,9 +14,18 @@ from millrace.operators.rules import mean_of_every
 from millrace.session import STATE_SHARDS
 from millrace.sinks.batches import read_output
 from millrace.sources.tables import SCHEMAS
-from millrace.streaming.averages import average_job
+from millrace.streaming.averages import average_job, buffered_average_job
+from millrace.streaming.buffering import buffer_batch, read_held_records
 from millrace.streaming.stateful import read_state
-from tests.support import Inbox, bag, crash_before_commit, numbered, table, text_lines
+from tests.support import (
+    Inbox,
+    bag,
+    crash_before_commit,
+    forget_last_commit,
+    numbered,
+    table,
+    text_lines,
+)
 
 READINGS = SCHEMAS["readings"]
 
@@ -108,3 +119,33 @@ def test_the_caller_names_the_key_and_the_value(spark, tmp_path, output, checkpo
     inbox = Inbox(spark, tmp_path, schema)
     inbox.feed(average_job(inbox.stream, output, checkpoint, **columns), rows)
     assert text_lines(f"{output}/lines") == ["(x,2)"]
+
+
+def test_buffers_are_worked_out_only_for_batches_with_readings(spark, tmp_path, output, checkpoint):
+    inbox = Inbox(spark, tmp_path, READINGS)
+    job = buffered_average_job(inbox.stream, output, checkpoint, lanes=1)
+    with patch("millrace.streaming.averages.buffer_batch", wraps=buffer_batch) as buffered:
+        inbox.feed(job, numbered([(1, 2), (1, 4), (2, 1), (2, 1), (3, 5), (3, 7), (1, 9)]))
+        forget_last_commit(checkpoint)
+        inbox.feed(job, [], [])
+        assert bag(read_held_records(spark, checkpoint).select("seq", "place")) == bag([(5, 2)])
+        inbox.feed(job, [(7, 1, 1)])
+
+    assert bag(read_output(spark, output).select("seq", "average", "flush_no")) == bag(
+        [(1, 3, 0), (3, 1, 0), (5, 6, 1), (7, 5, 1)]
+    )
+    assert read_held_records(spark, checkpoint).isEmpty()
+    assert [call.args[0].tallies["records"] for call in buffered.call_args_list] == [7, 1]
+
+
+def test_buffered_averages_of_empty_incomplete_and_repeated_readings(
+    spark, tmp_path, output, checkpoint
+):
+    inbox = Inbox(spark, tmp_path, READINGS)
+    job = buffered_average_job(inbox.stream, output, checkpoint)
+    inbox.feed(job, [])
+    assert read_output(spark, output).isEmpty()
+
+    inbox.feed(job, [(0, -1, 3)] * 2, [(1, None, 8), (2, -1, None)], [(3, 63, -5)] * 2)
+    released = read_output(spark, output).select("seq", "key_id", "average", "lane", "flush_no")
+    assert bag(released) == bag([(0, -1, 3, 63, 0), (3, 63, -5, 63, 0)])
