count_window_average_restore: scan readings and held groups together

Symptom: Every pass of the streaming average read the cached batch twice and parsed the held state again.
Evidence: The batch was filtered into readings and held groups only to be united again: 42 cache scans and 295 MB read for 1.5 M readings.
Fix: Held state is unpacked once ahead of the cache, and group_readings takes it as a column of the same table, so a pass is one scan. A separate table of held groups is still accepted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1564 -> 1339 s, shuffle 0.53 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 5.50 -> 3.33 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 2701 -> 2324 s, shuffle 3.01 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 32.96 -> 19.99 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1252 -> 1494 s, shuffle 0.50 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 5.46 -> 3.31 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -14,10 +14,14 @@ from millrace.functions.nulls import required
 from millrace.operators.scan import running
 
 
-def complete_rows(rows: DataFrame, *columns: str) -> DataFrame:
-    """The rows in which none of ``columns`` is null. Unlike ``dropna``, this reaches the scan."""
+def complete_rows(rows: DataFrame, *columns: str, exempt: Column | None = None) -> DataFrame:
+    """The rows in which none of ``columns`` is null. Unlike ``dropna``, this reaches the scan.
+
+    Rows that meet the condition ``exempt`` are kept in any case.
+    """
     for column in columns:
-        rows = rows.where(F.col(column).isNotNull())
+        filled = F.col(column).isNotNull()
+        rows = rows.where(filled if exempt is None else filled | exempt)
     return rows
 
 

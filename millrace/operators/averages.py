@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.arguments import require_at_least
@@ -17,7 +17,7 @@ GROUP_SIZE = 2
 def group_readings(
     readings: DataFrame,
     size: int,
-    held: DataFrame | None = None,
+    held: DataFrame | Column | None = None,
     key: str = "key_id",
     value: str = "amount",
     row_count: int | None = None,
@@ -27,17 +27,12 @@ def group_readings(
     ``held`` gives keys an unfinished first group (``held_count``, ``held_sum``). One saved under a
     larger group size may be full already; the key's next reading then completes it. The readings
     are shuffled once, as hot keys are cut between groups. A known ``row_count`` saves one pass.
+
+    Where the held groups are rows of the same table, pass as ``held`` the struct column that has
+    them, with their key, and is null for readings. Each pass then scans that table only once.
     """
     require_at_least(1, size=size)
-    entries = complete_rows(readings, key, value).select(
-        key,
-        required("seq").alias("seq"),
-        F.lit(1).cast("long").alias("held_count"),
-        F.col(value).alias("held_sum"),
-    )
-    if held is not None:
-        # With no seq, a held group sorts before the key's readings.
-        entries = entries.unionByName(held, allowMissingColumns=True)
+    entries = _entries(readings, held, key, value)
     slots = F.when(F.col("seq").isNull(), F.least("held_count", F.lit(size - 1))).otherwise(1)
     entries = entries.withColumn("_slots", slots)
 
@@ -87,6 +82,27 @@ def count_window_average(
     )
 
 
+def _entries(
+    readings: DataFrame, held: DataFrame | Column | None, key: str, value: str
+) -> DataFrame:
+    """Each reading as a group of one, and the held groups, which have no seq and so sort first."""
+    reading = {
+        key: F.col(key),
+        "seq": required("seq"),
+        "held_count": F.lit(1).cast("long"),
+        "held_sum": F.col(value),
+    }
+    if isinstance(held, Column):
+        is_held, group = held.isNotNull(), held.withField("seq", F.lit(None))
+        return complete_rows(readings, key, value, exempt=is_held).select(
+            [F.when(is_held, group[name]).otherwise(reading[name]).alias(name) for name in reading]
+        )
+    entries = complete_rows(readings, key, value).select(
+        [column.alias(name) for name, column in reading.items()]
+    )
+    return entries if held is None else entries.unionByName(held, allowMissingColumns=True)
+
+
 def _cut_between_groups(blocked: DataFrame, key: str, size: int) -> DataFrame:
     """Move each cut back to where a group opens. ``BLOCK`` becomes the number of slots before it.
 

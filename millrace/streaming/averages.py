@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from millrace.arguments import require_at_least
 from millrace.operators.averages import (
@@ -15,7 +16,7 @@ from millrace.operators.buffering import LANES, THRESHOLD, assign_lanes
 from millrace.streaming.buffering import buffer_batch, keep_buffers
 from millrace.streaming.job import BatchwiseJob
 from millrace.streaming.micro_batch import MicroBatch
-from millrace.streaming.stateful import stateful_job
+from millrace.streaming.stateful import HELD, stateful_job
 
 _HELD_GROUP = "held_count bigint, held_sum bigint"
 
@@ -37,8 +38,8 @@ def average_job(
     """
     require_at_least(1, size=size)
 
-    def step(batch: MicroBatch, rows: DataFrame, held: DataFrame) -> DataFrame:
-        groups = batch.cache(group_readings(rows, size, held, key, value, batch.tallies["rows"]))
+    def step(batch: MicroBatch, _rows: DataFrame, _held: DataFrame) -> DataFrame:
+        groups = _group_batch(batch, size, key, value)
         averages = finished_averages(groups, key).drop("group_no")
         batch.meanwhile(batch.emit, averages, f"{output}/table")
         batch.meanwhile(batch.emit_lines, averages.select(key, "average"), f"{output}/lines")
@@ -59,11 +60,11 @@ def buffered_average_job(
     """Feed the averages into the buffering sink, laned by key, under one checkpoint."""
     require_at_least(1, size=size, lanes=lanes, threshold=threshold)
 
-    def step(batch: MicroBatch, rows: DataFrame, held: DataFrame) -> DataFrame:
+    def step(batch: MicroBatch, _rows: DataFrame, held: DataFrame) -> DataFrame:
         if not (batch.tallies["records"] or batch.is_first):
             keep_buffers(batch)
             return held
-        groups = batch.cache(group_readings(rows, size, held, row_count=batch.tallies["rows"]))
+        groups = _group_batch(batch, size, "key_id", "amount")
         averages = assign_lanes(finished_averages(groups).drop("group_no"), "key_id", lanes)
         batch.meanwhile(batch.emit, buffer_batch(batch, averages, lanes, threshold), output)
         return unfinished_groups(groups)
@@ -71,3 +72,9 @@ def buffered_average_job(
     settings = {"size": size, "lanes": lanes, "threshold": threshold}
     options = {"outputs": [output], "settings": settings, "every_batch": True}
     return stateful_job(readings, "key_id", _HELD_GROUP, step, checkpoint, **options)
+
+
+def _group_batch(batch: MicroBatch, size: int, key: str, value: str) -> DataFrame:
+    """The groups that a batch's readings and held groups make, which are scanned together."""
+    groups = group_readings(batch.rows, size, F.col(HELD), key, value, batch.tallies["rows"])
+    return batch.cache(groups)

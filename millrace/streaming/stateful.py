@@ -28,7 +28,7 @@ from millrace.streaming.feedback import Feedback
 from millrace.streaming.job import BatchwiseJob
 from millrace.streaming.micro_batch import MicroBatch
 
-_HELD = "_held"
+HELD = "_held"
 _REQUESTS = "key string, entry string"
 # What a request has in place of a new entry, to read or to remove the key's.
 _LOOK_UP, _CLEAR = "?", "-"
@@ -55,6 +55,9 @@ def stateful_job(
     State rows have the key and the columns of ``state_schema``. The step returns the new state of
     those keys; a key that it leaves out is cleared. A new job starts from the ``saved`` state.
     Batches without records skip the step, unless it has to carry something over ``every_batch``.
+
+    Both tables are parts of ``batch.rows``, where a state row is the struct ``HELD`` and a record
+    has null there. A step that would only unite them again saves a scan by reading that instead.
     """
     spark = records.sparkSession
     schema = StructType([records.schema[key], *StructType.fromDDL(state_schema)]).toNullable()
@@ -67,18 +70,20 @@ def stateful_job(
         has_records = batch.tallies["records"] > 0
         if not (has_records or batch.is_first or every_batch):
             return
-        held = _unpacked(batch.rows.where(~is_record), _HELD, schema)
-        remaining = step(batch, batch.rows.where(is_record).drop(_HELD), held)
+        held = batch.rows.where(~is_record).select(f"{HELD}.*")
+        remaining = step(batch, batch.rows.where(is_record).drop(HELD), held)
         if has_records:
             before = held.select(name, F.lit(_CLEAR).alias("entry"))
             # An entry starts with a brace, and so sorts above the request to clear it.
             latest = before.union(remaining.select(name, entry)).groupBy("key").agg(F.max("entry"))
             changes.send(latest.toDF("key", "entry"), batch.number)
 
-    is_record = F.col(_HELD).isNull()
+    is_record = F.col(HELD).isNull()
     found = _serve(_look_ups(records.select(name)).union(changes.follow()), _shards(spark, stopped))
+    # Unpacked ahead of the batch's cache, an entry is parsed once and not in every pass.
+    states = _unpacked(found, HELD, schema).select(F.struct(*schema.names).alias(HELD))
     return BatchwiseJob(
-        records.unionByName(found, allowMissingColumns=True),
+        records.unionByName(states, allowMissingColumns=True),
         checkpoint,
         with_state,
         outputs=outputs,
@@ -146,12 +151,12 @@ def _serve(requests: DataFrame, shards: int) -> DataFrame:
         elif changed:
             shard.update((entries,))
         if found := [entries[key] for key in asked & entries.keys()]:
-            yield pd.DataFrame({_HELD: found})
+            yield pd.DataFrame({HELD: found})
 
     sharded = requests.withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(shards)))
     return sharded.groupBy("shard").applyInPandasWithState(
         serve,
-        f"{_HELD} string",
+        f"{HELD} string",
         "entries map<string, string>",
         "append",
         GroupStateTimeout.NoTimeout,

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from millrace.operators.averages import count_window_average
+from millrace.operators.averages import count_window_average, finished_averages, group_readings
 from millrace.operators.keyed_state import keyed_flat_map
 from millrace.operators.rules import mean_of_every
 from millrace.session import STATE_SHARDS
@@ -149,3 +149,41 @@ def test_buffered_averages_of_empty_incomplete_and_repeated_readings(
     inbox.feed(job, [(0, -1, 3)] * 2, [(1, None, 8), (2, -1, None)], [(3, 63, -5)] * 2)
     released = read_output(spark, output).select("seq", "key_id", "average", "lane", "flush_no")
     assert bag(released) == bag([(0, -1, 3, 63, 0), (3, 63, -5, 63, 0)])
+
+
+def test_a_batch_is_grouped_in_one_scan_without_parsing_its_state_again(
+    spark, tmp_path, output, checkpoint, capsys
+):
+    def explained(*arguments):
+        groups = group_readings(*arguments)
+        groups.explain()
+        return groups
+
+    inbox = Inbox(spark, tmp_path, READINGS)
+    saved = table(spark, [(1, 1, 3)], SCHEMAS["saved_averages"])
+    with patch("millrace.streaming.averages.group_readings", explained):
+        inbox.feed(average_job(inbox.stream, output, checkpoint, saved=saved), [(0, 1, 5)])
+    plan = capsys.readouterr().out
+    assert text_lines(f"{output}/lines") == ["(1,4)"]
+    assert plan.count("InMemoryTableScan") == 1
+    assert "from_json" not in plan
+
+
+def test_saved_groups_with_nulls_meet_incomplete_and_repeated_readings(
+    any_session, tmp_path, output, checkpoint
+):
+    untouched = [(None, 1, 9), (3, 1, None), (4, None, None)]
+    groups = [(1, 1, None), (2, None, 6), (5, 1, 100), *untouched]
+    saved = table(any_session, groups, SCHEMAS["saved_averages"])
+    rows = numbered([(None, 1), (1, 8), (2, 4), (3, None), (4, None), *[(5, 2)] * 21])
+    rows += [(30, 6, -7)] * 2
+    averages = [(1, 1, 2, 4), (5, 5, 2, 51), (30, 6, 2, -7)]
+    averages += [(seq, 5, 2, 2) for seq in range(7, 26, 2)]
+
+    inbox = Inbox(any_session, tmp_path, READINGS)
+    inbox.feed(average_job(inbox.stream, output, checkpoint, saved=saved), [], rows)
+    assert bag(read_output(any_session, f"{output}/table")) == bag(averages)
+    assert bag(read_state(any_session, checkpoint)) == bag([(2, 1, 10), *untouched])
+
+    on_table = group_readings(table(any_session, rows, READINGS), 2, saved)
+    assert bag(finished_averages(on_table).drop("group_no")) == bag(averages)
