@@ -31,12 +31,14 @@ def running(
     direction, and ``descending`` needs integer columns. With ``exclusive`` a row leaves itself out,
     which gives a key's first row null. A known ``row_count`` saves one pass.
     """
-    positions = [F.bitwise_not(name) if descending else F.col(name) for name in order]
-    frame = Window.orderBy(*positions).rowsBetween(
+    # A computed sort key would be shuffled and sorted as a further column next to its source.
+    ordering = [F.desc_nulls_first(name) if descending else F.col(name) for name in order]
+    frame = Window.orderBy(*ordering).rowsBetween(
         Window.unboundedPreceding, -1 if exclusive else Window.currentRow
     )
 
-    blocked = split_hot_keys(rows, keys, positions[0], row_count)
+    position = F.bitwise_not(order[0]) if descending else F.col(order[0])
+    blocked = split_hot_keys(rows, keys, position, row_count)
     if blocked is None:
         # No key, and with no keys the whole input, was found to fill more than a block or two.
         in_key = frame.partitionBy(*keys)

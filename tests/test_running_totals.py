@@ -45,6 +45,23 @@ def test_opening_totals_count_once_across_restarts(spark, tmp_path, output, chec
     assert text_lines(f"{output}/lines") == ["(a,11)", "(a,12)", "(b,21)", "(c,1)"]
 
 
+def test_opening_totals_meet_null_empty_and_repeated_lines(
+    any_session, tmp_path, output, checkpoint
+):
+    opening, totals = str(tmp_path / "opening"), [("a", 10), ("b", None), (None, 3), ("c", 7)]
+    table(any_session, totals, "word string, total bigint").write.parquet(opening)
+    seqs = [LONG_MIN, *range(-9, 9), LONG_MAX]
+    lines = [(seq, "A a") for seq in seqs] + [(20, None), (21, ""), (22, "b"), (22, "b")]
+    inbox = Inbox(any_session, tmp_path, LINES)
+    inbox.feed(word_count_job(inbox.stream, output, checkpoint, opening_totals=opening), [], lines)
+
+    places = [(seq, pos) for seq in seqs for pos in range(2)]
+    counts = [(*place, "a", count) for count, place in enumerate(places, 11)]
+    assert bag(read_output(any_session, f"{output}/table")) == bag(
+        [*counts, (22, 0, "b", 1), (22, 0, "b", 2)]
+    )
+
+
 def test_totals_are_exact_up_to_64_bits_and_fail_beyond(spark, tmp_path, output, checkpoint):
     inbox = Inbox(spark, tmp_path, SCHEMAS["readings"])
     job = running_sum_job(inbox.stream, output, checkpoint)
